@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import has_complete_variant, has_named_dealer, is_priced
 from lotwatch.functions.text import name_key, pieces
-from lotwatch.operators.feed import OfferFeed, clean_offers, last_per_link
+from lotwatch.operators.feed import OfferFeed, clean_offers, last_per_link, per_scrape
 from lotwatch.operators.groups import has_hot_group, in_order, row_number, with_aggregates
 from lotwatch.operators.joins import join_by
 from lotwatch.operators.medians import histogram, medians
@@ -53,17 +53,24 @@ def _labels(joined: str) -> Column:
     return F.when(F.size(named) > 0, named).otherwise(F.array(F.lit("")))
 
 
+@per_scrape
+def _places_in_model(feed: OfferFeed) -> DataFrame:
+    """Each sighting's ``place`` among the ``listed`` ads of its scrape and model."""
+    model = ["scrape_id", "mark_model"]
+    ads = feed.sightings().where("mark_model IS NOT NULL").select(*model, "arrival_seq", "source", "services", "tags")
+    placed = in_order(ads, model, ["arrival_seq"], split=feed.hot_scrape, place=row_number())
+    return with_aggregates(placed, model, split=feed.hot_scrape, listed=F.count("*"))
+
+
 def promotion_effect(feed: OfferFeed) -> DataFrame:
     """How far down the list of its model an ad stands, from 0 to 1, per paid service and sticker.
 
     Ads without any appear under the empty label.
     """
-    model = ["scrape_id", "mark_model"]
-    ads = feed.sightings().where("mark_model IS NOT NULL").select(*model, "arrival_seq", "source", "services", "tags")
-    placed = in_order(ads, model, ["arrival_seq"], split=feed.hot_scrape, place=row_number())
-    sized = with_aggregates(placed, model, split=feed.hot_scrape, listed=F.count("*")).where("listed > 1")
     return (
-        sized.withColumnsRenamed({"services": "service", "tags": "tag"})
+        _places_in_model(feed)
+        .where("listed > 1")
+        .withColumnsRenamed({"services": "service", "tags": "tag"})
         .unpivot(["source", "place", "listed"], ["service", "tag"], "kind", "joined")
         # Most ads share their list with many others, so lists are counted first and split afterwards.
         .groupBy("source", "kind", "joined")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.analytics.repricing import with_cheapest_rival
 from lotwatch.functions.offers import has_named_dealer
 from lotwatch.functions.text import name_key
 from lotwatch.operators.graph import connected_components
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.sources.storage import materialize
-from lotwatch.vocabulary import LOOKUP_FAILED, SOLD
+from lotwatch.vocabulary import LOOKUP_FAILED, SOLD, VARIANT
 
 
 def _contact_codes(collected: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -41,3 +42,22 @@ def dealer_networks(offers: DataFrame, collected: DataFrame, fetches: DataFrame)
     placed = dealers.join(components.withColumnRenamed("node", "dealer"), "dealer", "left")
     named = placed.select("dealer", F.coalesce("component", "dealer").alias("network"))
     return join_by(named, sizes, ["network"], "left").fillna(1, ["members"])
+
+
+def independent_rival_gaps(levels: DataFrame, networks: DataFrame, assigned: DataFrame, *, split: bool) -> DataFrame:
+    """Per task and variant of its client, the cheapest dealer outside the client's network and the gap to it.
+
+    ``led_by_sister`` marks variants on which the plain comparison shows a sister dealer as the cheapest rival.
+    """
+    placed = join_by(levels, networks.select("dealer", "network"), ["dealer"])
+    compared = with_cheapest_rival(placed, ["price", "dealer"], "network", split=split)
+    clients = assigned.selectExpr("task_id", "scrape_id", "dealer_name AS dealer")
+    return fan_out(compared, clients, ["scrape_id", "dealer"]).selectExpr(
+        "task_id",
+        *VARIANT,
+        "price AS client_price",
+        "rival.dealer AS rival",
+        "rival.price AS rival_price",
+        "rival.price - price AS gap",
+        "best.network = network AND best.price < price AS led_by_sister",
+    )

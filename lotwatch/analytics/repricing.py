@@ -4,6 +4,8 @@ The distinct prices of a variant form a ladder. A dealer's rivals are the whole
 ads, so every figure follows from running values along the ladder and along the dealer's own rungs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,20 +56,22 @@ def _surroundings(own_ads: DataFrame, ladder: DataFrame, split: bool) -> DataFra
     )
 
 
-def _with_cheapest_rival(ads: DataFrame, split: bool) -> DataFrame:
-    """Add the variant's cheapest ad, or for the dealer who has that one, the cheapest ad of anybody else."""
-    ad = F.struct("price", "link", "dealer")
-    leads = F.col("dealer").eqNullSafe(F.col("best.dealer"))
-    led = with_aggregates(ads, SCRAPE_VARIANT, split=split, best=F.min(ad))
-    chased = with_aggregates(led, SCRAPE_VARIANT, split=split, runner_up=F.min(F.when(~leads, ad)))
-    rival = F.when(leads, F.col("runner_up")).otherwise(F.col("best"))
-    return chased.withColumn("rival", rival).drop("best", "runner_up")
+def with_cheapest_rival(offers: DataFrame, order: Sequence[str], side: str, *, split: bool) -> DataFrame:
+    """Add the variant's cheapest offer as ``best``, and the cheapest from another ``side`` as ``rival``.
+
+    Both are structs of the order's columns and the side, which is a dealer or a group of dealers.
+    """
+    offer = F.struct(*order, side)
+    leads = F.col(side).eqNullSafe(F.col("best")[side])
+    led = with_aggregates(offers, SCRAPE_VARIANT, split=split, best=F.min(offer))
+    chased = with_aggregates(led, SCRAPE_VARIANT, split=split, runner_up=F.min(F.when(~leads, offer)))
+    return chased.withColumn("rival", F.when(leads, F.col("runner_up")).otherwise(F.col("best"))).drop("runner_up")
 
 
 def repricing_targets(sightings: DataFrame, assigned: DataFrame, *, split: bool) -> DataFrame:
     """Per task and priced ad of its client, the rival prices around it and the cut that matches the cheapest."""
     comparable = sightings.where(is_priced() & has_complete_variant()).select(*RUNG, "dealer", "link")
-    ads = materialize(_with_cheapest_rival(comparable, split))
+    ads = materialize(with_cheapest_rival(comparable, ["price", "link"], "dealer", split=split).drop("best"))
     clients = assigned.where("dealer_name IS NOT NULL").selectExpr("task_id", "scrape_id", "dealer_name AS dealer")
     own_ads = join_by(ads, clients, ["scrape_id", "dealer"], "left_semi")
     described = join_by(own_ads, _surroundings(own_ads, _ladder(ads, split), split), [*DEALER, "price"])

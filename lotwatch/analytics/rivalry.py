@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwatch.analytics.history import price_changes
 from lotwatch.functions.dates import MICROS_PER_HOUR, micros_between, period_number
 from lotwatch.functions.offers import has_complete_variant, has_named_dealer
-from lotwatch.operators.feed import SCRAPE_ORDER, OfferFeed
+from lotwatch.operators.feed import SCRAPE_ORDER, OfferFeed, per_scrape
 from lotwatch.operators.graph import page_rank
 from lotwatch.operators.groups import first_per_group, in_order, number_runs, previous, with_aggregates
 from lotwatch.operators.joins import fan_out, join_by
@@ -63,14 +63,18 @@ def price_followers(feed: OfferFeed) -> DataFrame:
     return pairs.select("leader", "follower", "followed", "leader_cuts", "mean_delay_hours")
 
 
-def pressure_rank(feed: OfferFeed) -> DataFrame:
-    """Dealers' PageRank over votes: on each variant of a scrape, every dearer dealer votes for the cheapest."""
+@per_scrape
+def _ballots(feed: OfferFeed) -> DataFrame:
+    """One row per dealer, as ``node``, and variant of a scrape; ``target`` is the leader if that is cheaper."""
     cheapest = F.min(F.struct("price", "dealer"))
     levels = with_aggregates(feed.dealer_levels(), SCRAPE_VARIANT, split=feed.hot_scrape, leader=cheapest)
-    # Rows without a target keep the dealers that never vote.
     target = F.when(F.col("price") > F.col("leader.price"), F.col("leader.dealer"))
-    ballots = levels.select(F.col("dealer").alias("node"), target.alias("target"))
-    votes = materialize(ballots.groupBy("node", "target").agg(F.count("target").alias("votes")))
+    return levels.select(F.col("dealer").alias("node"), target.alias("target"))
+
+
+def pressure_rank(feed: OfferFeed) -> DataFrame:
+    """Dealers' PageRank over votes: on each variant of a scrape, every dearer dealer votes for the cheapest."""
+    votes = materialize(_ballots(feed).groupBy("node", "target").agg(F.count("target").alias("votes")))
     cast = votes.where(F.col("target").isNotNull())
     dealers = materialize(
         votes.selectExpr("node", "0L AS received", "votes AS given")

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -93,43 +94,54 @@ class _Page:
     def __init__(self, html: str, describe: Callable):
         self.pieces = ["<!>", *_TOKEN.split(html)]
         self.tags = tags = list(map(describe, self.pieces[::2]))
+        texts = [_decode(between) if "&" in between else between for between in self.pieces[1::2]]
+        self.all_text = "".join(texts)
+        self.offsets = list(accumulate(map(len, texts), initial=0))
         self.ends = ends = list(range(len(tags)))
         self.parents = parents = {}
         self.matches = matches = defaultdict(list)
-        unclosed = [_ROOT]
+
+        unclosed, unclosed_names = [_ROOT], defaultdict(int)
         for node, (name, depth_change, _, elements) in enumerate(tags):
-            if name and depth_change >= 0:
+            if depth_change < 0:
+                # An end tag also closes whatever was left open inside its element; a stray one closes nothing.
+                still_open = unclosed_names[name]
+                while 0 < still_open == unclosed_names[name]:
+                    start = unclosed.pop()
+                    ends[start] = node
+                    unclosed_names[tags[start][0]] -= 1
+            elif name:
                 parents[node] = unclosed[-1]
                 for element in elements:
                     matches[element].append(node)
                 if depth_change:
                     unclosed.append(node)
-            elif name and (tags[unclosed[-1]][0] == name or any(tags[start][0] == name for start in unclosed)):
-                while tags[start := unclosed.pop()][0] != name:
-                    ends[start] = node
-                ends[start] = node
+                    unclosed_names[name] += 1
         for start in unclosed:
             ends[start] = len(tags)
 
     def text(self, node: int) -> str:
-        return _decode("".join(self.pieces[2 * node + 1 : 2 * self.ends[node] : 2]))
+        return self.all_text[self.offsets[node] : self.offsets[self.ends[node]]]
 
     def children(self, node: int, after: int) -> Iterator[int]:
         return (child for child in range(after + 1, self.ends[node]) if self.parents.get(child) == node)
 
     def find(self, node: int, element: Element) -> list[int]:
-        found = self.matches[element]
+        found, wanted = self.matches.get(element), element.containing
+        if not found or wanted not in self.all_text:
+            return []
         inside = found[bisect_right(found, node) : bisect_left(found, self.ends[node])]
-        return [match for match in inside if element.containing in self.text(match)] if element.containing else inside
+        return [match for match in inside if wanted in self.text(match)] if wanted else inside
 
     def follow(self, node: int, path: Iterable[Element | str]) -> int | None:
         for step in path:
-            if step == PARENT:
+            if isinstance(step, Element):
+                found = self.find(node, step)
+                node = found[0] if found else None
+            elif step == PARENT:
                 node = self.parents[node]
-            elif step == NEXT_SIBLING:
-                node = next(self.children(self.parents[node], self.ends[node]), None)
             else:
-                node = next(iter(self.find(node, step)), None)
+                node = next(self.children(self.parents[node], self.ends[node]), None)
             if node is None:
                 break
         return node
@@ -195,14 +207,14 @@ def record(**fields: Field) -> Field:
     """Several fields as one struct."""
     return Field(
         pa.struct([(name, field.type) for name, field in fields.items()]),
-        tuple(dict.fromkeys(element for field in fields.values() for element in field.elements)),
+        tuple(element for field in fields.values() for element in field.elements),
         lambda page, node: tuple([field.read(page, node) for field in fields.values()]),
     )
 
 
 def page_reader(layout: Field) -> Callable[[str | None], object]:
     """A function that reads the layout from one page. A null page holds no elements."""
-    describe = lru_cache(_CACHED_TAGS)(partial(_describe, layout.elements))
+    describe = lru_cache(_CACHED_TAGS)(partial(_describe, set(layout.elements)))
     return lambda html: layout.read(_Page(html or "", describe), _ROOT)
 
 

@@ -46,7 +46,8 @@ def digits(text: Column | str) -> Column:
 
 def number(text: Column | str) -> Column:
     """All digits read as one bigint; null if there are none or more than 18."""
-    return first_match(digits(text), r"^[0-9]{1,18}\z").cast("long")
+    joined = digits(text)
+    return F.when(F.octet_length(joined).between(1, 18), joined.cast("long"))
 
 
 def plain_integer(text: Column | str) -> Column:

@@ -44,7 +44,8 @@ def assign_segments(figures: DataFrame) -> DataFrame:
         return dealers.withColumn("segment", F.lit(0))
     raw = VectorAssembler(inputCols=list(FIGURES), outputCol="raw").transform(dealers)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    fits = [KMeans(k=SEGMENTS, seed=seed, predictionCol="segment").fit(scaled) for seed in SEEDS]
+    # The block solver fails when there are fewer distinct dealers than segments.
+    fits = [KMeans(k=SEGMENTS, seed=seed, solver="row", predictionCol="segment").fit(scaled) for seed in SEEDS]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(scaled).drop("raw", "features")
 

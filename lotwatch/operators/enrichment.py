@@ -30,7 +30,7 @@ def last_contacts(collected: DataFrame) -> DataFrame:
     )
 
 
-def enrich(offers: DataFrame, collected: DataFrame, fetches: DataFrame, excluded_dealer: str | None) -> DataFrame:
+def enrich(offers: DataFrame, collected: DataFrame, fetches: DataFrame, excluded_dealer: str) -> DataFrame:
     """Add ``contact`` and its ``origin`` to the offers that have a link.
 
     A collected contact is 'known'. Otherwise ads of the excluded dealer are 'excluded', and the rest are

@@ -1,13 +1,22 @@
 """The offer feed: raw offers with their scrape headers, and the views that all other work starts from."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce, wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.offers import has_complete_variant, has_named_dealer, is_priced, plausible_price
 from lotwatch.functions.text import number, or_default, plain_integer, plain_spaces
-from lotwatch.operators.groups import first_per_group, following, has_hot_group, in_order, previous, row_number
+from lotwatch.operators.groups import (
+    find_hot_rows,
+    first_per_group,
+    following,
+    has_hot_group,
+    in_order,
+    previous,
+    row_number,
+)
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.storage import materialize
 from lotwatch.vocabulary import VARIANT
@@ -48,23 +57,42 @@ def first_per_link(sightings: DataFrame) -> DataFrame:
     return first_per_group(sightings, ["link"], SCRAPE_ORDER)
 
 
+def per_scrape(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark work on a feed that never looks beyond one scrape, so that it is done for each part of the feed."""
+
+    @wraps(work)
+    def on_each_part(feed: "OfferFeed", *arguments: object) -> DataFrame:
+        return reduce(DataFrame.unionByName, [work(part, *arguments) for part in feed.parts])
+
+    return on_each_part
+
+
 class OfferFeed:
     """Raw offers and their headers.
 
-    Offers are shuffled once, by scrape, and all work inside a scrape reuses that partitioning. If one scrape
-    is too large for a task, each step is partitioned by its own finer key instead.
+    Offers are shuffled once, by scrape, and all work inside a scrape reuses that partitioning. Scrapes too large
+    for one task form a part of their own, in which each step is split or partitioned by a finer key.
+    ``hot_scrape`` is measured unless the caller knows it.
     """
 
     def __init__(self, offers: DataFrame, scrapes: DataFrame, *, hot_scrape: bool | None = None):
         self.offers = offers
         self.scrapes = scrapes
-        self._known_hot_scrape = hot_scrape
+        self._hot_scrape = hot_scrape
 
     @cached_property
+    def parts(self) -> list["OfferFeed"]:
+        """The ordinary scrapes and, if there are any, the hot ones."""
+        hot = find_hot_rows(self.offers, ["scrape_id"]) if self._hot_scrape is None else None
+        if hot is None:
+            return [self]
+        ordinary = OfferFeed(self.offers.where(~hot), self.scrapes, hot_scrape=False)
+        return [ordinary, OfferFeed(self.offers.where(hot), self.scrapes.where(hot), hot_scrape=True)]
+
+    @property
     def hot_scrape(self) -> bool:
-        """Whether one scrape has too many offers for a single task; measured unless the caller knew."""
-        known = self._known_hot_scrape
-        return has_hot_group(self.offers, ["scrape_id"]) if known is None else known
+        """Whether one scrape has too many offers for a single task."""
+        return self._hot_scrape or len(self.parts) > 1
 
     @cached_property
     def hot_link(self) -> bool:
@@ -79,7 +107,7 @@ class OfferFeed:
     def only(self, wanted: DataFrame) -> "OfferFeed":
         """The feed narrowed to the scrapes whose ids are in ``wanted``."""
         offers = self._join(self.offers, wanted.select("scrape_id"), "left_semi")
-        return OfferFeed(offers, self.scrapes, hot_scrape=self.hot_scrape)
+        return OfferFeed(offers, self.scrapes, hot_scrape=None if self.hot_scrape else False)
 
     def _join(self, rows: DataFrame, per_scrape: DataFrame, how: str = "inner") -> DataFrame:
         if self.hot_scrape:
@@ -97,10 +125,16 @@ class OfferFeed:
         """Add their scrape's header to rows of this feed."""
         return self._join(rows, self.headers(), how)
 
+    @per_scrape
     def distinct(self) -> DataFrame:
         """The raw offers without resent copies."""
-        return self._by_scrape().dropDuplicates(["scrape_id", "arrival_seq"])
+        if self.hot_scrape:
+            return first_per_group(self.offers, ["scrape_id", "arrival_seq"], ["arrival_seq"])
+        # Copies are neighbours in list order. That sort is needed anyway, and is far cheaper than an aggregation.
+        above = F.lag("arrival_seq").over(Window.partitionBy("scrape_id").orderBy(F.asc_nulls_last("arrival_seq")))
+        return self._by_scrape().withColumn("_above", above).where("NOT _above <=> arrival_seq").drop("_above")
 
+    @per_scrape
     def numbered(self) -> DataFrame:
         """The distinct raw offers with ``position_total``, their place in the site's list."""
         return in_order(
@@ -108,9 +142,10 @@ class OfferFeed:
         )
 
     def _sightings(self, offers: DataFrame, headers: DataFrame) -> DataFrame:
-        topmost = first_per_group(offers.where(F.col("link").isNotNull()), ["scrape_id", "link"], ["arrival_seq"])
-        return self._join(as_observed(topmost), headers)
+        observed = as_observed(offers.where(F.col("link").isNotNull()))
+        return self._join(first_per_group(observed, ["scrape_id", "link"], ["arrival_seq"]), headers)
 
+    @per_scrape
     def sightings(self, headers: DataFrame | None = None) -> DataFrame:
         """One cleaned observation of each ad per scrape, its topmost listing, with the header's columns.
 
@@ -118,11 +153,15 @@ class OfferFeed:
         """
         return self._sightings(self._by_scrape(), self.headers() if headers is None else headers)
 
+    @per_scrape
+    def _placed_sightings(self) -> DataFrame:
+        return self._sightings(self.numbered(), self.headers())
+
     def numbered_sightings(self) -> DataFrame:
         """Sightings with their list position and with ``sighting_no``, which counts an ad's sightings."""
-        placed = self._sightings(self.numbered(), self.headers())
-        return in_order(placed, ["link"], SCRAPE_ORDER, split=self.hot_link, sighting_no=row_number())
+        return in_order(self._placed_sightings(), ["link"], SCRAPE_ORDER, split=self.hot_link, sighting_no=row_number())
 
+    @per_scrape
     def dealer_levels(self) -> DataFrame:
         """Each named dealer's lowest ``price`` per scrape and complete variant."""
         comparable = self.sightings().where(is_priced() & has_complete_variant() & has_named_dealer())

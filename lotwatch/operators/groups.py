@@ -21,16 +21,23 @@ MIN_PROBE_BUCKETS = 256
 Order = Sequence[Column | str]
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> bool:
-    """Whether partitioning by the keys would overload a task; ``weight`` is a row's size in rows.
+def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the groups that would overload a task, and a few others with them; None if there are none.
 
-    Rows are counted per hash bucket, so the check shuffles a fixed amount however many keys there are.
+    Rows are counted per hash bucket, so the check collects a fixed amount however many keys there are.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     buckets = max(shuffle_partitions(rows), MIN_PROBE_BUCKETS)
-    load = F.count("*") if weight is None else F.sum(weight)
-    loads = [row[1] or 0 for row in rows.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).agg(load).collect()]
-    return max(loads, default=0) > max(limit, 2 * sum(loads) / buckets)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    loads = dict(rows.groupBy(bucket).count().collect())
+    bearable = max(limit, 2 * sum(loads.values()) / buckets)
+    overloaded = [number for number, load in loads.items() if load > bearable]
+    return bucket.isin(overloaded) if overloaded else None
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether partitioning by the keys would overload a task."""
+    return find_hot_rows(rows, keys) is not None
 
 
 def nulls_last(order: Order) -> list[Column]:
@@ -52,6 +59,14 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """The first row of each group, with nulls last, and aggregates of the whole group; all combined map-side."""
+    sort_key = F.struct(*[part for name in order for part in (F.isnull(name), name)])
+    first = F.min_by(F.struct(*[name for name in rows.columns if name not in keys]), sort_key)
+    grouped = rows.groupBy(*keys).agg(first.alias("_first"), *[total.alias(name) for name, total in totals.items()])
+    return grouped.select(*keys, "_first.*", *totals)
+
+
 def with_aggregates(rows: DataFrame, keys: Sequence[str], *, split: bool, **aggregates: Column) -> DataFrame:
     """Add to every row aggregates of its whole group."""
     if not split:

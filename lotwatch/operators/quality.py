@@ -1,4 +1,6 @@
-"""Find faulty offers, and days on which a site's markup seems to have changed."""
+"""Find faulty offers, days on which a site's markup seems to have changed, and reports on weak data."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +8,10 @@ from pyspark.sql import functions as F
 from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import is_for_order, is_in_stock
 from lotwatch.functions.text import digits, or_default, plain_integer
-from lotwatch.operators.feed import OfferFeed, clean_offers
+from lotwatch.operators.feed import SCRAPE_ORDER, OfferFeed, clean_offers, per_scrape
 from lotwatch.operators.groups import with_aggregates
+from lotwatch.operators.joins import join_by
+from lotwatch.operators.tasks import SEARCH
 from lotwatch.sources.schemas import OFFER_FIELDS
 
 MAX_PRICE_DIGITS = 9
@@ -17,7 +21,12 @@ USUAL_DAYS = 7
 ALARM_MIN_MISSING = 10
 ALARM_FACTOR = 2
 
+# Every search runs at least weekly, and a scrape with under half the usual offers was probably cut short.
+STALE_AFTER_DAYS = 7
+SHORT_BELOW_SHARE = 0.5
+
 
+@per_scrape
 def with_faults(feed: OfferFeed) -> DataFrame:
     """The distinct raw offers with ``reasons``, every rule that they break. An empty record has only that one."""
     offers = with_aggregates(
@@ -59,3 +68,27 @@ def extraction_health(feed: OfferFeed) -> DataFrame:
     )
     jumped = (F.col("missing") >= ALARM_MIN_MISSING) & (F.col("share") > ALARM_FACTOR * F.col("usual_share"))
     return shares.withColumn("alarm", or_default(jumped, False))
+
+
+def report_freshness(feed: OfferFeed, tasks: DataFrame, run_date: date) -> DataFrame:
+    """For each task that has a scrape, the age of the latest and its size against the search's earlier scrapes."""
+    sizes = feed.distinct().groupBy("scrape_id").agg(F.count("*").alias("offers"))
+    searches = (
+        feed.scrapes.join(sizes, "scrape_id", "left")
+        .fillna(0, ["offers"])
+        .groupBy(*SEARCH)
+        .agg(
+            F.max(F.struct(*SCRAPE_ORDER, "offers")).alias("latest"),
+            F.sum("offers").alias("all_offers"),
+            F.count("*").alias("scrapes"),
+        )
+    )
+    measured = join_by(tasks, searches, SEARCH).select(
+        "task_id",
+        "latest.scrape_id",
+        F.datediff(F.lit(run_date), utc_date("latest.captured_at")).alias("age_days"),
+        "latest.offers",
+        F.expr("try_divide(all_offers - latest.offers, scrapes - 1) AS usual_offers"),
+    )
+    is_short = or_default(F.col("offers") < SHORT_BELOW_SHARE * F.col("usual_offers"), False)
+    return measured.withColumns({"is_stale": F.col("age_days") > STALE_AFTER_DAYS, "is_short": is_short})

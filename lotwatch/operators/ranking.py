@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.offers import has_complete_variant, is_for_order, is_in_stock
 from lotwatch.functions.text import or_default
-from lotwatch.operators.feed import OfferFeed, clean_offers
-from lotwatch.operators.groups import first_per_group, in_order, row_number, with_aggregates
+from lotwatch.operators.feed import OfferFeed, clean_offers, per_scrape
+from lotwatch.operators.groups import first_with_totals, in_order, row_number
 from lotwatch.sources.schemas import RANKED_COLUMNS
-from lotwatch.vocabulary import VARIANT
+from lotwatch.vocabulary import SCRAPE_VARIANT
 
 # Equal prices keep the order of the listing sheet.
 CHEAPEST_FIRST = ("price_with_discount", "raw_modification", "raw_year", "position_total")
 
 
+@per_scrape
 def rank_offers(feed: OfferFeed) -> DataFrame:
     """Clean every distinct offer and add its place in the scrape and among offers of its variant.
 
@@ -21,7 +22,7 @@ def rank_offers(feed: OfferFeed) -> DataFrame:
     and ``raw_year``, which later orders use. Offers without a header have no region and capture time.
     """
     placed = in_order(
-        feed.numbered(), ["scrape_id", *VARIANT], ["arrival_seq"], split=feed.hot_scrape, position_actual=row_number()
+        feed.numbered(), SCRAPE_VARIANT, ["arrival_seq"], split=feed.hot_scrape, position_actual=row_number()
     )
     raw = placed.withColumns(
         {
@@ -39,13 +40,9 @@ def best_per_dealer(ranked: DataFrame, *, split: bool) -> DataFrame:
 
     Counts of zero show as null. Incomplete variants keep a row per dealer, but get no counts and no place.
     """
-    variant = ["scrape_id", *VARIANT]
-    dealer = [*variant, "dealer"]
-    counted = with_aggregates(
-        ranked, dealer, split=split, stock=F.sum(F.when(is_in_stock(), 1)), for_order=F.sum(F.when(is_for_order(), 1))
-    )
-    cheapest = first_per_group(counted, dealer, CHEAPEST_FIRST)
-    placed = in_order(cheapest, variant, CHEAPEST_FIRST, split=split, position_price=row_number())
+    counts = {"stock": F.sum(F.when(is_in_stock(), 1)), "for_order": F.sum(F.when(is_for_order(), 1))}
+    cheapest = first_with_totals(ranked, [*SCRAPE_VARIANT, "dealer"], CHEAPEST_FIRST, **counts)
+    placed = in_order(cheapest, SCRAPE_VARIANT, CHEAPEST_FIRST, split=split, position_price=row_number())
     countable = has_complete_variant() & F.col("dealer").isNotNull()
     shown = placed.withColumns(
         {
@@ -56,3 +53,9 @@ def best_per_dealer(ranked: DataFrame, *, split: bool) -> DataFrame:
         }
     )
     return shown.select(*RANKED_COLUMNS, "stock", "for_order", "position_price")
+
+
+@per_scrape
+def best_offers(feed: OfferFeed) -> DataFrame:
+    """Rank a feed's offers and keep each dealer's cheapest."""
+    return best_per_dealer(rank_offers(feed), split=feed.hot_scrape)

@@ -78,7 +78,8 @@ def summarize_ranges(validated: DataFrame) -> DataFrame:
         "show_variant": F.struct(or_default("complectation", ""), or_default("modification", ""), "year"),
     }
     for flag, label in labels.items():
-        rows = with_aggregates(rows.withColumn("label", label), ["task_id", "label"], split=split, top=F.min("sort_rank"))
+        labelled = rows.withColumn("label", label)
+        rows = with_aggregates(labelled, ["task_id", "label"], split=split, top=F.min("sort_rank"))
         rows = rows.withColumn(flag, F.col("sort_rank") == F.col("top")).drop("label", "top")
     return rows
 

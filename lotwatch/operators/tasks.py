@@ -62,7 +62,9 @@ def plan_scrapes(tasks: DataFrame) -> DataFrame:
     )
 
 
-def _check_sheet(tasks: DataFrame, sheet: str, source: Column, url: str, active: Column, supported: Column) -> DataFrame:
+def _check_sheet(
+    tasks: DataFrame, sheet: str, source: Column, url: str, active: Column, supported: Column
+) -> DataFrame:
     status = (
         F.when(~active, "inactive")
         .when(source.isNull(), "unknown_site")

@@ -4,13 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.analytics import clients, names, repricing
+from lotwatch.analytics import clients, names, networks, repricing
 from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import is_client
+from lotwatch.operators import quality
 from lotwatch.operators.comparison import COMPARISON_SCHEMA, compare_to_client
-from lotwatch.operators.ranking import best_per_dealer, rank_offers
+from lotwatch.operators.ranking import best_offers
 from lotwatch.operators.tasks import active_tasks, with_every_scrape
-from lotwatch.plans.inputs import assigned_tasks, offer_feed, scheduled_work
+from lotwatch.plans.inputs import RUN_DATE, assigned_tasks, offer_feed, scheduled_work
+from lotwatch.plans.market import dealer_networks
 from lotwatch.sources.dated import DatedTable
 from lotwatch.sources.storage import materialize_table, output_folder
 from lotwatch.sources.tables import Tables
@@ -22,8 +24,7 @@ HISTORY_SCHEMA = f"{COMPARISON_SCHEMA}, is_client boolean, scrape_id bigint, cap
 def client_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per task: on how many variants the client competes, leads on price or is undercut."""
     tasks, feed = scheduled_work(spark, data_dir)
-    best = best_per_dealer(rank_offers(feed), split=feed.hot_scrape)
-    return clients.client_scorecard(best, tasks, split=feed.hot_scrape)
+    return clients.client_scorecard(best_offers(feed), tasks, split=feed.hot_scrape)
 
 
 def repricing_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,19 @@ def client_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_mismatches(Tables(spark, data_dir)["offers_raw"], assigned_tasks(spark, data_dir))
 
 
+def independent_rival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client's price gap per variant to the cheapest dealer that isn't one of its own sister dealers."""
+    tasks, feed = scheduled_work(spark, data_dir)
+    owners = dealer_networks(spark, data_dir)
+    return networks.independent_rival_gaps(feed.dealer_levels(), owners, tasks, split=feed.hot_scrape)
+
+
+def report_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Warn of scheduled reports that would rest on an old scrape, or on one far smaller than usual."""
+    tasks = active_tasks(Tables(spark, data_dir)["compare_tasks"], SCHEDULED_JOB)
+    return quality.report_freshness(offer_feed(spark, data_dir), tasks, run_date)
+
+
 def comparison_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -67,7 +81,7 @@ def comparison_backfill(
     assigned = materialize_table(
         with_every_scrape(tasks, scrapes).select("task_id", "scrape_id", "captured_at", "dealer_name", "region")
     )
-    best = best_per_dealer(rank_offers(feed.only(assigned)), split=feed.hot_scrape)
+    best = best_offers(feed.only(assigned))
     compared = compare_to_client(best, assigned, split=feed.hot_scrape, per=["task_id", "scrape_id"])
     dated = compared.withColumns({"is_client": is_client(), "capture_date": utc_date("captured_at")})
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.feed import OfferFeed
 from lotwatch.operators.tasks import active_tasks, with_latest_scrape
+from lotwatch.sources.snapshots import OfferFilter
 from lotwatch.sources.storage import materialize_table
 from lotwatch.sources.tables import Tables
 from lotwatch.vocabulary import SCHEDULED_JOB
@@ -19,6 +20,9 @@ FIRST_LOAD_BEFORE = date(2024, 1, 22)
 # Models learn from what was known before this day, and are applied to what came later.
 TRAIN_BEFORE = date(2024, 1, 29)
 
+# What the snapshot store is searched for when a caller gives no filter.
+STANDARD_SEARCH = OfferFilter(date(2024, 1, 23), date(2024, 1, 23), region="Мирогдан", mark="Velmora", model="Taro")
+
 # Ads of dealers whose name holds this text are never looked up.
 EXCLUDED_DEALER = "меридол"
 

@@ -1,7 +1,5 @@
 """The lookup job: contact codes for the ads of source a."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +34,10 @@ def incremental_enrichment(
     data_dir: str,
     *,
     output: str | None = None,
-    excluded_dealer: str | None = EXCLUDED_DEALER,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    region: str | None = None,
-    mark: str | None = None,
-    model: str | None = None,
+    excluded_dealer: str = EXCLUDED_DEALER,
+    wanted: OfferFilter = OfferFilter(),
 ) -> DataFrame:
-    """Attach a contact to offers, skipping links that are already collected and the excluded dealer.
+    """Attach a contact to offers, skipping links that are already collected and the excluded dealer ('' for none).
 
     New contacts go to the job's own copy of the collected file, so a later run finds them 'known'. Links whose
     lookups all failed are not recorded and stay open.
@@ -51,7 +45,7 @@ def incremental_enrichment(
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     store = Journal(spark, f"{output}/collected", SCHEMAS["collected"])
     store.append(tables["collected"], "copy")
-    offers = _offers_to_look_up(spark, data_dir, OfferFilter(first_day, last_day, region, mark, model))
+    offers = _offers_to_look_up(spark, data_dir, wanted)
     enriched = enrichment.enrich(offers, store.read(), tables["lookup_fetches"], excluded_dealer)
     written = publish(enriched.select(*ENRICHED_COLUMNS), f"{output}/enriched")
     _record_fetched(store, written)
@@ -59,7 +53,7 @@ def incremental_enrichment(
 
 
 def pending_lookups(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, excluded_dealer: str | None = EXCLUDED_DEALER
+    spark: SparkSession, data_dir: str, *, output: str | None = None, excluded_dealer: str = EXCLUDED_DEALER
 ) -> DataFrame:
     """The work list for the next lookup run: ads that still have no contact, with their failed attempts."""
     tables = Tables(spark, data_dir)

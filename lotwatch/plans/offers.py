@@ -7,7 +7,7 @@ from lotwatch.operators import quality, ranking, summary
 from lotwatch.plans.inputs import offer_feed
 from lotwatch.sources.journal import publish
 from lotwatch.sources.schemas import RANKED_COLUMNS
-from lotwatch.sources.storage import materialize, output_folder
+from lotwatch.sources.storage import materialize, output_folder, side_by_side
 from lotwatch.vocabulary import VARIANT
 
 
@@ -18,8 +18,7 @@ def rank_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's cheapest offer per scrape and variant, with the dealer's stock and place by price."""
-    feed = offer_feed(spark, data_dir)
-    return ranking.best_per_dealer(ranking.rank_offers(feed), split=feed.hot_scrape)
+    return ranking.best_offers(offer_feed(spark, data_dir))
 
 
 def ad_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +39,13 @@ def offer_quarantine(spark: SparkSession, data_dir: str, *, output: str | None =
     feed, output = offer_feed(spark, data_dir), output_folder(spark, output)
     checked = materialize(quality.with_faults(feed))
     is_faulty = F.size("reasons") > 0
-    faulty = publish(checked.where(is_faulty), f"{output}/faulty")
-    sound = publish(checked.where(~is_faulty).drop("reasons"), f"{output}/sound")
-
-    written, delivered = faulty.count() + sound.count(), feed.distinct().count()
+    faulty, sound, delivered = side_by_side(
+        spark,
+        lambda: publish(checked.where(is_faulty), f"{output}/faulty"),
+        lambda: publish(checked.where(~is_faulty).drop("reasons"), f"{output}/sound"),
+        feed.distinct().count,
+    )
+    written = faulty.count() + sound.count()
     if written != delivered:
         raise RuntimeError(f"{written} offers were written to {output}, but {delivered} were delivered.")
     return faulty.select("scrape_id", "arrival_seq", F.explode("reasons").alias("reason"), "link")

@@ -2,7 +2,8 @@ WITH kept AS (
     SELECT scrape_id, position_total, is_complete, price_with_discount, raw_modification, raw_year,
         (mark_model, complectation, modification, year) AS variant,
         count(*) FILTER (is_complete AND dealer IS NOT NULL AND in_stock = 'В наличии') OVER own AS stock,
-        count(*) FILTER (is_complete AND dealer IS NOT NULL AND in_stock IN ('В пути', 'На заказ')) OVER own AS for_order
+        count(*) FILTER (is_complete AND dealer IS NOT NULL AND in_stock IN ('В пути', 'На заказ'))
+            OVER own AS for_order
     FROM cleaned_offers
     WINDOW own AS (PARTITION BY scrape_id, mark_model, complectation, modification, year, dealer)
     QUALIFY row_number() OVER (own ORDER BY price_with_discount, raw_modification, raw_year, arrival_seq) = 1

@@ -118,7 +118,9 @@ class Journal:
         committing_writer(rows).partitionBy(list(self.partition_by)).parquet(batch.path)
         return batch
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], label: str = "", *, prune_by: str | None = None) -> Batch:
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], label: str = "", *, prune_by: str | None = None
+    ) -> Batch:
         """Add the rows whose keys aren't stored yet.
 
         ``prune_by`` names a date column that the keys determine. Only the stored rows in its

@@ -23,7 +23,8 @@ def region_folder(region: Column) -> Column:
 
 def with_partition_columns(offers: DataFrame) -> DataFrame:
     """Add the columns that place an offer with ``captured_at`` and ``region`` in a store."""
-    return offers.withColumns({"snapshot_date": utc_date("captured_at"), "region_folder": region_folder(F.col("region"))})
+    folder = region_folder(F.col("region"))
+    return offers.withColumns({"snapshot_date": utc_date("captured_at"), "region_folder": folder})
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,10 @@ import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,3 +77,10 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/table-{unique_name()}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes at the same time, so that the cluster isn't idle while one of them commits."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in started]
