@@ -1,4 +1,4 @@
-"""Fixtures: one local session, and the folders with the shared test tables."""
+"""Fixtures: local sessions, and folders of input tables."""
 
 import os
 from pathlib import Path
@@ -7,23 +7,31 @@ import pytest
 
 from lotwatch.operators.groups import MAX_GROUP_ROWS_SETTING
 from lotwatch.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Days are UTC dates whatever the session's zone is.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session in which the jobs take the path meant for groups too large for one task."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "0")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +39,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def every_group_hot(spark):
-    """Make the jobs take the path that they use for groups too large for one task."""
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, "0")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def small_data(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

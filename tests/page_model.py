@@ -98,6 +98,10 @@ def number(text, limit=10**18):
     return int(digits) if 0 < len(digits) <= 18 and int(digits) < limit else None
 
 
+def in_kopecks(price):
+    return Decimal(str(price)).quantize(Decimal(".01"), ROUND_HALF_UP)
+
+
 def address(node):
     return None if node["href"] is None else "https://b.example" + node["href"]
 
@@ -122,7 +126,7 @@ def total_count(tree):
 def rubrics(tree):
     for row in tree.all("@popular-rubricator/links/row"):
         name = row.one("a@popular-rubricator/link")
-        count = re.search("[0-9]+([   ][0-9]+)*", row.one("@popular-rubricator/count").text or "")
+        count = re.search("[0-9]+([ \u00a0\u2009][0-9]+)*", row.one("@popular-rubricator/count").text or "")
         yield name.text, address(name), number(count[0]) if count else 0
 
 
@@ -167,7 +171,7 @@ def card_offer(card, page_url):
         with_nds="да" if card.one(".ListingItem__withNds") else "нет",
         link=title["href"],
         condition=next(iter(re.findall("[0-9]+", mileage)), None) if "км" in mileage else mileage,
-        in_stock=default(card.one(".ListingItem__stock").text, "В наличии").replace(" ", " "),
+        in_stock=default(card.one(".ListingItem__stock").text, "В наличии").replace("\u00a0", " "),
         services=" | ".join(name for name, pattern in services.items() if re.search(pattern, marks)),
         tags=" | ".join(badge.text for badge in card.all(".Badge")),
         photos=number(more.text, 2**31) if more else len(card.all(".Brazzers__page")),
@@ -520,12 +524,12 @@ class PageModel:
         for ad, *_ in grouped(priced, lambda ad: (ad["task_id"], ad["link"])).values():
             title = (ad["title"] or "").upper()
             grade = re.search("([0-9]+)W-?([0-9]+)", title)
-            size = re.search("([0-9]+([.,][0-9]+)?)[  ]?Л", title)
+            size = re.search("([0-9]+([.,][0-9]+)?)[ \u00a0]?Л", title)
             if grade and size and (litres := float(size[1].replace(",", "."))):
                 ad.update(grade=f"{grade[1]}W-{grade[2]}", litres=litres, litre_price=ad["price"] / litres)
                 comparable.append(pick(ad, "task_id link grade litres price litre_price"))
         for ads in grouped(comparable, lambda ad: (ad["task_id"], ad["grade"])).values():
-            ads.sort(key=lambda ad: (Decimal(str(ad["litre_price"])).quantize(Decimal(".01"), ROUND_HALF_UP), ad["link"]))
+            ads.sort(key=lambda ad: (in_kopecks(ad["litre_price"]), ad["link"]))
             yield from (dict(ad, grade_rank=rank) for rank, ad in enumerate(ads, 1))
 
     def category_totals(self):

@@ -1,18 +1,78 @@
-"""Helpers for running the SQL statements and for comparing results."""
+"""Helpers for building input tables, running the SQL statements and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable
-from datetime import datetime
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from lotwatch.plans.statements import load_statements
 from lotwatch.sources.schemas import SCHEMAS
 
 STATEMENTS = load_statements()
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def moment(day: int, hour: float = 0) -> datetime:
+    """A time in January 2024."""
+    return datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=day - 1, hours=hour)
+
+
+def scrape(scrape_id: int, day: int = 10, **fields) -> dict:
+    search = dict(job="scheduled", source="a", region="North", mark="Aro", url="search")
+    return dict(search, scrape_id=scrape_id, captured_at=moment(day), received_at=moment(day, 1)) | fields
+
+
+def offer(scrape_id: int, arrival_seq: int, dealer: str | None = "Rival", price: int = 100_000, **fields) -> dict:
+    vehicle = dict(mark_model="Aro One", complectation="Base", modification="1.6", year="2023", in_stock="В наличии")
+    terms = dict(dealer=dealer, price_with_discount=str(price), price_no_discount=str(price), link=f"ad-{arrival_seq}")
+    return dict(scrape_id=scrape_id, arrival_seq=arrival_seq) | vehicle | terms | fields
+
+
+def task(task_id: int, **fields) -> dict:
+    client = dict(client="Client", dealer_name="Own", emails="sales@client.example")
+    return dict(client, task_id=task_id, job="scheduled", active="да", site="картест", url="search") | fields
+
+
+def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
+    columns = [column.split() for column in SCHEMAS[table].split(",")]
+    return pa.Table.from_pylist(list(rows), pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns]))
+
+
+def write_tables(folder: Path | str, **tables: list[dict]) -> str:
+    """Deliver rows as one more file of their table. Tables that don't exist yet are made empty."""
+    for table in SCHEMAS:
+        path = Path(folder, f"{table}.parquet")
+        if table in tables or not path.exists():
+            path.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(table, tables.get(table, [])), path / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """Start the check of every selected ``case`` of a module. Small jobs mostly wait, so several run at once."""
+    items = [item for item in request.session.items if item.module is request.module and "case" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {(case := item.callspec.params["case"]): pool.submit(check, *case) for item in items}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
@@ -38,6 +98,11 @@ def table_rows(folder: Path | str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
+def read_sheet(path: Path, separator: str = ",") -> list[list[str]]:
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file, delimiter=separator))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -62,9 +127,9 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
     """The result has the expected columns in order, and the expected rows in any order."""
     actual = rows_of(result)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if expected:
-        assert result.columns == list(expected[0])
+        assert result.columns == list(expected[0]), result.columns
     in_order = [sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)]
     for found, wanted in zip(*in_order):
         differences = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name])}
