@@ -7,7 +7,7 @@ from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import has_complete_variant, has_named_dealer, is_priced
 from lotwatch.functions.text import name_key, pieces
 from lotwatch.operators.feed import OfferFeed, clean_offers, last_per_link, per_scrape
-from lotwatch.operators.groups import has_hot_group, in_order, row_number, with_aggregates
+from lotwatch.operators.groups import has_hot_group, number_rows, with_aggregates
 from lotwatch.operators.joins import join_by
 from lotwatch.operators.medians import histogram, medians
 from lotwatch.sources.storage import materialize
@@ -58,7 +58,7 @@ def _places_in_model(feed: OfferFeed) -> DataFrame:
     """Each sighting's ``place`` among the ``listed`` ads of its scrape and model."""
     model = ["scrape_id", "mark_model"]
     ads = feed.sightings().where("mark_model IS NOT NULL").select(*model, "arrival_seq", "source", "services", "tags")
-    placed = in_order(ads, model, ["arrival_seq"], split=feed.hot_scrape, place=row_number())
+    placed = number_rows(ads, model, ["arrival_seq"], "place", split=feed.hot_scrape)
     return with_aggregates(placed, model, split=feed.hot_scrape, listed=F.count("*"))
 
 

@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input", help="the folder or file to read")
         command.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is inspect.Parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -85,7 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source, result_folder = jobs()[options.pop("job")], options.pop("input"), options.pop("result")
     if FILTER_OPTIONS.keys() <= options.keys():
         options["wanted"] = OfferFilter(**{name: options.pop(name) for name in FILTER_OPTIONS})
-    result = job(build_session(), source, **options)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
+    result = job(spark, source, **options)
     if result_folder:
         publish(result, result_folder)
     else:

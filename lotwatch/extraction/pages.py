@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.extraction.markup import Field, extract
-from lotwatch.operators.joins import join_by, shuffle_partitions
+from lotwatch.operators.joins import join_by
 
 
 def _read_current(pages: DataFrame, slot: str, scrapes: DataFrame | None, fields: dict[str, Field]) -> DataFrame:
@@ -17,7 +17,7 @@ def _read_current(pages: DataFrame, slot: str, scrapes: DataFrame | None, fields
         current = join_by(current, scrapes.select("scrape_id"), ["scrape_id"], "left_semi")
     chosen = pages.join(current.select("page_id"), "page_id", "left_semi")
     # Free after a shuffled join; after a broadcast one it spreads the parsing of a few dense files.
-    spread = chosen.repartition(shuffle_partitions(pages), "page_id")
+    spread = chosen.repartition("page_id")
     return extract(spread.withColumn("has_html", F.col("html").isNotNull()), **fields)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.offers import is_client, price_flag
 from lotwatch.functions.text import or_default
-from lotwatch.operators.groups import in_order, previous, row_number, with_aggregates
+from lotwatch.operators.groups import in_order, number_rows, previous, row_number, with_aggregates
 from lotwatch.operators.joins import fan_out
 from lotwatch.sources.schemas import column_names
 from lotwatch.vocabulary import VARIANT
@@ -21,6 +21,7 @@ COMPARISON_SCHEMA = """
 COMPARISON_COLUMNS = column_names(COMPARISON_SCHEMA)
 
 PRICES = ("price_with_discount", "price_no_discount")
+READING_ORDER = (*VARIANT, "price_with_discount", "position_price", "position_total")
 
 # On the listing sheet a missing trim sorts as this word.
 MISSING_TRIM = "empty"
@@ -43,10 +44,15 @@ def compare_to_client(
     return rows.withColumns(gaps).drop("own")
 
 
+def sort_for_reading(comparison: DataFrame, *, split: bool) -> DataFrame:
+    """Number each task's rows in ``sort_rank``: by variant, and cheapest first."""
+    return number_rows(comparison, ["task_id"], READING_ORDER, "sort_rank", split=split)
+
+
 def highlight(comparison: DataFrame, *, split: bool) -> DataFrame:
     """Number each task's rows for reading, and flag the client, cheaper and dearer rivals and new variants."""
-    order = [*VARIANT, "price_with_discount", "position_price", "position_total"]
-    ordered = in_order(comparison, ["task_id"], order, split=split, sort_rank=row_number(), above=previous(*VARIANT))
+    steps = {"sort_rank": row_number(), "above": previous(*VARIANT)}
+    ordered = in_order(comparison, ["task_id"], READING_ORDER, split=split, **steps)
     flags = {
         "variant_start": ~F.col("above").eqNullSafe(F.struct(*VARIANT)),
         "is_client": is_client(),
@@ -60,5 +66,5 @@ def client_listing(ranked: DataFrame, assigned: DataFrame, *, split: bool) -> Da
     """Give each task all offers of its scrape, by variant and arrival. A shared scrape is sorted once."""
     trim = or_default("complectation", MISSING_TRIM)
     order = ["mark_model", trim, "raw_modification", "raw_year", "position_total"]
-    ordered = in_order(ranked.drop("region"), ["scrape_id"], order, split=split, sort_rank=row_number())
+    ordered = number_rows(ranked.drop("region"), ["scrape_id"], order, "sort_rank", split=split)
     return fan_out(ordered, assigned, ["scrape_id"]).withColumn("is_client", is_client())

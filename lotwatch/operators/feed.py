@@ -14,6 +14,7 @@ from lotwatch.operators.groups import (
     following,
     has_hot_group,
     in_order,
+    number_rows,
     previous,
     row_number,
 )
@@ -137,9 +138,7 @@ class OfferFeed:
     @per_scrape
     def numbered(self) -> DataFrame:
         """The distinct raw offers with ``position_total``, their place in the site's list."""
-        return in_order(
-            self.distinct(), ["scrape_id"], ["arrival_seq"], split=self.hot_scrape, position_total=row_number()
-        )
+        return number_rows(self.distinct(), ["scrape_id"], ["arrival_seq"], "position_total", split=self.hot_scrape)
 
     def _sightings(self, offers: DataFrame, headers: DataFrame) -> DataFrame:
         observed = as_observed(offers.where(F.col("link").isNotNull()))
@@ -159,7 +158,7 @@ class OfferFeed:
 
     def numbered_sightings(self) -> DataFrame:
         """Sightings with their list position and with ``sighting_no``, which counts an ad's sightings."""
-        return in_order(self._placed_sightings(), ["link"], SCRAPE_ORDER, split=self.hot_link, sighting_no=row_number())
+        return number_rows(self._placed_sightings(), ["link"], SCRAPE_ORDER, "sighting_no", split=self.hot_link)
 
     @per_scrape
     def dealer_levels(self) -> DataFrame:

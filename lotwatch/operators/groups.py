@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwatch.operators.joins import join_by, shuffle_partitions
-from lotwatch.sources.storage import materialize
+from lotwatch.sources.storage import materialize, materialize_table
 
 MAX_GROUP_ROWS_SETTING = "spark.lotwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -143,6 +143,35 @@ def following(*columns: str) -> Step:
     return _neighbour(F.lead, F.min_by, columns)
 
 
+def _range_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Sort the rows into even slices, with their ``_slice`` and a ``_place`` that counts up inside it.
+
+    The bounds come from a sample, so the slices are stored before two branches read them.
+    """
+    return materialize(
+        rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, split: bool) -> DataFrame:
+    """Number each group's rows from 1, in an order that has no ties.
+
+    When split, this takes one shuffle less than ``in_order``: a number is just the row's place plus an offset.
+    """
+    if not split:
+        return in_order(rows, keys, order, split=False, **{name: row_number()})
+
+    sliced = _range_slices(rows, keys, nulls_last(order))
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
+    last_number = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    # Once written the offsets have a known size, and Spark broadcasts them if that is small.
+    offsets = materialize_table(sizes.select(*keys, "_slice", (last_number - F.col("_last_place")).alias("_offset")))
+    numbered = join_by(sliced, offsets, [*keys, "_slice"], "left").withColumn(name, F.col("_place") + F.col("_offset"))
+    return numbered.drop("_slice", "_place", "_offset")
+
+
 def in_order(rows: DataFrame, keys: Sequence[str], order: Order, *, split: bool, **steps: Step) -> DataFrame:
     """Add one column per step, walking each group in an order that has no ties."""
     order = nulls_last(order)
@@ -150,12 +179,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order, *, split: bool,
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: step.within(group) for name, step in steps.items()})
 
-    # Range bounds come from a sample, so the slices are stored before two branches read them.
-    sliced = materialize(
-        rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    sliced = _range_slices(rows, keys, order)
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried_names = {name: f"_carried_{name}" for name in steps}
     carried = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.offers import has_complete_variant, is_for_order, is_in_stock
 from lotwatch.functions.text import or_default
 from lotwatch.operators.feed import OfferFeed, clean_offers, per_scrape
-from lotwatch.operators.groups import first_with_totals, in_order, row_number
+from lotwatch.operators.groups import first_with_totals, number_rows
 from lotwatch.sources.schemas import RANKED_COLUMNS
 from lotwatch.vocabulary import SCRAPE_VARIANT
 
@@ -21,9 +21,7 @@ def rank_offers(feed: OfferFeed) -> DataFrame:
     ``position_actual`` goes by the variant as the site spelt it. That spelling stays in ``raw_modification``
     and ``raw_year``, which later orders use. Offers without a header have no region and capture time.
     """
-    placed = in_order(
-        feed.numbered(), SCRAPE_VARIANT, ["arrival_seq"], split=feed.hot_scrape, position_actual=row_number()
-    )
+    placed = number_rows(feed.numbered(), SCRAPE_VARIANT, ["arrival_seq"], "position_actual", split=feed.hot_scrape)
     raw = placed.withColumns(
         {
             "position_actual": F.when(has_complete_variant(), F.col("position_actual")),
@@ -42,7 +40,7 @@ def best_per_dealer(ranked: DataFrame, *, split: bool) -> DataFrame:
     """
     counts = {"stock": F.sum(F.when(is_in_stock(), 1)), "for_order": F.sum(F.when(is_for_order(), 1))}
     cheapest = first_with_totals(ranked, [*SCRAPE_VARIANT, "dealer"], CHEAPEST_FIRST, **counts)
-    placed = in_order(cheapest, SCRAPE_VARIANT, CHEAPEST_FIRST, split=split, position_price=row_number())
+    placed = number_rows(cheapest, SCRAPE_VARIANT, CHEAPEST_FIRST, "position_price", split=split)
     countable = has_complete_variant() & F.col("dealer").isNotNull()
     shown = placed.withColumns(
         {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.offers import has_complete_variant, is_client, is_for_order, is_in_stock
 from lotwatch.functions.text import or_default, plain_integer
-from lotwatch.operators.groups import has_hot_group, in_order, row_number, with_aggregates
+from lotwatch.operators.groups import has_hot_group, number_rows, with_aggregates
 from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.sources.storage import materialize
 from lotwatch.vocabulary import MARKET, VARIANT
@@ -72,7 +72,7 @@ def summarize_ranges(validated: DataFrame) -> DataFrame:
     pairs = materialize(_pair_with_client(validated))
     split = has_hot_group(pairs, ["task_id"])
     order = [*VARIANT, "min_price_with_discount", "range_id", "client_range_id"]
-    rows = in_order(pairs, ["task_id"], order, split=split, sort_rank=row_number())
+    rows = number_rows(pairs, ["task_id"], order, "sort_rank", split=split)
     labels = {
         "show_mark": or_default("mark_model", ""),
         "show_variant": F.struct(or_default("complectation", ""), or_default("modification", ""), "year"),

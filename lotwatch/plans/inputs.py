@@ -36,7 +36,8 @@ def offer_feed(spark: SparkSession, data_dir: str) -> OfferFeed:
 def assigned_tasks(spark: SparkSession, data_dir: str, job: str = SCHEDULED_JOB) -> DataFrame:
     """The active comparison tasks of one sheet, each with its latest scrape."""
     tables = Tables(spark, data_dir)
-    return materialize_table(with_latest_scrape(active_tasks(tables["compare_tasks"], job), tables["scrapes"]))
+    tasks = with_latest_scrape(active_tasks(tables["compare_tasks"], job), tables["scrapes"])
+    return materialize_table(tasks.select("task_id", "scrape_id", "client", "dealer_name", "site", "region", "emails"))
 
 
 def scheduled_work(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OfferFeed]:

@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     current = context.getCheckpointDir()
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if current and (not configured or current.startswith(qualified(spark, configured))):
+    if current and (not configured or current.startswith(f"{qualified(spark, configured)}/")):
         return current
     if not configured:
         if not context.master.startswith("local"):
@@ -69,9 +69,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, which also resets the planner's size estimate.
+    """Like ``materialize``, but as Parquet, so that the planner sees the result's real size.
 
-    Loops that join a result with itself need this: a checkpoint hands its estimate on, and each pass squares it.
+    That lets it broadcast a small table without shuffling the other side first. Loops that join a result with
+    itself need it too: a checkpoint hands its size estimate on, and each pass would square that.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{unique_name()}"

@@ -10,14 +10,14 @@ from tests.support import offer, scrape, task, values_of, write_tables
 
 
 def test_a_job_runs_with_its_options(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     data = write_tables(tmp_path, compare_tasks=[task(1)], scrapes=[scrape(1)], offers_raw=[offer(1, 1)])
     cli.main(["delivery_manifest", data, "--output", data, "--run-date", "2024-03-01", "--result", f"{data}/result"])
     assert values_of(read_published(spark, f"{data}/result"), "subject") == ["Сравнение Client (картест) 01.03.2024"]
 
 
 def test_filter_options_reach_the_job(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     data = write_tables(tmp_path, scrapes=[scrape(1)], offers_raw=[offer(1, 1), offer(1, 2, mark_model="Bex Two")])
     cli.main(["snapshot_search", data, "--output", data, "--mark", "Bex", "--first-day", "2024-01-10"])
     shown = capsys.readouterr().out

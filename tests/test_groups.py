@@ -54,9 +54,22 @@ def test_ordered_steps_continue_across_slices(rows, split):
             assert [found[place][name] for name in steps] == expected
 
 
+@both_ways
+def test_rows_are_numbered_from_one_in_every_group(rows, split):
+    numbers = dict(values_of(groups.number_rows(rows, ["key"], ["place"], "number", split=split), "place", "number"))
+    assert numbers == {place: number for members in GROUPS.values() for number, (place, _) in enumerate(members, 1)}
+
+
+def test_the_first_row_comes_with_its_groups_totals(rows):
+    firsts = groups.first_with_totals(rows, ["key"], ["amount", "place"], size=F.count("*"))
+    for key, amount, place, size in values_of(firsts, "key", "amount", "place", "size"):
+        assert (amount, place) == min((amount, place) for place, amount in GROUPS[key] if amount is not None)
+        assert size == len(GROUPS[key])
+
+
 @both_ways
 def test_plain_names_sort_nulls_last_and_columns_keep_their_direction(rows, split):
-    numbered = groups.in_order(rows, ["key"], ["amount", F.desc("place")], split=split, number=groups.row_number())
+    numbered = groups.number_rows(rows, ["key"], ["amount", F.desc("place")], "number", split=split)
     expected = sorted(GROUPS["hot"], key=lambda member: (member[1] is None, member[1], -member[0]))
     assert [row[1:] for row in values_of(numbered.where("key = 'hot'"), "number", "place", "amount")] == expected
 
