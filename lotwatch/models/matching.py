@@ -17,8 +17,8 @@ from lotwatch.models.features import is_used
 from lotwatch.operators.feed import SCRAPE_ORDER
 from lotwatch.operators.groups import following, has_hot_group, in_order, previous
 from lotwatch.sources.storage import materialize
-from lotwatch.vocabulary import VARIANT
 
+DESCRIBING = ("region", "mark_model", "modification", "year", "dealer", "condition", "photos", "price", "full_price")
 BLOCK = ("region", "seller", "family", "year", "is_used")
 
 # What else must be known and equal in each pass. Equal mileage identifies a used vehicle even if its photos differ.
@@ -37,14 +37,16 @@ MAX_PRICE_GAP = 0.12
 
 
 def describe_ads(sightings: DataFrame) -> DataFrame:
-    """One row per ad with each field's first readable value, its newest availability and the matching keys."""
-    order = F.struct(*SCRAPE_ORDER)
-    seen = sightings.withColumn("complectation", F.nullif(F.col("complectation"), F.lit("")))
-    fields = ["source", "region", *VARIANT, "dealer", "condition", "photos", "price", "full_price"]
-    ads = seen.groupBy("link").agg(
-        *[F.min_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in fields],
-        F.max_by("in_stock", order).alias("in_stock"),
-        F.min("captured_at").alias("first_seen"),
+    """One row per ad: its first sighting among the fullest, its newest availability and the matching keys."""
+    gaps = sum(F.isnull(name).cast("int") for name in DESCRIBING)
+    ads = (
+        sightings.groupBy("link")
+        .agg(
+            F.min(F.struct(gaps.alias("gaps"), *SCRAPE_ORDER, "source", *DESCRIBING)).alias("fullest"),
+            F.nullif(F.max("complectation"), F.lit("")).alias("complectation"),
+            F.max_by("in_stock", F.struct(*SCRAPE_ORDER)).alias("in_stock"),
+        )
+        .select("link", "fullest.*", "complectation", "in_stock")
     )
     return ads.withColumns(
         {
@@ -72,7 +74,7 @@ def _candidate(side: str) -> Column:
 
 def _pair_neighbours(ads: DataFrame, block: list[str], split: bool) -> DataFrame:
     def with_neighbours(rows: DataFrame, *shown: str) -> DataFrame:
-        order = ["list_price", "first_seen", "link"]
+        order = ["list_price", "captured_at", "link"]
         return in_order(rows, block, order, split=split, below=previous(*shown), above=following(*shown))
 
     choice = F.least(_candidate("below"), _candidate("above"))["link"]

@@ -48,7 +48,8 @@ def score(ads: DataFrame, levels: DataFrame) -> DataFrame:
     placed = join_by(ads, known, group, "left").withColumn("modification", F.col("known_modification"))
     deviation = (F.col("log_price") - F.col("level")) / PRICE_SCALE
     likelihood = F.log("ads") - (FREEDOM + 1) / 2 * F.log1p(deviation * deviation / FREEDOM)
-    likeliest = first_per_group(fan_out(placed, levels, group), ["link"], [likelihood.desc(), "trim"])
+    candidates = fan_out(placed, levels, group, nulls_match=True)
+    likeliest = first_per_group(candidates, ["link"], [likelihood.desc(), "trim"])
     commonest = first_per_group(levels.where("modification IS NULL"), ["mark_model"], [F.desc("ads"), "trim"])
     return join_by(likeliest, commonest.selectExpr("mark_model", "trim AS baseline_trim"), ["mark_model"]).selectExpr(
         "link", "mark_model", "known_trim", "baseline_trim", "trim AS predicted_trim"

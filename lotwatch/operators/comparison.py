@@ -1,7 +1,5 @@
 """Compare every dealer with a task's client, and put the rows into reading order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,9 @@ COMPARISON_SCHEMA = """
     services string, tags string, photos int, region string"""
 COMPARISON_COLUMNS = column_names(COMPARISON_SCHEMA)
 
+# What identifies a comparison. With the scrape in it, its windows can keep the partitioning of the offers.
+COMPARISON = ("scrape_id", "task_id")
+
 PRICES = ("price_with_discount", "price_no_discount")
 READING_ORDER = (*VARIANT, "price_with_discount", "position_price", "position_total")
 
@@ -27,32 +28,29 @@ READING_ORDER = (*VARIANT, "price_with_discount", "position_price", "position_to
 MISSING_TRIM = "empty"
 
 
-def compare_to_client(
-    best: DataFrame, assigned: DataFrame, *, split: bool, per: Sequence[str] = ("task_id",)
-) -> DataFrame:
+def compare_to_client(best: DataFrame, assigned: DataFrame, *, split: bool) -> DataFrame:
     """Give each task the best offers of its scrape, with their price gaps to the client on the same variant.
 
-    ``assigned`` holds tasks with ``scrape_id``, ``dealer_name`` and ``region``; ``per`` are the columns that
-    identify one comparison in it. Where the client has several rows on a variant the cheapest counts, so
-    comparing never multiplies rows.
+    ``assigned`` holds tasks with ``scrape_id``, ``dealer_name`` and ``region``. Where the client has several rows
+    on a variant the cheapest counts, so comparing never multiplies rows.
     """
     rows = fan_out(best.drop("region"), assigned, ["scrape_id"])
     unpriced = F.col("price_with_discount").isNull()
     cheapest_first = F.struct(unpriced, "price_with_discount", "position_total", "price_no_discount")
-    rows = with_aggregates(rows, [*per, *VARIANT], split=split, own=F.min(F.when(is_client(), cheapest_first)))
+    rows = with_aggregates(rows, [*COMPARISON, *VARIANT], split=split, own=F.min(F.when(is_client(), cheapest_first)))
     gaps = {f"{price}_difference": F.col(price) - F.col(f"own.{price}") for price in PRICES}
     return rows.withColumns(gaps).drop("own")
 
 
 def sort_for_reading(comparison: DataFrame, *, split: bool) -> DataFrame:
     """Number each task's rows in ``sort_rank``: by variant, and cheapest first."""
-    return number_rows(comparison, ["task_id"], READING_ORDER, "sort_rank", split=split)
+    return number_rows(comparison, COMPARISON, READING_ORDER, "sort_rank", split=split)
 
 
 def highlight(comparison: DataFrame, *, split: bool) -> DataFrame:
     """Number each task's rows for reading, and flag the client, cheaper and dearer rivals and new variants."""
     steps = {"sort_rank": row_number(), "above": previous(*VARIANT)}
-    ordered = in_order(comparison, ["task_id"], READING_ORDER, split=split, **steps)
+    ordered = in_order(comparison, COMPARISON, READING_ORDER, split=split, **steps)
     flags = {
         "variant_start": ~F.col("above").eqNullSafe(F.struct(*VARIANT)),
         "is_client": is_client(),

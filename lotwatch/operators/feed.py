@@ -62,8 +62,8 @@ def per_scrape(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark work on a feed that never looks beyond one scrape, so that it is done for each part of the feed."""
 
     @wraps(work)
-    def on_each_part(feed: "OfferFeed", *arguments: object) -> DataFrame:
-        return reduce(DataFrame.unionByName, [work(part, *arguments) for part in feed.parts])
+    def on_each_part(feed: "OfferFeed", *arguments: object, **options: object) -> DataFrame:
+        return reduce(DataFrame.unionByName, [work(part, *arguments, **options) for part in feed.parts])
 
     return on_each_part
 
@@ -110,10 +110,10 @@ class OfferFeed:
         offers = self._join(self.offers, wanted.select("scrape_id"), "left_semi")
         return OfferFeed(offers, self.scrapes, hot_scrape=None if self.hot_scrape else False)
 
-    def _join(self, rows: DataFrame, per_scrape: DataFrame, how: str = "inner") -> DataFrame:
+    def _join(self, rows: DataFrame, scrapes: DataFrame, how: str = "inner") -> DataFrame:
         if self.hot_scrape:
-            return join_by(rows, per_scrape, ["scrape_id"], how)
-        return rows.join(per_scrape, "scrape_id", how)
+            return join_by(rows, scrapes, ["scrape_id"], how)
+        return rows.join(scrapes, "scrape_id", how)
 
     def _by_scrape(self) -> DataFrame:
         return self.offers if self.hot_scrape else self.offers.repartition("scrape_id")

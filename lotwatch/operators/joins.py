@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.sources.storage import materialize_table
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 PARTNERS_PER_LANE = 64
@@ -36,19 +38,25 @@ def join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
     """Give every partner its own copy of the rows with its keys, such as each task its scrape's offers.
 
     Adaptive execution only sees large inputs, not a large output. So the rows of a key with many partners
     are salted into lanes, and each lane meets the partners in a task of its own.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_by(left, right, on) if nulls_match else left.join(right, on)
+
     wanted = F.least(F.ceil(F.count("*") / PARTNERS_PER_LANE), F.lit(shuffle_partitions(rows)))
-    crowded = partners.groupBy(*keys).agg(wanted.alias("_lanes")).where("_lanes > 1")
+    matchable = partners if nulls_match else partners.dropna(subset=list(keys))
+    crowded = matchable.groupBy(*keys).agg(wanted.alias("_lanes")).where("_lanes > 1")
     if crowded.isEmpty():
-        return join_by(rows, partners, keys)
+        return join(rows, partners, list(keys))
 
+    crowded = materialize_table(crowded)
     lanes = F.coalesce("_lanes", F.lit(1))
     salted = join_by(rows, crowded, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), lanes))
     copied = join_by(partners, crowded, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     spread = salted.drop("_lanes").repartition(shuffle_partitions(rows), *keys, "_lane")
-    return join_by(spread, copied.drop("_lanes"), [*keys, "_lane"]).drop("_lane")
+    return join(spread, copied.drop("_lanes"), [*keys, "_lane"]).drop("_lane")

@@ -8,7 +8,7 @@ from lotwatch.functions.text import or_default, plain_integer
 from lotwatch.operators.groups import has_hot_group, number_rows, with_aggregates
 from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.sources.storage import materialize
-from lotwatch.vocabulary import MARKET, VARIANT
+from lotwatch.vocabulary import MARKET, SCRAPE_VARIANT, VARIANT
 
 RANGE_PRICES = ("min_price_with_discount", "min_price_no_discount", "max_price")
 RANGE_GAPS = tuple(f"{price}_difference" for price in RANGE_PRICES)
@@ -18,11 +18,10 @@ SUMMARY_CELLS = (*VARIANT, "dealer", *RANGE_PRICES, *RANGE_GAPS, "stock", "for_o
 
 def price_ranges(sightings: DataFrame) -> DataFrame:
     """Each dealer's price range and stock per scrape and variant, plus a row for the whole market."""
-    variant = ["scrape_id", *VARIANT]
-    dealer = [*variant, "dealer"]
+    dealer = [*SCRAPE_VARIANT, "dealer"]
     ranges = (
         sightings.where(has_complete_variant())
-        .groupingSets([dealer, variant], *dealer)
+        .groupingSets([dealer, list(SCRAPE_VARIANT)], *dealer)
         .agg(
             (F.grouping("dealer") == 1).alias("is_market"),
             F.min("price").alias("min_price_with_discount"),
@@ -59,7 +58,7 @@ def _pair_with_client(validated: DataFrame) -> DataFrame:
     own = dealers.where(is_client()).select(
         "task_id", *VARIANT, F.col("range_id").alias("client_range_id"), F.struct(*RANGE_PRICES).alias("own")
     )
-    pairs = fan_out(dealers.where(F.col("max_price").isNotNull()), own, ["task_id", *VARIANT])
+    pairs = fan_out(dealers.where(F.col("max_price").isNotNull()), own, ["task_id", *VARIANT], nulls_match=True)
     gaps = {gap: F.col(price) - F.col(f"own.{price}") for gap, price in zip(RANGE_GAPS, RANGE_PRICES)}
     return pairs.withColumns(gaps).drop("own")
 

@@ -82,7 +82,7 @@ def comparison_backfill(
         with_every_scrape(tasks, scrapes).select("task_id", "scrape_id", "captured_at", "dealer_name", "region")
     )
     best = best_offers(feed.only(assigned))
-    compared = compare_to_client(best, assigned, split=feed.hot_scrape, per=["task_id", "scrape_id"])
+    compared = compare_to_client(best, assigned, split=feed.hot_scrape)
     dated = compared.withColumns({"is_client": is_client(), "capture_date": utc_date("captured_at")})
 
     history = DatedTable(spark, f"{output_folder(spark, output)}/comparisons", HISTORY_SCHEMA, "capture_date")

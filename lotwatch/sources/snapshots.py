@@ -15,10 +15,15 @@ PARTITION_COLUMNS = ("snapshot_date", "region_folder")
 PARTITION_SCHEMA = "snapshot_date date, region_folder string"
 MAX_FOLDER_CHARACTERS = 60
 
+# The Cyrillic alphabet, and a similar Latin letter for each of its letters.
+CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+LATIN = "abvgdeezzijklmnoprstufhccss_y_eua"
+
 
 def region_folder(region: Column) -> Column:
-    """A short, non-empty folder name for a region. The exact text stays in the data, as folders can't keep it."""
-    return F.substring(F.regexp_replace(or_default(region, ""), r"[^\p{L}\p{N}-]|\A\z", "_"), 1, MAX_FOLDER_CHARACTERS)
+    """A short ASCII name that any file system and locale accept. The exact region stays in the data."""
+    latin = F.translate(F.lower(or_default(region, "")), CYRILLIC, LATIN)
+    return F.substring(F.regexp_replace(latin, r"[^a-z0-9-]|\A\z", "_"), 1, MAX_FOLDER_CHARACTERS)
 
 
 def with_partition_columns(offers: DataFrame) -> DataFrame:

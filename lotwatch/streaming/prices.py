@@ -10,7 +10,6 @@ from lotwatch.operators.groups import first_per_group, top_per_group
 from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.operators.tasks import SEARCH, active_tasks
 from lotwatch.sources.journal import DateSpan
-from lotwatch.sources.storage import materialize
 from lotwatch.sources.tables import Tables
 from lotwatch.streaming.job import StreamJob
 from lotwatch.vocabulary import SCHEDULED_JOB, SCRAPE_VARIANT
@@ -27,7 +26,7 @@ READINGS_SCHEMA = "link string, readings array<struct<captured_at timestamp, scr
 class UndercutAlerts(StreamJob):
     """Per task, scrape and variant, the cheapest rival while it is cheaper than the client.
 
-    A batch reconsiders only the variants that it touches. An alert is withdrawn by a newer row with a gap of 0.
+    A batch reconsiders only the scrapes that it touches. An alert is withdrawn by a newer row with a gap of 0.
     """
 
     def __init__(self, tables: Tables, output: str):
@@ -46,7 +45,7 @@ class UndercutAlerts(StreamJob):
         arrived = self.levels.read([self.levels.append(join_by(levels, headers, ["scrape_id"]), label)])
 
         recent = self.levels.read().where(DateSpan.of(arrived, "day").covers())
-        touched = materialize(join_by(recent, arrived.select(*SCRAPE_VARIANT).distinct(), SCRAPE_VARIANT, "left_semi"))
+        touched = join_by(recent, arrived.select("scrape_id").distinct(), ["scrape_id"], "left_semi")
         tasks = active_tasks(self.tables["compare_tasks"], SCHEDULED_JOB)
         own = fan_out(touched, tasks.selectExpr("task_id", *SEARCH, "dealer_name AS dealer"), [*SEARCH, "dealer"])
         clients = own.groupBy("task_id", *SCRAPE_VARIANT).agg(F.min("price").alias("client_price"))

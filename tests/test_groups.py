@@ -120,12 +120,13 @@ def test_join_by_matches_null_with_null(spark, rows):
     assert join_by(rows, names, ["key"]).count() == len(GROUPS[None]) + len(GROUPS["a"])
 
 
-def test_a_key_with_many_partners_is_joined_in_several_tasks(spark, rows):
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_key_with_many_partners_is_joined_in_several_tasks(spark, rows, nulls_match):
     crowd = [("hot", number) for number in range(300)]
     partners = spark.createDataFrame([*crowd, (None, -1), ("x", -2)], "key string, partner int")
-    pairs = fan_out(rows.coalesce(1), partners, ["key"])
+    pairs = fan_out(rows.coalesce(1), partners, ["key"], nulls_match=nulls_match)
     assert pairs.columns == ["key", "place", "amount", "partner"]
-    assert pairs.count() == pairs.distinct().count() == 300 * len(GROUPS["hot"]) + len(GROUPS[None])
+    assert pairs.count() == pairs.distinct().count() == 300 * len(GROUPS["hot"]) + nulls_match * len(GROUPS[None])
     assert largest_task_share(pairs) < 0.8
 
 

@@ -34,6 +34,13 @@ def test_ranking_shuffles_offers_and_headers_once_each(plan_of, name):
     assert plan_of(JOBS[name]).count("Exchange") == 2
 
 
+def test_comparing_adds_no_shuffle_of_the_offers(plan_of):
+    lines = plan_of(JOBS["comparison_highlights"]).splitlines()
+    shuffles = [number for number, line in enumerate(lines) if "Exchange" in line]
+    assert all("FileScan" in "".join(lines[number : number + 3]) for number in shuffles)
+    assert sum("FileScan" in line and "arrival_seq" in line for line in lines) == 1
+
+
 @pytest.mark.parametrize("name", ["comparison_highlights", "repricing_targets", "price_followers", "scrape_diff"])
 def test_no_step_needs_a_broadcast_a_cross_join_or_a_single_task(plan_of, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|MapInArrow", plan_of(JOBS[name]))
@@ -53,4 +60,4 @@ def test_markup_is_read_shuffled_and_parsed_once(plan_of):
 def test_a_search_prunes_the_store_by_date_and_region(plan_of):
     (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(snapshot_search))
     assert "2024-01-23" in filters
-    assert "Мирогдан" in filters
+    assert "mirogdan" in filters
