@@ -15,7 +15,8 @@ from lotwatch.operators.joins import join_by, shuffle_partitions
 from lotwatch.sources.storage import materialize, materialize_table
 
 MAX_GROUP_ROWS_SETTING = "spark.lotwatch.maxGroupRows"
-MIN_HOT_ROWS = 50_000
+MIN_GROUP_LIMIT = 50_000
+MAX_GROUP_LIMIT = 5_000_000
 MIN_PROBE_BUCKETS = 256
 
 Order = Sequence[Column | str]
@@ -24,15 +25,16 @@ Order = Sequence[Column | str]
 def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A filter for the groups that would overload a task, and a few others with them; None if there are none.
 
-    Unless the setting names a limit, a group is hot if it has more rows than a task gets on average. Rows are
-    counted per hash bucket, so the check collects a fixed amount however many keys there are.
+    Unless the setting names a limit, a group is hot if it has more rows than a task gets on average, within
+    fixed bounds. Rows are counted per hash bucket, so the check collects the same amount however many keys there are.
     """
     tasks = shuffle_partitions(rows)
     buckets = max(tasks, MIN_PROBE_BUCKETS)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     loads = dict(rows.groupBy(bucket).count().collect())
     total = sum(loads.values())
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(max(MIN_HOT_ROWS, total // tasks))))
+    fair_share = min(max(total // tasks, MIN_GROUP_LIMIT), MAX_GROUP_LIMIT)
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(fair_share)))
     bearable = max(limit, 2 * total / buckets)
     overloaded = [number for number, load in loads.items() if load > bearable]
     return bucket.isin(overloaded) if overloaded else None

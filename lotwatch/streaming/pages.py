@@ -17,43 +17,48 @@ from lotwatch.streaming.job import StreamJob
 from lotwatch.vocabulary import CATEGORY_JOB
 
 TOTALS_SCHEMA = """
-    url string, total_count bigint, fetched_at timestamp, peak_count bigint, readings bigint, failures bigint"""
+    url string, newest struct<fetched_at timestamp, page_id bigint, total_count bigint>,
+    peak_count bigint, readings bigint, failures bigint"""
 EVENT_SCHEMA = "scrape_id bigint, link string, page_id bigint, fetched_at timestamp, is_ad_page boolean, day date"
 MATCH_SCHEMA = "list_page_id bigint, link string, matches bigint, ad_page_id bigint, delay_seconds bigint"
 AD = ("scrape_id", "link")
 
 
+def _merge_totals(totals: DataFrame) -> DataFrame:
+    greatest = [F.max(name).alias(name) for name in ("newest", "peak_count")]
+    return totals.groupBy("url").agg(*greatest, *[F.sum(name).alias(name) for name in ("readings", "failures")])
+
+
 class CategoryTotals(StreamJob):
-    """Per category address, its newest and highest total and how many of its fetches could be read."""
+    """Per category address, its newest and highest total and how many of its fetches could be read.
 
-    is_aggregation = True
+    The totals are merged in the stored table. A streaming aggregation would turn adaptive execution off, and
+    all pages of a large scrape would then be joined and parsed in one task.
+    """
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
         self.totals = self.keyed_table("totals", TOTALS_SCHEMA, "url")
 
     def arrivals(self) -> DataFrame:
-        counting = self.tables["scrapes"].where(F.col("job") == CATEGORY_JOB)
-        pages = extract(self.tables.stream("list_pages").join(counting, "scrape_id", "left_semi"), counter=COUNTER)
-        total = F.col("total_count")
-        newest = F.max(F.when(total.isNotNull(), F.struct("fetched_at", "page_id", "total_count")))
-        return (
-            pages.withColumn("total_count", stated_total(F.col("counter")))
-            .groupBy("url")
-            .agg(
-                newest["total_count"].alias("total_count"),
-                newest["fetched_at"].alias("fetched_at"),
-                F.max(total).alias("peak_count"),
-                F.count(total).alias("readings"),
-                F.count_if(total.isNull()).alias("failures"),
-            )
-        )
+        return self.tables.stream("list_pages")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.totals.upsert(batch, label)
+        counting = self.tables["scrapes"].where(F.col("job") == CATEGORY_JOB)
+        pages = extract(join_by(batch, counting, ["scrape_id"], "left_semi"), counter=COUNTER)
+        is_readable = F.col("total_count").isNotNull()
+        fetches = pages.withColumn("total_count", stated_total(F.col("counter"))).select(
+            "url",
+            F.when(is_readable, F.struct("fetched_at", "page_id", "total_count")).alias("newest"),
+            F.col("total_count").alias("peak_count"),
+            is_readable.cast("long").alias("readings"),
+            (~is_readable).cast("long").alias("failures"),
+        )
+        self.totals.upsert(_merge_totals(fetches), label, _merge_totals)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        counts = ["peak_count", "readings", "failures"]
+        return self.totals.read().select("url", "newest.total_count", "newest.fetched_at", *counts)
 
 
 def match_within_hour(events: DataFrame) -> DataFrame:
