@@ -19,6 +19,7 @@ from lotwatch.operators.groups import (
     row_number,
 )
 from lotwatch.operators.joins import join_by
+from lotwatch.sources.snapshots import with_partition_columns
 from lotwatch.sources.storage import materialize
 from lotwatch.vocabulary import VARIANT
 
@@ -123,8 +124,8 @@ class OfferFeed:
         return self.scrapes.withColumnRenamed("url", "search_url")
 
     def with_headers(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add their scrape's header to rows of this feed."""
-        return self._join(rows, self.headers(), how)
+        """Add their scrape's header to rows of this feed, with the date and folder under which it is stored."""
+        return self._join(rows, with_partition_columns(self.headers()), how)
 
     @per_scrape
     def distinct(self) -> DataFrame:

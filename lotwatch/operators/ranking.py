@@ -8,10 +8,13 @@ from lotwatch.functions.text import or_default
 from lotwatch.operators.feed import OfferFeed, clean_offers, per_scrape
 from lotwatch.operators.groups import first_with_totals, number_rows
 from lotwatch.sources.schemas import RANKED_COLUMNS
+from lotwatch.sources.snapshots import PARTITION_COLUMNS
 from lotwatch.vocabulary import SCRAPE_VARIANT
 
+RAW_SPELLING = ("raw_modification", "raw_year")
+
 # Equal prices keep the order of the listing sheet.
-CHEAPEST_FIRST = ("price_with_discount", "raw_modification", "raw_year", "position_total")
+CHEAPEST_FIRST = ("price_with_discount", *RAW_SPELLING, "position_total")
 
 
 @per_scrape
@@ -30,7 +33,7 @@ def rank_offers(feed: OfferFeed) -> DataFrame:
         }
     )
     ranked = feed.with_headers(clean_offers(raw), "left")
-    return ranked.select(*RANKED_COLUMNS, "captured_at", "raw_modification", "raw_year")
+    return ranked.select(*RANKED_COLUMNS, *RAW_SPELLING, "captured_at", *PARTITION_COLUMNS)
 
 
 def best_per_dealer(ranked: DataFrame, *, split: bool) -> DataFrame:
@@ -39,7 +42,8 @@ def best_per_dealer(ranked: DataFrame, *, split: bool) -> DataFrame:
     Counts of zero show as null. Incomplete variants keep a row per dealer, but get no counts and no place.
     """
     counts = {"stock": F.sum(F.when(is_in_stock(), 1)), "for_order": F.sum(F.when(is_for_order(), 1))}
-    cheapest = first_with_totals(ranked, [*SCRAPE_VARIANT, "dealer"], CHEAPEST_FIRST, **counts)
+    offers = ranked.select(*RANKED_COLUMNS, *RAW_SPELLING)
+    cheapest = first_with_totals(offers, [*SCRAPE_VARIANT, "dealer"], CHEAPEST_FIRST, **counts)
     placed = number_rows(cheapest, SCRAPE_VARIANT, CHEAPEST_FIRST, "position_price", split=split)
     countable = has_complete_variant() & F.col("dealer").isNotNull()
     shown = placed.withColumns(

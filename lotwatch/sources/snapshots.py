@@ -26,10 +26,10 @@ def region_folder(region: Column) -> Column:
     return F.substring(F.regexp_replace(latin, r"[^a-z0-9-]|\A\z", "_"), 1, MAX_FOLDER_CHARACTERS)
 
 
-def with_partition_columns(offers: DataFrame) -> DataFrame:
-    """Add the columns that place an offer with ``captured_at`` and ``region`` in a store."""
+def with_partition_columns(scrapes: DataFrame) -> DataFrame:
+    """Add to headers the columns that place their offers in a store."""
     folder = region_folder(F.col("region"))
-    return offers.withColumns({"snapshot_date": utc_date("captured_at"), "region_folder": folder})
+    return scrapes.withColumns({"snapshot_date": utc_date("captured_at"), "region_folder": folder})
 
 
 @dataclass(frozen=True)
@@ -80,11 +80,11 @@ class SnapshotStore:
 
     def append(self, ranked: DataFrame) -> None:
         """Add the ranked offers of scrapes that ``missing`` returned."""
-        self.journal.append(with_partition_columns(ranked))
+        self.journal.append(ranked)
 
     def append_missing(self, ranked: DataFrame) -> None:
         """Add offers that are ranked anyway, leaving out the scrapes already stored."""
-        self.journal.append_new(with_partition_columns(ranked), ["scrape_id"], prune_by="snapshot_date")
+        self.journal.append_new(ranked, ["scrape_id"], prune_by="snapshot_date")
 
     def read(self, wanted: OfferFilter = OfferFilter()) -> DataFrame:
         """The stored offers that pass the filter. Only folders of its dates and region are read."""

@@ -9,7 +9,7 @@ from lotwatch.operators.feed import OfferFeed, clean_offers
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.journal import DateSpan
 from lotwatch.sources.schemas import SCHEMAS
-from lotwatch.sources.snapshots import PARTITION_COLUMNS, with_partition_columns
+from lotwatch.sources.snapshots import PARTITION_COLUMNS
 from lotwatch.sources.storage import materialize
 from lotwatch.sources.tables import Tables
 from lotwatch.streaming.job import StreamJob
@@ -46,8 +46,7 @@ class OfferIngest(StreamJob):
         feed = OfferFeed(batch, self.tables["scrapes"])
         offers = materialize(feed.with_headers(feed.distinct(), "left"))
         has_header = F.col("captured_at").isNotNull()
-        cleaned = with_partition_columns(clean_offers(offers.where(has_header)))
-        self.store.append_new(cleaned, OFFER_KEY, label, prune_by="snapshot_date")
+        self.store.append_new(clean_offers(offers.where(has_header)), OFFER_KEY, label, prune_by="snapshot_date")
         self.headerless.append_new(offers.where(~has_header), OFFER_KEY, label)
 
     def result(self) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Helpers for building input tables, running the SQL statements and comparing results."""
+"""Helpers for building input tables, running the SQL statements and comparing results.
+
+The sample dealers, clients and addresses are made up for the tests.
+"""
 
 import csv
 import math

@@ -42,7 +42,7 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_pressure_rank_is_page_rank_over_votes(spark, folder):
+def test_pressure_rank_is_page_rank_over_votes(spark, splitting_spark, folder, odd_data):
     levels = stated(folder, "dealer_levels")
     votes = []
     for market in grouped(levels, lambda level: (level["scrape_id"], level["variant"])).values():
@@ -58,7 +58,7 @@ def test_pressure_rank_is_page_rank_over_votes(spark, folder):
         scores = {name: 0.15 / len(dealers) + 0.85 * handed[name] for name in dealers}
 
     expected = [dict(dealer=d, votes_received=received[d], votes_given=given[d], score=scores[d]) for d in dealers]
-    assert_same_rows(dealer_pressure_rank(spark, folder), expected)
+    assert_same_rows(dealer_pressure_rank(splitting_spark if folder == odd_data else spark, folder), expected)
 
 
 def test_price_levels_alternate_between_variants_and_dealers(spark, folder):
