@@ -16,10 +16,11 @@ FILE_CHARACTERS = bytes(range(128, 256)).decode("cp1251", errors="replace")
 def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the file, or a folder of its numbered pieces, as ``link``, ``contact`` and ``seq``, the file order.
 
-    Cells may hold line breaks, so each piece is read by one task. Keep a large file in pieces.
+    Pieces follow the first number in their names. Cells may hold line breaks, so each piece is read by one task;
+    keep a large file in pieces.
     """
     records = sheet_reader(spark).schema("link string, contact string").csv(path, encoding=CARRIER_ENCODING)
-    piece_name = F.col("_metadata.file_name")
+    piece_name = F.url_decode("_metadata.file_name")
     seq = F.struct(
         number(first_match(piece_name, "[0-9]+")).alias("piece_no"),
         piece_name.alias("piece_name"),

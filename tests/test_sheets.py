@@ -104,8 +104,8 @@ def test_a_sheet_without_a_column_is_refused(spark, tmp_path):
 
 def test_the_legacy_lookup_file_keeps_the_last_contact_in_file_order(spark, tmp_path):
     header = ["ссылка", "контакт"]
-    write_csv(tmp_path / "phones-9.csv", [header, ["a", "К-1"], ["b", ' Ё, "№2"\nотдел '], ["c", "К-3"]], "cp1251")
-    write_csv(tmp_path / "phones-10.csv", [header, ["a", "К-9"], ["a", ""], ["c", "К-3"], ["", ""]], "cp1251")
+    write_csv(tmp_path / "piece 9.csv", [header, ["a", "К-1"], ["b", ' Ё, "№2"\nотдел '], ["c", "К-3"]], "cp1251")
+    write_csv(tmp_path / "piece 10.csv", [header, ["a", "К-9"], ["a", ""], ["c", "К-3"], ["", ""]], "cp1251")
     contacts = collected_file_import(spark, str(tmp_path))
     assert values_of(contacts, *contacts.columns) == [
         ("", "", 1, False),
