@@ -7,6 +7,9 @@ from lotwatch.functions.text import or_default
 from lotwatch.operators.joins import broadcast_if_small, join_by, measured_bytes
 from lotwatch.sources.storage import materialize, materialize_table
 
+# The levels of a search are merged this often, so that its plan stays small however deep it goes.
+MAX_SEPARATE_LEVELS = 8
+
 
 def _point_down(edges: DataFrame) -> DataFrame:
     """Distinct edges, each from the greater ``node`` to the lesser ``parent``."""
@@ -76,11 +79,13 @@ def breadth_first(roots: DataFrame, edges: DataFrame, graph: str) -> DataFrame:
     ``graph`` names the column that tells independent graphs apart; edges lead from ``parent`` to ``node``.
     """
     frontier = roots.select(graph, "node", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth"))
-    reached = frontier
+    reached, levels = frontier, 0
     while not frontier.isEmpty():
         sources = frontier.select(graph, F.col("node").alias("parent"), (F.col("depth") + 1).alias("depth"))
         found = join_by(edges, sources, [graph, "parent"]).groupBy(graph, "node", "depth")
         unseen = found.agg(F.min("parent").alias("parent")).join(reached, [graph, "node"], "left_anti")
         frontier = materialize_table(unseen)
-        reached = reached.unionByName(frontier)
+        reached, levels = reached.unionByName(frontier), levels + 1
+        if levels % MAX_SEPARATE_LEVELS == 0:
+            reached = materialize_table(reached)
     return reached

@@ -90,10 +90,6 @@ class Journal:
         start = max((index for index, batch in enumerate(batches) if batch.replaces), default=0)
         return batches[start:]
 
-    def labelled(self, label: str) -> list[Batch]:
-        """The write with this label, as a list that is empty if there has been none."""
-        return [batch for batch in self.batches() if batch.label == label]
-
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, with a ``batch`` column that sorts in the order of writing."""
         schema = StructType(list(self.schema)).add("batch", "string")
@@ -108,7 +104,7 @@ class Journal:
 
     def append(self, rows: DataFrame, label: str = "", *, replace: bool = False) -> Batch:
         """Add the rows as one batch. Repeating a labelled write does nothing."""
-        if label and (written := self.labelled(label)):
+        if label and (written := [batch for batch in self.batches() if batch.label == label]):
             return written[0]
         batch = next_batch(self.spark, self.path, label, replaces=replace)
         rows = rows.select(*self.schema.names)
@@ -141,7 +137,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a job's output table without knowing its schema."""
+    """Read a job's unpartitioned output table without knowing its schema."""
     batches = committed_batches(spark, path)
     if not batches:
         raise FileNotFoundError(f"Nothing has been written to {path}.")

@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from lotwatch.operators.graph import breadth_first, connected_components
+from lotwatch.operators.graph import MAX_SEPARATE_LEVELS, breadth_first, connected_components
 from lotwatch.plans.market import dealer_pressure_rank
 from lotwatch.plans.models import dealer_price_levels
 from tests.page_model import grouped
@@ -37,6 +37,13 @@ def test_breadth_first_takes_the_shortest_way_and_survives_cycles(spark):
     ]
 
 
+def test_breadth_first_has_no_depth_limit(spark):
+    depths = range(2 * MAX_SEPARATE_LEVELS + 2)
+    edges = spark.range(depths[-1]).selectExpr("1 AS graph", "string(id) AS parent", "string(id + 1) AS node")
+    roots = edges.where("parent = '0'").selectExpr("graph", "parent AS node")
+    assert values_of(breadth_first(roots, edges, "graph"), "depth", "node") == [(depth, str(depth)) for depth in depths]
+
+
 @pytest.fixture(params=["small_data", "odd_data"])
 def folder(request):
     return request.getfixturevalue(request.param)
