@@ -37,6 +37,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that this run has written its final name."""
+    file_system, located = _locate(spark, path)
+    if not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} couldn't be renamed to {new_path}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
