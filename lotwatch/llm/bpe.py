@@ -10,6 +10,7 @@ token-byte table, which is broadcast because the vocabulary fixes its size.
 """
 
 import base64
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -40,6 +41,7 @@ POSITIONS_AT_ONCE = 250_000
 PARCELS = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("parcel", pa.binary())])
 PARCEL_COLUMNS = "block long, bucket int, parcel binary"
 LAYOUT = -1
+ENCODED_COLUMNS = "doc_id long, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -144,17 +146,30 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": pa.array(doc_ids[start:end], mask=no_id[start:end]), "ids": tokens})
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row's whole text, without special tokens.
-
-    A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
-    """
+def _answered_blocks(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
+    """Every block's layout and answers, next to each other in one task."""
     tasks = shuffle_partitions(documents)
     # Stored, so that layouts and requests come from the same blocks even if a task is run again.
     blocks = materialize_table(_explode(ids_and_texts(documents), vocabulary.pattern, tasks, block_bytes))
     answers = _encode_distinct(blocks.where(F.col("bucket") != LAYOUT), vocabulary, tasks)
     together = blocks.where(F.col("bucket") == LAYOUT).union(answers).repartition(tasks, "block")
-    return together.sortWithinPartitions("block", "bucket").mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    return together.sortWithinPartitions("block", "bucket")
+
+
+def _join_token_bytes(lists: pa.Array, table: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
+    offsets = arrays.bounds(lists.value_lengths().fill_null(0).to_numpy())
+    by_row = pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null())
+    return pc.binary_join(by_row, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+
+
+def encode(documents: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of every row's whole text, without special tokens.
+
+    A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
+    """
+    return _answered_blocks(documents, vocabulary, block_bytes).mapInArrow(_reassemble, ENCODED_COLUMNS)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -164,16 +179,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = table.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table.value))))
-        offsets = arrays.bounds(lists.value_lengths().fill_null(0).to_numpy())
-        by_row = pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null())
-        return pc.binary_join(by_row, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
-
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         parts = arrays.cuts(lists.value_lengths().fill_null(0).to_numpy(), POSITIONS_AT_ONCE)
-        return pa.concat_arrays([join_tokens(lists[start:end]) for start, end in parts])
+        return pa.concat_arrays([_join_token_bytes(lists[start:end], table.value) for start, end in parts])
 
     return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``encode`` and then ``decode`` in the same tasks, which spares the ids a second trip into Python.
+
+    It adds ``ids_sha256``, the checksum of the ids as little-endian 32-bit integers.
+    """
+    table = documents.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+
+    def reassemble_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _reassemble(batches):
+            checksums = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows["ids"]]
+            decoded = _join_token_bytes(rows["ids"], table.value)
+            yield rows.append_column("decoded", decoded).append_column("ids_sha256", pa.array(checksums))
+
+    blocks = _answered_blocks(documents, vocabulary, block_bytes)
+    return blocks.mapInArrow(reassemble_and_decode, f"{ENCODED_COLUMNS}, decoded binary, ids_sha256 string")

@@ -1,9 +1,7 @@
 """The corpus operators as jobs: each takes a session and a data folder, and works on a whole table."""
 
-import hashlib
 import logging
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +34,13 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def encode_and_decode(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of the bytes that they decode to, and its ``ids``."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(RANKS_FILE, tokenizer_folder))
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.round_trip(documents, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
