@@ -41,6 +41,9 @@ POSITIONS_AT_ONCE = 250_000
 PARCELS = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("parcel", pa.binary())])
 PARCEL_COLUMNS = "block long, bucket int, parcel binary"
 LAYOUT = -1
+LAYOUT_TYPES = (np.int64, bool, np.int32, np.int32, np.uint8, np.int32)
+# In a layout, the byte for "the next listed slot" and that for "the next word that occurs only once".
+LISTED, LONE = 254, 255
 ENCODED_COLUMNS = "doc_id long, ids array<int>"
 
 
@@ -71,18 +74,32 @@ def _parcel_rows(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(PARCELS)))
 
 
+def _shorten_slots(slots: np.ndarray, n_recurring: int) -> tuple[np.ndarray, np.ndarray]:
+    """One byte per position, and the slots that don't fit it. Words that occur once come in the order of their slots."""
+    short = np.where(slots < n_recurring, np.minimum(slots, LISTED), LONE).astype(np.uint8)
+    return short, slots[short == LISTED]
+
+
+def _restore_slots(short: np.ndarray, listed: np.ndarray, n_slots: int) -> np.ndarray:
+    slots, lone = short.astype(np.int32), np.flatnonzero(short == LONE)
+    slots[short == LISTED], slots[lone] = listed, np.arange(n_slots - len(lone), n_slots)
+    return slots
+
+
 def _layout_and_requests(block: pa.RecordBatch, n_buckets: int) -> Iterator[tuple[int, bytes]]:
     """A block's parcels by bucket. Its distinct words get slots by falling frequency, so most slots are small."""
     coded = block["words"].flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    frequencies = np.bincount(codes)
+    by_frequency = np.argsort(-frequencies, kind="stable")
     slots = np.argsort(by_frequency).astype(np.int32)[codes]
     words = coded.dictionary.take(by_frequency)
     data, lengths = arrays.to_buffers(words)
     buckets = (arrays.span_hashes(data, arrays.bounds(lengths)[:-1], lengths) % n_buckets).astype(np.int32)
 
     doc_ids, no_id = block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
-    yield LAYOUT, pack(doc_ids, no_id, block["words"].value_lengths().to_numpy(), buckets, slots)
+    positions = _shorten_slots(slots, np.count_nonzero(frequencies > 1))
+    yield LAYOUT, pack(doc_ids, no_id, block["words"].value_lengths().to_numpy(), buckets, *positions)
     order = np.argsort(buckets, kind="stable")
     for start, end in arrays.runs(buckets[order]):
         data, lengths = arrays.to_buffers(words.take(order[start:end]))
@@ -132,7 +149,8 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each block's layout with its answers, which follow it in the order of their buckets."""
     for _, rows in groupby(arrays.tuples(batches, "block", "parcel"), itemgetter(0)):
         layout, *answers = map(itemgetter(1), rows)
-        doc_ids, no_id, n_words, buckets, slots = unpack(layout, [np.int64, bool, np.int32, np.int32, np.int32])
+        doc_ids, no_id, n_words, buckets, *positions = unpack(layout, LAYOUT_TYPES)
+        slots = _restore_slots(*positions, len(buckets))
         opened = [np.empty((2, 0), np.int32), *(unpack(answer, [np.int32, np.int32]) for answer in answers)]
         ids, n_ids = map(np.concatenate, zip(*opened))
         answer_of_slot = np.argsort(np.argsort(buckets, kind="stable"))
