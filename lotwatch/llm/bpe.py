@@ -11,7 +11,7 @@ token-byte table, which is broadcast because the vocabulary fixes its size.
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -36,6 +36,7 @@ from lotwatch.sources.storage import materialize_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 * 1024 * 1024
 POSITIONS_AT_ONCE = 250_000
+LETTER_PLANES_END = 0x40000
 
 # A parcel holds a block's words or their ids for one bucket of words, or, in bucket ``LAYOUT``, the block's layout.
 PARCELS = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("parcel", pa.binary())])
@@ -75,7 +76,7 @@ def _parcel_rows(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
 
 
 def _shorten_slots(slots: np.ndarray, n_recurring: int) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per position, and the slots that don't fit it. Words that occur once come in the order of their slots."""
+    """A byte per position, and the slots that don't fit it. Words that occur once come in the order of slots."""
     short = np.where(slots < n_recurring, np.minimum(slots, LISTED), LONE).astype(np.uint8)
     return short, slots[short == LISTED]
 
@@ -106,14 +107,30 @@ def _layout_and_requests(block: pa.RecordBatch, n_buckets: int) -> Iterator[tupl
         yield int(buckets[order[start]]), pack(data, lengths.astype(np.int32))
 
 
+def _word_finder(pattern: str) -> Callable[[str], list[str]]:
+    """Splits as tiktoken does, to which letters from a newer Unicode release than its own are mere symbols."""
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(LETTER_PLANES_END)))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    symbols = tiktoken.Encoding("symbols", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+    too_new = frozenset(symbols.decode(symbols.encode_ordinary(letters)))
+    as_symbols, splitter = dict.fromkeys(map(ord, too_new), "\N{REPLACEMENT CHARACTER}"), regex.compile(pattern)
+
+    def find_words(text: str) -> list[str]:
+        if text.isascii() or too_new.isdisjoint(text):
+            return splitter.findall(text)
+        return [text[word.start() : word.end()] for word in splitter.finditer(text.translate(as_symbols))]
+
+    return find_words
+
+
 def _explode(texts: DataFrame, pattern: str, n_buckets: int, block_bytes: int) -> DataFrame:
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words = regex.compile(pattern).findall
+    find_words = _word_finder(pattern)
 
-        def split(rows: pa.RecordBatch) -> pa.RecordBatch:
-            words = pa.array([find_words(text) for text in rows["text"].to_pylist()], pa.list_(pa.string()))
-            return pa.record_batch({"doc_id": rows["doc_id"], "words": words})
+    def split(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = pa.array([find_words(text) for text in rows["text"].to_pylist()], pa.list_(pa.string()))
+        return pa.record_batch({"doc_id": rows["doc_id"], "words": words})
 
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = arrays.gathered(map(split, arrays.row_slices(batches)), block_bytes)
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield _parcel_rows((number, *parcel) for parcel in _layout_and_requests(block, n_buckets))
