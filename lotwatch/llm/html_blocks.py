@@ -20,6 +20,8 @@ BLOCK = pa.struct(
 )
 # Where a block stands: in the page's marked article, in or around its furniture, or on a page that marks no article.
 ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
+# The ways in which an element can claim to be the article, as bits.
+BY_NAME, BY_TAG = 1, 2
 
 # HTML elements by what they do to text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,7 +58,7 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 
 @dataclass
 class _Element:
-    """``claim`` is how firmly it or an ancestor says that it is the article: 2 by its tag, 1 by its name."""
+    """``box`` is the nearest block element, and ``claim`` how this one or an ancestor claims to be the article."""
 
     tag: str
     number: int = 0
@@ -109,7 +111,8 @@ class _Segmenter(HTMLParser):
             names = [name.lower() for name in NAME_WORD.findall(naming)]
             element.box = element
             element.furniture = tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
-            element.claim = max(parent.claim, 2 * (tag == "article"), not ARTICLE_NAMES.isdisjoint([tag, *names]))
+            element.claim |= BY_TAG if tag == "article" else 0
+            element.claim |= BY_NAME if tag == "main" or not ARTICLE_NAMES.isdisjoint(names) else 0
             element.holds_lead = tag in ("h1", "main")
         self.elements.append(element)
         self.current = element
@@ -149,15 +152,15 @@ def _spread_furniture(elements: list[_Element]) -> None:
         element.parent.holds_lead |= element.holds_lead
     for element in others:
         wrapper = element.holds_lead and 2 * element.chars > root.chars
-        headline = element.tag == "h1" and element.claim == 2 and not element.parent.parent.furniture
+        headline = element.tag == "h1" and element.claim & BY_TAG and not element.parent.parent.furniture
         element.furniture = not headline and (element.parent.furniture or (element.furniture and not wrapper))
 
 
 def _credible_claim(blocks: list[_Block]) -> int:
     """The firmest claim to be the article that covers the headline or a third of the prose; 0 if there is none."""
     prose = [(block.element, block.chars - block.link_chars) for block in blocks if not block.element.furniture]
-    for claim in (2, 1):
-        inside = [(element, chars) for element, chars in prose if element.claim >= claim]
+    for claim in (BY_TAG, BY_NAME):
+        inside = [(element, chars) for element, chars in prose if element.claim & claim]
         has_headline = len(inside) > 1 and any(element.tag == "h1" for element, _ in inside)
         if has_headline or 3 * sum(chars for _, chars in inside) > sum(chars for _, chars in prose):
             return claim
@@ -173,7 +176,8 @@ def page_blocks(html: str, stop_words: frozenset[str]) -> list[tuple]:
     claim, rows = _credible_claim(segmenter.blocks), []
     for block in segmenter.blocks:
         element, text = block.element, " ".join("".join(block.pieces).split())
-        zone = FURNITURE if element.furniture or element.claim < claim else ARTICLE if claim else UNMARKED
+        outside = element.furniture or (claim and not element.claim & claim)
+        zone = FURNITURE if outside else ARTICLE if claim else UNMARKED
         words = text.lower().split(" ")
         counts = block.link_chars, len(words), sum(map(stop_words.__contains__, words))
         rows.append((text, *counts, element.tag in HEADING_TAGS, element.parent.box.number, zone))
