@@ -101,3 +101,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, read_table(spark, folder, "labels").where(~_held_out()))
     scores = toxicity.score_documents(documents, model)
     return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+JOBS = (
+    repeated_passage_removal,
+    bpe_round_trip,
+    exact_duplicates,
+    near_duplicates,
+    page_texts,
+    benchmark_contamination,
+    pseudonymised_documents,
+    document_token_counts,
+    toxicity_scores,
+)

@@ -168,7 +168,7 @@ def _rewrite(text: str, permute: Permutation) -> tuple[str, list[tuple]]:
 def _rewritten(documents: DataFrame, permute: Permutation) -> DataFrame:
     def rewrite_slice(texts: pa.Array) -> pa.Array:
         suspects = zip(texts, pc.match_substring_regex(texts, TELLTALE).to_pylist())
-        return pa.array([_rewrite(text.as_py(), permute) if suspect else None for text, suspect in suspects], REWRITTEN)
+        return pa.array([_rewrite(text.as_py(), permute) if found else None for text, found in suspects], REWRITTEN)
 
     @F.arrow_udf(from_arrow_type(REWRITTEN))
     def rewrite(texts: pa.Array) -> pa.Array:
