@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.extraction.markup import Field, extract
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import join_by, narrowed
 
 
 def _read_current(pages: DataFrame, slot: str, scrapes: DataFrame | None, fields: dict[str, Field]) -> DataFrame:
+    if scrapes is not None:
+        pages = narrowed(pages, scrapes, ["scrape_id"])
     current = pages.groupBy("scrape_id", slot).agg(F.max("page_id").alias("page_id"))
     if scrapes is not None:
         current = join_by(current, scrapes.select("scrape_id"), ["scrape_id"], "left_semi")

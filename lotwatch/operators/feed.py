@@ -18,7 +18,7 @@ from lotwatch.operators.groups import (
     previous,
     row_number,
 )
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import join_by, narrowed
 from lotwatch.sources.snapshots import with_partition_columns
 from lotwatch.sources.storage import materialize
 from lotwatch.vocabulary import VARIANT
@@ -107,9 +107,10 @@ class OfferFeed:
         return has_hot_group(self.scrapes, ["url"])
 
     def only(self, wanted: DataFrame) -> "OfferFeed":
-        """The feed narrowed to the scrapes whose ids are in ``wanted``."""
-        offers = self._join(self.offers, wanted.select("scrape_id"), "left_semi")
-        return OfferFeed(offers, self.scrapes, hot_scrape=None if self.hot_scrape else False)
+        """The feed of the scrapes whose ids are in ``wanted``. Nearly all other offers go before the first shuffle."""
+        likely = OfferFeed(narrowed(self.offers, wanted, ["scrape_id"]), self.scrapes)
+        offers = likely._join(likely.offers, wanted.select("scrape_id"), "left_semi")
+        return OfferFeed(offers, self.scrapes, hot_scrape=None if likely.hot_scrape else False)
 
     def _join(self, rows: DataFrame, scrapes: DataFrame, how: str = "inner") -> DataFrame:
         if self.hot_scrape:

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from lotwatch.sources.storage import materialize_table
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 PARTNERS_PER_LANE = 64
+# A filter for wanted keys gets a 64-bit word for each, up to this many words.
+MAX_FILTER_WORDS = 1 << 17
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -38,6 +41,28 @@ def join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys ``wanted`` has, and a few others: a filter to put before the shuffle of an exact join.
+
+    It tests a bitmap of the keys' hashes, a megabyte at most however many keys there are, so it can't lose a row.
+    The range of a leading id or date also reaches the scan, which then skips files and row groups.
+    """
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    word, bit, lead = F.shiftrightunsigned(hashed, 6), F.pmod(hashed, F.lit(64)).cast("int"), F.col(keys[0])
+    has_range = isinstance(rows.schema[keys[0]].dataType, (IntegralType, DateType))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    ends = [F.min(lead).alias("least"), F.max(lead).alias("greatest")] if has_range else []
+    found = wanted.groupBy((word % MAX_FILTER_WORDS).alias("word")).agg(bits, *ends).collect()
+
+    bitmap = [0] * min(1 << len(found).bit_length(), MAX_FILTER_WORDS)
+    for entry in found:
+        bitmap[entry.word % len(bitmap)] |= entry.bits
+    words = F.split(F.lit(",".join(map(str, bitmap))), ",").cast("array<bigint>")
+    if values := [value for entry in found for value in entry[2:] if value is not None]:
+        rows = rows.where(lead.isNull() | lead.between(min(values), max(values)))
+    return rows.where(F.getbit(words[(word % len(bitmap)).cast("int")], bit) == 1) if found else rows.limit(0)
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
     """Give every partner its own copy of the rows with its keys, such as each task its scrape's offers.
 

@@ -1,11 +1,18 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from lotwatch.cli import jobs
+from lotwatch.extraction.pages import read_ad_pages, read_list_pages
+from lotwatch.extraction.rubrics import COUNTER
+from lotwatch.operators import joins
+from lotwatch.plans.inputs import offer_feed
 from lotwatch.plans.stores import snapshot_search
+from lotwatch.sources.tables import Tables
+from tests.support import values_of
 
 JOBS = jobs()
 
@@ -61,3 +68,28 @@ def test_a_search_prunes_the_store_by_date_and_region(plan_of):
     (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(snapshot_search))
     assert "2024-01-23" in filters
     assert "mirogdan" in filters
+
+
+@pytest.mark.parametrize("table", ["offers_raw", "list_pages", "ad_pages"])
+def test_unwanted_scrapes_are_filtered_at_the_scan_before_any_shuffle(plan_of, table):
+    def narrow(spark, folder):
+        wanted = spark.range(3, 6).toDF("scrape_id")
+        if table == "offers_raw":
+            return offer_feed(spark, folder).only(wanted).offers
+        read = read_list_pages if table == "list_pages" else read_ad_pages
+        return read(Tables(spark, folder)[table], wanted, counter=COUNTER)
+
+    scans = [(above, line) for above, line in pairwise(plan_of(narrow).splitlines()) if "FileScan" in line]
+    assert scans
+    assert all("Filter" in above and "xxhash64(scrape_id" in above for above, _ in scans)
+    assert all("LessThanOrEqual(scrape_id,5)" in scan for _, scan in scans)
+
+
+@pytest.mark.parametrize(("words", "most"), [(joins.MAX_FILTER_WORDS, 400), (4, 10_000)])
+def test_narrowing_loses_no_row_however_small_its_filter(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    rows = spark.range(-5_000, 5_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key % 50 = 0 OR key IS NULL").selectExpr("int(key) AS key")
+    passed = values_of(joins.narrowed(rows, wanted, ["key"]), "key")
+    assert set(values_of(wanted, "key")) <= set(passed)
+    assert len(passed) <= most
