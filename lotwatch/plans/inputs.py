@@ -17,6 +17,9 @@ RUN_DATE = date(2024, 2, 5)
 # Loads that build a store from nothing go in two steps, divided by this day of arrival.
 FIRST_LOAD_BEFORE = date(2024, 1, 22)
 
+# The snapshot store keeps one scrape per search and week before this day.
+THIN_BEFORE = date(2024, 1, 22)
+
 # Models learn from what was known before this day, and are applied to what came later.
 TRAIN_BEFORE = date(2024, 1, 29)
 
@@ -33,9 +36,11 @@ def offer_feed(spark: SparkSession, data_dir: str) -> OfferFeed:
     return OfferFeed(tables["offers_raw"], tables["scrapes"])
 
 
-def assigned_tasks(spark: SparkSession, data_dir: str, job: str = SCHEDULED_JOB) -> DataFrame:
+def assigned_tasks(
+    spark: SparkSession, data_dir: str, job: str = SCHEDULED_JOB, task_sheet: str | None = None
+) -> DataFrame:
     """The active comparison tasks of one sheet, each with its latest scrape."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, task_sheet)
     tasks = with_latest_scrape(active_tasks(tables["compare_tasks"], job), tables["scrapes"])
     return materialize_table(tasks.select("task_id", "scrape_id", "client", "dealer_name", "site", "region", "emails"))
 

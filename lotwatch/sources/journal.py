@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import join_by, narrowed
 from lotwatch.sources.storage import find, unique_name
 
 _COMMITTED = re.compile(r"(.*/batch=([0-9]+)_(add|all)_([^/]*)_[0-9a-f]+)/_SUCCESS")
@@ -90,6 +90,20 @@ class Journal:
         start = max((index for index, batch in enumerate(batches) if batch.replaces), default=0)
         return batches[start:]
 
+    def labelled(self, label: str) -> Batch | None:
+        """The finished write with this label, if there is one."""
+        return next((batch for batch in self.batches() if batch.label == label), None)
+
+    def partitions(self) -> list[tuple[str, Batch]]:
+        """Every partition's name with each write to it, oldest first; a write's ``path`` is its folder for it."""
+        depth, batches = len(self.partition_by), {batch.path: batch for batch in self.batches()}
+        folders = find(self.spark, self.path, "/".join(f"{column}=*" for column in ("batch", *self.partition_by)))
+        return [
+            (folder.removeprefix(f"{batch.path}/"), Batch(folder, batch.number, batch.replaces, batch.label))
+            for folder in folders
+            if (batch := batches.get(folder.rsplit("/", depth)[0]))
+        ]
+
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, with a ``batch`` column that sorts in the order of writing."""
         schema = StructType(list(self.schema)).add("batch", "string")
@@ -104,8 +118,8 @@ class Journal:
 
     def append(self, rows: DataFrame, label: str = "", *, replace: bool = False) -> Batch:
         """Add the rows as one batch. Repeating a labelled write does nothing."""
-        if label and (written := [batch for batch in self.batches() if batch.label == label]):
-            return written[0]
+        if label and (written := self.labelled(label)):
+            return written
         batch = next_batch(self.spark, self.path, label, replaces=replace)
         rows = rows.select(*self.schema.names)
         if self.partition_by:
@@ -119,13 +133,13 @@ class Journal:
     ) -> Batch:
         """Add the rows whose keys aren't stored yet.
 
-        ``prune_by`` names a date column that the keys determine. Only the stored rows in its
+        ``prune_by`` names a date or id column that the keys determine. Only the stored rows in its
         range are read, so the cost follows the delivery and not the whole history.
         """
         if batches := self.live_batches():
             stored = self.read(batches)
             if prune_by:
-                stored = stored.where(DateSpan.of(rows, prune_by).covers())
+                stored = narrowed(stored, rows, [prune_by])
             rows = join_by(rows, stored.select(*keys).distinct(), keys, "left_anti")
         return self.append(rows, label)
 

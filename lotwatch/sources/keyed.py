@@ -1,59 +1,91 @@
 """A stored table with one row per key, for jobs that insert and update."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwatch.operators.groups import first_per_group
-from lotwatch.operators.joins import join_by
-from lotwatch.sources.journal import Journal
+from lotwatch.operators.joins import join_by, narrowed
+from lotwatch.sources.journal import Batch, Journal
 from lotwatch.sources.storage import materialize
 
 MAX_LIVE_BATCHES = 32
+BUCKET = "key_bucket"
+# Part of the stored layout: a table can't be read with another number than it was written with.
+KEY_BUCKETS = 16
 
 
 class KeyedTable:
     """An upsert writes only the rows it changes; readers take each key's newest row.
 
-    After ``MAX_LIVE_BATCHES`` upserts the table is written out whole, which bounds the work of reading it.
+    The table is split by ``date_column``, which a key must determine, or else into buckets by a hash of the key. An
+    upsert reads only the partitions that it touches. Once one of them has been written ``MAX_LIVE_BATCHES`` times,
+    they are written out whole, which bounds the work of reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.journal = Journal(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], date_column: str | None = None
+    ):
         self.keys = keys
+        self.columns = StructType.fromDDL(schema).names
+        self.partition = date_column or BUCKET
+        self.placement = F.col(date_column) if date_column else F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+        self.journal = Journal(spark, path, schema if date_column else f"{schema}, {BUCKET} bigint", [self.partition])
 
     def applied(self) -> list[str]:
         """The labels of the finished upserts, oldest first."""
         return [batch.label for batch in self.journal.batches()]
 
-    def read(self, *, where: Column | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``where`` may only test columns that never change for a key."""
-        batches = self.journal.live_batches()
-        rows = self.journal.scan(batches)
+    def live_folders(self) -> dict[str, list[Batch]]:
+        """Per partition, the folders written since it was last written whole."""
+        live = defaultdict(list)
+        for partition, folder in self.journal.partitions():
+            if folder.replaces:
+                live[partition].clear()
+            live[partition].append(folder)
+        return live
+
+    def _touched(self, live: dict[str, list[Batch]], rows: DataFrame) -> dict[str, list[Batch]]:
+        names = {f"{self.partition}={value}" for (value,) in rows.select(self.placement).distinct().collect()}
+        return {name: folders for name, folders in live.items() if name in names}
+
+    def _newest(self, live: dict[str, list[Batch]], where: Column | None, keys_of: DataFrame | None) -> DataFrame:
+        rows = self.journal.scan([folder for folders in live.values() for folder in folders])
         if where is not None:
             rows = rows.where(where)
         if keys_of is not None:
-            rows = join_by(rows, keys_of.select(*self.keys), self.keys, "left_semi")
-        if len(batches) > 1:
+            rows = join_by(narrowed(rows, keys_of, self.keys), keys_of.select(*self.keys), self.keys, "left_semi")
+        if any(len(folders) > 1 for folders in live.values()):
             rows = first_per_group(rows, self.keys, [F.desc("batch")])
-        return rows.drop("batch")
+        return rows.select(*self.columns)
 
-    def upsert(self, rows: DataFrame, label: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Store rows with distinct keys, once per label.
+    def read(self, *, where: Column | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``where`` may only test columns that never change for a key."""
+        live = self.live_folders()
+        return self._newest(live if keys_of is None else self._touched(live, keys_of), where, keys_of)
+
+    def upsert(self, rows: DataFrame, label: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store rows with distinct keys, once per label, and return what was written under that label.
 
         They replace the stored rows with the same keys, unless ``merge`` is given: that receives both
         together and reduces them to one row per key.
         """
-        if label in self.applied():
-            return
-        rows = rows.select(*self.journal.schema.names)
-        live = len(self.journal.live_batches())
-        if merge and live:
+        rows, live = rows.select(*self.columns), {} if label in self.applied() else self.live_folders()
+        if (merge and live) or _is_crowded(live):
             rows = materialize(rows)
-            rows = merge(rows.unionByName(self.read(keys_of=rows)))
-        compact = live >= MAX_LIVE_BATCHES
-        if compact:
+            live = self._touched(live, rows)
+        if merge and live:
+            rows = merge(rows.unionByName(self._newest(live, None, rows))).select(*self.columns)
+        if _is_crowded(live):
             rows = materialize(rows)
-            rows = rows.unionByName(join_by(self.read(), rows.select(*self.keys), self.keys, "left_anti"))
-        self.journal.append(rows, label, replace=compact)
+            unchanged = join_by(self._newest(live, None, None), rows.select(*self.keys), self.keys, "left_anti")
+            rows = rows.unionByName(unchanged)
+        batch = self.journal.append(rows.withColumn(self.partition, self.placement), label, replace=_is_crowded(live))
+        return self.journal.read([batch]).select(*self.columns)
+
+
+def _is_crowded(live: dict[str, list[Batch]]) -> bool:
+    return any(len(folders) >= MAX_LIVE_BATCHES for folders in live.values())

@@ -17,6 +17,9 @@ DIALECT = {
     "emptyValue": "",
 }
 
+# Spark's reader takes a blank cell for this text and this text for null, which keeps null apart from ''.
+NEVER_TYPED = "\N{OBJECT REPLACEMENT CHARACTER}"
+
 # The headers under which the reports show their columns.
 DISPLAY_NAMES = {
     "mark_model": "Марка, модель",
@@ -90,13 +93,15 @@ def read_task_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a task sheet with the declared schema of its table.
 
     People reorder columns and add their own, which does no harm. A missing column raises ``SheetError``.
+    A blank cell is null, and a pair of quotes is the empty text.
     """
     declared = StructType.fromDDL(SCHEMAS[table])
     header = sheet_reader(spark).csv(path).columns
     if missing := [name for name in declared.names if name not in header]:
         raise SheetError(f"The sheet {path} lacks the columns: {', '.join(missing)}.")
     fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return sheet_reader(spark).schema(StructType(fields)).csv(path, enforceSchema=False).select(*declared.names)
+    reader = sheet_reader(spark).schema(StructType(fields))
+    return reader.csv(path, enforceSchema=False, nullValue=NEVER_TYPED).select(*declared.names)
 
 
 def write_table_sheet(rows: DataFrame, folder: str, layout: Layout, order: Sequence[str]) -> None:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.dates import utc_date
 from lotwatch.functions.text import or_default
-from lotwatch.sources.journal import DateSpan, Journal
+from lotwatch.operators.joins import join_by
+from lotwatch.sources.journal import Batch, DateSpan, Journal
 from lotwatch.sources.schemas import RANKED_SCHEMA
+from lotwatch.sources.storage import unique_name
 
 PARTITION_COLUMNS = ("snapshot_date", "region_folder")
 PARTITION_SCHEMA = "snapshot_date date, region_folder string"
+UPKEEP_SCHEMA = f"scrape_id bigint, is_removed boolean, {PARTITION_SCHEMA}"
 MAX_FOLDER_CHARACTERS = 60
 
 # The Cyrillic alphabet, and a similar Latin letter for each of its letters.
@@ -63,32 +66,82 @@ class OfferFilter:
 
 
 class SnapshotStore:
-    """A load is committed whole or not at all, so a scrape that is found in the store is complete."""
+    """A load is committed whole or not at all, so a scrape that is found in the store is complete.
+
+    Upkeep writes some partitions anew, without the scrapes that it removes. It first records their scrapes under
+    ``upkeep``; once the new folders are committed under the same label, the older ones no longer belong to the store.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{RANKED_SCHEMA}, captured_at timestamp, {PARTITION_SCHEMA}"
         self.journal = Journal(spark, path, schema, PARTITION_COLUMNS)
+        self.upkeep = Journal(spark, f"{path}/upkeep", UPKEEP_SCHEMA, PARTITION_COLUMNS)
+
+    def _rewrites(self) -> dict[str, int]:
+        return {batch.label: batch.number for batch in self.journal.batches() if batch.label}
+
+    def _folders(self) -> tuple[list[Batch], list[Batch]]:
+        """The folders that hold the store, and those that upkeep has replaced."""
+        rewrites = self._rewrites()
+        if not rewrites:
+            return self.journal.batches(), []
+        since = {name: rewrites[plan.label] for name, plan in self.upkeep.partitions() if plan.label in rewrites}
+        live, retired = [], []
+        for name, folder in self.journal.partitions():
+            (live if folder.number >= since.get(name, 0) else retired).append(folder)
+        return live, retired
+
+    def _stored(self) -> DataFrame:
+        return self.journal.read(self._folders()[0])
+
+    def retired_folders(self) -> list[str]:
+        """The folders that upkeep has replaced. Nothing reads them again, so they may be deleted."""
+        return [folder.path for folder in self._folders()[1]]
+
+    def removed(self) -> DataFrame:
+        """``scrape_id`` and ``snapshot_date`` of the scrapes that upkeep has removed."""
+        rewrites = self._rewrites()
+        finished = self.upkeep.read([plan for plan in self.upkeep.batches() if plan.label in rewrites])
+        return finished.where("is_removed").select("scrape_id", "snapshot_date")
+
+    def _unknown(self, dated: DataFrame) -> DataFrame:
+        """The rows of scrapes that were never loaded. Only the stored dates that they span are read."""
+        if not self.journal.batches():
+            return dated
+        loaded = self._stored().select("scrape_id", "snapshot_date").union(self.removed())
+        nearby = loaded.where(DateSpan.of(dated, "snapshot_date").covers())
+        return join_by(dated, nearby.select("scrape_id").distinct(), ["scrape_id"], "left_anti")
 
     def missing(self, scrapes: DataFrame) -> DataFrame:
-        """The headers of scrapes that aren't stored yet, so that a load needn't rank the others."""
-        batches = self.journal.live_batches()
-        if not batches:
-            return scrapes
-        dates = DateSpan.of(with_partition_columns(scrapes), "snapshot_date")
-        stored = self.journal.read(batches).where(dates.covers())
-        return scrapes.join(stored.select("scrape_id").distinct(), "scrape_id", "left_anti")
+        """The headers of scrapes that were never loaded, so that a load needn't rank the others."""
+        return self._unknown(with_partition_columns(scrapes))
 
     def append(self, ranked: DataFrame) -> None:
         """Add the ranked offers of scrapes that ``missing`` returned."""
         self.journal.append(ranked)
 
     def append_missing(self, ranked: DataFrame) -> None:
-        """Add offers that are ranked anyway, leaving out the scrapes already stored."""
-        self.journal.append_new(ranked, ["scrape_id"], prune_by="snapshot_date")
+        """Add offers that are ranked anyway, leaving out the scrapes already loaded."""
+        self.journal.append(self._unknown(ranked))
+
+    def inventory(self) -> DataFrame:
+        """Per stored scrape and ``file``, its partition, its capture time and its number of ``offers`` there."""
+        located = self._stored().withColumn("file", F.input_file_name())
+        return located.groupBy(*PARTITION_COLUMNS, "scrape_id", "captured_at", "file").agg(F.count("*").alias("offers"))
+
+    def rewrite(self, scrapes: DataFrame) -> None:
+        """Write anew the partitions whose scrapes are all given here, without those that have ``is_removed`` set."""
+        label = f"upkeep-{unique_name()}"
+        plan = self.upkeep.read([self.upkeep.append(scrapes, label)])
+        names = {name for name, folder in self.upkeep.partitions() if folder.label == label}
+        chosen = {folder for name, folder in self.journal.partitions() if name in names}
+        offers = self.journal.read(list(chosen.difference(self._folders()[1])))
+        kept = plan.where("NOT is_removed").select("scrape_id")
+        self.journal.append(join_by(offers, kept, ["scrape_id"], "left_semi"), label)
 
     def read(self, wanted: OfferFilter = OfferFilter()) -> DataFrame:
         """The stored offers that pass the filter. Only folders of its dates and region are read."""
-        stored = self.journal.read()
+        stored = self._stored()
         if wanted.region is not None:
             stored = stored.where(F.col("region_folder") == region_folder(F.lit(wanted.region)))
         return stored.where(wanted.on_scrape() & wanted.on_offer()).drop("region_folder")

@@ -5,16 +5,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.sources.schemas import SCHEMAS
+from lotwatch.sources.sheets import read_task_sheet
+
+TASK_TABLES = ("compare_tasks", "category_tasks", "detail_tasks", "oil_tasks")
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Tables kept as ``<folder>/<name>.parquet``, each either one file or a folder of files."""
+    """Tables kept as ``<folder>/<name>.parquet``, each either one file or a folder of files.
+
+    If a job is given a ``task_sheet``, that hand-edited file takes the place of the job's task table.
+    """
 
     spark: SparkSession
     folder: str
+    task_sheet: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.task_sheet and name in TASK_TABLES:
+            return read_task_sheet(self.spark, self.task_sheet, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:

@@ -8,12 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.plans.clients import comparison_backfill
-from lotwatch.plans.stores import current_offers_upsert, price_history_merge, snapshot_store_append
+from lotwatch.plans.comparison import comparison_report
+from lotwatch.plans.stores import (
+    current_offers_upsert,
+    price_history_merge,
+    snapshot_search,
+    snapshot_store_append,
+    snapshot_store_upkeep,
+    thin_store,
+)
 from lotwatch.sources import keyed
 from lotwatch.sources.dated import DatedTable
 from lotwatch.sources.journal import Journal, publish, read_published
 from lotwatch.sources.snapshots import OfferFilter, SnapshotStore
 from lotwatch.sources.storage import shared_folder
+from lotwatch.sources.tables import Tables
 from tests.support import assert_same_rows, moment, offer, scrape, stated, task, values_of, write_tables
 
 
@@ -65,7 +74,18 @@ def test_a_keyed_table_merges_and_compacts(spark, tmp_path, monkeypatch):
         table.upsert(rows, label, lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
     assert values_of(table.read(), "key", "value") == [("a", 2), ("b", 1), ("c", 1), (None, 40)]
     assert table.applied() == ["1", "2", "3", "4"]
-    assert len(table.journal.live_batches()) == 2
+    assert max(map(len, table.live_folders().values())) == 2
+
+
+def test_a_small_upsert_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LIVE_BATCHES", 1)
+    table = keyed.KeyedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
+    table.upsert(pairs(spark, *((str(n), n) for n in range(400))), "all")
+    one = pairs(spark, ("7", -7))
+    assert len(table.read().inputFiles()) == keyed.KEY_BUCKETS
+    assert len(table.read(keys_of=one).inputFiles()) == 1
+    assert 1 < table.upsert(one, "one").count() < 100
+    assert values_of(table.read(), "value") == [-7, *(n for n in range(400) if n != 7)]
 
 
 def test_a_dated_table_replaces_only_the_dates_of_a_write(spark, tmp_path):
@@ -121,9 +141,43 @@ def test_merges_take_in_late_scrapes_and_survive_a_stop(spark, tmp_path, job, ta
     offers = [offer(1, 1), offer(3, 1), offer(1, 2)]
     data = write_tables(tmp_path, scrapes=[scrape(1, 8), scrape(3, 23)], offers_raw=offers)
     job(spark, data, output=data)
-    late = [scrape(2, 20, received_at=moment(24)), scrape(4, 16)]
-    write_tables(data, scrapes=late, offers_raw=[offer(2, 1, price=90_000), offer(4, 2)])
+    late = [scrape(2, 20, received_at=moment(24)), scrape(4, 16), scrape(5, 23), scrape(6, 22)]
+    write_tables(data, scrapes=late, offers_raw=[offer(2, 1, price=90_000), offer(4, 2), offer(5, 5), offer(6, 6)])
     job(spark, data, output=data)
     undo_last_commit(tmp_path / table)
     for _ in range(2):
         assert_same_rows(job(spark, data, output=data), stated(data, job.__name__))
+
+
+def test_a_search_loads_just_what_a_partly_filled_store_lacks(spark, tmp_path):
+    scrapes = [scrape(1, 10), scrape(2, 10, region="South"), scrape(3, 11), scrape(4, 12)]
+    data = write_tables(tmp_path, compare_tasks=[task(1)], scrapes=scrapes, offers_raw=[offer(n, 1) for n in range(5)])
+    comparison_report(spark, data, output=data)
+    wanted = OfferFilter(date(2024, 1, 10), date(2024, 1, 10), region="North")
+    assert values_of(snapshot_search(spark, data, output=data, wanted=wanted), "scrape_id") == [1]
+    assert values_of(SnapshotStore(spark, f"{data}/snapshots").read(), "scrape_id") == [1, 4]
+
+
+def test_upkeep_thins_merges_survives_a_stop_and_leaves_the_rest_untouched(spark, tmp_path):
+    # Monday the 8th and Sunday the 14th are one week. Scrape 3 is empty, and scrape 6 comes with the second load.
+    scrapes = [scrape(1, 8), scrape(2, 14), scrape(3, 14), scrape(4, 15), scrape(5, 15, url="other")]
+    scrapes += [scrape(6, 15, url="third", received_at=moment(23)), scrape(7, 22), scrape(8, 23)]
+    data = write_tables(tmp_path, scrapes=scrapes, offers_raw=[offer(n, 1) for n in range(1, 9) if n != 3])
+    snapshot_store_append(spark, data, output=data)
+    store = SnapshotStore(spark, f"{data}/snapshots")
+    before = set(store.read().inputFiles())
+    thin_store(store, Tables(spark, data)["scrapes"], date(2024, 1, 22))
+    undo_last_commit(tmp_path / "snapshots")
+    assert (set(store.read().inputFiles()), store.removed().count()) == (before, 0)
+
+    assert values_of(snapshot_store_upkeep(spark, data, output=data), "scrape_id") == [2, 4, 5, 6, 7, 8]
+    after = set(store.read().inputFiles())
+    assert {path for path in before if "=2024-01-08" not in path and "=2024-01-15" not in path} == before & after
+    assert len(after - before) == 1
+    retired = values_of(read_published(spark, f"{data}/retired_folders"), "folder")
+    assert len(retired) == len(before - after) == 3
+    for folder in retired:
+        next(Path(folder.removeprefix("file:")).glob("*.parquet")).unlink()
+    assert values_of(snapshot_store_upkeep(spark, data, output=data), "scrape_id") == [2, 4, 5, 6, 7, 8]
+    assert set(store.read().inputFiles()) == after
+    assert values_of(read_published(spark, f"{data}/removed_scrapes"), "scrape_id") == [1]
