@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.sources.storage import output_folder
 from lotwatch.sources.tables import Tables
 from lotwatch.streaming.delivery import DeliveryReady
+from lotwatch.streaming.ledger import ScrapeLedger
 from lotwatch.streaming.lookups import LookupUpsert
 from lotwatch.streaming.offers import OfferIngest, OfferVolume
 from lotwatch.streaming.pages import CategoryTotals, LinkFetchMatch
@@ -55,3 +56,8 @@ def stream_link_fetch_match(spark: SparkSession, data_dir: str, *, output: str |
 def stream_delivery_ready(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Queue a recipient list's daily bundle as soon as scrapes for all its tasks have arrived."""
     return DeliveryReady(Tables(spark, data_dir), output_folder(spark, output)).catch_up()
+
+
+def stream_scrape_ledger(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Reconcile headers and offers that arrive apart, so that late headers lose nothing and lost deliveries show."""
+    return ScrapeLedger(Tables(spark, data_dir), output_folder(spark, output)).catch_up()

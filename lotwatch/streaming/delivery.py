@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.dates import utc_date
+from lotwatch.operators.groups import first_per_group
 from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.operators.tasks import SEARCH, active_tasks
 from lotwatch.sources.journal import DateSpan
@@ -17,27 +18,29 @@ SERVED_SCHEMA = "task_id bigint, day date, emails string, served_at timestamp"
 BUNDLE_SCHEMA = "emails string, day date, expected bigint, served bigint, ready_at timestamp"
 
 
+def _earliest(served: DataFrame) -> DataFrame:
+    return first_per_group(served, ["task_id", "day"], ["served_at", "emails"])
+
+
 class DeliveryReady(StreamJob):
     """Track per list and capture day how many tasks are served, and queue each complete bundle once."""
 
-    is_aggregation = True
-
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.served = self.keyed_table("served", SERVED_SCHEMA, "task_id", "day")
-        self.bundles = self.keyed_table("bundles", BUNDLE_SCHEMA, *BUNDLE)
+        self.served = self.keyed_table("served", SERVED_SCHEMA, "task_id", "day", date_column="day")
+        self.bundles = self.keyed_table("bundles", BUNDLE_SCHEMA, *BUNDLE, date_column="day")
         self.outbox = self.journal("outbox", "emails string, day date, ready_at timestamp")
 
     def arrivals(self) -> DataFrame:
-        scheduled = self.tables.stream("scrapes").where(F.col("job") == SCHEDULED_JOB)
-        daily = scheduled.groupBy(*SEARCH, utc_date("captured_at").alias("day"))
-        return daily.agg(F.min("received_at").alias("served_at"))
+        return self.tables.stream("scrapes").where(F.col("job") == SCHEDULED_JOB)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         tasks = active_tasks(self.tables["compare_tasks"], SCHEDULED_JOB).where(F.col("emails").isNotNull())
-        self.served.upsert(fan_out(batch, tasks, SEARCH), label)
+        daily = batch.groupBy(*SEARCH, utc_date("captured_at").alias("day"))
+        arrived = daily.agg(F.min("received_at").alias("served_at"))
+        changed = self.served.upsert(fan_out(arrived, tasks, SEARCH), label, _earliest)
         counts = (
-            self.served.read(where=DateSpan.of(batch, "day").covers())
+            self.served.read(where=DateSpan.of(changed, "day").covers())
             .groupBy(*BUNDLE)
             .agg(F.count("*").alias("served"), F.max("served_at").alias("last_served_at"))
         )

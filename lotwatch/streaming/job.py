@@ -4,9 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from lotwatch.operators.joins import join_by
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.keyed import KeyedTable
-from lotwatch.sources.storage import materialize
 from lotwatch.sources.tables import Tables
 
 
@@ -15,10 +15,9 @@ class StreamJob(ABC):
 
     Every write is labelled with its micro-batch, so a batch that is replayed after a stop adds nothing twice.
     No job uses a watermark: a scrape can be days late or be resent at any time, and must count exactly once.
+    So all state lies in the stored tables, and none in the executors' memory.
     """
 
-    is_aggregation = False
-
     def __init__(self, tables: Tables, output: str):
         self.tables = tables
         self.output = output
@@ -27,13 +26,13 @@ class StreamJob(ABC):
         """An append-only table in the job's folder."""
         return Journal(self.tables.spark, f"{self.output}/{name}", schema, partition_by)
 
-    def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, *keys: str, date_column: str | None = None) -> KeyedTable:
         """A table with one row per key in the job's folder."""
-        return KeyedTable(self.tables.spark, f"{self.output}/{name}", schema, keys)
+        return KeyedTable(self.tables.spark, f"{self.output}/{name}", schema, keys, date_column)
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
-        """The stream to take in. If it ``is_aggregation``, a batch holds the groups that changed."""
+        """The stream to take in."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -43,19 +42,60 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's current answer, read from its stored tables."""
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading an aggregated batch is what commits its state, so it is read exactly once, and in full.
-        self.apply(materialize(batch) if self.is_aggregation else batch, f"stream-{batch_id}")
+    def _take_in(self, batch: DataFrame, label: str) -> None:
+        self.apply(batch, label)
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, then return the result."""
+    def _run(self) -> None:
         query = (
             self.arrivals()
-            .writeStream.outputMode("update" if self.is_aggregation else "append")
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self._take_in)
+            .writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
+            .foreachBatch(lambda batch, number: self._take_in(batch, f"stream-{number}"))
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, then return the result."""
+        self._run()
         return self.result()
+
+
+class ScrapeStreamJob(StreamJob):
+    """A job whose rows need their scrape's header. Rows that come first wait, and are taken up once it is there."""
+
+    def __init__(self, tables: Tables, output: str):
+        super().__init__(tables, output)
+        schema = self.arrivals().schema
+        self.waiting = self.journal("waiting", schema)
+        self.released = self.journal("released", schema)
+
+    def _take_in(self, batch: DataFrame, label: str) -> None:
+        unknown = batch.select("scrape_id").distinct().join(self.tables["scrapes"], "scrape_id", "left_anti")
+        # A replayed batch goes by what it parked the first time, whatever headers have come since.
+        if self.waiting.labelled(label) or not unknown.isEmpty():
+            parked = self.waiting.append(join_by(batch, unknown, ["scrape_id"], "left_semi"), label)
+            batch = join_by(batch, _scrape_ids(self.waiting.read([parked])), ["scrape_id"], "left_anti")
+        self.apply(batch, label)
+
+    def _release_label(self) -> str:
+        """Stays the same until a release has been seen through to its last write."""
+        return f"late-{sum(batch.replaces for batch in self.waiting.batches())}"
+
+    def _release(self) -> None:
+        label, waiting = self._release_label(), self.waiting.read()
+        ready = join_by(waiting, self.tables["scrapes"], ["scrape_id"], "left_semi")
+        if self.released.labelled(label) or not ready.isEmpty():
+            ready = self.released.read([self.released.append(ready, label)])
+            self.apply(ready, label)
+            self.waiting.append(join_by(waiting, _scrape_ids(ready), ["scrape_id"], "left_anti"), label, replace=True)
+
+    def _run(self) -> None:
+        if self.released.labelled(self._release_label()):
+            self._release()
+        super()._run()
+        self._release()
+
+
+def _scrape_ids(rows: DataFrame) -> DataFrame:
+    return rows.select("scrape_id").distinct()

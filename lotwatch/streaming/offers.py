@@ -7,12 +7,11 @@ from lotwatch.functions.dates import utc_date
 from lotwatch.functions.text import or_default
 from lotwatch.operators.feed import OfferFeed, clean_offers
 from lotwatch.operators.joins import join_by
-from lotwatch.sources.journal import DateSpan
-from lotwatch.sources.schemas import SCHEMAS
+from lotwatch.sources.journal import DateSpan, publish
 from lotwatch.sources.snapshots import PARTITION_COLUMNS
 from lotwatch.sources.storage import materialize
 from lotwatch.sources.tables import Tables
-from lotwatch.streaming.job import StreamJob
+from lotwatch.streaming.job import ScrapeStreamJob
 
 OFFER_KEY = ("scrape_id", "arrival_seq")
 STORED_OFFER_SCHEMA = """
@@ -24,11 +23,11 @@ STORED_OFFER_SCHEMA = """
 COUNTS = ("offers", "failed", "unpriced")
 COUNT_SCHEMA = "source string, region string, offers bigint, failed bigint, unpriced bigint"
 WORD_SCHEMA = f"scrape_id bigint, word int, captured_at timestamp, day date, {COUNT_SCHEMA}"
-WINDOW_SCHEMA = f"window_start timestamp, {COUNT_SCHEMA}"
+WINDOW_SCHEMA = f"window_start timestamp, day date, {COUNT_SCHEMA}"
 
 
-class OfferIngest(StreamJob):
-    """Clean offers into a store split by date and region; offers without a header are set aside.
+class OfferIngest(ScrapeStreamJob):
+    """Clean offers into a store split by date and region; offers still without a header are listed apart.
 
     The store itself remembers what has arrived. A batch is checked against the dates that it touches, so there
     is no stream state that grows with every offer.
@@ -37,61 +36,66 @@ class OfferIngest(StreamJob):
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
         self.store = self.journal("offers", STORED_OFFER_SCHEMA, PARTITION_COLUMNS)
-        self.headerless = self.journal("headerless", SCHEMAS["offers_raw"])
+
+    def catch_up(self) -> DataFrame:
+        stored = super().catch_up()
+        publish(self.waiting.read().distinct(), f"{self.output}/headerless")
+        return stored
 
     def arrivals(self) -> DataFrame:
         return self.tables.stream("offers_raw")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         feed = OfferFeed(batch, self.tables["scrapes"])
-        offers = materialize(feed.with_headers(feed.distinct(), "left"))
-        has_header = F.col("captured_at").isNotNull()
-        self.store.append_new(clean_offers(offers.where(has_header)), OFFER_KEY, label, prune_by="snapshot_date")
-        self.headerless.append_new(offers.where(~has_header), OFFER_KEY, label)
+        offers = materialize(clean_offers(feed.with_headers(feed.distinct())))
+        self.store.append_new(offers, OFFER_KEY, label, prune_by="snapshot_date")
 
     def result(self) -> DataFrame:
         return self.store.read().drop("region_folder")
 
 
-class OfferVolume(StreamJob):
+def _merge_words(words: DataFrame) -> DataFrame:
+    word = ["scrape_id", "word", "captured_at", "day", "source", "region"]
+    return words.groupBy(*word).agg(*[F.bit_or(name).alias(name) for name in COUNTS])
+
+
+class OfferVolume(ScrapeStreamJob):
     """Count distinct offers, failed readings and missing prices in 24-hour windows that start every 6 hours.
 
-    The stream state is one bit per offer and count, in words of 64 arrival numbers. A resent offer sets a bit
+    The stored state is one bit per offer and count, in words of 64 arrival numbers. A resent offer sets a bit
     that is set already, and a large scrape spreads over many words.
     """
 
-    is_aggregation = True
-
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.words = self.keyed_table("words", WORD_SCHEMA, "scrape_id", "word")
-        self.windows = self.keyed_table("windows", WINDOW_SCHEMA, "window_start", "source", "region")
+        self.words = self.keyed_table("words", WORD_SCHEMA, "scrape_id", "word", date_column="day")
+        self.windows = self.keyed_table("windows", WINDOW_SCHEMA, "window_start", "source", "region", date_column="day")
 
     def arrivals(self) -> DataFrame:
-        def distinct_where(condition: Column) -> Column:
-            bit = F.when(condition, F.expr("shiftleft(1L, arrival_seq & 63)")).otherwise(0)
-            return F.bit_count(F.bit_or(bit)).cast("long")
-
-        words = self.tables.stream("offers_raw").groupBy("scrape_id", F.shiftright("arrival_seq", 6).alias("word"))
-        return words.agg(
-            distinct_where(F.lit(True)).alias("offers"),
-            distinct_where(F.col("link").isNull()).alias("failed"),
-            distinct_where(~or_default("price_with_discount", "").rlike("[0-9]")).alias("unpriced"),
+        def bit_where(condition: Column) -> Column:
+            return F.when(condition, F.expr("shiftleft(1L, arrival_seq & 63)")).otherwise(0)
+
+        return self.tables.stream("offers_raw").select(
+            "scrape_id",
+            F.shiftright("arrival_seq", 6).alias("word"),
+            bit_where(F.lit(True)).alias("offers"),
+            bit_where(F.col("link").isNull()).alias("failed"),
+            bit_where(~or_default("price_with_discount", "").rlike("[0-9]")).alias("unpriced"),
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         headers = self.tables["scrapes"].withColumn("day", utc_date("captured_at"))
-        changed = materialize(join_by(batch, headers, ["scrape_id"]))
-        self.words.upsert(changed, label)
+        words = batch.groupBy("scrape_id", "word").agg(*[F.bit_or(name).alias(name) for name in COUNTS])
+        changed = self.words.upsert(join_by(words, headers, ["scrape_id"]), label, _merge_words)
         # A window that holds a changed offer starts at most a day before it, and ends at most a day after.
         days = DateSpan.of(changed, "day")
         recounted = (
             self.words.read(where=days.covers(days_before=1, days_after=1))
             .groupBy(F.window("captured_at", "24 hours", "6 hours"), "source", "region")
-            .agg(*[F.sum(name).alias(name) for name in COUNTS])
+            .agg(*[F.sum(F.bit_count(name)).alias(name) for name in COUNTS])
             .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
         )
         self.windows.upsert(recounted.where(days.covers(days_before=1)), label)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("day")

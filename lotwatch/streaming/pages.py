@@ -9,11 +9,11 @@ from lotwatch.extraction.pages import with_search
 from lotwatch.extraction.rubrics import COUNTER, stated_total
 from lotwatch.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from lotwatch.operators.groups import has_hot_group, in_order, running_min, running_sum
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import join_by, narrowed
 from lotwatch.sources.journal import DateSpan
 from lotwatch.sources.storage import materialize
 from lotwatch.sources.tables import Tables
-from lotwatch.streaming.job import StreamJob
+from lotwatch.streaming.job import ScrapeStreamJob
 from lotwatch.vocabulary import CATEGORY_JOB
 
 TOTALS_SCHEMA = """
@@ -29,7 +29,7 @@ def _merge_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("url").agg(*greatest, *[F.sum(name).alias(name) for name in ("readings", "failures")])
 
 
-class CategoryTotals(StreamJob):
+class CategoryTotals(ScrapeStreamJob):
     """Per category address, its newest and highest total and how many of its fetches could be read.
 
     The totals are merged in the stored table. A streaming aggregation would turn adaptive execution off, and
@@ -45,7 +45,8 @@ class CategoryTotals(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         counting = self.tables["scrapes"].where(F.col("job") == CATEGORY_JOB)
-        pages = extract(join_by(batch, counting, ["scrape_id"], "left_semi"), counter=COUNTER)
+        likely = narrowed(batch, counting, ["scrape_id"])
+        pages = extract(join_by(likely, counting, ["scrape_id"], "left_semi"), counter=COUNTER)
         is_readable = F.col("total_count").isNotNull()
         fetches = pages.withColumn("total_count", stated_total(F.col("counter"))).select(
             "url",
@@ -102,7 +103,7 @@ def match_within_hour(events: DataFrame) -> DataFrame:
     )
 
 
-class LinkFetchMatch(StreamJob):
+class LinkFetchMatch(ScrapeStreamJob):
     """Match the links on list pages with fetches of their ad pages, whichever stream runs ahead.
 
     A stream-stream outer join would hold unmatched links back until a watermark passes. Here they show at once,
@@ -111,20 +112,24 @@ class LinkFetchMatch(StreamJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.events = self.journal("events", EVENT_SCHEMA)
+        self.events = self.journal("events", EVENT_SCHEMA, ("day",))
         self.matches = self.keyed_table("matches", MATCH_SCHEMA, "list_page_id", "link")
 
     def arrivals(self) -> DataFrame:
+        listing = self.tables.stream("list_pages").withColumn("is_ad_page", F.lit(False))
+        opened = self.tables.stream("ad_pages").where("html IS NOT NULL").drop("html")
+        return listing.unionByName(opened.withColumn("is_ad_page", F.lit(True)), allowMissingColumns=True)
+
+    def _events(self, batch: DataFrame) -> DataFrame:
         opening = self.tables["scrapes"].where(opens_ads(F.col("url")))
-        pages = extract(with_search(self.tables.stream("list_pages"), opening), **HREFS)
-        listed = pages.withColumns({"link": F.explode(F.array_distinct(ad_links())), "is_ad_page": F.lit(False)})
-        opened = self.tables.stream("ad_pages").where("html IS NOT NULL")
-        fetched = opened.withColumns({"link": F.col("url"), "is_ad_page": F.lit(True)})
+        pages = extract(with_search(narrowed(batch.where("NOT is_ad_page"), opening, ["scrape_id"]), opening), **HREFS)
+        listed = pages.withColumn("link", F.explode(F.array_distinct(ad_links())))
+        fetched = batch.where("is_ad_page").withColumn("link", F.col("url"))
         columns = [*AD, "page_id", "fetched_at", "is_ad_page"]
         return listed.select(*columns).union(fetched.select(*columns)).withColumn("day", utc_date("fetched_at"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = self.events.read([self.events.append(batch, label)])
+        arrived = self.events.read([self.events.append(self._events(batch), label)])
         # An hour can cross midnight: a new fetch may answer yesterday's link, and a link may need tomorrow's fetches.
         days = DateSpan.of(arrived, "day")
         nearby = self.events.read().where(days.covers(days_before=1, days_after=1))

@@ -11,7 +11,7 @@ from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.operators.tasks import SEARCH, active_tasks
 from lotwatch.sources.journal import DateSpan
 from lotwatch.sources.tables import Tables
-from lotwatch.streaming.job import StreamJob
+from lotwatch.streaming.job import ScrapeStreamJob
 from lotwatch.vocabulary import SCHEDULED_JOB, SCRAPE_VARIANT
 
 LEVEL_SCHEMA = """
@@ -20,10 +20,12 @@ LEVEL_SCHEMA = """
 STANDING_SCHEMA = """
     task_id bigint, scrape_id bigint, mark_model string, complectation string, modification string, year int,
     client_price bigint, rival string, rival_price bigint, gap bigint"""
+DROP_SCHEMA = """
+    link string, scrape_id bigint, captured_at timestamp, price bigint, previous_price bigint, reduction bigint"""
 READINGS_SCHEMA = "link string, readings array<struct<captured_at timestamp, scrape_id bigint, price bigint>>"
 
 
-class UndercutAlerts(StreamJob):
+class UndercutAlerts(ScrapeStreamJob):
     """Per task, scrape and variant, the cheapest rival while it is cheaper than the client.
 
     A batch reconsiders only the scrapes that it touches. An alert is withdrawn by a newer row with a gap of 0.
@@ -31,7 +33,7 @@ class UndercutAlerts(StreamJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.levels = self.journal("levels", LEVEL_SCHEMA)
+        self.levels = self.journal("levels", LEVEL_SCHEMA, ("day",))
         self.standings = self.keyed_table("alerts", STANDING_SCHEMA, "task_id", *SCRAPE_VARIANT)
 
     def arrivals(self) -> DataFrame:
@@ -70,12 +72,16 @@ def _merge_readings(links: DataFrame) -> DataFrame:
     return _last_two_readings(links.select("link", F.inline("readings")))
 
 
-class PriceDrops(StreamJob):
-    """The ads whose newest price is below the one before. The state of a link is its last two readings."""
+class PriceDrops(ScrapeStreamJob):
+    """The ads whose newest price is below the one before. The state of a link is its last two readings.
+
+    Each batch stores the last price move of the links that it touches. A move that is no drop withdraws an entry.
+    """
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
         self.readings = self.keyed_table("readings", READINGS_SCHEMA, "link")
+        self.drops = self.keyed_table("drops", DROP_SCHEMA, "link")
 
     def arrivals(self) -> DataFrame:
         offers = self.tables.stream("offers_raw").where(F.col("link").isNotNull())
@@ -83,15 +89,10 @@ class PriceDrops(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = _last_two_readings(join_by(batch.where(is_priced()), self.tables["scrapes"], ["scrape_id"]))
-        self.readings.upsert(arrived, label, _merge_readings)
+        touched = self.readings.upsert(arrived, label, _merge_readings).where("size(readings) = 2")
+        moves = touched.selectExpr("link", "readings[0] AS newest", "readings[1].price AS previous_price")
+        entries = moves.selectExpr("link", "newest.*", "previous_price", "previous_price - newest.price AS reduction")
+        self.drops.upsert(entries, label)
 
     def result(self) -> DataFrame:
-        links = self.readings.read().selectExpr("link", "readings[0] AS newest", "get(readings, 1) AS before")
-        return links.where("newest.price < before.price").selectExpr(
-            "link",
-            "newest.scrape_id",
-            "newest.captured_at",
-            "newest.price",
-            "before.price AS previous_price",
-            "before.price - newest.price AS reduction",
-        )
+        return self.drops.read().where("reduction > 0")

@@ -7,7 +7,7 @@ from lotwatch.functions.dates import utc_date
 from lotwatch.operators.ad_state import merge_spells, spell_pieces
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.tables import Tables
-from lotwatch.streaming.job import StreamJob
+from lotwatch.streaming.job import ScrapeStreamJob
 
 OBSERVATION_SCHEMA = "link string, scrape_id bigint, captured_at timestamp, day date"
 SPELLS_SCHEMA = "link string, spells array<struct<first_seen timestamp, last_seen timestamp, observations bigint>>"
@@ -23,12 +23,12 @@ def _one_per_row(links: DataFrame) -> DataFrame:
     return links.select("link", F.inline("spells"))
 
 
-class AdSpells(StreamJob):
+class AdSpells(ScrapeStreamJob):
     """Merge the observations that are new, by link and scrape, into their links' stored spells."""
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.observations = self.journal("observations", OBSERVATION_SCHEMA)
+        self.observations = self.journal("observations", OBSERVATION_SCHEMA, ("day",))
         self.spells = self.keyed_table("spells", SPELLS_SCHEMA, "link")
 
     def arrivals(self) -> DataFrame:

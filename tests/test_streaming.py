@@ -22,6 +22,7 @@ from tests.support import (
     write_tables,
 )
 
+# The headers also come in pieces, so many rows arrive before theirs.
 STREAMED_TABLES = {
     "stream_offer_ingest": ["offers_raw"],
     "stream_offer_volume": ["offers_raw"],
@@ -31,18 +32,23 @@ STREAMED_TABLES = {
     "stream_lookup_upsert": ["lookup_fetches"],
     "stream_category_totals": ["list_pages"],
     "stream_link_fetch_match": ["list_pages", "ad_pages"],
-    "stream_delivery_ready": ["scrapes"],
+    "stream_delivery_ready": [],
+    "stream_scrape_ledger": ["offers_raw"],
 }
 DELIVERIES = 3
 
 
+def undo_last_write(output: Path, kind: str) -> None:
+    max(output.glob(f"*/batch=*_{kind}-*/_SUCCESS"), key=lambda marker: marker.stat().st_mtime_ns).unlink()
+
+
 def stop_inside_last_batch(output: Path) -> None:
     """Leave the output as a stop before the batch's last write would, so that Spark replays the batch."""
     commits = output / "checkpoint" / "commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
-    max(output.glob("*/batch=*/_SUCCESS"), key=lambda marker: marker.stat().st_mtime_ns).unlink()
+    undo_last_write(output, "stream")
 
 
 @pytest.fixture(scope="module")
@@ -52,17 +58,22 @@ def checks(request, spark, odd_data, tmp_path_factory):
     def check(name):
         job, output = getattr(streams, name), root / name / "out"
         tables = {table: table_rows(odd_data, table) for table in SCHEMAS}
-        streamed = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
+        streamed = {table: tables.pop(table) for table in ["scrapes", *STREAMED_TABLES[name]]}
         for rows in streamed.values():
             random.Random(5).shuffle(rows)
+        pieces = {table: [rows[n::DELIVERIES] for n in range(DELIVERIES)] for table, rows in streamed.items()}
+        if STREAMED_TABLES[name]:
+            first, second, third = pieces["scrapes"]
+            pieces["scrapes"] = [first + second, [], third]
         data = write_tables(root / name, **tables)
         for delivery in range(DELIVERIES):
-            write_tables(data, **{table: rows[delivery::DELIVERIES] for table, rows in streamed.items()})
+            write_tables(data, **{table: rows[delivery] for table, rows in pieces.items()})
             result = job(spark, data, output=str(output))
             if delivery == 1:
                 stop_inside_last_batch(output)
         expected = getattr(PageModel(odd_data), name)() if name in PAGE_QUERIES else stated(odd_data, name)
         assert_same_rows(result, list(expected))
+        assert not (output / "checkpoint" / "state").exists()
 
     with running_ahead(request, check) as started:
         yield started
@@ -116,3 +127,26 @@ def test_resent_rows_are_set_aside_once(spark, tmp_path):
         streams.stream_lookup_upsert(spark, data, output=f"{data}/lookups")
     assert values_of(read_published(spark, f"{data}/offers/headerless"), "scrape_id") == [9]
     assert values_of(read_published(spark, f"{data}/lookups/unusable"), "failure") == ["timeout"]
+
+
+def test_a_stop_while_taking_up_waiting_rows_loses_and_doubles_nothing(spark, tmp_path):
+    def spells(**delivered):
+        data = write_tables(tmp_path, **delivered)
+        return values_of(streams.stream_ad_spells(spark, data, output=f"{data}/out"), "observations")
+
+    assert spells(offers_raw=[offer(1, 1), offer(2, 1), offer(9, 1)]) == []
+    assert spells(scrapes=[scrape(1)]) == [1]
+    for _ in range(2):
+        undo_last_write(tmp_path / "out", "late")
+    assert spells(scrapes=[scrape(2), scrape(3)], offers_raw=[offer(3, 1)]) == [3]
+    assert values_of(read_published(spark, f"{tmp_path}/out/waiting"), "scrape_id") == [9]
+
+
+def test_the_stored_list_of_drops_is_updated_and_a_rise_withdraws_an_entry(spark, tmp_path):
+    scrapes, offers = [scrape(n, 10 + n) for n in (1, 2, 3)], [offer(1, 1), offer(2, 1, price=90_000)]
+    data = write_tables(tmp_path, scrapes=scrapes, offers_raw=offers)
+    drops = streams.stream_price_drops(spark, data, output=f"{data}/out")
+    assert values_of(drops, "reduction") == [10_000]
+    assert all("/drops/" in path for path in drops.inputFiles())
+    write_tables(data, offers_raw=[offer(3, 1, price=95_000)])
+    assert streams.stream_price_drops(spark, data, output=f"{data}/out").isEmpty()
