@@ -1,5 +1,7 @@
 """What happens to ads from scrape to scrape."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,21 +110,31 @@ def survival_curves(lifetimes: DataFrame) -> DataFrame:
     return counts.withColumn("survival", survival)
 
 
-def dealer_stock_daily(feed: OfferFeed) -> DataFrame:
-    """Each named dealer's ads on every day, from the newest scrape of each search that is under a week old."""
-    final_day = feed.timeline.agg(F.max(utc_date("captured_at"))).first()[0]
-    first_day = utc_date("captured_at")
-    last_day = F.least(F.date_add(first_day, CARRY_DAYS), F.date_sub(utc_date("next_at"), 1), F.lit(final_day))
-    standing = feed.timeline.withColumns({"first_day": first_day, "last_day": last_day}).where("first_day <= last_day")
-    newest = (
+def last_capture_day(feed: OfferFeed) -> date | None:
+    """The day of the newest scrape that saw any ad."""
+    return feed.timeline.agg(F.max(utc_date("captured_at"))).first()[0]
+
+
+def standing_ads(feed: OfferFeed, day: date | None = None) -> DataFrame:
+    """The ads on one day, or on every day, from the newest scrape of each search that is under a week old."""
+    captured, chosen = utc_date("captured_at"), F.lit(day).cast("date")
+    ends = [F.date_add(captured, CARRY_DAYS), F.date_sub(utc_date("next_at"), 1), F.lit(last_capture_day(feed))]
+    days = {"first_day": F.greatest(captured, chosen), "last_day": F.least(*ends, chosen)}
+    standing = feed.timeline.withColumns(days).where("first_day <= last_day")
+    return (
         feed.sightings(standing)
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .groupBy("day", "link")
         .agg(F.max(F.struct(*SCRAPE_ORDER, "source", "dealer", "in_stock", "price")).alias("sighting"))
-        .select("day", "sighting.*")
+        .select("day", "link", "sighting.*")
     )
+
+
+def dealer_stock_daily(feed: OfferFeed) -> DataFrame:
+    """Each named dealer's standing ads on every day."""
     return (
-        newest.where(has_named_dealer())
+        standing_ads(feed)
+        .where(has_named_dealer())
         .groupBy("day", "source", "dealer")
         .agg(
             F.count("*").alias("ads"),
@@ -131,3 +143,27 @@ def dealer_stock_daily(feed: OfferFeed) -> DataFrame:
             or_default(F.sum(F.when(is_in_stock(), F.col("price"))), 0).alias("stock_value"),
         )
     )
+
+
+def days_supply(feed: OfferFeed, first_day: date, last_day: date) -> DataFrame:
+    """Per source, region and model, how long the listed ads would last at the period's rate of removal."""
+    market = ("source", "region", "mark_model")
+    # An ad is listed if the newest scrape of some search has it; otherwise it went when the last of them moved on.
+    ads = feed.sightings(feed.timeline).groupBy("link").agg(
+        F.max(F.struct(*SCRAPE_ORDER, *market, "in_stock")).alias("last"),
+        F.bool_or(F.isnull("next_at")).alias("is_listed"),
+        utc_date(F.max("next_at")).between(first_day, last_day).alias("went_in_period"),
+    )
+    is_listed, listed, removed = F.col("is_listed"), F.col("listed"), F.col("removed")
+    counts = (
+        ads.select("last.*", "is_listed", "went_in_period")
+        .where("mark_model IS NOT NULL AND (is_listed OR went_in_period)")
+        .groupBy(*market)
+        .agg(
+            F.count_if(is_listed).alias("listed"),
+            F.count_if(is_listed & is_in_stock()).alias("stock"),
+            F.count_if(~is_listed).alias("removed"),
+        )
+    )
+    supply = F.try_divide(listed * ((last_day - first_day).days + 1), removed)
+    return counts.withColumns({"days_supply": supply, "sell_through": removed / (listed + removed)})

@@ -8,6 +8,10 @@ from lotwatch.functions.text import first_match, pieces
 # The generation that ends a model's name, such as "II" or "II Рестайлинг".
 GENERATION = r" [IVX]+(?: Рестайлинг.*)?\z"
 
+# The sites' words for bodies and gearboxes.
+BODY_STYLES = "седан|хэтчбек|лифтбек|универсал|внедорожник|купе|кабриолет|минивэн|пикап|фургон|самосвал|тягач"
+GEARBOXES = "механика|автомат|робот|вариатор"
+
 
 def words_key(text: Column | str) -> Column:
     """Text in lower case with single spaces."""
@@ -31,3 +35,18 @@ def modification_key(modification: Column | str) -> Column:
 def horsepower(modification: Column | str) -> Column:
     """The engine's power, if the modification states it."""
     return first_match(modification, r"(?<![0-9])[0-9]{1,4}(?= ?л\.с\.)").cast("int")
+
+
+def engine_litres(modification: Column | str) -> Column:
+    """The engine's volume, if the modification states it."""
+    return first_match(modification, r"(?<![0-9.])[0-9]{1,2}(?:\.[0-9])?(?= ?л(?![.\p{L}]))").cast("double")
+
+
+def body_style(modification: Column | str) -> Column:
+    """The kind of body, if the modification states it."""
+    return first_match(F.lower(modification), BODY_STYLES)
+
+
+def gearbox(modification: Column | str) -> Column:
+    """The kind of gearbox, if the modification states it."""
+    return first_match(F.lower(modification), GEARBOXES)

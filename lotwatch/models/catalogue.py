@@ -52,6 +52,7 @@ def _translations(matched: DataFrame) -> DataFrame:
 def learn_catalogue(sightings: DataFrame, matched: DataFrame) -> DataFrame:
     """Map every spelling that a site used to a ``variant_id`` and to the catalogue's wording of that variant.
 
+    A spelling without a trim is a variant of its own; ``modification_id`` joins it with those that have one.
     ``is_learned`` marks spellings that were placed by matched vehicles and not by their text alone.
     """
     spelling = ["source", *KEYS]
@@ -73,4 +74,5 @@ def learn_catalogue(sightings: DataFrame, matched: DataFrame) -> DataFrame:
             F.bool_or(F.col("meaning").isNotNull()).alias("is_learned"),
         )
     )
-    return catalogue.withColumn("variant_id", fingerprint(*ENTRIES.values()))
+    without_trim = fingerprint(ENTRIES["mark_model"], ENTRIES["modification"])
+    return catalogue.withColumns({"modification_id": without_trim, "variant_id": fingerprint(*ENTRIES.values())})

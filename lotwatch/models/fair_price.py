@@ -1,11 +1,10 @@
 """What an ad should cost, learned from earlier ads.
 
-The baseline is the median price of the ad's model. A ridge regression over hashed features then explains the
+The baseline is the median price of the ad's model. A robust regression over hashed features then explains the
 logarithm of the price relative to that baseline. Values never seen in training carry no weight, so such an ad
 falls back towards its baseline.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,8 +26,10 @@ HASHED_FEATURES = 1 << 16
 MAX_ITERATIONS = 20
 PENALTY = 1e-5
 
-# Ads further than this from their baseline, such as tenfold typing errors, are not learned from.
-MAX_LOG_RATIO = math.log(5)
+# Huber's loss, by reweighted least squares: an ad that is further off than this, such as a tenfold typing error,
+# pulls no harder than one at this distance.
+HUBER_LIMIT = 0.15
+REWEIGHTINGS = 2
 
 FEATURES = ("model", "model_trim", "model_modification", "seller", "site", "availability", "used", "age", "distance")
 
@@ -63,18 +64,24 @@ def prepare(sightings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     described = opening_offers(sightings, cutoff).withColumns(_features())
     ads = _with_baseline(materialize(described.select("link", "price", "is_early", *FEATURES)))
     ads = materialize(ads.withColumn("log_ratio", F.log(F.col("price") / F.col("baseline_price"))))
-    return ads.where(F.col("is_early") & (F.abs("log_ratio") <= MAX_LOG_RATIO)), ads.where(~F.col("is_early"))
+    return ads.where(F.col("is_early")), ads.where(~F.col("is_early"))
 
 
 def train(training: DataFrame) -> PipelineModel | None:
-    """Fit the regression; there is no model without ads."""
+    """Fit the regression to all the ads; there is no model without ads."""
     if training.isEmpty():
         return None
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LinearRegression(
         labelCol="log_ratio", solver="l-bfgs", maxIter=MAX_ITERATIONS, regParam=PENALTY, standardization=False
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    pipeline = Pipeline(stages=[hasher, regression.setWeightCol("weight")])
+    weight = HUBER_LIMIT / F.greatest(F.abs(F.col("log_ratio") - F.col("prediction")), F.lit(HUBER_LIMIT))
+    guessed = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(REWEIGHTINGS):
+        model = pipeline.fit(guessed.select(*training.columns, weight.alias("weight")))
+        guessed = model.transform(training)
+    return model
 
 
 def score(ads: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Recognise one vehicle on both sites, whose links, wording and prices differ.
 
-Ads are put into blocks of equal seller, region, model and year, and sorted by list price. An ad is only
-compared with its two neighbours, and two ads match if each is the other's closer one. Passes run from strict
-to lenient blocks, each on what is still unmatched. So the work is linear, and no ad matches twice.
+Ads are put into lanes within which any two from different sites could be one vehicle, their prices aside. A lane is
+walked in price order and its ads are paired like brackets, one site opening and the other closing, so any number of
+identical vehicles pair off at once. Two ads match if each is the other's best proposal over all lanes. That is
+repeated on the rest until no two unmatched ads could be one vehicle. No lane is ever joined with itself.
 """
 
 from functools import reduce
@@ -10,19 +11,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.dates import period_number
 from lotwatch.functions.offers import has_named_dealer, is_in_stock, mileage_km
-from lotwatch.functions.spelling import horsepower, model_family, modification_key, words_key
-from lotwatch.functions.text import name_key, or_default
+from lotwatch.functions.spelling import (
+    body_style,
+    engine_litres,
+    gearbox,
+    horsepower,
+    model_family,
+    modification_key,
+    words_key,
+)
+from lotwatch.functions.text import name_key
 from lotwatch.models.features import is_used
 from lotwatch.operators.feed import SCRAPE_ORDER
-from lotwatch.operators.groups import following, has_hot_group, in_order, previous
-from lotwatch.sources.storage import materialize
+from lotwatch.operators.groups import has_hot_group, in_order, previous, running_sum
+from lotwatch.operators.joins import join_by
+from lotwatch.sources.storage import materialize, materialize_table
+from lotwatch.vocabulary import SOURCE_A
 
 DESCRIBING = ("region", "mark_model", "modification", "year", "dealer", "condition", "photos", "price", "full_price")
 BLOCK = ("region", "seller", "family", "year", "is_used")
 
-# What else must be known and equal in each pass. Equal mileage identifies a used vehicle even if its photos differ.
-PASSES = {
+# What else must be known and equal, from the strongest evidence to the weakest.
+EVIDENCE = {
     "same_description": ("photos", "trim", "engine"),
     "same_mileage": ("mileage",),
     "same_engine": ("photos", "engine"),
@@ -30,23 +42,27 @@ PASSES = {
 }
 
 # Facts that one site may leave out, but that must agree where both state them.
-FACTS = ("trim", "power", "mileage")
+FACTS = ("trim", "power", "mileage", "litres", "body", "gearbox")
 
 # The logarithms of a match's two list prices differ by at most this much.
 MAX_PRICE_GAP = 0.12
 
+# Searches run at least weekly, so two ads of one vehicle are seen in the same week or in neighbouring ones.
+WEEK_HOURS = 7 * 24
+
 
 def describe_ads(sightings: DataFrame) -> DataFrame:
-    """One row per ad: its first sighting among the fullest, its newest availability and the matching keys."""
+    """One row per ad: its first sighting among the fullest, the weeks in which it stood and the matching keys."""
     gaps = sum(F.isnull(name).cast("int") for name in DESCRIBING)
+    week = period_number("captured_at", WEEK_HOURS)
     ads = (
         sightings.groupBy("link")
         .agg(
             F.min(F.struct(gaps.alias("gaps"), *SCRAPE_ORDER, "source", *DESCRIBING)).alias("fullest"),
             F.nullif(F.max("complectation"), F.lit("")).alias("complectation"),
-            F.max_by("in_stock", F.struct(*SCRAPE_ORDER)).alias("in_stock"),
+            F.sequence(F.min(week), F.max(week) + 1).alias("weeks"),
         )
-        .select("link", "fullest.*", "complectation", "in_stock")
+        .select("link", "fullest.*", "complectation", "weeks")
     )
     return ads.withColumns(
         {
@@ -56,59 +72,91 @@ def describe_ads(sightings: DataFrame) -> DataFrame:
             "trim": words_key("complectation"),
             "engine": modification_key("modification"),
             "power": horsepower("modification"),
+            "litres": engine_litres("modification"),
+            "body": body_style("modification"),
+            "gearbox": gearbox("modification"),
             "mileage": mileage_km("condition"),
             "list_price": F.coalesce("full_price", "price"),
         }
     )
 
 
-def _candidate(side: str) -> Column:
-    """A neighbour's price gap and link, if it could be the same vehicle. An unknown gap ranks last."""
-    other = F.col(side)
-    gap = or_default(F.abs(F.log(other["list_price"]) - F.log("list_price")), MAX_PRICE_GAP)
-    possible = (other["source"] != F.col("source")) & (gap <= MAX_PRICE_GAP)
-    for fact in FACTS:
-        possible &= or_default(other[fact] == F.col(fact), True)
-    return F.when(possible, F.struct(gap.alias("gap"), other["link"].alias("link")))
+def _all_known(columns: tuple[str, ...]) -> Column:
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
+def _lanes(ads: DataFrame) -> DataFrame:
+    """Each ad once per kind of evidence, week, and set of facts that some ad of the other site states.
 
+    A lane fixes the facts that both its sides state. Private sellers have no name to go by, so they need a mileage.
+    """
+    stated = F.array(*[F.isnotnull(name) for name in (*FACTS, "list_price")])
+    identifiable = _all_known(("seller", "family")) & ((F.col("seller") != "") | F.isnotnull("mileage"))
+    side = F.when(F.col("source") == SOURCE_A, 1).otherwise(-1)
+    own = ads.where(identifiable).withColumns({"side": side, "stated": stated})
+    opposite = own.select(*BLOCK, (-F.col("side")).alias("side"), F.col("stated").alias("theirs")).distinct()
+
+    def where_both_state(name: str) -> Column:
+        return F.when(F.col("theirs")[(*FACTS, "list_price").index(name)], F.col(name))
+
+    kinds = [
+        F.when(_all_known(keys), F.struct(F.lit(rank).alias("rank"), F.to_json(F.struct(*keys)).alias("evidence")))
+        for rank, keys in enumerate(EVIDENCE.values())
+    ]
+    sides = F.when(F.col("side") == 1, F.array("stated", "theirs")).otherwise(F.array("theirs", "stated"))
+    lane = F.struct(*BLOCK, "rank", "evidence", "week", sides, *map(where_both_state, FACTS))
+    return (
+        join_by(own, opposite, [*BLOCK, "side"])
+        .select("*", F.inline(F.array_compact(F.array(*kinds))))
+        .withColumn("week", F.explode("weeks"))
+        .withColumns({"lane": F.unhex(F.md5(F.to_json(lane))), "log_price": F.log(where_both_state("list_price"))})
+        .select("lane", "rank", "link", "side", "log_price", "captured_at")
+    )
 
-def _pair_neighbours(ads: DataFrame, block: list[str], split: bool) -> DataFrame:
-    def with_neighbours(rows: DataFrame, *shown: str) -> DataFrame:
-        order = ["list_price", "captured_at", "link"]
-        return in_order(rows, block, order, split=split, below=previous(*shown), above=following(*shown))
 
-    choice = F.least(_candidate("below"), _candidate("above"))["link"]
-    chosen = with_neighbours(ads, "link", "source", "list_price", *FACTS).withColumn("choice", choice)
-    answered = with_neighbours(chosen.drop("below", "above"), "link", "choice")
-    is_mutual = F.expr("(below.link = choice AND below.choice = link) OR (above.link = choice AND above.choice = link)")
-    return answered.withColumn("matched_link", F.when(is_mutual, F.col("choice"))).drop("below", "above", "choice")
+def _mutual_best(lanes: DataFrame, split: bool) -> DataFrame:
+    """``link``, ``matched_link`` and the ``rank`` of the evidence, for both ads of each pair that prefer each other."""
+    order = ["log_price", "captured_at", "link"]
+    walked = in_order(lanes, ["lane"], order, split=split, balance=running_sum("side"))
+    # The ads at one depth come from the two sites in turn.
+    nested = walked.withColumn("depth", 2 * F.col("balance") - F.col("side"))
+    paired = in_order(nested, ["lane", "depth"], order, split=split, other=previous("link", "log_price"))
+    gap = F.coalesce(F.col("log_price") - F.col("other.log_price"), F.lit(MAX_PRICE_GAP))
+    pair = F.sort_array(F.array("link", "other.link"))
+    proposal = F.struct("rank", gap.alias("gap"), F.xxhash64(pair).alias("lot"), pair.alias("pair"))
+    proposals = paired.where(F.isnotnull("other") & (gap <= MAX_PRICE_GAP))
+    best = proposals.select(F.explode(pair).alias("link"), proposal.alias("proposal")).groupBy("link")
+    agreed = best.agg(F.min("proposal").alias("best")).groupBy("best.pair", "best.rank").count().where("count = 2")
+    both_ads = agreed.withColumn("link", F.explode("pair"))
+    return both_ads.selectExpr("link", "IF(link = pair[0], pair[1], pair[0]) AS matched_link", "rank")
 
 
 def match_ads(sightings: DataFrame) -> DataFrame:
-    """Every ad with its ``matched_link`` on the other site, the pass that found it, and a ``vehicle_id``.
+    """Every ad with its ``matched_link`` on the other site, the evidence it was ``matched_by``, and a ``vehicle_id``.
 
     The id is the lesser link of a matched pair, and an unmatched ad's own link.
     """
-    ads = materialize(describe_ads(sightings)).withColumn("matched_link", F.lit(None).cast("string"))
-    split = has_hot_group(ads, BLOCK)
-    settled = []
-    for name, keys in PASSES.items():
-        eligible = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in ("seller", "family", *keys)))
-        paired = materialize(_pair_neighbours(ads.where(eligible), [*BLOCK, *keys], split))
-        settled.append(paired.where("matched_link IS NOT NULL").withColumn("matched_by", F.lit(name)))
-        ads = ads.where(~eligible).unionByName(paired.where("matched_link IS NULL"))
-    everything = reduce(DataFrame.unionByName, settled, ads.withColumn("matched_by", F.lit(None).cast("string")))
-    return everything.withColumn("vehicle_id", F.least("link", "matched_link"))
-
-
-def vehicle_stock(matched: DataFrame) -> DataFrame:
-    """Per named dealer, its ads on both sites beside the vehicles that they stand for."""
+    ads = materialize(describe_ads(sightings))
+    lanes = materialize_table(_lanes(ads))
+    split = has_hot_group(lanes, ["lane"])
+    found = [materialize_table(_mutual_best(lanes, split))]
+    while not found[-1].isEmpty():
+        lanes = materialize_table(lanes.join(found[-1], "link", "left_anti"))
+        found.append(materialize_table(_mutual_best(lanes, split)))
+    matched = ads.join(reduce(DataFrame.union, found), "link", "left")
+    evidence = F.get(F.lit(list(EVIDENCE)), "rank")
+    return matched.withColumns({"matched_by": evidence, "vehicle_id": F.least("link", "matched_link")})
+
+
+def vehicle_stock(standing: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per day and named dealer, its standing ads on both sites beside the vehicles that they stand for."""
     vehicles = (
-        matched.where(has_named_dealer())
-        .groupBy(F.col("seller").alias("dealer_key"), "vehicle_id")
+        standing.where(has_named_dealer())
+        .join(matched.select("link", "vehicle_id"), "link")
+        .groupBy("day", name_key("dealer").alias("dealer_key"), "vehicle_id")
         .agg(F.count("*").alias("ads"), F.count_if(is_in_stock()).alias("stock_ads"))
     )
-    return vehicles.groupBy("dealer_key").agg(
+    return vehicles.groupBy("day", "dealer_key").agg(
         F.sum("ads").alias("ads"),
         F.count("*").alias("vehicles"),
         F.sum("stock_ads").alias("stock_ads"),

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.analytics.history import last_capture_day, standing_ads
 from lotwatch.models import catalogue, fair_price, matching, price_factors, removal, segments, trims
 from lotwatch.plans.inputs import RUN_DATE, TRAIN_BEFORE, offer_feed
 from lotwatch.sources.journal import publish
@@ -86,9 +87,11 @@ def cross_source_vehicle_matching(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def dealer_vehicle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dealer's ads and stock with the vehicles that stand on both sites counted once."""
-    return matching.vehicle_stock(matching.match_ads(offer_feed(spark, data_dir).sightings()))
+def dealer_vehicle_stock(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
+    """Each dealer's ads and stock on a day, by default the last, with vehicles on both sites counted once."""
+    feed = offer_feed(spark, data_dir)
+    standing = standing_ads(feed, day or last_capture_day(feed))
+    return matching.vehicle_stock(standing, matching.match_ads(feed.sightings()))
 
 
 def variant_catalogue_learning(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
