@@ -9,7 +9,7 @@ from lotwatch.sources.journal import Journal, publish
 from lotwatch.sources.lookup_file import read_lookup_file
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.snapshots import OfferFilter, with_partition_columns
-from lotwatch.sources.storage import output_folder
+from lotwatch.sources.storage import output_folder, side_by_side
 from lotwatch.sources.tables import Tables
 from lotwatch.vocabulary import SOURCE_A
 
@@ -22,11 +22,24 @@ def _offers_to_look_up(spark: SparkSession, data_dir: str, wanted: OfferFilter)
     return chosen.with_headers(chosen.distinct().where(wanted.on_offer()))
 
 
-def _record_fetched(store: Journal, enriched: DataFrame) -> None:
-    """Append each newly fetched link once, after everything that the store holds."""
-    last_seq = store.read().agg(F.max("seq")).first()[0] or 0
+def _next_seq(copy: Journal) -> int:
+    return (copy.read().agg(F.max("seq")).first()[0] or 0) + 1
+
+
+def _copy_new_rows(copy: Journal, collected: DataFrame) -> None:
+    """Append the given rows that the copy lacks, in their order, after everything that it holds."""
+    given = collected.withColumnRenamed("seq", "given_seq")
+    new = given.join(copy.read().select("given_seq"), "given_seq", "left_anti")
+    first = new.agg(F.min("given_seq")).first()[0]
+    if first is not None:
+        copy.append(new.withColumn("seq", F.col("given_seq") + max(_next_seq(copy) - first, 0)))
+
+
+def _record_fetched(copy: Journal, enriched: DataFrame) -> None:
+    """Append each fetched link that the copy lacks."""
     fetched = enriched.where(F.col("origin") == "fetched").select("link", "contact").distinct()
-    store.append(fetched.withColumn("seq", F.monotonically_increasing_id() + last_seq + 1))
+    numbers = {"seq": F.monotonically_increasing_id() + _next_seq(copy), "given_seq": F.lit(None).cast("long")}
+    copy.append_new(fetched.withColumns(numbers), ["link"])
 
 
 def incremental_enrichment(
@@ -39,16 +52,19 @@ def incremental_enrichment(
 ) -> DataFrame:
     """Attach a contact to offers, skipping links that are already collected and the excluded dealer ('' for none).
 
-    New contacts go to the job's own copy of the collected file, so a later run finds them 'known'. Links whose
-    lookups all failed are not recorded and stay open.
+    ``origin`` goes by the collected table as it is given on each run. The job keeps a copy of that table, and appends
+    each newly fetched link to it once. Links whose lookups all failed are not recorded and stay open.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    store = Journal(spark, f"{output}/collected", SCHEMAS["collected"])
-    store.append(tables["collected"], "copy")
+    copy = Journal(spark, f"{output}/collected", f"{SCHEMAS['collected']}, given_seq bigint")
     offers = _offers_to_look_up(spark, data_dir, wanted)
-    enriched = enrichment.enrich(offers, store.read(), tables["lookup_fetches"], excluded_dealer)
-    written = publish(enriched.select(*ENRICHED_COLUMNS), f"{output}/enriched")
-    _record_fetched(store, written)
+    enriched = enrichment.enrich(offers, tables["collected"], tables["lookup_fetches"], excluded_dealer)
+    written, _ = side_by_side(
+        spark,
+        lambda: publish(enriched.select(*ENRICHED_COLUMNS), f"{output}/enriched"),
+        lambda: _copy_new_rows(copy, tables["collected"]),
+    )
+    _record_fetched(copy, written)
     return written
 
 
