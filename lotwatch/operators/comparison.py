@@ -1,6 +1,6 @@
 """Compare every dealer with a task's client, and put the rows into reading order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.offers import is_client, price_flag
@@ -22,6 +22,7 @@ COMPARISON_COLUMNS = column_names(COMPARISON_SCHEMA)
 COMPARISON = ("scrape_id", "task_id")
 
 PRICES = ("price_with_discount", "price_no_discount")
+HIGHLIGHTS = ("variant_start", "is_client", "with_discount_flag", "no_discount_flag")
 READING_ORDER = (*VARIANT, "price_with_discount", "position_price", "position_total")
 
 # On the listing sheet a missing trim sorts as this word.
@@ -47,12 +48,16 @@ def sort_for_reading(comparison: DataFrame, *, split: bool) -> DataFrame:
     return number_rows(comparison, COMPARISON, READING_ORDER, "sort_rank", split=split)
 
 
+def _starts_variant() -> Column:
+    return ~F.col("above").eqNullSafe(F.struct(*VARIANT))
+
+
 def highlight(comparison: DataFrame, *, split: bool) -> DataFrame:
     """Number each task's rows for reading, and flag the client, cheaper and dearer rivals and new variants."""
     steps = {"sort_rank": row_number(), "above": previous(*VARIANT)}
     ordered = in_order(comparison, COMPARISON, READING_ORDER, split=split, **steps)
     flags = {
-        "variant_start": ~F.col("above").eqNullSafe(F.struct(*VARIANT)),
+        "variant_start": _starts_variant(),
         "is_client": is_client(),
         "with_discount_flag": price_flag(F.col("price_with_discount_difference")),
         "no_discount_flag": price_flag(F.col("price_no_discount_difference")),
@@ -64,5 +69,7 @@ def client_listing(ranked: DataFrame, assigned: DataFrame, *, split: bool) -> Da
     """Give each task all offers of its scrape, by variant and arrival. A shared scrape is sorted once."""
     trim = or_default("complectation", MISSING_TRIM)
     order = ["mark_model", trim, "raw_modification", "raw_year", "position_total"]
-    ordered = number_rows(ranked.drop("region"), ["scrape_id"], order, "sort_rank", split=split)
-    return fan_out(ordered, assigned, ["scrape_id"]).withColumn("is_client", is_client())
+    steps = {"sort_rank": row_number(), "above": previous(*VARIANT)}
+    ordered = in_order(ranked.drop("region"), ["scrape_id"], order, split=split, **steps)
+    marked = ordered.withColumn("variant_start", _starts_variant()).drop("above")
+    return fan_out(marked, assigned, ["scrape_id"]).withColumn("is_client", is_client())

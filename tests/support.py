@@ -4,6 +4,7 @@ The sample dealers, clients and addresses are made up for the tests.
 """
 
 import csv
+import io
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -102,8 +103,10 @@ def table_rows(folder: Path | str, table: str) -> list[dict]:
 
 
 def read_sheet(path: Path, separator: str = ",") -> list[list[str]]:
-    with path.open(newline="", encoding="utf-8") as file:
-        return list(csv.reader(file, delimiter=separator))
+    """The cells of a file, or of a folder's parts laid end to end."""
+    parts = sorted(path.glob("part-*.csv")) if path.is_dir() else [path]
+    text = b"".join(part.read_bytes() for part in parts).decode()
+    return list(csv.reader(io.StringIO(text, newline=""), delimiter=separator))
 
 
 def rows_of(result: DataFrame) -> list[dict]:

@@ -13,7 +13,18 @@ from lotwatch.plans.tasks import shared_scrape_plan
 from lotwatch.sources.journal import read_published
 from lotwatch.sources.snapshots import OfferFilter
 from lotwatch.sources.tables import Tables
-from tests.support import moment, offer, read_sheet, rows_of, scrape, task, values_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    moment,
+    offer,
+    read_sheet,
+    rows_of,
+    scrape,
+    stated,
+    task,
+    values_of,
+    write_tables,
+)
 
 
 def as_cells(rows, columns):
@@ -38,7 +49,7 @@ def test_the_counting_job_writes_headers_when_nothing_was_counted(spark, tmp_pat
 def test_detail_files_read_back_as_the_ads_with_decimal_commas(spark, odd_data, tmp_path):
     ads = rows_of(detail_export(spark, odd_data, output=str(tmp_path), run_date=date(2024, 3, 1)).orderBy("row_no"))
     for task_id in {ad["task_id"] for ad in ads}:
-        path = next(tmp_path.glob(f"reports/*/ads/{task_id}-1 Объявления A_B 01.03.2024.csv"))
+        path = next(tmp_path.glob(f"reports/*/ads/{task_id} Объявления A_B 01.03.2024"))
         header, *cells = read_sheet(path, ";")
         assert cells == as_cells([dict(ad, volume=ad["volume_text"]) for ad in ads if ad["task_id"] == task_id], header)
     assert set(values_of(read_published(spark, f"{tmp_path}/rejected_links"), "url")) <= {"x", ""}
@@ -49,7 +60,7 @@ def test_detail_files_read_back_as_the_ads_with_decimal_commas(spark, odd_data,
 def test_each_oil_task_gets_a_listing_in_price_order(spark, odd_data, tmp_path):
     ads = rows_of(oil_price_listing(spark, odd_data, output=str(tmp_path)).orderBy("sort_rank"))
     for task_id in {ad["task_id"] for ad in ads}:
-        header, *cells = read_sheet(next(tmp_path.rglob(f"{task_id}-1 Сравнение  (доска) 05.02.2024.csv")))
+        header, *cells = read_sheet(next(tmp_path.rglob(f"{task_id} Сравнение  (доска) 05.02.2024")))
         assert cells == as_cells([ad for ad in ads if ad["task_id"] == task_id], header)
 
 
@@ -68,7 +79,7 @@ def test_the_summary_blanks_repeats_and_lists_rejected_rows(spark, tmp_path):
     assert values_of(read_published(spark, f"{tmp_path}/rejected"), "range_id", "faults") == [(5, ["max_price"])]
 
 
-def test_a_second_lookup_run_skips_what_the_first_fetched(spark, tmp_path):
+def test_lookup_runs_go_by_the_given_table_and_append_each_link_once(spark, tmp_path):
     def lookup(number, link, title):
         return dict(fetch_id=number, link=link, fetched_at=moment(11), page_title=title, shown_contact=f"К-{number}")
 
@@ -85,12 +96,16 @@ def test_a_second_lookup_run_skips_what_the_first_fetched(spark, tmp_path):
     )
     assert run() == [("ad-1", "known"), ("ad-2", "fetched"), ("ad-3", "excluded"), ("ad-4", "pending")]
     write_tables(data, lookup_fetches=[lookup(5, "ad-4", "Bex")])
-    assert run(mark="Aro") == [("ad-1", "known"), ("ad-2", "known"), ("ad-3", "excluded")]
+    assert run(mark="Aro") == [("ad-1", "known"), ("ad-2", "fetched"), ("ad-3", "excluded")]
     assert run(first_day=date(2024, 1, 11)) == run(region="South") == []
     assert run(excluded_dealer="")[2:] == [("ad-3", "fetched"), ("ad-4", "fetched")]
+
+    write_tables(data, collected=[dict(seq=6, link="ad-1", contact="К-6"), dict(seq=7, link="ad-3", contact="К-7")])
+    assert_same_rows(incremental_enrichment(spark, data, output=f"{data}/out"), stated(data, "incremental_enrichment"))
     stored = read_published(spark, f"{data}/out/collected")
-    assert values_of(stored, "contact") == ["", "К-2", "К-3", "К-5"]
-    assert len(set(values_of(stored, "seq"))) == 4
+    assert values_of(stored, "contact") == ["", "К-2", "К-3", "К-5", "К-6", "К-7"]
+    assert [contact for _, contact in values_of(stored, "seq", "contact")[-2:]] == ["К-6", "К-7"]
+    assert len(set(values_of(stored, "seq"))) == 6
 
 
 def test_quarantine_writes_faulty_and_sound_offers_apart(spark, tmp_path):

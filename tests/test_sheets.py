@@ -1,19 +1,23 @@
 """Delimited files, read and written. The contacts and the hostile names here are made up for the tests."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.csv
 import pytest
 
 from lotwatch.plans.lookups import collected_file_import
-from lotwatch.plans.tasks import task_sheet_check
+from lotwatch.plans.tasks import jobs_from_sheets, task_sheet_check
 from lotwatch.sources.journal import read_published
 from lotwatch.sources.reports import Reports
 from lotwatch.sources.schemas import SCHEMAS, column_names
-from lotwatch.sources.sheet_files import arrow_uri, write_files
+from lotwatch.sources.sheet_files import arrow_uri, sheet_name, write_files
 from lotwatch.sources.sheets import Layout, SheetError, read_task_sheet
-from tests.support import read_sheet, values_of
+from lotwatch.sources.tables import TASK_TABLES
+from tests.support import assert_same_rows, read_sheet, table_rows, values_of, write_tables
+from tests.test_results import expected_rows
 
 SHEET = Layout("offers", ("mark_model", "dealer"))
 ROWS = "task_id bigint, report_name string, sort_rank bigint, mark_model string, dealer string"
@@ -40,21 +44,25 @@ def test_reports_stay_in_their_folder_and_apart_whatever_their_names(spark, tmp_
     folder = tmp_path / "мои отчёты 100%"
     reports = Reports(spark, str(folder))
     reports.write({SHEET: spark.createDataFrame([(n - 1, name, 1, "m", "d") for n, name in enumerate(names)], ROWS)})
-    assert len(list(tmp_path.rglob("*.csv"))) == len(list(folder.glob("*/offers/*.csv"))) == len(names)
+    assert len(list(tmp_path.rglob("*.csv"))) == len(list(folder.glob("*/offers/*/*.csv"))) == len(names)
     assert [name for _, name in values_of(reports.read(SHEET), "task_id", "report_name")] == names
 
 
-def test_a_long_sheet_continues_in_parts_and_a_new_edition_replaces_it(spark, tmp_path):
+def test_a_long_sheet_is_one_sheet_of_ordered_parts_and_a_new_edition_replaces_it(spark, tmp_path):
     reports = Reports(spark, str(tmp_path), rows_per_part=2)
     reports.write({SHEET: spark.createDataFrame([(1, "long", n, str(n), "") for n in range(1, 24)], ROWS)})
-    assert values_of(reports.files(), "rows") == [1] + [2] * 11
+    (sheet,) = tmp_path.glob("*/offers/*")
+    assert values_of(reports.files(), "rows", "path") == [(23, f"file:{sheet}")]
+    assert (sheet.name, len(list(sheet.glob("*.csv")))) == ("1 long", 12)
+    assert [row[0] for row in read_sheet(sheet)] == ["Марка, модель", *map(str, range(1, 24))]
     assert values_of(reports.read(SHEET), "sort_rank", "mark_model") == [(n, str(n)) for n in range(1, 24)]
     reports.write({SHEET: spark.createDataFrame([], ROWS)})
     assert reports.read(SHEET).isEmpty()
 
 
 def test_a_task_that_dies_midway_shows_no_file_and_can_be_repeated(tmp_path):
-    lines = pa.RecordBatch.from_pylist([dict(task_id=1, part=1, report_name="name", line=b"row\n")])
+    opens = dict(task_id=1, report_name="name", part=1)
+    lines = pa.record_batch({"opens": [opens, None], "line": [b"row\n"] * 2})
 
     def dying():
         yield lines
@@ -62,10 +70,17 @@ def test_a_task_that_dies_midway_shows_no_file_and_can_be_repeated(tmp_path):
 
     with pytest.raises(ConnectionError):
         list(write_files(dying(), f"file:{tmp_path}", b"header\n"))
-    assert not list(tmp_path.glob("*.csv"))
+    assert not list(tmp_path.rglob("*.csv"))
     for _ in range(2):
-        list(write_files([lines, lines], f"file:{tmp_path}", b"header\n"))
-    assert [read_sheet(path) for path in tmp_path.glob("*.csv")] == [[["header"], ["row"], ["row"]]]
+        list(write_files([lines[:1], lines[1:]], f"file:{tmp_path}", b"header\n"))
+    assert [read_sheet(path) for path in tmp_path.rglob("*.csv")] == [[["header"], ["row"], ["row"]]]
+
+
+def test_a_long_name_keeps_its_site_and_date():
+    name = sheet_name(2**62, f"Сравнение {'я' * 95} (кар.тест) 05.02.2024")
+    assert name.startswith(f"{2**62} Сравнение яяя")
+    assert name.endswith("я (кар.тест) 05.02.2024")
+    assert len(name.encode()) <= 255
 
 
 def test_hadoop_paths_become_arrow_uris():
@@ -96,6 +111,36 @@ def test_task_sheets_are_checked_from_their_files(spark, tmp_path):
     assert [read_published(spark, f"{tmp_path}/out/{name}").count() for name in ("runnable", "refused")] == [3, 4]
 
 
+def test_a_task_sheet_keeps_null_apart_from_the_empty_text(spark, tmp_path):
+    (tmp_path / "oil.csv").write_bytes(b'url,task_id,name\n,1,""\n" a ",2,"""b"",\r\nc"\n')
+    tasks = read_task_sheet(spark, f"{tmp_path}/oil.csv", "oil_tasks")
+    assert values_of(tasks, *tasks.columns) == [(1, "", None), (2, '"b",\r\nc', " a ")]
+
+
+def test_jobs_write_from_their_sheets_what_they_write_from_their_tables(spark, odd_data, tmp_path):
+    tasks = {table: table_rows(odd_data, table) for table in TASK_TABLES}
+    for table, rows in tasks.items():
+        sheet = pa.Table.from_pylist([{"note": "a\nb", **dict(reversed(row.items()))} for row in reversed(rows)])
+        pyarrow.csv.write_csv(sheet, tmp_path / f"{table}.csv")
+    data = write_tables(tmp_path, **{table: table_rows(odd_data, table) for table in SCHEMAS if table not in tasks})
+    accounts = jobs_from_sheets(spark, data, output=f"{data}/out")
+
+    expected = []
+    for job, query, table, label in [
+        ("scheduled", "comparison_report", "compare_tasks", "client"),
+        ("request", "comparison_on_request", "compare_tasks", "client"),
+        ("category", "category_count_report", "category_tasks", "region"),
+        ("detail", "detail_export", "detail_tasks", "name"),
+        ("oil", "oil_price_listing", "oil_tasks", "name"),
+    ]:
+        written = Counter(row["task_id"] for row in expected_rows(odd_data, query))
+        for row in (row for row in tasks[table] if row.get("job", job) == job):
+            active, count = (row.get("active", "да") or "").lower() == "да", written[row["task_id"]]
+            status = ("written" if count else "empty") if active else "inactive"
+            expected.append(dict(job=job, task_id=row["task_id"], label=row[label], status=status, report_rows=count))
+    assert_same_rows(accounts, expected)
+
+
 def test_a_sheet_without_a_column_is_refused(spark, tmp_path):
     write_csv(tmp_path / "oil.csv", [["task_id", "name"], [1, "x"]])
     with pytest.raises(SheetError, match="url"):
