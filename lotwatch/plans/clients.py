@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.analytics import clients, names, networks, repricing
+from lotwatch.analytics import changes, clients, names, networks, repricing
 from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import is_client
 from lotwatch.operators import quality
@@ -14,6 +14,7 @@ from lotwatch.operators.tasks import active_tasks, with_every_scrape
 from lotwatch.plans.inputs import RUN_DATE, assigned_tasks, offer_feed, scheduled_work
 from lotwatch.plans.market import dealer_networks
 from lotwatch.sources.dated import DatedTable
+from lotwatch.sources.journal import publish
 from lotwatch.sources.storage import materialize_table, output_folder
 from lotwatch.sources.tables import Tables
 from lotwatch.vocabulary import SCHEDULED_JOB
@@ -63,6 +64,13 @@ def report_freshness(spark: SparkSession, data_dir: str, *, run_date: date = RUN
     return quality.report_freshness(offer_feed(spark, data_dir), tasks, run_date)
 
 
+def comparison_change_digest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write for each task what changed since its previous scrape, and which undercuts began or ended."""
+    tasks = active_tasks(Tables(spark, data_dir)["compare_tasks"], SCHEDULED_JOB)
+    digest = changes.change_digest(offer_feed(spark, data_dir), tasks)
+    return publish(digest.sortWithinPartitions("task_id"), f"{output_folder(spark, output)}/changes")
+
+
 def comparison_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -81,8 +89,8 @@ def comparison_backfill(
     assigned = materialize_table(
         with_every_scrape(tasks, scrapes).select("task_id", "scrape_id", "captured_at", "dealer_name", "region")
     )
-    best = best_offers(feed.only(assigned))
-    compared = compare_to_client(best, assigned, split=feed.hot_scrape)
+    chosen = feed.only(assigned)
+    compared = compare_to_client(best_offers(chosen), assigned, split=chosen.hot_scrape)
     dated = compared.withColumns({"is_client": is_client(), "capture_date": utc_date("captured_at")})
 
     history = DatedTable(spark, f"{output_folder(spark, output)}/comparisons", HISTORY_SCHEMA, "capture_date")

@@ -1,9 +1,11 @@
 """The market as a whole, exactly and from sketches."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.analytics import estimates, market, networks, rivalry
-from lotwatch.plans.inputs import offer_feed
+from lotwatch.analytics import comparables, estimates, history, market, networks, rivalry
+from lotwatch.plans.inputs import RUN_DATE, offer_feed
 from lotwatch.sources.journal import publish
 from lotwatch.sources.storage import output_folder
 from lotwatch.sources.tables import Tables
@@ -34,6 +36,16 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_outliers(offer_feed(spark, data_dir))
 
 
+def used_vehicle_comparables(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Each used vehicle's price against the rival ads nearest to it in year and mileage."""
+    return comparables.nearest_rivals(offer_feed(spark, data_dir).sightings(), count)
+
+
+def market_days_supply(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = 14) -> DataFrame:
+    """Which models are scarce or overstocked in each region, by the removals of the days before the run date."""
+    return history.days_supply(offer_feed(spark, data_dir), run_date - timedelta(days), run_date - timedelta(1))
+
+
 def dealer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dealer names that belong together through shared contact codes or spelling."""
     tables = Tables(spark, data_dir)
