@@ -14,7 +14,7 @@ from lotwatch.llm.html_text import STOP_WORDS, extract_main_text
 from tests.llm.support import frame
 from tests.support import table_rows, values_of
 
-LONG = "The ferry to the island is late in the spring, and the people on the quay have time to talk. " * 2 + "So it goes."
+LONG = "The ferry to the isle is late in spring, and the people on the quay have time to talk. " * 2 + "So it goes."
 OTHER = "Die Fähre ist nicht mit der Flut gekommen, und die Leute auf dem Kai reden von dem Wetter. " * 2 + "So ist es."
 MEDIUM = "It is the first of the boats that the town has had in all of its years."
 KEYWORDS = "ferries islands tickets timetables harbours cabins weather luggage bicycles discounts"
