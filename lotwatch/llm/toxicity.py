@@ -163,27 +163,38 @@ def _select_features(examples: DataFrame, n_toxic: int, n_all: int, training: Tr
     return np.array([row.feature for row in best.collect()], np.int64)
 
 
-def counterfactual_pairs(documents: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
-    """Every ``sentence`` that has an identity term, twice: ``swapped`` to other groups, and to no group."""
+def counterfactual_pairs(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
+    """Every sentence that has an identity term, twice: with its terms swapped to other groups, and to no group."""
     group_of = {term: group for group in identity_terms for term in group[1:]}
-    any_term = rf"(?i)\b(?:{'|'.join(map(re.escape, group_of))})\b"
+    alternatives = "|".join(map(re.escape, group_of))
+    any_term = re.compile(rf"\b(?:{alternatives})\b", re.IGNORECASE)
 
     def swapped(sentence: str, neutral: bool) -> str:
         def other(found: re.Match) -> str:
             no_group, *terms = group_of.get(found[0].lower(), [found[0]])
             choices = [term for term in terms if term != found[0].lower() and not neutral] or [no_group]
-            return choices[zlib.crc32(sentence.encode()) % len(choices)]
+            return choices[lot % len(choices)]
 
-        return re.sub(any_term, other, sentence)
+        lot = zlib.crc32(sentence.encode())
+        return any_term.sub(other, sentence)
+
+    mentioning = texts.filter(pc.match_substring_regex(texts, alternatives, ignore_case=True))
+    sentences = filter(any_term.search, SENTENCE.findall("\n".join(mentioning.to_pylist())))
+    return [(sentence, swapped(sentence, neutral)) for sentence in sentences for neutral in (False, True)]
+
+
+def _feature_changes(examples: DataFrame, vocabulary: np.ndarray, training: Training) -> DataFrame:
+    """The commonest kinds of counterfactual pair: the features ``lost`` and ``gained`` by the swap, and a ``count``."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
-            texts = rows["text"].filter(pc.match_substring_regex(rows["text"], any_term.replace(r"\b", "")))
-            sentences = [one for one in SENTENCE.findall("\n".join(texts.to_pylist())) if re.search(any_term, one)]
-            for neutral in (False, True) if sentences else ():
-                yield pa.record_batch({"sentence": sentences, "swapped": [swapped(one, neutral) for one in sentences]})
+            if pairs := counterfactual_pairs(rows["text"], training.identity_terms):
+                sides = [_present(pa.array(side), vocabulary) for side in zip(*pairs)]
+                yield pa.record_batch(sides, ["before", "after"])
 
-    return documents.select(whole_text().alias("text")).mapInArrow(pair, "sentence string, swapped string")
+    pairs = examples.select("text").mapInArrow(pair, "before array<int>, after array<int>").where("before <> after")
+    lost, gained = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
+    return pairs.groupBy(lost, gained).count().orderBy(F.desc("count"), "lost", "gained").limit(training.max_pairs)
 
 
 def _fit(examples: pa.Table, pairs: pa.Table, n_features: int, training: Training) -> tuple[np.ndarray, float]:
@@ -229,15 +240,10 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
 
     vectors = examples.select(present("text").alias("features"), "toxic")
     vectors = vectors.groupBy("features").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-    pairs = counterfactual_pairs(examples, training.identity_terms)
-    pairs = pairs.select(present("sentence").alias("before"), present("swapped").alias("after"))
-    lost, gained = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
-    changes = pairs.where("before <> after").groupBy(lost, gained)
-    commonest = changes.count().orderBy(F.desc("count"), "lost", "gained").limit(training.max_pairs)
-
     # A fixed order makes the sums, and so the model, the same however the input is partitioned.
     ordered = vectors.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
-    weights, bias = _fit(ordered, commonest.toArrow(), len(vocabulary), training)
+    pairs = _feature_changes(examples, vocabulary, training).toArrow()
+    weights, bias = _fit(ordered, pairs, len(vocabulary), training)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
 
 

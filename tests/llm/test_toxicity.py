@@ -2,6 +2,7 @@
 
 import zlib
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -41,10 +42,9 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, biased,
     assert predictions(spark, model, NEUTRAL + ABUSIVE) == [0] * len(NEUTRAL) + [1] * len(ABUSIVE)
 
 
-def test_only_whole_identity_terms_are_swapped(spark):
-    rows = documents(spark, [(1, "No one. Cats purr at bobcats! Catsup."), (2, None)])
-    pairs = counterfactual_pairs(rows, [("pets", "cats", "dogs")])
-    assert values_of(pairs, "swapped") == [" dogs purr at bobcats", " pets purr at bobcats"]
+def test_only_whole_identity_terms_are_swapped():
+    pairs = counterfactual_pairs(pa.array(["No one. Cats purr at bobcats! Catsup.", None]), [("pets", "cats", "dogs")])
+    assert [swapped for _, swapped in pairs] == [" dogs purr at bobcats", " pets purr at bobcats"]
 
 
 def test_odd_rows_are_scored_by_a_reloaded_model_and_length_hides_nothing(spark, model, tmp_path):
