@@ -10,9 +10,8 @@ No weight is negative, so abuse can't be hidden by adding harmless text around i
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +38,7 @@ STEM_BYTES = (4, 5, 6)
 THRESHOLD = 0.5
 SENTENCE = re.compile(r"[^.!?\n]+")
 POOL_BYTES = 4 * 1024 * 1024
+ENTRIES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,10 @@ class Training:
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
+    def __post_init__(self):
+        if self.max_features > np.iinfo(np.int16).max:
+            raise ValueError("Features are numbered in 15 bits.")
+
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and of its stems, its first few bytes, each with the number of its text."""
@@ -84,25 +88,29 @@ def _present(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
     text, hashes = _features(texts)
     places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     text, places = _distinct_pairs(text[places >= 0], places[places >= 0])
-    return pa.ListArray.from_arrays(arrays.bounds(np.bincount(text, minlength=len(texts))), places.astype(np.int32))
-
+    return pa.ListArray.from_arrays(arrays.bounds(np.bincount(text, minlength=len(texts))), places.astype(np.int16))
 
-class _Rows(NamedTuple):
-    """A sparse matrix of zeros and ones."""
 
-    n_rows: int
-    row: np.ndarray
-    column: np.ndarray
+class _Rows:
+    """A sparse matrix of zeros and ones, from each row's list of columns. It is worked through in blocks."""
 
-    @classmethod
-    def of(cls, lists: pa.ListArray) -> "_Rows":
-        return cls(len(lists), arrays.owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy())
+    def __init__(self, lists: Iterable[pa.ListArray]):
+        self.blocks = []
+        for chunk in lists:
+            lengths = chunk.value_lengths().to_numpy()
+            for start, end in arrays.cuts(lengths, ENTRIES_AT_ONCE):
+                self.blocks.append((lengths[start:end], chunk[start:end].flatten().to_numpy()))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights[self.column], self.n_rows)
+        sums = [np.bincount(arrays.owners(lengths), weights[columns], len(lengths)) for lengths, columns in self.blocks]
+        return np.concatenate([np.empty(0), *sums])
 
     def transposed_times(self, values: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(self.column, values[self.row], n_columns)
+        sums = np.zeros(n_columns)
+        for lengths, columns in self.blocks:
+            sums += np.bincount(columns, np.repeat(values[: len(lengths)], lengths), n_columns)
+            values = values[len(lengths) :]
+        return sums
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -122,7 +130,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            sums = [_Rows.of(_present(part, self.vocabulary)).times(self.weights) for part in arrays.text_slices(texts)]
+            sums = [_Rows([_present(part, self.vocabulary)]).times(self.weights) for part in arrays.text_slices(texts)]
             return pa.array(_probability(self.bias + np.concatenate(sums)))
 
         return score(text)
@@ -192,15 +200,15 @@ def _feature_changes(examples: DataFrame, vocabulary: np.ndarray, training: Trai
                 sides = [_present(pa.array(side), vocabulary) for side in zip(*pairs)]
                 yield pa.record_batch(sides, ["before", "after"])
 
-    pairs = examples.select("text").mapInArrow(pair, "before array<int>, after array<int>").where("before <> after")
+    pairs = examples.select("text").mapInArrow(pair, "before array<short>, after array<short>").where("before <> after")
     lost, gained = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
     return pairs.groupBy(lost, gained).count().orderBy(F.desc("count"), "lost", "gained").limit(training.max_pairs)
 
 
 def _fit(examples: pa.Table, pairs: pa.Table, n_features: int, training: Training) -> tuple[np.ndarray, float]:
     """Minimise log loss, pairing cost and an elastic net with Adam, keeping the weights at 0 or more."""
-    texts = _Rows.of(examples["features"].combine_chunks())
-    lost, gained = (_Rows.of(pairs[name].combine_chunks()) for name in ("lost", "gained"))
+    texts = _Rows(examples["features"].chunks)
+    lost, gained = (_Rows(pairs[name].chunks) for name in ("lost", "gained"))
     n_toxic, n_texts, n_pairs = examples["toxic"].to_numpy(), examples["texts"].to_numpy(), pairs["count"].to_numpy()
     parameters, mean, square = np.zeros((3, n_features + 1))
     weights = parameters[:-1]
@@ -234,7 +242,7 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     n_toxic, n_all = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     vocabulary = _select_features(examples, n_toxic, n_all, training)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<short>")
     def present(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_present(part, vocabulary) for part in arrays.text_slices(texts)])
 
