@@ -47,13 +47,15 @@ class Training:
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of their ids, and the ``max_pairs``
     commonest kinds of counterfactual pair. Only their places among ``max_features`` features reach the fitting step.
-    A feature needs a likelihood-ratio statistic of ``min_evidence``. ``pairing`` is the cost of a pair's squared
-    difference in log odds, against the log loss of one document; 0 gives a plain classifier.
+    A feature must be ``min_lift`` times as common in toxic texts as in others, with a likelihood-ratio statistic of
+    ``min_evidence``. ``pairing`` is the cost of a pair's squared difference in log odds, against the log loss of one
+    document; 0 gives a plain classifier.
     """
 
     max_documents: int = 100_000
     max_pairs: int = 100_000
     max_features: int = 4096
+    min_lift: float = 2.0
     min_evidence: float = 12.0
     pairing: float = 1.0
     sparsity: float = 0.3
@@ -166,7 +168,8 @@ def _select_features(examples: DataFrame, n_toxic: int, n_all: int, training: Tr
     toxic, texts = F.col("toxic"), F.col("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_all - texts)
     evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_all)))
-    telling = totals.where((toxic * n_all > texts * n_toxic) & (evidence >= training.min_evidence))
+    leans_toxic = toxic * (n_all - n_toxic) > training.min_lift * (texts - toxic) * n_toxic
+    telling = totals.where(leans_toxic & (evidence >= training.min_evidence))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return np.array([row.feature for row in best.collect()], np.int64)
 
