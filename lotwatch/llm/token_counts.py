@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm import arrays
 from lotwatch.llm.corpus import ids_and_texts, single_spaced
 from lotwatch.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, join_by
+from lotwatch.sources.journal import committing_writer
 from lotwatch.sources.storage import find, materialize_table, unique_name
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -118,7 +119,7 @@ class CountCache:
 
     def append(self, tokenizer: TokenizerModel, counts: DataFrame) -> None:
         """Store new counts."""
-        counts.write.parquet(f"{self.folder}/{tokenizer.version_digest()}/{unique_name()}")
+        committing_writer(counts).parquet(f"{self.folder}/{tokenizer.version_digest()}/{unique_name()}")
 
 
 def count_tokens(documents: DataFrame, tokenizer: TokenizerModel, cache_folder: str) -> DataFrame:
