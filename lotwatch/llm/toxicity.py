@@ -1,9 +1,12 @@
 """A toxicity classifier that is kept from blaming the mere mention of a group.
 
-The model is a logistic regression on which words and word stems a text has. Abusive texts often name the groups that
-they attack, so a plain model learns that the names are toxic. Here every labelled sentence with an identity term is
-paired with copies in which the term is swapped, and training pays for each pair's difference in score. That is the
-counterfactual logit pairing of Garg et al., "Counterfactual Fairness in Text Classification through Robustness".
+The model is a logistic regression on which words and word stems a text has, and which of them it repeats within a few
+sentences. A long harmless text has most stems somewhere, whereas abuse piles them up in one place.
+
+Abusive texts often name the groups that they attack, so a plain model learns that the names are toxic. Here every
+labelled sentence with an identity term is paired with copies in which the term is swapped, and training pays for each
+pair's difference in score. That is the counterfactual logit pairing of Garg et al., "Counterfactual Fairness in Text
+Classification through Robustness".
 
 No weight is negative, so abuse can't be hidden by adding harmless text around it.
 """
@@ -35,6 +38,9 @@ IDENTITY_TERMS = (
     " blind deaf disabled elderly".split(),
 )
 STEM_BYTES = (4, 5, 6)
+NEARBY_WORDS = 32
+# A feature is the hash of a word or stem. With this bit set, it says that the same comes again nearby.
+REPEATED = 1
 THRESHOLD = 0.5
 SENTENCE = re.compile(r"[^.!?\n]+")
 POOL_BYTES = 4 * 1024 * 1024
@@ -68,16 +74,26 @@ class Training:
             raise ValueError("Features are numbered in 15 bits.")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and of its stems, its first few bytes, each with the number of its text."""
-    words = Words.plain(texts)
-    text, lengths = arrays.owners(words.counts), words.lengths()
-    owners, hashes = [text], [words.hashes()]
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word and of its stems, its first few bytes, each with the number of the word."""
+    lengths, heads = words.lengths(), arrays.eight_bytes(words.data)[words.starts[:-1]]
+    numbers, hashes = [np.arange(len(lengths))], [words.hashes()]
     for size in STEM_BYTES:
-        long = np.flatnonzero(lengths >= size)
-        owners.append(text[long])
-        hashes.append(arrays.rehash(arrays.eight_bytes(words.data)[words.starts[long]] & arrays.LOW_BYTES[size], size))
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+        numbers.append(np.flatnonzero(lengths >= size))
+        hashes.append(arrays.rehash(heads[numbers[-1]] & arrays.LOW_BYTES[size], size))
+    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64) & ~REPEATED
+
+
+def _features(texts: pa.Array, needed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Every use of a feature, with the number of its text. Terms of no ``needed`` feature are skipped."""
+    words = Words.plain(texts)
+    word, terms = _terms(words)
+    known = pc.unique(terms if needed is None else needed & ~REPEATED)
+    term = pc.index_in(terms, known).fill_null(-1).to_numpy()
+    uses = np.sort(term[term >= 0].astype(np.int64) << 32 | word[term >= 0])
+    text, terms = arrays.owners(words.counts)[uses & 0xFFFFFFFF], known.to_numpy()[uses >> 32]
+    again = np.flatnonzero((np.diff(uses) <= NEARBY_WORDS) & (np.diff(text) == 0))
+    return np.append(text, text[again]), np.append(terms, terms[again] | REPEATED)
 
 
 def _distinct_pairs(text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +103,7 @@ def _distinct_pairs(text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np
 
 def _present(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
     """For each text, the places in the vocabulary of the features that it has."""
-    text, hashes = _features(texts)
+    text, hashes = _features(texts, vocabulary)
     places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     text, places = _distinct_pairs(text[places >= 0], places[places >= 0])
     return pa.ListArray.from_arrays(arrays.bounds(np.bincount(text, minlength=len(texts))), places.astype(np.int16))

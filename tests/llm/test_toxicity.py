@@ -42,6 +42,19 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, biased,
     assert predictions(spark, model, NEUTRAL + ABUSIVE) == [0] * len(NEUTRAL) + [1] * len(ABUSIVE)
 
 
+def test_a_stem_counts_where_it_piles_up_and_not_where_it_is_scattered(spark):
+    def heaped(seed):
+        return f"{prose(seed, 200, 30)} muck{seed}head and muck{seed}face"
+
+    def scattered(seed):
+        return f"muck{seed}heap {prose(seed, 200, 30)} and muck{seed}fork"
+
+    rows = [(n, heaped(n) if n < 30 else scattered(n)) for n in range(130)]
+    labels = spark.createDataFrame([(n, int(n < 30)) for n, _ in rows], "doc_id long, toxic int")
+    fitted = train(documents(spark, rows, partitions=1), labels)
+    assert predictions(spark, fitted, [heaped(900), *map(scattered, range(901, 907))]) == [1] + [0] * 6
+
+
 def test_only_whole_identity_terms_are_swapped():
     pairs = counterfactual_pairs(pa.array(["No one. Cats purr at bobcats! Catsup.", None]), [("pets", "cats", "dogs")])
     assert [swapped for _, swapped in pairs] == [" dogs purr at bobcats", " pets purr at bobcats"]
