@@ -9,7 +9,7 @@ import ipaddress
 import re
 import string
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lotwatch.llm import arrays
+from lotwatch.llm import arrays, date_styles
 from lotwatch.llm.corpus import ids_and_texts
 from lotwatch.llm.feistel import DIGITS, Permutation, character_classes
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # Letters stand in for those of their own alphabet: plain Latin, accented Latin or Cyrillic.
 LETTERS = (string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý", "абвгдеёжзийклмнопрстуфхцчшщъыьэюя")
 ALPHANUMERIC = character_classes(string.digits, *LETTERS, *map(str.upper, LETTERS))
@@ -38,14 +38,14 @@ SHAPES = {
     "phone": r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}",
     "card": r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}",
+    "date": date_styles.SHAPE,
     "ipv4": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
+    "ipv6": r"[23][0-9a-fA-F]{3}(?:::?[0-9a-fA-F]{1,4}){1,7}",
 }
 ANY_SHAPE = "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items())
 CANDIDATE = re.compile(rf"(?<![^\W_])(?<![0-9]\.)(?:{ANY_SHAPE})(?:(?![^\W_]|\.[0-9])|(?=T[0-9]{{2}}:))")
 # Every shape holds one of these, so texts without any needn't be searched.
 TELLTALE = "[0-9@]|A[KS]IA"
-DATE_ORDERS = {"-": ("year", "month", "day"), ".": ("day", "month", "year"), "/": ("month", "day", "year")}
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 REWRITTEN = pa.struct([("text", pa.string()), ("spans", pa.list_(SPAN))])
@@ -94,16 +94,18 @@ def _phone(value: str, permute: Permutation) -> str:
 
 
 def _date(value: str, permute: Permutation) -> str | None:
-    separator = re.search("[^0-9]", value)[0]
-    order = DATE_ORDERS[separator]
-    try:
-        day = date(**dict(zip(order, map(int, value.split(separator))))).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    """Dates that would be misread in the value's style are passed over: 25/12/2020 never becomes 03/04/1950."""
+    reading = date_styles.read(value)
+    if not reading or not FIRST_DAY <= reading[0] <= LAST_DAY:
         return None
-    other = date.fromordinal(FIRST_DAY + permute.number(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    return separator.join(f"{getattr(other, part):02}" for part in order)
+    day, style = reading
+
+    def reads_back(number: int) -> bool:
+        other = FIRST_DAY + timedelta(number)
+        return date_styles.read(date_styles.spell(other, style)) == (other, style)
+
+    number = permute.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date", reads_back)
+    return date_styles.spell(FIRST_DAY + timedelta(number), style)
 
 
 def _ipv4(value: str, permute: Permutation) -> str | None:
@@ -114,6 +116,15 @@ def _ipv4(value: str, permute: Permutation) -> str | None:
     return str(ipaddress.IPv4Address(permute.number(int(address), 2**32, "ipv4")))
 
 
+def _ipv6(value: str, permute: Permutation) -> str | None:
+    """The first digit, which marks a global address, stays."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return value[0] + permute.text(value[1:], HEXADECIMAL, f"ipv6 {value[0]}")
+
+
 def _email(value: str, permute: Permutation) -> str:
     """The top-level domain and the places of capitals stay; capitals don't affect the other letters."""
     name, dot, top = value.rpartition(".")
@@ -148,6 +159,7 @@ FORMATS: dict[str, Callable[[str, Permutation], str | None]] = {
     "ssn": _ssn,
     "date": _date,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
 }
 
 
@@ -182,9 +194,10 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, the ``text`` with pseudonyms, and their ``spans``: the kind, and the code points in the new text.
 
     Replaced are card numbers that pass the Luhn check, IBANs with the right check digits, issuable US social security
-    numbers, IPv4 addresses, calendar dates from 1900 to 2099, phone numbers, e-mail addresses, cloud access keys, and
-    passwords or tokens after their label. Look-alikes that fail validation stay as they are. As in any permutation,
-    a value is its own pseudonym once in as many cases as its format has values.
+    numbers, IPv4 and global IPv6 addresses, dates from 1900 to 2099 in digits or with an English month, phone numbers,
+    e-mail addresses, cloud access keys, and passwords or tokens after their label. Look-alikes that fail validation
+    stay as they are. As in any permutation, a value is its own pseudonym once in as many cases as its format has
+    values.
 
     Every row is treated by itself, with or without an id. A null text becomes empty.
     """
