@@ -127,6 +127,20 @@ def row_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> I
     return (batch[start:end] for batch in batches for start, end in cuts(byte_lengths(batch["text"]), limit))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Small batches as tables of about ``limit`` bytes. Nothing is copied, or held here once it is handed out."""
+    batches = iter(batches)
+
+    def next_block() -> pa.Table | None:
+        waiting, size = [], 0
+        while size < limit and (batch := next(batches, None)) is not None:
+            waiting.append(batch)
+            size += batch.nbytes
+        return pa.Table.from_batches(waiting) if waiting else None
+
+    return iter(next_block, None)
+
+
 def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Small batches put together to batches of about ``limit`` bytes."""
     waiting, size = [], 0

@@ -13,7 +13,8 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, starmap
 from operator import itemgetter
 from pathlib import Path
 
@@ -87,24 +88,38 @@ def _restore_slots(short: np.ndarray, listed: np.ndarray, n_slots: int) -> np.nd
     return slots
 
 
-def _layout_and_requests(block: pa.RecordBatch, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+def _numbered(block: pa.Table) -> tuple[pa.Array, np.ndarray, pa.DictionaryArray]:
+    """A block's document ids, their numbers of words, and the words as places among the distinct ones."""
+    # The system's pool gives the large hash table back at once, where Arrow's own would keep it.
+    coded = pc.dictionary_encode(pc.list_flatten(block["words"]), memory_pool=pa.system_memory_pool())
+    return block["doc_id"].combine_chunks(), pc.list_value_length(block["words"]).to_numpy(), coded.combine_chunks()
+
+
+def _buckets(words: pa.Array, n_buckets: int) -> np.ndarray:
+    """The bucket of each word, which is the same in every block."""
+    found = [np.empty(0, np.int32)]
+    for data, lengths in map(arrays.to_buffers, arrays.text_slices(words)):
+        found.append((arrays.span_hashes(data, arrays.bounds(lengths)[:-1], lengths) % n_buckets).astype(np.int32))
+    return np.concatenate(found)
+
+
+def _layout_and_requests(
+    doc_ids: pa.Array, n_words: np.ndarray, coded: pa.DictionaryArray, n_buckets: int
+) -> list[tuple[int, bytes]]:
     """A block's parcels by bucket. Its distinct words get slots by falling frequency, so most slots are small."""
-    coded = block["words"].flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     frequencies = np.bincount(codes)
     by_frequency = np.argsort(-frequencies, kind="stable")
-    slots = np.argsort(by_frequency).astype(np.int32)[codes]
-    words = coded.dictionary.take(by_frequency)
-    data, lengths = arrays.to_buffers(words)
-    buckets = (arrays.span_hashes(data, arrays.bounds(lengths)[:-1], lengths) % n_buckets).astype(np.int32)
-
-    doc_ids, no_id = block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
-    positions = _shorten_slots(slots, np.count_nonzero(frequencies > 1))
-    yield LAYOUT, pack(doc_ids, no_id, block["words"].value_lengths().to_numpy(), buckets, *positions)
+    positions = _shorten_slots(np.argsort(by_frequency).astype(np.int32)[codes], np.count_nonzero(frequencies > 1))
+    buckets = _buckets(coded.dictionary, n_buckets)[by_frequency]
+
+    no_id = doc_ids.is_null().to_numpy(zero_copy_only=False)
+    parcels = [(LAYOUT, pack(doc_ids.fill_null(0).to_numpy(), no_id, n_words, buckets, *positions))]
     order = np.argsort(buckets, kind="stable")
     for start, end in arrays.runs(buckets[order]):
-        data, lengths = arrays.to_buffers(words.take(order[start:end]))
-        yield int(buckets[order[start]]), pack(data, lengths.astype(np.int32))
+        data, lengths = arrays.to_buffers(coded.dictionary.take(by_frequency[order[start:end]]))
+        parcels.append((int(buckets[order[start]]), pack(data, lengths.astype(np.int32))))
+    return parcels
 
 
 def _word_finder(pattern: str) -> Callable[[str], list[str]]:
@@ -131,9 +146,12 @@ def _explode(texts: DataFrame, pattern: str, n_buckets: int, block_bytes: int) -
         return pa.record_batch({"doc_id": rows["doc_id"], "words": words})
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = arrays.gathered(map(split, arrays.row_slices(batches)), block_bytes)
-        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            yield _parcel_rows((number, *parcel) for parcel in _layout_and_requests(block, n_buckets))
+        # Unlike a loop's variable, these maps let go of a block's words as soon as the next step has used them.
+        blocks = map(_numbered, arrays.in_blocks(map(split, arrays.row_slices(batches)), block_bytes))
+        packed = starmap(partial(_layout_and_requests, n_buckets=n_buckets), blocks)
+        for number, parcels in enumerate(packed, TaskContext.get().partitionId() << 32):
+            pa.default_memory_pool().release_unused()
+            yield _parcel_rows((number, *parcel) for parcel in parcels)
 
     return texts.mapInArrow(explode, PARCEL_COLUMNS)
 
