@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.text import or_default
 from lotwatch.operators.joins import broadcast_if_small, join_by, measured_bytes
-from lotwatch.sources.storage import materialize, materialize_table
+from lotwatch.sources.storage import in_few_files, materialize, materialize_table
 
 # The levels of a search are merged this often, so that its plan stays small however deep it goes.
 MAX_SEPARATE_LEVELS = 8
@@ -40,15 +40,20 @@ def _is_stars(edges: DataFrame) -> bool:
     return roles.groupBy("node").count().where("count > 1").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """Map every ``node`` of a two-column edge list to ``component``, the least node connected to it.
 
     The least nodes themselves get no row. This is the alternating star method of Kiveris et al., "Connected
-    Components in MapReduce and Beyond": a chain halves in each iteration, and the edges never grow.
+    Components in MapReduce and Beyond": a chain halves in each iteration, and the edges never grow. So
+    ``n_edges``, where the caller knows it, sizes the files of all iterations.
     """
-    edges = materialize_table(_point_down(edges))
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows if n_edges is None else in_few_files(rows, n_edges)
+
+    edges = materialize_table(sized(_point_down(edges)))
     while not _is_stars(edges):
-        edges = materialize_table(_small_star(materialize(_large_star(edges))))
+        edges = materialize_table(sized(_small_star(materialize(sized(_large_star(edges))))))
     return edges.withColumnRenamed("parent", "component")
 
 

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ID_ROWS_PER_FILE = 100_000
 
 
 def unique_name() -> str:
@@ -87,6 +88,17 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_few_files(ids: DataFrame, n_rows: int) -> DataFrame:
+    """About ``n_rows`` narrow rows, dealt evenly into as many parts as they fill, and at least one for each core.
+
+    Shuffles sized for the input would otherwise store a small table as a tiny file per task. The steps before keep
+    all their tasks, and a table that fills their files is left as it is.
+    """
+    spark = ids.sparkSession
+    n_files = max(n_rows // ID_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+    return ids.repartition(n_files) if 2 * n_files < int(spark.conf.get("spark.sql.shuffle.partitions")) else ids
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent writes at the same time, so that the cluster isn't idle while one of them commits."""
     with ThreadPoolExecutor(len(writes)) as pool:
