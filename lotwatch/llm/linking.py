@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm import arrays
 from lotwatch.operators.graph import connected_components
 from lotwatch.operators.joins import join_by, shuffle_partitions
-from lotwatch.sources.storage import materialize_table
+from lotwatch.sources.storage import in_few_files, materialize_table
 
 ANCHORS = 8
 # A tile gets a task's fair share of the load, within these limits. A member of ordinary size has a load of about 1.
@@ -64,7 +64,7 @@ def _trees(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFra
     seated = seats.join(payloads, "doc_id").withColumn("tile", F.explode("tiles")).drop("tiles")
     spread = seated.repartition(shuffle_partitions(seats), "group", "tile")
     ordered = spread.sortWithinPartitions("group", "tile", F.desc("anchor"), "doc_id")
-    return materialize_table(ordered.mapInArrow(in_batches, "group long, tile long, doc_id long, root long"))
+    return ordered.mapInArrow(in_batches, "group long, tile long, doc_id long, root long")
 
 
 def _lot(count: Column | str, draw: str) -> Column:
@@ -72,10 +72,8 @@ def _lot(count: Column | str, draw: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(draw)), count)
 
 
-def _seats_for_strays(members: DataFrame, trees: DataFrame) -> DataFrame:
+def _seats_for_strays(at_home: DataFrame) -> DataFrame:
     """Cut strays and the largest tree into parts, and give a tile to every pair of parts with strays in it."""
-    at_home = members.withColumn("tile", _lot("n_tiles", "home")).join(trees, ["group", "tile", "doc_id"])
-    at_home = materialize_table(at_home)
     sizes = at_home.groupBy("group", "root").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root")).alias("largest"))
     open_groups = join_by(at_home, largest, ["group"]).where("largest.count < size")
@@ -97,15 +95,20 @@ def link_within_groups(
     ``members`` is a stored table of ``group`` and ``doc_id``, with the group's ``size`` and total ``load``.
     ``payloads`` has one ``payload`` per ``doc_id``, which is what the comparer gets to see.
     """
-    total, heaviest = members.agg(F.sum(F.col("load") / F.col("size")), F.max("load")).first()
+    n_members, total, heaviest = members.agg(F.count("*"), F.sum(F.col("load") / F.col("size")), F.max("load")).first()
     tile_load = min(max(round((total or 0) / shuffle_partitions(members)), MIN_TILE_LOAD), max_tile_load)
     members = members.withColumn("n_tiles", F.least(F.ceil(F.col("load") / tile_load), "size"))
 
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize_table(in_few_files(rows, n_members))
+
     anchor = (F.col("n_tiles") > 1) & (_lot("size", "anchor") < ANCHORS)
     tiles = F.when(anchor, F.sequence(F.lit(0), F.col("n_tiles") - 1)).otherwise(F.array(_lot("n_tiles", "home")))
-    trees = _trees(members.select("group", "doc_id", anchor.alias("anchor"), tiles.alias("tiles")), payloads, comparer)
+    seats = members.select("group", "doc_id", anchor.alias("anchor"), tiles.alias("tiles"))
+    trees = stored(_trees(seats, payloads, comparer))
     if (heaviest or 0) > tile_load:
-        seats = materialize_table(_seats_for_strays(members.where("n_tiles > 1"), trees))
-        if not seats.isEmpty():
-            trees = trees.union(_trees(seats, payloads, comparer))
-    return connected_components(trees.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
+        divided = members.where("n_tiles > 1").withColumn("tile", _lot("n_tiles", "home"))
+        seats = stored(_seats_for_strays(stored(divided.join(trees, ["group", "tile", "doc_id"]))))
+        if n_seats := seats.agg(F.sum(F.size("tiles"))).first()[0]:
+            trees = trees.union(materialize_table(in_few_files(_trees(seats, payloads, comparer), n_seats)))
+    return connected_components(trees.select("doc_id", "root"), trees.count()).withColumnRenamed("node", "doc_id")

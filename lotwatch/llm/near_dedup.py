@@ -26,7 +26,7 @@ from lotwatch.llm.corpus import ids_and_texts, keep_winners, only_ids
 from lotwatch.llm.linking import MAX_TILE_LOAD, link_within_groups
 from lotwatch.llm.words import LOWER_CASE, Words
 from lotwatch.operators.joins import join_by
-from lotwatch.sources.storage import materialize_table
+from lotwatch.sources.storage import in_few_files, materialize_table
 
 EMPTY_BIN = np.iinfo(np.uint64).max
 ROUND_BITS = 16
@@ -194,10 +194,10 @@ def find_near_duplicates(
     distinct = materialize_table(comparable.groupBy("set_digest").agg(*least, *same_for_all))
 
     signatures = distinct.select("doc_id", F.col("signature").alias("payload"))
-    buckets = materialize_table(_shared_buckets(distinct))
+    buckets = materialize_table(in_few_files(_shared_buckets(distinct), similarity.bands * distinct.count()))
     likely = link_within_groups(buckets, signatures, similarity.compare_signatures(), max_tile_load=max_tile_load)
 
-    families = materialize_table(_families(likely, distinct))
+    families = materialize_table(in_few_files(_families(likely, distinct), 2 * likely.count()))
     their_texts = materialize_table(only_ids(texts, families).groupBy("doc_id").agg(F.min("text").alias("payload")))
     confirmed = link_within_groups(families, their_texts, similarity.compare_texts(), max_tile_load=max_tile_load)
 
