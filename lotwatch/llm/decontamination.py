@@ -5,7 +5,8 @@ window of an item is fingerprinted and indexed. Documents are fingerprinted at a
 item always covers one whole window, so a verbatim copy is always a candidate. An edited copy is one whenever a window
 stays within the Hamming radius. A candidate counts only if its exact weighted-shingle similarity is high enough.
 
-The corpus is never shuffled. Items are broadcast in blocks of bounded size, and each block takes one pass over it.
+The corpus is read once and never shuffled. Items are broadcast in blocks of bounded size. If there are several, the
+documents that can't reach the threshold with any item are sifted out first, and the blocks search only the others.
 """
 
 import math
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm import arrays
+from lotwatch.llm import arrays, bloom
 from lotwatch.llm.corpus import ids_and_texts, whole_text, without_ids
 from lotwatch.llm.simhash import HammingIndex, simhashes
 from lotwatch.llm.words import Words
@@ -71,6 +72,17 @@ class Overlap:
         wanted = self.weighted_shingles(item.split())
         return (wanted & self.weighted_shingles(passage.split())).total() / wanted.total()
 
+    def telltales(self, item: bytes) -> list[bytes]:
+        """The item's heaviest shingles, just so many that a passage with none of them stays below the threshold."""
+        shingles, chosen = self.weighted_shingles(item.split()), []
+        left = total = shingles.total()
+        for shingle, weight in shingles.most_common():
+            if left / total < self.threshold:
+                break
+            chosen.append(b" ".join(shingle))
+            left -= weight
+        return chosen
+
 
 def _fingerprints(words: Words, first_words: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     return simhashes(words.hashes(), np.minimum(words.lengths(), MAX_WORD_WEIGHT), first_words)
@@ -102,10 +114,40 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return items.mapInArrow(describe, "item_id long, words binary, width long, stride long, prints array<long>")
 
 
-def _item_blocks(items: DataFrame, radius: int, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in blocks whose index is measured to fit ``block_bytes``, or that hold a single item's text."""
+def _measured(items: DataFrame, radius: int) -> DataFrame:
+    """Store the items with the ``size`` that each takes in an index, and a ``lot`` by which to divide them."""
     size = F.octet_length("words") + 4 * HammingIndex.entries_per_print(radius) * F.size("prints").cast("long")
-    items = materialize_table(items.withColumns({"size": size, "lot": F.xxhash64("words", "item_id")}))
+    return materialize_table(items.withColumns({"size": size, "lot": F.xxhash64("words", "item_id")}))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Store the texts that may have a telltale shingle of some item. No other text can hold an item."""
+
+    def hashed_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        text, first = words.windows(overlap.shingle_words)
+        return text, arrays.window_hashes(words.hashes(), overlap.shingle_words)[first]
+
+    def hash_telltales(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.row_slices(batches):
+            telltales = [shingle for item in rows["text"].to_pylist() for shingle in overlap.telltales(item)]
+            _, hashes = hashed_shingles(Words(pa.array(telltales, pa.large_binary())))
+            yield pa.record_batch({"key": hashes.view(np.int64)})
+
+    keys = materialize_table(items.selectExpr("words AS text").mapInArrow(hash_telltales, "key long"))
+    cells = texts.sparkSession.sparkContext.broadcast(bloom.build(keys))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.row_slices(batches):
+            text, hashes = hashed_shingles(Words.plain(rows["text"]))
+            yield rows.take(np.unique(text[bloom.may_hold(cells.value, hashes)]))
+
+    suspects = materialize_table(texts.mapInArrow(sift, "doc_id long, text string"))
+    cells.destroy()
+    return suspects
+
+
+def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The items in blocks whose index is measured to fit ``block_bytes``, or that hold a single item's text."""
     waiting = [items]
     while waiting:
         block = waiting.pop()
@@ -165,8 +207,10 @@ def find_benchmark_passages(
     side count once. Documents without an id aren't searched; an item without one is reported with a null id.
     """
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
-    blocks = _item_blocks(_item_windows(benchmark, overlap), overlap.radius, block_bytes)
-    found = [_search(texts, items, overlap) for items in blocks]
+    items = _measured(_item_windows(benchmark, overlap), overlap.radius)
+    if (items.agg(F.sum("size")).first()[0] or 0) > block_bytes:
+        texts = _suspects(texts, items, overlap)
+    found = [_search(texts, block, overlap) for block in _item_blocks(items, block_bytes)]
     return reduce(DataFrame.union, found).distinct() if found else texts.sparkSession.createDataFrame([], MATCH_COLUMNS)
 
 
