@@ -3,13 +3,14 @@
 A group is cut into tiles that fit a task. A task searches its tile outwards from each member and returns one link per
 member, a spanning forest. A group of one tile is then finished. In a larger one, a few anchors stand in every tile,
 so a mass of near copies becomes one tree in the first pass, at a cost in proportion to its size. A second pass sets
-the strays, the members outside the group's largest tree, against all members. So no link is lost, and only a group
-with many strays costs more than its size.
+the strays, the members outside the group's largest tree, against all members, so no link is lost. For a group with
+many strays that would cost the square of its size. Its members are instead sorted into finer groups and linked there.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,17 @@ TREES = pa.struct([("group", pa.int64()), ("tile", pa.int64()), ("doc_id", pa.in
 Comparer = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 
 
+class Regrouping(NamedTuple):
+    """What becomes of the groups whose strays fill more than ``max_stray_parts`` tiles.
+
+    ``split`` takes their members as a stored table of ``doc_id`` and ``stray``. It returns finer groups, in which each
+    stray meets all members that are similar to it.
+    """
+
+    split: Callable[[DataFrame], DataFrame]
+    max_stray_parts: int
+
+
 def _roots(size: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[int]:
     """For each member, the first member connected to it. Members that are already connected aren't compared."""
     roots, unseen = list(range(size)), np.arange(size)
@@ -72,43 +84,73 @@ def _lot(count: Column | str, draw: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(draw)), count)
 
 
-def _seats_for_strays(at_home: DataFrame) -> DataFrame:
-    """Cut strays and the largest tree into parts, and give a tile to every pair of parts with strays in it."""
+def _open_groups(at_home: DataFrame) -> DataFrame:
+    """The members of groups with several trees: who is a ``stray``, and how many tiles strays and largest tree fill."""
     sizes = at_home.groupBy("group", "root").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root")).alias("largest"))
-    open_groups = join_by(at_home, largest, ["group"]).where("largest.count < size")
-
+    members = join_by(at_home, largest, ["group"]).where("largest.count < size")
     share = F.col("largest.count") / F.col("size")
-    stray_parts, tree_parts = F.ceil(F.col("n_tiles") * (1 - share)), F.ceil(F.col("n_tiles") * share)
-    stray, parts = F.col("root") != F.col("largest.root"), stray_parts + tree_parts
+    return members.select(
+        "group",
+        "doc_id",
+        (F.col("root") != F.col("largest.root")).alias("stray"),
+        F.ceil(F.col("n_tiles") * (1 - share)).alias("stray_parts"),
+        F.ceil(F.col("n_tiles") * share).alias("tree_parts"),
+    )
+
+
+def _seats_for_strays(open_groups: DataFrame) -> DataFrame:
+    """Cut strays and the largest tree into parts, and give a tile to every pair of parts with strays in it."""
+    stray, stray_parts, tree_parts = F.col("stray"), F.col("stray_parts"), F.col("tree_parts")
+    parts = stray_parts + tree_parts
     own = F.when(stray, _lot(stray_parts, "part")).otherwise(stray_parts + _lot(tree_parts, "part"))
     partners = F.sequence(F.lit(0), F.when(stray, parts).otherwise(stray_parts) - 1)
     tiles = F.transform(partners, lambda other: F.least(own, other) * parts + F.greatest(own, other))
     return open_groups.select("group", "doc_id", (~stray).alias("anchor"), tiles.alias("tiles"))
 
 
-def link_within_groups(
-    members: DataFrame, payloads: DataFrame, comparer: Comparer, *, max_tile_load: int = MAX_TILE_LOAD
+def _forest(
+    members: DataFrame, payloads: DataFrame, comparer: Comparer, regrouping: Regrouping | None, max_tile_load: int
 ) -> DataFrame:
-    """``doc_id`` and ``component``, the least id connected to it, for every document that isn't that least itself.
-
-    ``members`` is a stored table of ``group`` and ``doc_id``, with the group's ``size`` and total ``load``.
-    ``payloads`` has one ``payload`` per ``doc_id``, which is what the comparer gets to see.
-    """
+    """Stored trees that together connect all members that are similar and in one group."""
     n_members, total, heaviest = members.agg(F.count("*"), F.sum(F.col("load") / F.col("size")), F.max("load")).first()
     tile_load = min(max(round((total or 0) / shuffle_partitions(members)), MIN_TILE_LOAD), max_tile_load)
     members = members.withColumn("n_tiles", F.least(F.ceil(F.col("load") / tile_load), "size"))
 
-    def stored(rows: DataFrame) -> DataFrame:
-        return materialize_table(in_few_files(rows, n_members))
+    def stored(rows: DataFrame, n_rows: int = n_members) -> DataFrame:
+        return materialize_table(in_few_files(rows, n_rows))
 
     anchor = (F.col("n_tiles") > 1) & (_lot("size", "anchor") < ANCHORS)
     tiles = F.when(anchor, F.sequence(F.lit(0), F.col("n_tiles") - 1)).otherwise(F.array(_lot("n_tiles", "home")))
     seats = members.select("group", "doc_id", anchor.alias("anchor"), tiles.alias("tiles"))
     trees = stored(_trees(seats, payloads, comparer))
-    if (heaviest or 0) > tile_load:
-        divided = members.where("n_tiles > 1").withColumn("tile", _lot("n_tiles", "home"))
-        seats = stored(_seats_for_strays(stored(divided.join(trees, ["group", "tile", "doc_id"]))))
-        if n_seats := seats.agg(F.sum(F.size("tiles"))).first()[0]:
-            trees = trees.union(materialize_table(in_few_files(_trees(seats, payloads, comparer), n_seats)))
+    if (heaviest or 0) <= tile_load:
+        return trees
+
+    divided = members.where("n_tiles > 1").withColumn("tile", _lot("n_tiles", "home"))
+    unfinished = stored(_open_groups(stored(divided.join(trees, ["group", "tile", "doc_id"]))))
+    crowded = F.col("stray_parts") > regrouping.max_stray_parts if regrouping else F.lit(False)
+    seats = _seats_for_strays(unfinished.where(~crowded))
+    if n_seats := seats.agg(F.sum(F.size("tiles"))).first()[0]:
+        trees = trees.union(stored(_trees(seats, payloads, comparer), n_seats))
+    if not unfinished.where(crowded).isEmpty():
+        crowd = stored(unfinished.where(crowded).groupBy("doc_id").agg(F.bool_or("stray").alias("stray")))
+        trees = trees.union(_forest(stored(regrouping.split(crowd)), payloads, comparer, None, max_tile_load))
+    return trees
+
+
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    regrouping: Regrouping | None = None,
+    *,
+    max_tile_load: int = MAX_TILE_LOAD,
+) -> DataFrame:
+    """``doc_id`` and ``component``, the least id connected to it, for every document that isn't that least itself.
+
+    ``members`` is a stored table of ``group`` and ``doc_id``, with the group's ``size`` and total ``load``; finer
+    groups have the same columns. ``payloads`` has one ``payload`` per ``doc_id``, which is what the comparer sees.
+    """
+    trees = _forest(members, payloads, comparer, regrouping, max_tile_load)
     return connected_components(trees.select("doc_id", "root"), trees.count()).withColumnRenamed("node", "doc_id")

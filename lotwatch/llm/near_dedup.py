@@ -8,6 +8,9 @@ bin with the probability of their Jaccard similarity, and the number of agreeing
 Documents with the same set are represented by one. Representatives that share a band and agree in enough bins form
 families, and within a family links are confirmed on the full sets of shingles. With the default bands, a pair at a
 similarity of exactly 0.8 is missed three times in a million, and one at 0.85 about once in a hundred million.
+
+A passage that many unlike documents share, such as a licence, puts them all into the same few buckets. Such crowds
+are split by their members' rarest shingles, which loses no pair that reaches the threshold.
 """
 
 import hashlib
@@ -15,15 +18,16 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.llm import arrays
 from lotwatch.llm.corpus import ids_and_texts, keep_winners, only_ids
-from lotwatch.llm.linking import MAX_TILE_LOAD, link_within_groups
+from lotwatch.llm.linking import MAX_TILE_LOAD, Regrouping, link_within_groups
 from lotwatch.llm.words import LOWER_CASE, Words
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.storage import in_few_files, materialize_table
@@ -33,6 +37,9 @@ ROUND_BITS = 16
 # The chance that two documents at the threshold agree in too few bins to be compared.
 SCREEN_MISS = 1e-7
 WORDS_PER_LOAD = 256
+# Tiles of strays that make a crowd. Those of a family are nearly similar, so rare shingles part them less well.
+BUCKET_STRAY_PARTS = 2
+FAMILY_STRAY_PARTS = 16
 SKETCHES = "doc_id long, n_words long, n_shingles long, set_digest binary, signature binary, bands array<long>"
 
 
@@ -72,6 +79,11 @@ class Similarity:
         """The length of a sketch."""
         return self.bands * self.bins_per_band
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, for comparisons without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def min_agreement(self) -> int:
         """So many bins agree for a pair at the threshold, but for a chance of ``SCREEN_MISS`` by Chernoff's bound."""
         if self.threshold == 1:
@@ -96,6 +108,14 @@ class Similarity:
                 sets.append(arrays.window_hashes(hashes[first : first + count], max(count, 1)))
         return sets
 
+    def hash_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per document: the size of its set, and the hashes of the ``shingles`` in it."""
+        for rows in arrays.row_slices(batches):
+            sets = self._hashed_sets(Words(rows["text"], LOWER_CASE))
+            sizes = np.array([len(own) for own in sets])
+            shingles = pa.ListArray.from_arrays(arrays.bounds(sizes), np.concatenate(sets).view(np.int64))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "n_shingles": sizes, "shingles": shingles})
+
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document: a digest of its set, a ``signature`` of one byte per bin, and a hash of each band."""
         salts = arrays.rehash(np.arange(self.n_bins, dtype=np.uint64), 0)
@@ -128,7 +148,7 @@ class Similarity:
 
     def compare_texts(self) -> Callable:
         """The comparer that tells which documents are similar, from the bytes of all their shingles."""
-        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        part, whole = self.ratio
 
         def comparer(texts: Sequence[str]) -> Callable:
             sizes, bits = self._exact_sets(Words(pa.array(texts, pa.large_string()), LOWER_CASE))
@@ -156,23 +176,57 @@ class Similarity:
         return np.bincount(text, minlength=len(counts)), bits
 
 
+def _shared_groups(entries: DataFrame, wanted: Column) -> DataFrame:
+    """The members of the groups that hold several and pass the aggregate ``wanted``. Equal groups count once."""
+    size, roster = F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
+    groups = entries.groupBy("group").agg(size, roster, wanted.alias("wanted")).where("size > 1 AND wanted")
+    different = groups.groupBy("size", "roster").agg(F.min("group").alias("group"))
+    return join_by(entries.select("group", "doc_id"), different.selectExpr("group", "size", "size AS load"), ["group"])
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of every band's bucket that holds several. Of buckets with the same members, one is enough."""
-    entries = sketches.select(F.explode("bands").alias("group"), "doc_id")
-    buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
-    different = buckets.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group"))
-    return join_by(entries, different.select("group", "size", F.col("size").alias("load")), ["group"])
+    """The members of every band's bucket that holds several."""
+    return _shared_groups(sketches.select(F.explode("bands").alias("group"), "doc_id"), F.lit(True))
 
 
-def _families(links: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The members of every family, its least document included, with a load that reflects their words."""
-    heads = links.select(F.col("component").alias("doc_id"), "component").distinct()
-    members = links.union(heads).withColumnRenamed("component", "group")
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return only_ids(texts, members).groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
+def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups, one for each rare shingle, in which every stray of a crowd meets all members that are similar to it.
+
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection". Number each
+    set's shingles from the commonest on. The last one that two sets share has a number no less than their overlap. At
+    a threshold t, that overlap is at least t of either set, and 2t / (1 + t) of the smaller one.
+    """
+    columns = "doc_id long, n_shingles long, shingles array<long>"
+    sets = materialize_table(_texts_of(crowd, texts).mapInArrow(similarity.hash_shingles, columns))
+    held = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("group"))
+    shared = join_by(held, held.groupBy("group").count().where("count > 1"), ["group"])
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "group")
+    numbered = shared.withColumn("number", F.row_number().over(commonest_first).cast("long"))
+
+    (part, whole), number, size = similarity.ratio, F.col("number"), F.col("n_shingles")
+    fits_smaller = ((part + whole) * number >= 2 * part * size).alias("fits_smaller")
+    rare = numbered.where(whole * number >= part * size).select("group", "doc_id", fits_smaller)
+    return _shared_groups(materialize_table(rare.join(crowd, "doc_id")), F.bool_or("stray") & F.bool_or("fits_smaller"))
+
+
+def _loaded_by_words(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members with their group's size, and a load that reflects its words."""
+    members = members.select("group", "doc_id")
     load = F.sum(1 + F.col("n_words") / WORDS_PER_LOAD).cast("long")
     totals = members.join(sketches, "doc_id").groupBy("group").agg(F.count("*").alias("size"), load.alias("load"))
     return join_by(members, totals, ["group"])
 
 
+def _families(links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of every family, its least document included."""
+    heads = links.select(F.col("component").alias("doc_id"), "component").distinct()
+    return _loaded_by_words(links.union(heads).withColumnRenamed("component", "group"), sketches)
+
+
 def find_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), *, max_tile_load: int = MAX_TILE_LOAD
 ) -> DataFrame:
@@ -193,13 +247,20 @@ def find_near_duplicates(
     least = [F.min("doc_id").alias("doc_id"), F.min_by("n_words", "doc_id").alias("n_words")]
     distinct = materialize_table(comparable.groupBy("set_digest").agg(*least, *same_for_all))
 
+    def split_buckets(crowd: DataFrame) -> DataFrame:
+        return _by_rare_shingles(crowd, texts, similarity)
+
+    def split_families(crowd: DataFrame) -> DataFrame:
+        return _loaded_by_words(split_buckets(crowd), distinct)
+
+    link = partial(link_within_groups, max_tile_load=max_tile_load)
     signatures = distinct.select("doc_id", F.col("signature").alias("payload"))
     buckets = materialize_table(in_few_files(_shared_buckets(distinct), similarity.bands * distinct.count()))
-    likely = link_within_groups(buckets, signatures, similarity.compare_signatures(), max_tile_load=max_tile_load)
+    likely = link(buckets, signatures, similarity.compare_signatures(), Regrouping(split_buckets, BUCKET_STRAY_PARTS))
 
     families = materialize_table(in_few_files(_families(likely, distinct), 2 * likely.count()))
-    their_texts = materialize_table(only_ids(texts, families).groupBy("doc_id").agg(F.min("text").alias("payload")))
-    confirmed = link_within_groups(families, their_texts, similarity.compare_texts(), max_tile_load=max_tile_load)
+    their_texts = materialize_table(_texts_of(families, texts).withColumnRenamed("text", "payload"))
+    confirmed = link(families, their_texts, similarity.compare_texts(), Regrouping(split_families, FAMILY_STRAY_PARTS))
 
     labels = distinct.join(confirmed, "doc_id", "left").selectExpr("set_digest", "coalesce(component, doc_id) AS least")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("least", "doc_id"))

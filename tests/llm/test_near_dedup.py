@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lotwatch.llm import arrays, jobs, statements
+from lotwatch.llm import arrays, jobs, near_dedup, statements
 from lotwatch.llm.linking import MAX_TILE_LOAD
 from lotwatch.llm.near_dedup import EMPTY_BIN, Similarity, fast_sketches, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, stated, words
@@ -70,6 +70,27 @@ def test_groups_equal_those_of_all_pairs(spark, width, max_tile_load):
     assert values_of(found, *found.columns) == in_order([*brute_force(rows, width), (None, 101 - width, None, True)])
 
 
+@pytest.mark.parametrize("common_words", [65, 79], ids=["in buckets", "in a family"])
+def test_unlike_documents_with_a_common_passage_are_not_all_compared(spark, monkeypatch, common_words):
+    regrouped, regroup = [], near_dedup._by_rare_shingles
+
+    def watched(*arguments):
+        regrouped.append(regroup(*arguments))
+        return regrouped[-1]
+
+    monkeypatch.setattr(near_dedup, "_by_rare_shingles", watched)
+    # The first 200 have 90 shingles each. Two of the others reach exactly 0.8 with one of them, and two just don't.
+    texts = [words(1, common_words) + words(seed, 91 - common_words) for seed in range(100, 300)]
+    texts += [texts[0][:81] + words(2, 10), texts[1][:80] + words(3, 11), texts[2][18:], texts[3][19:]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = find_near_duplicates(documents(spark, rows), Similarity(2), max_tile_load=4)
+    expected = brute_force(rows, 2)
+    assert values_of(found, *found.columns) == expected
+    assert [doc_id for doc_id, *_, kept in expected if not kept] == [200, 202]
+    assert regrouped
+    assert all(groups.count() < 20 for groups in regrouped)
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
