@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.offers import has_named_dealer
 from lotwatch.functions.text import name_key
 from lotwatch.operators.groups import first_per_group
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import fan_out, join_by
 from lotwatch.sources.storage import materialize
 
 MAX_DISTANCE = 2
@@ -26,7 +26,11 @@ def _segment(name: str, shift: Column | int = 0) -> Column:
 
 
 def _nearest(names: DataFrame, dealers: DataFrame) -> DataFrame:
-    """The dealer nearest to each name in its scrape. Only dealers that share a segment with it are measured."""
+    """The dealer nearest to each name in its scrape. Only dealers that share a segment with it are measured.
+
+    A segment that many names have, such as a chain's first word, is spread over several tasks.
+    """
+    keys = ["scrape_id", "size", "segment_no", "segment"]
     segments = (
         dealers.withColumn("dealer_key", name_key("dealer"))
         .withColumn("size", F.length("dealer_key"))
@@ -40,9 +44,11 @@ def _nearest(names: DataFrame, dealers: DataFrame) -> DataFrame:
         .withColumn("size", F.length("client_key") + F.col("growth"))
         .withColumn("segment_no", _each_of(0, SEGMENTS - 1))
         .withColumn("segment", _segment("client_key", F.col("shift")))
+        .drop("shift")
+        .distinct()
     )
     near = (
-        segments.join(probes, ["scrape_id", "size", "segment_no", "segment"])
+        fan_out(segments, probes, keys)
         .withColumn("distance", F.levenshtein("client_key", "dealer_key"))
         .where(F.col("distance") <= MAX_DISTANCE)
         .selectExpr("scrape_id", "dealer_name", "dealer AS suggestion", "distance")

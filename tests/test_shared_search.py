@@ -5,7 +5,7 @@ import pytest
 from lotwatch.cli import jobs
 from lotwatch.operators.joins import PARTNERS_PER_LANE
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, running_ahead, scrape, stated, task, write_tables
+from tests.support import assert_same_rows, offer, running_ahead, scrape, stated, task, values_of, write_tables
 
 JOBS_PER_TASK = [
     "comparison_report",
@@ -38,3 +38,15 @@ def checks(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("case", [(name,) for name in JOBS_PER_TASK], ids="-".join)
 def test_every_task_of_a_crowded_search_gets_its_rows(checks, case):
     checks[case].result()
+
+
+def test_names_with_a_common_beginning_each_find_their_dealer(spark, tmp_path):
+    dealers = [f"Motor Group {number:03} {number:03}" for number in range(2 * PARTNERS_PER_LANE + 1)]
+    folder = write_tables(
+        tmp_path,
+        scrapes=[scrape(1)],
+        offers_raw=[offer(1, number, dealer) for number, dealer in enumerate(dealers)],
+        compare_tasks=[task(number, dealer_name=f"{dealer}x") for number, dealer in enumerate(dealers)],
+    )
+    found = values_of(jobs()["client_name_mismatches"](spark, folder), "task_id", "suggestion", "distance")
+    assert found == [(number, dealer, 1) for number, dealer in enumerate(dealers)]
