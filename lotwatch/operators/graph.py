@@ -31,13 +31,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node's other parents under its least one."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return _point_down(join_by(edges, _least_parents(edges), ["node"]).select(moved.alias("moved"), "least"))
+    return join_by(edges, _least_parents(edges), ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node has one parent, and no parent has one of its own."""
-    roles = edges.select("node").union(edges.select("parent").distinct())
-    return roles.groupBy("node").count().where("count > 1").isEmpty()
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+    roles = F.count_if("is_child") + F.bool_or(~F.col("is_child")).cast("int")
+    return ends.groupBy("node").agg(roles.alias("roles")).where("roles > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFr
 
     edges = materialize_table(sized(_point_down(edges)))
     while not _is_stars(edges):
-        edges = materialize_table(sized(_small_star(materialize(sized(_large_star(edges))))))
+        edges = materialize_table(sized(_point_down(_large_star(materialize(sized(_small_star(edges)))))))
     return edges.withColumnRenamed("parent", "component")
 
 
