@@ -27,6 +27,7 @@ ANCHORS = 8
 MIN_TILE_LOAD = 128
 MAX_TILE_LOAD = 1024
 ROWS_PER_BATCH = 10_000
+LINK_BLOCK_BYTES = 16 * 1024 * 1024
 TREES = pa.struct([("group", pa.int64()), ("tile", pa.int64()), ("doc_id", pa.int64()), ("root", pa.int64())])
 
 # Given a tile's payloads, returns a test of one member against others, all by their places in the tile.
@@ -139,6 +140,23 @@ def _forest(
     return trees
 
 
+def merge_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each block of links by one link per document, to the least id that the block connects it with.
+
+    Groups overlap, so most links are found many times over. Merging them in place spares the global search iterations.
+    """
+    for links in arrays.in_blocks(batches, LINK_BLOCK_BYTES):
+        ids, ends = np.unique(np.append(links["doc_id"].to_numpy(), links["root"].to_numpy()), return_inverse=True)
+        roots, ends = np.arange(len(ids)), ends.reshape(2, len(links))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        linked = ids[roots] != ids
+        yield pa.record_batch({"doc_id": ids[linked], "root": ids[roots[linked]]})
+
+
 def link_within_groups(
     members: DataFrame,
     payloads: DataFrame,
@@ -153,4 +171,5 @@ def link_within_groups(
     groups have the same columns. ``payloads`` has one ``payload`` per ``doc_id``, which is what the comparer sees.
     """
     trees = _forest(members, payloads, comparer, regrouping, max_tile_load)
-    return connected_components(trees.select("doc_id", "root"), trees.count()).withColumnRenamed("node", "doc_id")
+    links = trees.select("doc_id", "root").mapInArrow(merge_trees, "doc_id long, root long")
+    return connected_components(links, trees.count()).withColumnRenamed("node", "doc_id")

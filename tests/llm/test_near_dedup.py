@@ -4,10 +4,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotwatch.llm import arrays, jobs, near_dedup, statements
-from lotwatch.llm.linking import MAX_TILE_LOAD
+from lotwatch.llm.linking import MAX_TILE_LOAD, merge_trees
 from lotwatch.llm.near_dedup import EMPTY_BIN, Similarity, fast_sketches, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, stated, words
 from tests.support import assert_same_rows, values_of
@@ -51,6 +52,14 @@ def test_a_sketch_doesnt_depend_on_the_sets_beside_it():
     assert (together == EMPTY_BIN).sum(axis=1).tolist() == [0, 64, 0]
 
 
+def test_merging_turns_a_chain_into_a_star_and_drops_loops():
+    chain = random.Random(0).sample(range(-5, 5_000), 5_005)
+    links = pa.record_batch({"doc_id": [*chain[1:], 9_000], "root": [*chain[:-1], 9_000]})
+    (merged,) = merge_trees([links[:0], links, links])
+    assert merged.to_pydict() == {"doc_id": list(range(-4, 5_000)), "root": [-5] * 5_004}
+    assert [len(batch) for batch in merge_trees([links[:0]])] == [0]
+
+
 def test_the_job_equals_its_sql(spark, small_data):
     assert_same_rows(jobs.near_duplicates(spark, small_data), stated(small_data, statements.NEAR_DUPLICATES))
 
