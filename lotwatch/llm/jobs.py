@@ -5,19 +5,23 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm import bpe, toxicity
+from lotwatch.llm import alignment, bpe, toxicity
 from lotwatch.llm.corpus import read_table, single_spaced, tokenizer_file
 from lotwatch.llm.decontamination import flag_contaminated
 from lotwatch.llm.exact_dedup import find_exact_duplicates
 from lotwatch.llm.html_text import extract_main_text
+from lotwatch.llm.merkle import build_manifest
 from lotwatch.llm.near_dedup import Similarity, find_near_duplicates
 from lotwatch.llm.pseudonyms import pseudonymise
 from lotwatch.llm.substrings import remove_repeated_passages
+from lotwatch.llm.suffix_dedup import remove_repeated_bytes
+from lotwatch.llm.token_bytes import ByteTokenizer
 from lotwatch.llm.token_counts import TokenizerModel, count_tokens
-from lotwatch.sources.storage import output_folder
+from lotwatch.sources.storage import materialize_table, output_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 CONTEXT_TOKENS = 2048
 FOLDS = 5
 # Spark keeps settings with "secret" in their name out of its logs.
@@ -103,6 +107,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to strings of 400 bytes that occur twice, with a digest of the rest."""
+    shortened = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return shortened.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, *, tokenizer_folder: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a SentencePiece tokenization line up, and how usual its links are."""
+    a, b = (ByteTokenizer.from_file(tokenizer_file(name, tokenizer_folder)) for name in ALIGNED_TOKENIZER_FILES)
+    sizes, documents = ("n_a", "n_b", "n_groups", "n_links"), read_table(spark, folder, "documents")
+    aligned = alignment.align(documents, a, b, ending_together=True, columns=(*sizes, "pairs", "groups"))
+    groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = materialize_table(aligned.select("doc_id", *sizes, "pairs", groups_sha256))
+    return alignment.with_support(stored).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf, with the proof that leads from it to the root of the whole corpus."""
+    return build_manifest(read_table(spark, folder, "documents"))
+
+
 JOBS = (
     repeated_passage_removal,
     bpe_round_trip,
@@ -113,4 +139,7 @@ JOBS = (
     pseudonymised_documents,
     document_token_counts,
     toxicity_scores,
+    repeated_byte_removal,
+    tokenizer_alignment,
+    corpus_manifest,
 )
