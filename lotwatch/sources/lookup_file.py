@@ -1,32 +1,98 @@
-"""The legacy lookup file: links and contacts appended as comma-separated Windows-1251 text."""
+"""The legacy lookup file: links and contacts appended as comma-separated Windows-1251 text.
 
-from pyspark.sql import DataFrame, SparkSession
+Cells may hold line breaks, so Spark's CSV reader would give the whole file to one task. Here it is cut into byte ranges
+like any text. Only a line with an odd number of quotes, a *toggle*, leads into or out of a quoted cell. A running sum
+over the ranges' counts of toggles tells each line whether it lies inside a cell, and if so in which record.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import first_match, number, or_default
-from lotwatch.sources.sheets import sheet_reader
+from lotwatch.operators.joins import broadcast_if_small, measured_bytes
+from lotwatch.sources.sheets import DIALECT, SheetError
+from lotwatch.sources.storage import materialize_table
 
 # Spark doesn't read Windows-1251. The file is read byte for byte as Latin-1, and the upper half of that
 # character set is then translated to the upper half of the real one.
 CARRIER_ENCODING = "ISO-8859-1"
 CARRIER_CHARACTERS = bytes(range(128, 256)).decode(CARRIER_ENCODING)
 FILE_CHARACTERS = bytes(range(128, 256)).decode("cp1251", errors="replace")
+ENDS_IN_QUOTED_CELL = r'(?:\A|,)"(?:[^"]++|"")*+\z'
 
 
-def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read the file, or a folder of its numbered pieces, as ``link``, ``contact`` and ``seq``, the file order.
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its byte range, and a ``running`` count of its task's toggles.
 
-    Pieces follow the first number in their names. Cells may hold line breaks, so each piece is read by one task;
-    keep a large file in pieces.
+    They are stored, since a second scan might cut the file in other places.
     """
-    records = sheet_reader(spark).schema("link string, contact string").csv(path, encoding=CARRIER_ENCODING)
-    piece_name = F.url_decode("_metadata.file_name")
-    seq = F.struct(
-        number(first_match(piece_name, "[0-9]+")).alias("piece_no"),
-        piece_name.alias("piece_name"),
+
+    def count_toggles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for lines in batches:
+            toggles = pc.count_substring(lines["text"], '"').to_numpy().astype(np.int64) % 2
+            running = pa.array(total + np.cumsum(toggles))
+            total += toggles.sum()
+            yield lines.append_column("toggles", pa.array(toggles)).append_column("running", running)
+
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("piece"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
+        F.decode(F.col("value").cast("binary"), CARRIER_ENCODING).alias("text"),
+    )
+    schema = "piece string, offset bigint, line bigint, text string, toggles bigint, running bigint"
+    return materialize_table(lines.mapInArrow(count_toggles, schema))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add the number of toggles ``before`` each line in its file, those ``in_piece``, and whether it ``is_header``."""
+    in_piece = Window.partitionBy("piece")
+    ranges = lines.groupBy("piece", "offset").agg(
+        F.sum("toggles").alias("toggles"), F.max("running").alias("running"), F.min("line").alias("first_line")
+    )
+    sums = {
+        "shift": F.sum("toggles").over(in_piece.orderBy("offset")) - F.col("running"),
+        "in_piece": F.sum("toggles").over(in_piece),
+    }
+    ranges = materialize_table(ranges.withColumns(sums).drop("toggles", "running"))
+    placed = lines.join(broadcast_if_small(ranges, measured_bytes(ranges, "piece")), ["piece", "offset"])
+    return placed.withColumns(
+        {"before": F.expr("running + shift - toggles"), "is_header": F.expr("offset = 0 AND line = first_line")}
     )
+
+
+def _records(placed: DataFrame) -> DataFrame:
+    """The text of every record, at the place of its first line. Only records with a line break are shuffled."""
+    opens = F.expr("toggles = 1 AND before % 2 = 0")
+    unsound = ~F.col("text").rlike(ENDS_IN_QUOTED_CELL) | F.expr("before + 1 = in_piece")
+    if stray := placed.where(opens & unsound).first():
+        raise SheetError(f"{stray.piece} has a quote that opens no cell or is never closed, after byte {stray.offset}.")
+
+    is_whole, place = F.expr("toggles = 0 AND before % 2 = 0"), F.struct("offset", "line").alias("place")
+    lines = placed.where(~is_whole).groupBy("piece", F.expr("before div 2").alias("record"))
+    pieced = lines.agg(F.sort_array(F.collect_list(F.struct(place, "is_header", "text"))).alias("lines"))
+    joined = pieced.selectExpr("piece", "lines[0].place", "lines[0].is_header", "array_join(lines.text, char(10))")
+    return placed.where(is_whole).select("piece", place, "is_header", "text").union(joined)
+
+
+def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read the file, or a folder of its numbered pieces, as ``link``, ``contact`` and ``seq``, the file order.
+
+    Pieces follow the first number in their names, and each begins with a header. Empty lines are no records.
+    A stray quote would join all records after it into one, so it raises ``SheetError``.
+    """
+    records = _records(_placed(_lines(spark, path))).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    piece_name = F.url_decode(F.substring_index("piece", "/", -1))
+    seq = F.struct(number(first_match(piece_name, "[0-9]+")).alias("piece_no"), piece_name.alias("piece_name"), "place")
+    cells = F.from_csv("text", "link string, contact string", DIALECT).alias("cells")
     decoded = [
-        F.translate(or_default(name, ""), CARRIER_CHARACTERS, FILE_CHARACTERS).alias(name) for name in records.columns
+        F.translate(or_default(f"cells.{name}", ""), CARRIER_CHARACTERS, FILE_CHARACTERS).alias(name)
+        for name in ("link", "contact")
     ]
-    return records.select(seq.alias("seq"), *decoded)
+    return records.where("NOT is_header AND text != ''").select(seq.alias("seq"), cells).select("seq", *decoded)
