@@ -1,7 +1,8 @@
 """Parquet tables that grow by whole batches, so that a stopped job can simply be run again.
 
 Every write goes to a new folder ``batch=<number>_<kind>_<label>_<attempt>`` and counts only once Spark has
-put ``_SUCCESS`` there. Nothing is overwritten or deleted. A table has one writer at a time.
+put ``_SUCCESS`` there. Nothing is overwritten or deleted. A table has one writer at a time, unless it is a
+``SharedJournal``, whose drafts count only once they are claimed as well.
 """
 
 import re
@@ -16,7 +17,11 @@ from pyspark.sql.types import StructType
 from lotwatch.operators.joins import join_by, narrowed
 from lotwatch.sources.storage import find, unique_name
 
-_COMMITTED = re.compile(r"(.*/batch=([0-9]+)_(add|all)_([^/]*)_[0-9a-f]+)/_SUCCESS")
+CLAIMS = "claims"
+DRAFT = "bid"
+# In a sorted file, smaller row groups let a filter skip more.
+SORTED_ROW_GROUP_BYTES = 16 * 1024 * 1024
+_WRITTEN = re.compile(rf"(.*/batch=([0-9]+)_(add|all|{DRAFT})_([^/]*)_[0-9a-f]+)/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -34,10 +39,20 @@ class Batch:
         return self.path.rpartition("/batch=")[2]
 
 
+def claimed_numbers(spark: SparkSession, path: str) -> dict[str, int]:
+    """For each claimed draft, by name, the number that it has won."""
+    claims = (claim.rsplit("/", 2) for claim in find(spark, path, f"{CLAIMS}/*/batch=*"))
+    return {name.removeprefix("batch="): int(number) for _, number, name in claims}
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[Batch]:
     """The finished writes to a folder, oldest first."""
-    markers = (_COMMITTED.fullmatch(marker) for marker in find(spark, path, "batch=*/_SUCCESS"))
-    return [Batch(found[1], int(found[2]), found[3] == "all", found[4]) for found in markers if found]
+    claimed, batches = claimed_numbers(spark, path), []
+    for found in filter(None, map(_WRITTEN.fullmatch, find(spark, path, "batch=*/_SUCCESS"))):
+        folder, number, kind, label = found.groups()
+        if kind != DRAFT or (number := claimed.get(folder.rpartition("/batch=")[2])):
+            batches.append(Batch(folder, int(number), kind == "all", label))
+    return sorted(batches, key=lambda batch: batch.number)
 
 
 def next_batch(spark: SparkSession, path: str, label: str = "", *, replaces: bool = False) -> Batch:
@@ -72,13 +87,21 @@ class DateSpan:
 
 
 class Journal:
-    """An append-only table with a fixed schema."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    """An append-only table with a fixed schema. A filter on the first column of ``sort_by`` skips parts of a file."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def batches(self) -> list[Batch]:
         """Every finished write, oldest first."""
@@ -94,9 +117,9 @@ class Journal:
         """The finished write with this label, if there is one."""
         return next((batch for batch in self.batches() if batch.label == label), None)
 
-    def partitions(self) -> list[tuple[str, Batch]]:
+    def partitions(self, of: Sequence[Batch] | None = None) -> list[tuple[str, Batch]]:
         """Every partition's name with each write to it, oldest first; a write's ``path`` is its folder for it."""
-        depth, batches = len(self.partition_by), {batch.path: batch for batch in self.batches()}
+        depth, batches = len(self.partition_by), {batch.path: batch for batch in (self.batches() if of is None else of)}
         folders = find(self.spark, self.path, "/".join(f"{column}=*" for column in ("batch", *self.partition_by)))
         return [
             (folder.removeprefix(f"{batch.path}/"), Batch(folder, batch.number, batch.replaces, batch.label))
@@ -121,12 +144,26 @@ class Journal:
         if label and (written := self.labelled(label)):
             return written
         batch = next_batch(self.spark, self.path, label, replaces=replace)
-        rows = rows.select(*self.schema.names)
+        self._write(rows, batch)
+        return batch
+
+    def _write(self, rows: DataFrame, batch: Batch, mode: str = "error") -> None:
+        rows, options = rows.select(*self.schema.names), {}
         if self.partition_by:
             # One file per small partition, while a large one is spread over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        committing_writer(rows).partitionBy(list(self.partition_by)).parquet(batch.path)
-        return batch
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            options["parquet.block.size"] = SORTED_ROW_GROUP_BYTES
+        committing_writer(rows).options(**options).partitionBy(list(self.partition_by)).parquet(batch.path, mode)
+
+    def _not_stored(self, rows: DataFrame, keys: Sequence[str], prune_by: str | None) -> DataFrame:
+        if not (batches := self.live_batches()):
+            return rows
+        stored = self.read(batches)
+        if prune_by:
+            stored = narrowed(stored, rows, [prune_by])
+        return join_by(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], label: str = "", *, prune_by: str | None = None
@@ -136,12 +173,7 @@ class Journal:
         ``prune_by`` names a date or id column that the keys determine. Only the stored rows in its
         range are read, so the cost follows the delivery and not the whole history.
         """
-        if batches := self.live_batches():
-            stored = self.read(batches)
-            if prune_by:
-                stored = narrowed(stored, rows, [prune_by])
-            rows = join_by(rows, stored.select(*keys).distinct(), keys, "left_anti")
-        return self.append(rows, label)
+        return self.append(self._not_stored(rows, keys, prune_by), label)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The history store: every ranked scrape, once, split by capture date and region."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,12 +12,15 @@ from lotwatch.functions.text import or_default
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.journal import Batch, DateSpan, Journal
 from lotwatch.sources.schemas import RANKED_SCHEMA
+from lotwatch.sources.shared_journal import SharedJournal
 from lotwatch.sources.storage import unique_name
 
 PARTITION_COLUMNS = ("snapshot_date", "region_folder")
 PARTITION_SCHEMA = "snapshot_date date, region_folder string"
 UPKEEP_SCHEMA = f"scrape_id bigint, is_removed boolean, {PARTITION_SCHEMA}"
 MAX_FOLDER_CHARACTERS = 60
+# The order inside a file, which lets a search for a mark or model skip the others.
+FILE_ORDER = ("mark_model", "scrape_id", "position_total")
 
 # The Cyrillic alphabet, and a similar Latin letter for each of its letters.
 CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
@@ -65,29 +69,32 @@ class OfferFilter:
         return (name == start) | name.startswith(f"{start} ")
 
 
+def _rewrites(batches: list[Batch]) -> dict[str, int]:
+    return {batch.label: batch.number for batch in batches if batch.label}
+
+
 class SnapshotStore:
     """A load is committed whole or not at all, so a scrape that is found in the store is complete.
 
+    Any number of loads and upkeeps may run at once. Of two loads with the same scrape, the later leaves it out.
+
     Upkeep writes some partitions anew, without the scrapes that it removes. It first records their scrapes under
     ``upkeep``; once the new folders are committed under the same label, the older ones no longer belong to the store.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{RANKED_SCHEMA}, captured_at timestamp, {PARTITION_SCHEMA}"
-        self.journal = Journal(spark, path, schema, PARTITION_COLUMNS)
+        self.journal = SharedJournal(spark, path, schema, PARTITION_COLUMNS, FILE_ORDER)
         self.upkeep = Journal(spark, f"{path}/upkeep", UPKEEP_SCHEMA, PARTITION_COLUMNS)
 
-    def _rewrites(self) -> dict[str, int]:
-        return {batch.label: batch.number for batch in self.journal.batches() if batch.label}
-
     def _folders(self) -> tuple[list[Batch], list[Batch]]:
         """The folders that hold the store, and those that upkeep has replaced."""
-        rewrites = self._rewrites()
-        if not rewrites:
-            return self.journal.batches(), []
-        since = {name: rewrites[plan.label] for name, plan in self.upkeep.partitions() if plan.label in rewrites}
+        batches = self.journal.batches()
+        if not (rewrites := _rewrites(batches)):
+            return batches, []
+        since = dict(sorted((name, rewrites.get(plan.label, 0)) for name, plan in self.upkeep.partitions()))
         live, retired = [], []
-        for name, folder in self.journal.partitions():
+        for name, folder in self.journal.partitions(batches):
             (live if folder.number >= since.get(name, 0) else retired).append(folder)
         return live, retired
 
@@ -100,7 +107,7 @@ class SnapshotStore:
 
     def removed(self) -> DataFrame:
         """``scrape_id`` and ``snapshot_date`` of the scrapes that upkeep has removed."""
-        rewrites = self._rewrites()
+        rewrites = _rewrites(self.journal.batches())
         finished = self.upkeep.read([plan for plan in self.upkeep.batches() if plan.label in rewrites])
         return finished.where("is_removed").select("scrape_id", "snapshot_date")
 
@@ -112,35 +119,42 @@ class SnapshotStore:
         nearby = loaded.where(DateSpan.of(dated, "snapshot_date").covers())
         return join_by(dated, nearby.select("scrape_id").distinct(), ["scrape_id"], "left_anti")
 
-    def missing(self, scrapes: DataFrame) -> DataFrame:
-        """The headers of scrapes that were never loaded, so that a load needn't rank the others."""
-        return self._unknown(with_partition_columns(scrapes))
-
-    def append(self, ranked: DataFrame) -> None:
-        """Add the ranked offers of scrapes that ``missing`` returned."""
-        self.journal.append(ranked)
+    def load(self, scrapes: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> None:
+        """Add those of the scrapes that were never loaded. ``rank`` gets just their headers, and gives their offers."""
+        seen = self.journal.version()
+        self.journal.commit_new(rank(self._unknown(with_partition_columns(scrapes))), ["scrape_id"], seen)
 
     def append_missing(self, ranked: DataFrame) -> None:
         """Add offers that are ranked anyway, leaving out the scrapes already loaded."""
-        self.journal.append(self._unknown(ranked))
+        seen = self.journal.version()
+        self.journal.commit_new(self._unknown(ranked), ["scrape_id"], seen)
 
     def inventory(self) -> DataFrame:
         """Per stored scrape and ``file``, its partition, its capture time and its number of ``offers`` there."""
         located = self._stored().withColumn("file", F.input_file_name())
         return located.groupBy(*PARTITION_COLUMNS, "scrape_id", "captured_at", "file").agg(F.count("*").alias("offers"))
 
-    def rewrite(self, scrapes: DataFrame) -> None:
-        """Write anew the partitions whose scrapes are all given here, without those that have ``is_removed`` set."""
+    def rewrite(self, scrapes: DataFrame, seen: int) -> bool:
+        """Write anew the partitions whose scrapes are all given here, without those that have ``is_removed`` set.
+
+        They were listed at version ``seen``. If another run has changed one of the partitions since, the store stays as
+        it is and the result is False.
+        """
         label = f"upkeep-{unique_name()}"
         plan = self.upkeep.read([self.upkeep.append(scrapes, label)])
         names = {name for name, folder in self.upkeep.partitions() if folder.label == label}
         chosen = {folder for name, folder in self.journal.partitions() if name in names}
         offers = self.journal.read(list(chosen.difference(self._folders()[1])))
-        kept = plan.where("NOT is_removed").select("scrape_id")
-        self.journal.append(join_by(offers, kept, ["scrape_id"], "left_semi"), label)
+
+        def is_untouched(draft: Batch, rivals: list[Batch]) -> bool:
+            replanned = [name for name, folder in self.upkeep.partitions() if folder.label in _rewrites(rivals)]
+            return names.isdisjoint([*replanned, *(name for name, _ in self.journal.partitions(rivals))])
+
+        kept = join_by(offers, plan.where("NOT is_removed").select("scrape_id"), ["scrape_id"], "left_semi")
+        return self.journal.commit(kept, seen, is_untouched, label) is not None
 
     def read(self, wanted: OfferFilter = OfferFilter()) -> DataFrame:
-        """The stored offers that pass the filter. Only folders of its dates and region are read."""
+        """The stored offers that pass the filter. Only its dates, its region and its mark's pages are read."""
         stored = self._stored()
         if wanted.region is not None:
             stored = stored.where(F.col("region_folder") == region_folder(F.lit(wanted.region)))

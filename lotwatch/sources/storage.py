@@ -45,6 +45,28 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} couldn't be renamed to {new_path}.")
 
 
+def discard(spark: SparkSession, draft: str) -> None:
+    """Remove a file or folder that this run has written, and that no reader has been shown."""
+    file_system, located = _locate(spark, draft)
+    if not file_system.delete(located, True):
+        raise OSError(f"{draft} couldn't be removed.")
+
+
+def claim(spark: SparkSession, folder: str, ticket: str, holder: str) -> bool:
+    """Try to be the one run that creates a folder, with an empty file named ``holder`` in it.
+
+    The folder is prepared as ``ticket`` and then renamed. Hadoop moves a folder *into* a target that exists, so only
+    the first run's file ends up directly inside.
+    """
+    file_system, target = _locate(spark, folder)
+    file_system.mkdirs(target.getParent())
+    file_system.createNewFile(_locate(spark, f"{ticket}/{holder}")[1])
+    file_system.rename(_locate(spark, ticket)[1], target)
+    if not file_system.exists(target):
+        raise OSError(f"{folder} couldn't be created.")
+    return file_system.exists(_locate(spark, f"{folder}/{holder}")[1])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -101,6 +123,7 @@ def in_few_files(ids: DataFrame, n_rows: int) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent writes at the same time, so that the cluster isn't idle while one of them commits."""
+    shared_folder(spark)
     with ThreadPoolExecutor(len(writes)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
     return [write.result() for write in started]
