@@ -13,6 +13,7 @@ from lotwatch.plans import (
     categories,
     clients,
     comparison,
+    delivery,
     details,
     history,
     lookups,
@@ -29,7 +30,7 @@ from lotwatch.session import build_session
 from lotwatch.sources.journal import publish
 from lotwatch.sources.snapshots import OfferFilter
 
-JOB_MODULES = (comparison, categories, oils, details, lookups, tasks, pages, offers, stores)
+JOB_MODULES = (comparison, delivery, categories, oils, details, lookups, tasks, pages, offers, stores)
 ANALYSIS_MODULES = (clients, history, market, models, streams)
 FILTER_OPTIONS = inspect.signature(OfferFilter).parameters
 

@@ -1,5 +1,7 @@
 """Compare every dealer with a task's client, and put the rows into reading order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lotwatch.functions.text import or_default
 from lotwatch.operators.groups import in_order, number_rows, previous, row_number, with_aggregates
 from lotwatch.operators.joins import fan_out
 from lotwatch.sources.schemas import column_names
-from lotwatch.vocabulary import VARIANT
+from lotwatch.vocabulary import CHEAPER_FILL, CLIENT_FILL, DEARER_FILL, VARIANT
 
 COMPARISON_SCHEMA = """
     task_id bigint, position_total bigint, mark_model string, complectation string, modification string,
@@ -65,6 +67,19 @@ def highlight(comparison: DataFrame, *, split: bool) -> DataFrame:
     return ordered.withColumns(flags).drop("above")
 
 
+def with_cell_styles(highlighted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn a sheet's flags into what a workbook shows: a line above each variant, and the fills of single cells.
+
+    The client's rows are filled from the dealer to the VAT column. A price gap has its own colour in any row.
+    """
+    own = F.when(F.col("is_client"), CLIENT_FILL)
+    fills = dict.fromkeys(columns[columns.index("dealer") : columns.index("with_nds") + 1], own)
+    for gap in fills.keys() & {f"{price}_difference" for price in PRICES}:
+        fills[gap] = F.when(F.col(gap) < 0, CHEAPER_FILL).when(F.col(gap) > 0, DEARER_FILL).otherwise(own)
+    styles = {f"{name}_fill": fill for name, fill in fills.items()}
+    return highlighted.withColumns({**styles, "top_border": F.col("variant_start")})
+
+
 def client_listing(ranked: DataFrame, assigned: DataFrame, *, split: bool) -> DataFrame:
     """Give each task all offers of its scrape, by variant and arrival. A shared scrape is sorted once."""
     trim = or_default("complectation", MISSING_TRIM)

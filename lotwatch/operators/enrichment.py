@@ -30,13 +30,12 @@ def last_contacts(collected: DataFrame) -> DataFrame:
     )
 
 
-def enrich(offers: DataFrame, collected: DataFrame, fetches: DataFrame, excluded_dealer: str) -> DataFrame:
+def enrich(offers: DataFrame, known: DataFrame, fetches: DataFrame, excluded_dealer: str) -> DataFrame:
     """Add ``contact`` and its ``origin`` to the offers that have a link.
 
-    A collected contact is 'known'. Otherwise ads of the excluded dealer are 'excluded', and the rest are
+    A link's ``known`` contact comes first. Otherwise ads of the excluded dealer are 'excluded', and the rest are
     'fetched' from their earliest usable lookup or stay 'pending'.
     """
-    known = last_contacts(collected).select("link", F.col("contact").alias("known"))
     earliest = first_per_group(usable_lookups(fetches), ["link"], ["fetched_at", "fetch_id"])
     contacts = known.join(earliest.select("link", F.col("contact").alias("fetched")), "link", "full")
     excluded = F.lower("dealer").contains(excluded_dealer.lower()) if excluded_dealer else F.lit(False)

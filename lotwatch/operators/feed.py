@@ -6,6 +6,7 @@ from functools import cached_property, reduce, wraps
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import has_complete_variant, has_named_dealer, is_priced, plausible_price
 from lotwatch.functions.text import number, or_default, plain_integer, plain_spaces
 from lotwatch.operators.groups import (
@@ -18,7 +19,7 @@ from lotwatch.operators.groups import (
     previous,
     row_number,
 )
-from lotwatch.operators.joins import join_by, narrowed
+from lotwatch.operators.joins import in_ranges, join_by, narrowed
 from lotwatch.sources.snapshots import with_partition_columns
 from lotwatch.sources.storage import materialize
 from lotwatch.vocabulary import VARIANT
@@ -187,3 +188,23 @@ class OfferFeed:
         )
         neighbours = {"previous_id": F.col("before.scrape_id"), "next_at": F.col("after.captured_at")}
         return materialize(ordered.withColumns(neighbours).drop("before", "after"))
+
+
+class DatedOfferFeed(OfferFeed):
+    """Offers that are stored by the ``capture_date`` of their scrape, and by scrape inside each file."""
+
+    def __init__(self, dated: DataFrame, scrapes: DataFrame):
+        super().__init__(dated.drop("capture_date"), scrapes)
+        self.dated = dated
+
+    def only(self, wanted: DataFrame) -> OfferFeed:
+        """Read just the dates of the wanted scrapes, and of those just the ranges of ids that are wanted on some date.
+
+        So one task whose last scrape is a year old costs a part of one more date. The dates are looked up when the job
+        runs, a row for each; Spark's own run-time pruning would need all wanted scrapes to fit a broadcast.
+        """
+        by_date = self.scrapes.join(wanted, "scrape_id", "left_semi").groupBy(utc_date("captured_at").alias("day"))
+        spans = by_date.agg(F.min("scrape_id").alias("first"), F.max("scrape_id").alias("last")).collect()
+        on_dates = self.dated.where(F.col("capture_date").isin([span.day for span in spans]))
+        in_reach = on_dates.where(in_ranges(F.col("scrape_id"), [(span.first, span.last) for span in spans]))
+        return OfferFeed(in_reach.drop("capture_date"), self.scrapes).only(wanted)

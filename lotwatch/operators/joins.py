@@ -1,8 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
@@ -13,6 +16,7 @@ ROW_OVERHEAD_BYTES = 32
 PARTNERS_PER_LANE = 64
 # A filter for wanted keys gets a 64-bit word for each, up to this many words.
 MAX_FILTER_WORDS = 1 << 17
+MAX_FILTER_RANGES = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -63,6 +67,17 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.where(F.getbit(words[(word % len(bitmap)).cast("int")], bit) == 1) if found else rows.limit(0)
 
 
+def in_ranges(value: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    """A filter that reaches the scan and passes all of the closed ranges. Of many, it leaves out the widest gaps."""
+    if not ranges:
+        return F.lit(False)
+    firsts, lasts = zip(*sorted(ranges))
+    gaps = [(reach, first) for reach, first in zip(accumulate(lasts, max), firsts[1:]) if first > reach + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_FILTER_RANGES - 1]
+    ends = [firsts[0], *(end for gap in sorted(widest) for end in gap), max(lasts)]
+    return reduce(or_, [value.between(first, last) for first, last in zip(ends[::2], ends[1::2])])
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
     """Give every partner its own copy of the rows with its keys, such as each task its scrape's offers.
 

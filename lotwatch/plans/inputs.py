@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.operators.feed import OfferFeed
+from lotwatch.operators.feed import DatedOfferFeed, OfferFeed
 from lotwatch.operators.tasks import active_tasks, with_latest_scrape
 from lotwatch.sources.snapshots import OfferFilter
 from lotwatch.sources.storage import materialize_table
 from lotwatch.sources.tables import Tables
+from lotwatch.streaming.offers import OfferArchive
 from lotwatch.vocabulary import SCHEDULED_JOB
 
 # The date in report names when a caller gives none. The command line uses today's instead.
@@ -29,10 +30,16 @@ STANDARD_SEARCH = OfferFilter(date(2024, 1, 23), date(2024, 1, 23), region="Ми
 # Ads of dealers whose name holds this text are never looked up.
 EXCLUDED_DEALER = "меридол"
 
+# Who report mails come from, and the most bytes that the files of one message may have, when a caller doesn't say.
+SENDER = "reports@lotwatch.example"
+MAX_MESSAGE_BYTES = 20_000
 
-def offer_feed(spark: SparkSession, data_dir: str) -> OfferFeed:
-    """All delivered offers with their headers."""
+
+def offer_feed(spark: SparkSession, data_dir: str, archive: str | None = None) -> OfferFeed:
+    """All delivered offers with their headers. An ``archive`` folder takes in the new files, and is read instead."""
     tables = Tables(spark, data_dir)
+    if archive:
+        return DatedOfferFeed(OfferArchive(tables, archive).catch_up(), tables["scrapes"])
     return OfferFeed(tables["offers_raw"], tables["scrapes"])
 
 
@@ -41,7 +48,7 @@ def assigned_tasks(
 ) -> DataFrame:
     """The active comparison tasks of one sheet, each with its latest scrape."""
     tables = Tables(spark, data_dir, task_sheet)
-    tasks = with_latest_scrape(active_tasks(tables["compare_tasks"], job), tables["scrapes"])
+    tasks = with_latest_scrape(active_tasks(tables.tasks(job)), tables["scrapes"])
     return materialize_table(tasks.select("task_id", "scrape_id", "client", "dealer_name", "site", "region", "emails"))
 
 

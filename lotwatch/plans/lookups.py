@@ -4,42 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators import enrichment
+from lotwatch.operators.feed import OfferFeed
 from lotwatch.plans.inputs import EXCLUDED_DEALER, offer_feed
-from lotwatch.sources.journal import Journal, publish
+from lotwatch.sources.contacts import ContactStore
+from lotwatch.sources.journal import publish
 from lotwatch.sources.lookup_file import read_lookup_file
-from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.snapshots import OfferFilter, with_partition_columns
-from lotwatch.sources.storage import output_folder, side_by_side
+from lotwatch.sources.storage import materialize_table, output_folder, side_by_side
 from lotwatch.sources.tables import Tables
 from lotwatch.vocabulary import SOURCE_A
 
-ENRICHED_COLUMNS = ("scrape_id", "arrival_seq", "link", "dealer", "origin", "contact")
+OFFER_COLUMNS = ("scrape_id", "arrival_seq", "link", "dealer")
 
 
-def _offers_to_look_up(spark: SparkSession, data_dir: str, wanted: OfferFilter) -> DataFrame:
-    feed = offer_feed(spark, data_dir)
+def _offers_to_look_up(feed: OfferFeed, wanted: OfferFilter) -> DataFrame:
     chosen = feed.only(with_partition_columns(feed.scrapes).where((F.col("source") == SOURCE_A) & wanted.on_scrape()))
-    return chosen.with_headers(chosen.distinct().where(wanted.on_offer()))
+    offers = chosen.with_headers(chosen.distinct().where(wanted.on_offer() & F.col("link").isNotNull()))
+    return materialize_table(offers.select(*OFFER_COLUMNS, "captured_at"))
 
 
-def _next_seq(copy: Journal) -> int:
-    return (copy.read().agg(F.max("seq")).first()[0] or 0) + 1
-
-
-def _copy_new_rows(copy: Journal, collected: DataFrame) -> None:
-    """Append the given rows that the copy lacks, in their order, after everything that it holds."""
-    given = collected.withColumnRenamed("seq", "given_seq")
-    new = given.join(copy.read().select("given_seq"), "given_seq", "left_anti")
-    first = new.agg(F.min("given_seq")).first()[0]
-    if first is not None:
-        copy.append(new.withColumn("seq", F.col("given_seq") + max(_next_seq(copy) - first, 0)))
-
-
-def _record_fetched(copy: Journal, enriched: DataFrame) -> None:
-    """Append each fetched link that the copy lacks."""
-    fetched = enriched.where(F.col("origin") == "fetched").select("link", "contact").distinct()
-    numbers = {"seq": F.monotonically_increasing_id() + _next_seq(copy), "given_seq": F.lit(None).cast("long")}
-    copy.append_new(fetched.withColumns(numbers), ["link"])
+def _offers_and_contacts(
+    tables: Tables, store: ContactStore, wanted: OfferFilter, archive: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The offers to enrich, and what the store has on their links once it has taken in the collected table."""
+    feed = offer_feed(tables.spark, tables.folder, archive)
+    offers, _ = side_by_side(
+        tables.spark, lambda: _offers_to_look_up(feed, wanted), lambda: store.take_in(tables["collected"])
+    )
+    return offers, materialize_table(store.look_up(offers))
 
 
 def incremental_enrichment(
@@ -49,22 +41,21 @@ def incremental_enrichment(
     output: str | None = None,
     excluded_dealer: str = EXCLUDED_DEALER,
     wanted: OfferFilter = OfferFilter(),
+    archive: str | None = None,
 ) -> DataFrame:
     """Attach a contact to offers, skipping links that are already collected and the excluded dealer ('' for none).
 
-    ``origin`` goes by the collected table as it is given on each run. The job keeps a copy of that table, and appends
-    each newly fetched link to it once. Links whose lookups all failed are not recorded and stay open.
+    ``origin`` goes by the collected table as it is given on each run. The job keeps a copy of that table in buckets, so
+    later runs shuffle only its new rows, and appends each newly fetched link to it once. Links whose lookups all failed
+    are not recorded and stay open. With an ``archive`` folder only the wanted dates' offers are read.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    copy = Journal(spark, f"{output}/collected", f"{SCHEMAS['collected']}, given_seq bigint")
-    offers = _offers_to_look_up(spark, data_dir, wanted)
-    enriched = enrichment.enrich(offers, tables["collected"], tables["lookup_fetches"], excluded_dealer)
-    written, _ = side_by_side(
-        spark,
-        lambda: publish(enriched.select(*ENRICHED_COLUMNS), f"{output}/enriched"),
-        lambda: _copy_new_rows(copy, tables["collected"]),
-    )
-    _record_fetched(copy, written)
+    store = ContactStore(spark, output)
+    offers, recorded = _offers_and_contacts(tables, store, wanted, archive)
+    enriched = enrichment.enrich(offers, recorded, tables["lookup_fetches"], excluded_dealer)
+    written = publish(enriched.select(*OFFER_COLUMNS, "origin", "contact"), f"{output}/enriched")
+    fetched = written.where(F.col("origin") == "fetched").select("link", "contact").distinct()
+    store.record(fetched.join(recorded, "link", "left_anti"))
     return written
 
 
@@ -72,11 +63,11 @@ def pending_lookups(
     spark: SparkSession, data_dir: str, *, output: str | None = None, excluded_dealer: str = EXCLUDED_DEALER
 ) -> DataFrame:
     """The work list for the next lookup run: ads that still have no contact, with their failed attempts."""
-    tables = Tables(spark, data_dir)
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
     fetches = tables["lookup_fetches"]
-    offers = _offers_to_look_up(spark, data_dir, OfferFilter())
-    enriched = enrichment.enrich(offers, tables["collected"], fetches, excluded_dealer)
-    return publish(enrichment.pending_lookups(enriched, fetches), f"{output_folder(spark, output)}/pending")
+    offers, recorded = _offers_and_contacts(tables, ContactStore(spark, output), OfferFilter(), None)
+    enriched = enrichment.enrich(offers, recorded, fetches, excluded_dealer)
+    return publish(enrichment.pending_lookups(enriched, fetches), f"{output}/pending")
 
 
 def collected_file_import(spark: SparkSession, path: str, *, output: str | None = None) -> DataFrame:

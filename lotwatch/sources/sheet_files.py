@@ -1,72 +1,50 @@
-"""The task-side half of writing reports: copy runs of sorted lines into files named after their report."""
+"""The sink for delimited reports: runs of sorted lines go into files named after their report."""
 
 import re
 import sys
-import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
-from urllib.parse import quote
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.sql.datasource import DataSource
+from pyspark.sql.types import StructType
+
+from lotwatch.sources.file_sink import NamedFileWriter, Run, joined
 
 MAX_NAME_BYTES = 200
 # A report's name ends with its site and date, which must survive when a long name is shortened.
 KEPT_END_BYTES = 48
 
-# Executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sheet_name(task_id: int, report_name: str) -> str:
-    """A name that is unique to the task, fits any file system and can't lead out of its folder."""
+def safe_name(report_name: str) -> str:
+    """A name that fits any file system and can't lead out of its folder."""
     name = re.sub(r"[^\w .,()&+«»-]", "_", report_name).encode()
     if len(name) > MAX_NAME_BYTES:
         name = name[: MAX_NAME_BYTES - KEPT_END_BYTES] + b"..." + name[-KEPT_END_BYTES:]
-    return f"{task_id} {name.decode(errors='ignore')}".strip()
-
-
-def arrow_uri(folder: str) -> str:
-    """A qualified Hadoop path as the URI that Arrow's file systems expect."""
-    scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(.*)", folder, re.DOTALL).groups("")
-    return f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}"
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
-    """Slices of lines, each with the ``opens`` value that the first line of its file carries."""
-    file = None
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["opens"].is_valid()).to_pylist()
-        for start, end in pairwise(sorted({0, *starts, len(batch)})):
-            file = batch["opens"][start].as_py() or file
-            yield file, batch["line"][start:end]
-
-
-def _bytes_of(lines: pa.Array) -> pa.Buffer:
-    everything = pa.ListArray.from_arrays([0, len(lines)], lines)
-    return pc.binary_join(everything, pa.scalar(b"", lines.type))[0].as_buffer()
-
-
-def write_files(batches: Iterable[pa.RecordBatch], folder: str, header: bytes) -> Iterator[pa.RecordBatch]:
-    """Write one part of a sheet from each line that ``opens`` one, and yield a row about each part.
-
-    A file gets its name only when it is whole, so a repeated task can't leave half of one behind.
-    """
-    file_system, root = FileSystem.from_uri(arrow_uri(folder))
-    written = []
-    for file, runs in groupby(_runs(batches), itemgetter(0)):
-        name, rows = sheet_name(file["task_id"], file["report_name"]), 0
-        file_system.create_dir(f"{root}/{name}")
-        draft = f"{root}/{name}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as stream:
-            stream.write(header if file["part"] == 1 else b"")
-            for _, lines in runs:
-                stream.write(_bytes_of(lines))
-                rows += len(lines)
-        file_system.move(draft, f"{root}/{name}/part-{file['part']:05}.csv")
-        written.append({**file, "rows": rows, "path": f"{folder}/{name}"})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+    return name.decode(errors="ignore")
+
+
+def sheet_name(task_id: int, report_name: str) -> str:
+    """A safe name that is unique to the task."""
+    return f"{task_id} {safe_name(report_name)}".strip()
+
+
+class SheetWriter(NamedFileWriter):
+    """A section is one part of a sheet, and its chunks are the lines."""
+
+    def file_name(self, section: dict) -> str:
+        folder = sheet_name(section["task_id"], section["report_name"])
+        return f"{section['sheet']}/{folder}/part-{section['part']:05}.csv"
+
+    def encode(self, runs: Iterator[Run], stream: pa.NativeFile) -> None:
+        for _, lines in runs:
+            stream.write(joined(lines))
+
+
+class SheetFiles(DataSource):
+    """The data source that writes delimited reports."""
+
+    def writer(self, schema: StructType, overwrite: bool) -> SheetWriter:
+        return SheetWriter(self.options)

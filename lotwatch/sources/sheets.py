@@ -66,17 +66,22 @@ class SheetError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of sheet. Without ``display`` its headers are the plain column names."""
+    """One kind of sheet. Its headers are its ``labels``, the display names or, without ``display``, the plain ones.
+
+    ``title`` is what readers see it called, if that isn't its name.
+    """
 
     name: str
     columns: tuple[str, ...]
     separator: str = ","
     display: bool = True
+    title: str = ""
+    labels: tuple[str, ...] = ()
 
     @property
     def headers(self) -> list[str]:
         """The cells of the first line."""
-        return [DISPLAY_NAMES[column] if self.display else column for column in self.columns]
+        return list(self.labels) or [DISPLAY_NAMES[column] if self.display else column for column in self.columns]
 
     @property
     def options(self) -> Mapping[str, str]:

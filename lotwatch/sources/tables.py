@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.sheets import read_task_sheet
+from lotwatch.sources.task_workbook import JOB_SHEETS, is_workbook, read_job_tasks
 
 TASK_TABLES = ("compare_tasks", "category_tasks", "detail_tasks", "oil_tasks")
 
@@ -14,7 +15,7 @@ TASK_TABLES = ("compare_tasks", "category_tasks", "detail_tasks", "oil_tasks")
 class Tables:
     """Tables kept as ``<folder>/<name>.parquet``, each either one file or a folder of files.
 
-    If a job is given a ``task_sheet``, that hand-edited file takes the place of the job's task table.
+    If a job is given a ``task_sheet``, that hand-edited workbook or delimited file takes the place of its task table.
     """
 
     spark: SparkSession
@@ -26,6 +27,13 @@ class Tables:
             return read_task_sheet(self.spark, self.task_sheet, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def tasks(self, job: str) -> DataFrame:
+        """All tasks of one job, active or not. Of a workbook, only that job's sheet is read."""
+        if self.task_sheet and is_workbook(self.spark, self.task_sheet):
+            return read_job_tasks(self.spark, self.task_sheet, job)
+        tasks = self[JOB_SHEETS[job][0]]
+        return tasks.where(tasks["job"] == job) if "job" in tasks.columns else tasks
+
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
         """The table as a stream of its files, in the order of their arrival."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -7,7 +7,8 @@ from lotwatch.functions.dates import utc_date
 from lotwatch.functions.text import or_default
 from lotwatch.operators.feed import OfferFeed, clean_offers
 from lotwatch.operators.joins import join_by
-from lotwatch.sources.journal import DateSpan, publish
+from lotwatch.sources.journal import DateSpan, Journal, publish
+from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.snapshots import PARTITION_COLUMNS
 from lotwatch.sources.storage import materialize
 from lotwatch.sources.tables import Tables
@@ -26,6 +27,25 @@ WORD_SCHEMA = f"scrape_id bigint, word int, captured_at timestamp, day date, {CO
 WINDOW_SCHEMA = f"window_start timestamp, day date, {COUNT_SCHEMA}"
 
 
+class OfferArchive(ScrapeStreamJob):
+    """File raw offers, unchanged, under the capture date of their scrape, so that jobs can read single dates."""
+
+    def __init__(self, tables: Tables, output: str):
+        super().__init__(tables, output)
+        schema = f"{SCHEMAS['offers_raw']}, capture_date date"
+        self.store = Journal(tables.spark, f"{output}/offers", schema, ["capture_date"], OFFER_KEY)
+
+    def arrivals(self) -> DataFrame:
+        return self.tables.stream("offers_raw")
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        dates = self.tables["scrapes"].select("scrape_id", utc_date("captured_at").alias("capture_date"))
+        self.store.append(join_by(batch, dates, ["scrape_id"]), label)
+
+    def result(self) -> DataFrame:
+        return self.store.read()
+
+
 class OfferIngest(ScrapeStreamJob):
     """Clean offers into a store split by date and region; offers still without a header are listed apart.
 

@@ -37,3 +37,9 @@ MARKET = "Рынок"
 # Statuses recorded in place of a contact.
 SOLD = "автомобиль продан"
 LOOKUP_FAILED = "ошибка при получении номера"
+
+# The fills of a workbook's cells: the client's own rows, and the price gaps of cheaper and of dearer rivals.
+CLIENT_FILL = "DEE6EF"
+CHEAPER_FILL = "E0C2CD"
+DEARER_FILL = "DDE8CB"
+FILLS = (CLIENT_FILL, CHEAPER_FILL, DEARER_FILL)

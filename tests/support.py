@@ -109,6 +109,13 @@ def read_sheet(path: Path, separator: str = ",") -> list[list[str]]:
     return list(csv.reader(io.StringIO(text, newline=""), delimiter=separator))
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """Run a query without shuffles, and count the rows that its scan of files has to decode."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

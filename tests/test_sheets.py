@@ -11,9 +11,10 @@ import pytest
 from lotwatch.plans.lookups import collected_file_import
 from lotwatch.plans.tasks import jobs_from_sheets, task_sheet_check
 from lotwatch.sources.journal import read_published
+from lotwatch.sources.locations import Location, arrow_uri
 from lotwatch.sources.reports import Reports
 from lotwatch.sources.schemas import SCHEMAS, column_names
-from lotwatch.sources.sheet_files import arrow_uri, sheet_name, write_files
+from lotwatch.sources.sheet_files import SheetWriter, sheet_name
 from lotwatch.sources.sheets import Layout, SheetError, read_task_sheet
 from lotwatch.sources.tables import TASK_TABLES
 from tests.support import assert_same_rows, read_sheet, table_rows, values_of, write_tables
@@ -61,18 +62,19 @@ def test_a_long_sheet_is_one_sheet_of_ordered_parts_and_a_new_edition_replaces_i
 
 
 def test_a_task_that_dies_midway_shows_no_file_and_can_be_repeated(tmp_path):
-    opens = dict(task_id=1, report_name="name", part=1)
-    lines = pa.record_batch({"opens": [opens, None], "line": [b"row\n"] * 2})
+    opens = dict(sheet="offers", task_id=1, report_name="name", part=1)
+    lines = pa.record_batch({"opens": [opens, None], "chunk": [b"header\nrow\n", b"row\n"]})
+    writer = SheetWriter({"job": "1", **Location(f"file:{tmp_path}").as_options()})
 
     def dying():
         yield lines
         raise ConnectionError
 
     with pytest.raises(ConnectionError):
-        list(write_files(dying(), f"file:{tmp_path}", b"header\n"))
+        writer.write(dying())
+    attempts = [writer.write(iter([lines[:1], lines[1:]])) for _ in range(2)]
     assert not list(tmp_path.rglob("*.csv"))
-    for _ in range(2):
-        list(write_files([lines[:1], lines[1:]], f"file:{tmp_path}", b"header\n"))
+    writer.commit(attempts[:1])
     assert [read_sheet(path) for path in tmp_path.rglob("*.csv")] == [[["header"], ["row"], ["row"]]]
 
 
