@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
 
+from lotwatch.llm.html_layout import FURNITURE_TAGS, HEADING_TAGS, Block, Element, place_blocks, read_names
+
 BLOCK = pa.struct(
     [
         ("text", pa.string()),
@@ -16,21 +17,17 @@ BLOCK = pa.struct(
         ("heading", pa.bool_()),
         ("parent", pa.int32()),
         ("zone", pa.string()),
+        ("doubtful", pa.bool_()),
+        ("headline", pa.bool_()),
     ]
 )
-# Where a block stands: in the page's marked article, in or around its furniture, or on a page that marks no article.
-ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
-# The ways in which an element can claim to be the article, as bits.
-BY_NAME, BY_TAG = 1, 2
 
 # HTML elements by what they do to text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BLOCK_TAGS = HEADING_TAGS | FURNITURE_TAGS | frozenset(
+BLOCK_TAGS = HEADING_TAGS.union(FURNITURE_TAGS) | frozenset(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption figure hr li main ol p
     pre section summary table td th tr ul""".split()
 )
@@ -44,49 +41,16 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Words by which sites commonly name furniture and articles in a class, an id or a role.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
-)
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
-class _Element:
-    """``box`` is the nearest block element, and ``claim`` how this one or an ancestor claims to be the article."""
-
-    tag: str
-    number: int = 0
-    parent: "_Element | None" = None
-    box: "_Element | None" = None
-    unseen: bool = False
-    link: bool = False
-    furniture: bool = False
-    claim: int = 0
-    chars: int = 0
-    holds_lead: bool = False
-
-
-@dataclass
-class _Block:
-    element: _Element
-    pieces: list[str] = field(default_factory=list)
-    link_chars: int = 0
-    chars: int = 0
-
-
 class _Segmenter(HTMLParser):
     def __init__(self):
         super().__init__()
-        root = _Element("")
+        root = Element("")
         root.box = root.parent = root
         self.elements, self.current, self.open_tags = [root], root, Counter()
-        self.blocks: list[_Block] = []
+        self.blocks: list[Block] = []
         self.block, self.after_break = None, False
 
     def handle_starttag(self, tag, attrs):
@@ -102,18 +66,14 @@ class _Segmenter(HTMLParser):
 
     def _open(self, tag: str, attributes: dict) -> None:
         parent = self.current
-        element = _Element(tag, len(self.elements), parent, parent.box, parent.unseen or tag in UNSEEN_TAGS)
-        element.link, element.claim = parent.link or (tag == "a" and "href" in attributes), parent.claim
+        element = Element(tag, len(self.elements), parent, parent.box, parent.article)
+        element.unseen, element.named_article = parent.unseen or tag in UNSEEN_TAGS, parent.named_article
+        element.link = parent.link or (tag == "a" and "href" in attributes)
         if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or ""):
             element.unseen = True
         if tag in BLOCK_TAGS:
-            naming = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-            names = [name.lower() for name in NAME_WORD.findall(naming)]
             element.box = element
-            element.furniture = tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
-            element.claim |= BY_TAG if tag == "article" else 0
-            element.claim |= BY_NAME if tag == "main" or not ARTICLE_NAMES.isdisjoint(names) else 0
-            element.holds_lead = tag in ("h1", "main")
+            read_names(element, attributes)
         self.elements.append(element)
         self.current = element
         self.open_tags[tag] += 1
@@ -131,12 +91,11 @@ class _Segmenter(HTMLParser):
         if self.current.unseen or not (chars or self.block):
             return
         if not self.block:
-            self.block = _Block(self.current.box)
+            self.block = Block(self.current.box)
             self.blocks.append(self.block)
         self.block.pieces.append(data)
         self.block.chars += chars
         self.block.link_chars += chars * self.current.link
-        self.current.chars += chars
         self.after_break = self.after_break and not chars
 
     def parse_marked_section(self, i, report=1):
@@ -144,41 +103,15 @@ class _Segmenter(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-def _spread_furniture(elements: list[_Element]) -> None:
-    """Hand the furniture mark down, but not from a wrapper such as "has-sidebar" that holds most of the page."""
-    root, *others = elements
-    for element in reversed(others):
-        element.parent.chars += element.chars
-        element.parent.holds_lead |= element.holds_lead
-    for element in others:
-        wrapper = element.holds_lead and 2 * element.chars > root.chars
-        headline = element.tag == "h1" and element.claim & BY_TAG and not element.parent.parent.furniture
-        element.furniture = not headline and (element.parent.furniture or (element.furniture and not wrapper))
-
-
-def _credible_claim(blocks: list[_Block]) -> int:
-    """The firmest claim to be the article that covers the headline or a third of the prose; 0 if there is none."""
-    prose = [(block.element, block.chars - block.link_chars) for block in blocks if not block.element.furniture]
-    for claim in (BY_TAG, BY_NAME):
-        inside = [(element, chars) for element, chars in prose if element.claim & claim]
-        has_headline = len(inside) > 1 and any(element.tag == "h1" for element, _ in inside)
-        if has_headline or 3 * sum(chars for _, chars in inside) > sum(chars for _, chars in prose):
-            return claim
-    return 0
-
-
 def page_blocks(html: str, stop_words: frozenset[str]) -> list[tuple]:
     """A page's visible blocks in order, with the fields of ``BLOCK``. Two line breaks in a row end a block."""
     segmenter = _Segmenter()
     segmenter.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     segmenter.close()
-    _spread_furniture(segmenter.elements)
-    claim, rows = _credible_claim(segmenter.blocks), []
-    for block in segmenter.blocks:
+    rows = []
+    for block, place in zip(segmenter.blocks, place_blocks(segmenter.elements, segmenter.blocks)):
         element, text = block.element, " ".join("".join(block.pieces).split())
-        outside = element.furniture or (claim and not element.claim & claim)
-        zone = FURNITURE if outside else ARTICLE if claim else UNMARKED
         words = text.lower().split(" ")
         counts = block.link_chars, len(words), sum(map(stop_words.__contains__, words))
-        rows.append((text, *counts, element.tag in HEADING_TAGS, element.parent.box.number, zone))
+        rows.append((text, *counts, element.tag in HEADING_TAGS, element.parent.box.number, *place))
     return rows

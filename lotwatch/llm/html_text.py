@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from lotwatch.llm import arrays
 from lotwatch.llm.corpus import whole_text
-from lotwatch.llm.html_blocks import ARTICLE, BLOCK, FURNITURE, page_blocks
+from lotwatch.llm.html_blocks import BLOCK, page_blocks
+from lotwatch.llm.html_layout import ARTICLE, FURNITURE
 
 # The commonest function words of English, German, French, Spanish and Russian.
 STOP_WORDS = frozenset(
@@ -43,14 +44,20 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def label(self, block: Column) -> Column:
-        """The label of one block by itself. Inside a marked article, lacking stop words only makes it ambiguous."""
+        """The label of one block by itself. Inside a marked article, lacking stop words only makes it ambiguous.
+
+        Under a name that might be furniture's, even good prose needs a good neighbour, and other text needs two.
+        """
         length, in_article = F.length(block["text"]), block["zone"] == ARTICLE
         stop_density = block["n_stop_words"] / block["n_words"]
         link_limit = F.when(in_article, self.max_link_density_in_article).otherwise(self.max_link_density)
+        is_prose = (length >= self.long_length) & (stop_density >= self.high_stop_density)
         return (
-            F.when(block["link_chars"] > link_limit * length, BAD)
+            F.when(block["headline"], NEEDS_ONE)
+            .when(block["link_chars"] > link_limit * length, BAD)
             .when(~in_article & block["text"].contains("©"), BAD)
-            .when((length >= self.long_length) & (stop_density >= self.high_stop_density), GOOD)
+            .when(block["doubtful"], F.when(is_prose, NEEDS_ONE).otherwise(NEEDS_BOTH))
+            .when(is_prose, GOOD)
             .when(in_article | block["heading"], NEEDS_ONE)
             .when(length < self.short_length, NEEDS_BOTH)
             .when(stop_density >= self.low_stop_density, NEEDS_ONE)
@@ -71,7 +78,7 @@ def _first_pass(blocks: DataFrame, rules: BlockRules) -> DataFrame:
 
     def beside_lead(block: Column, label: Column) -> Column:
         sibling = F.col("lead.possible") & (block["parent"] == F.col("lead.parent"))
-        plain = (block["link_chars"] == 0) & ~block["text"].contains("©")
+        plain = (block["link_chars"] == 0) & ~block["text"].contains("©") & ~block["doubtful"]
         is_lead = sibling & (label != BAD) & (F.length(block["text"]) == F.col("lead.length"))
         return F.when(is_lead | (label == GOOD), GOOD).when(sibling & plain, NEEDS_ONE).otherwise(label)
 
@@ -93,8 +100,8 @@ def _second_pass(labels: Column, edge: Column) -> Column:
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each page's article: its good blocks, headline included, line by line.
 
-    Menus, adverts, comments and other furniture that the markup names are left out before the rules apply, so an
-    advert in mid-article doesn't cut it in two. The borders of a marked article count as good neighbours, those of a
+    Menus, adverts, comments and other furniture that the markup plainly names are left out before the rules apply, so
+    an advert in mid-article doesn't cut it in two. The borders of a marked article count as good neighbours, those of a
     page as bad ones.
 
     There is a result for every row, repeated ones and those with null ids too. Null or empty HTML, and a page without

@@ -1,6 +1,7 @@
 """Main-text extraction. All pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwatch.llm import jobs
-from lotwatch.llm.html_blocks import page_blocks
+from lotwatch.llm.html_blocks import BLOCK, page_blocks
 from lotwatch.llm.html_text import STOP_WORDS, extract_main_text
 from tests.llm.support import frame
 from tests.support import table_rows, values_of
@@ -19,8 +20,33 @@ OTHER = "Die Fähre ist nicht mit der Flut gekommen, und die Leute auf dem Kai r
 MEDIUM = "It is the first of the boats that the town has had in all of its years."
 KEYWORDS = "ferries islands tickets timetables harbours cabins weather luggage bicycles discounts"
 MENU = '<div><a href="/">Home</a> | <a href="/news">All of the news</a> | <a href="/shop">Shop</a></div>'
+STORY, TOLD = f"<p>{LONG}</p><p>End.</p>", f"Late\n{LONG}\nEnd."
+COMMENTS = f"<div class='comments'><h2>Comments</h2>{f'<p>{OTHER}</p>' * 9}</div>"
+LAYOUTS = {
+    "a category like furniture": f"<article class='post category-social-media'><h2>Late</h2>{STORY}</article>",
+    "a tag like furniture": f"<article class='post tag-cookies'><h1>Late</h1>{STORY}</article>{COMMENTS}",
+    "a furniture word on the article": f"<article class='sponsored'><header><h2>Late</h2></header>{STORY}</article>",
+    "a qualified wrapper": f"<div class='layout has-sidebar'><article><h1>Late</h1>{STORY}</article></div>{COMMENTS}",
+    "a wrapper without an article": f"<div class='sidebar-layout'><h1>Late</h1>{STORY}</div>{COMMENTS}",
+    "a page-wide form": f"<form><nav>{MENU}</nav><div><h2>Late</h2>{STORY}</div>{COMMENTS}</form>",
+    "a page-wide form with an article": f"<form>{MENU}<article><h2>Late</h2>{STORY}</article></form>",
+    "a linked headline": f"<article><h1><a href='/late'>Late</a></h1>{STORY}</article>",
+    "a linked headline without an article": f"{MENU}<div><h1><a href='/late'>Late</a></h1>{STORY}</div>",
+    "longer teasers": f"<article><h2>More</h2><p>{OTHER * 3}</article><article><h1>Late</h1>{STORY}</article>",
+    "teasers round a plain story": f"<article><p>{OTHER}</article><div><h1>Late</h1>{STORY}</div><article>x</article>",
+    "a nested comment": f"<article><h2>Late</h2>{STORY}<article><p>{OTHER * 3}</p></article></article>",
+    "unmarked comments": f"<article><h2>Late</h2>{STORY}</article><div>{f'<p>{OTHER}</p>' * 9}</div>",
+    "an unclosed menu": f"<nav>{MENU}<article><h1>Late</h1>{STORY}</article>",
+}
 
 CASES = {
+    **{name: (page, TOLD) for name, page in LAYOUTS.items()},
+    "ids that repeat a heading": (
+        f"<article><h1>Late</h1><h2 id='social-impact'>Impact</h2><p>{LONG}</p>"
+        "<section id='related-work'><h2>Work</h2><p>None.</p></section><div id='related-posts'>More</div></article>",
+        f"Late\nImpact\n{LONG}\nWork\nNone.",
+    ),
+    "only furniture": (f"<div id='cookie-notice'>{LONG}</div>{COMMENTS}<aside><article>{LONG}</article></aside>", ""),
     "null": (None, ""),
     "empty": ("", ""),
     "only a menu": (MENU, ""),
@@ -94,3 +120,43 @@ def test_sample_pages_give_exactly_their_articles(spark, medium_data):
         text = "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert values_of(jobs.page_texts(spark, medium_data), "page_id", "url", "text", "n_chars") == sorted(expected)
+
+
+def label_alone(block):
+    length, density, marked = len(block["text"]), block["n_stop_words"] / block["n_words"], block["zone"] == "article"
+    if block["headline"]:
+        return "one"
+    if block["link_chars"] > (0.6 if marked else 0.3) * length or ("©" in block["text"] and not marked):
+        return "bad"
+    if length >= 150 and density >= 0.2:
+        return "one" if block["doubtful"] else "good"
+    if (marked or block["heading"]) and not block["doubtful"]:
+        return "one"
+    return "both" if length < 60 or block["doubtful"] else "one" if density >= 0.12 else "bad"
+
+
+def both_passes(page):
+    blocks = [dict(zip(BLOCK.names, row)) for row in page_blocks(page, STOP_WORDS)]
+    blocks = [block | {"label": label_alone(block)} for block in blocks if block["zone"] != "furniture"]
+    leads = [(one["label"] == "good", len(one["text"]), one["parent"]) for one in blocks if one["label"] != "bad"]
+    for block in (block for block in blocks if leads and block["parent"] == max(leads)[2] and block["label"] != "good"):
+        if block["label"] != "bad" and len(block["text"]) == max(leads)[1]:
+            block["label"] = "good"
+        elif not (block["link_chars"] or "©" in block["text"] or block["doubtful"]):
+            block["label"] = "one"
+    labels = [block["label"] for block in blocks]
+    for place, block in enumerate(blocks):
+        edge = "good" if block["zone"] == "article" else "bad"
+        ways = [*labels[place::-1], edge], [*labels[place:], edge]
+        between_good = all(next(label for label in way if label in ("good", "bad")) == "good" for way in ways)
+        if between_good or any(next(label for label in way if label != "one") == "good" for way in ways):
+            yield block["text"]
+
+
+def test_both_passes_equal_plain_loops_on_generated_pages(spark):
+    texts = [LONG, OTHER, MEDIUM, KEYWORDS, "Yes.", "© Town", f"<a href=x>{MEDIUM}</a> {MEDIUM}"]
+    parts = [*(f"<{tag}>{text}</{tag}>" for text in texts for tag in ("p", "h2")), "<h1>Late</h1>", MENU, "<article>"]
+    parts += ["<div>", "<div>", "</div>", "</div>", "</div>", "<div id='social-life'>", "<div class='ad'>"]
+    pages = ["".join(random.Random(seed).choices(parts, k=14)) for seed in range(600)]
+    found = extract_main_text(frame(spark, page_id=pa.array(range(600)), url=pa.array(pages), html=pa.array(pages)))
+    assert values_of(found, "page_id", "text") == [(n, "\n".join(both_passes(page))) for n, page in enumerate(pages)]
