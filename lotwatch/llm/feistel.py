@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 ROUNDS = 10
 MIN_KEY_BYTES = 16
+BLOCK_CHARACTERS = 1024
 
 
 def character_classes(*alphabets: str) -> dict[str, str]:
@@ -54,7 +55,11 @@ class Permutation:
         """Permute the strings that have the same class of character at every place, and the same ``kind``.
 
         Characters without a class stay and don't affect the others, so spellings of one value stay linked.
+        A very long string is permuted block by block, each keeping its kind, so that the work stays linear.
         """
+        if len(value) > BLOCK_CHARACTERS:
+            blocks = {at: value[at : at + BLOCK_CHARACTERS] for at in range(0, len(value), BLOCK_CHARACTERS)}
+            return "".join(self.text(block, classes, f"{tweak} {at}", kind) for at, block in blocks.items())
         places = [(place, classes[character]) for place, character in enumerate(value) if character in classes]
         number, size = 0, 1
         for place, alphabet in reversed(places):

@@ -1,7 +1,5 @@
 """The corpus operators as jobs: each takes a session and a data folder, and works on a whole table."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +26,6 @@ FOLDS = 5
 PSEUDONYM_KEY_SETTING = "spark.lotwatch.pseudonymSecret"
 TRIAL_KEY = "a public key for trial runs only"
 
-log = logging.getLogger(__name__)
-
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of those that it keeps."""
@@ -77,15 +73,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with pseudonyms for its personal data, under the key in ``spark.lotwatch.pseudonymSecret``."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
-    if key == TRIAL_KEY:
-        log.warning("%s isn't set, so anyone can undo these pseudonyms.", PSEUDONYM_KEY_SETTING)
+def _pseudonymised(spark: SparkSession, folder: str, key: str | None) -> DataFrame:
+    if not key:
+        raise ValueError(f"Set {PSEUDONYM_KEY_SETTING} to a secret key: whoever knows the key can undo the pseudonyms.")
     rewritten = pseudonymise(read_table(spark, folder, "documents"), key.encode())
     return rewritten.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), "spans")
 
 
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data. It needs a key in ``spark.lotwatch.pseudonymSecret``."""
+    return _pseudonymised(spark, folder, spark.conf.get(PSEUDONYM_KEY_SETTING, None))
+
+
+def pseudonym_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``pseudonymised_documents`` would replace, under a public key. Anyone can undo it, so it hides nothing."""
+    return _pseudonymised(spark, folder, TRIAL_KEY)
+
+
 def document_token_counts(
     spark: SparkSession, folder: str, *, cache: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -136,7 +140,7 @@ JOBS = (
     near_duplicates,
     page_texts,
     benchmark_contamination,
-    pseudonymised_documents,
+    pseudonym_preview,
     document_token_counts,
     toxicity_scores,
     repeated_byte_removal,

@@ -18,24 +18,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lotwatch.llm import arrays, date_styles
+from lotwatch.llm.alphabets import MARKS, UNSPACED, Alphabets, has_other_case
 from lotwatch.llm.corpus import ids_and_texts
 from lotwatch.llm.feistel import DIGITS, Permutation, character_classes
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-# Letters stand in for those of their own alphabet: plain Latin, accented Latin or Cyrillic.
-LETTERS = (string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý", "абвгдеёжзийклмнопрстуфхцчшщъыьэюя")
-ALPHANUMERIC = character_classes(string.digits, *LETTERS, *map(str.upper, LETTERS))
+ALPHANUMERIC = Alphabets()
 HEXADECIMAL = character_classes(string.digits, "abcdef", "ABCDEF")
 BASE_32 = character_classes(string.ascii_uppercase, "234567", "0189")
 
 SECRET_LABEL = r"""(?i:api[_-]?key|passwd|password|secret|token)["']? ?[=:] ?["']?"""
+ENDS_SECRET = rf"""\s"'`<>«»“”{UNSPACED}"""
+SECRET_VALUE = rf"(?=[^{ENDS_SECRET}=:0-9]*[0-9])[^{ENDS_SECRET}]{{7,}}[^{ENDS_SECRET}.,;:)\]}}。，]"
+# A letter or digit that would make a value beside it part of a longer word.
+ATTACHED = rf"[^\W_{UNSPACED}]"
+NAME_SIGN = rf"(?:[^\W{UNSPACED}]|[.%+-]|(?![{UNSPACED}])[{MARKS}])"
+MAILBOX = rf"(?<!{NAME_SIGN}){NAME_SIGN}+|(?<![{UNSPACED}])[{UNSPACED}]+"
+TRUNK_PHONE = r"8[ -]?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}"
+# The countries whose IBANs have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 # What each kind of value looks like. Where two could start at one place, the earlier kind is taken.
 SHAPES = {
-    "email": r"(?<![.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}",
+    "email": rf"(?:{MAILBOX})@(?:[\w{MARKS}-]+\.)+(?:[A-Za-z]{{2,}}|(?:[^\W\d_]|[{MARKS}]){{2,}})",
     "access_key": r"A[KS]IA[A-Z0-9]{16}",
-    "secret": SECRET_LABEL + r"(?=[\w+/-]{0,255}[0-9])[\w+/-]{8,256}",
-    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
-    "phone": r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}",
+    "secret": SECRET_LABEL + SECRET_VALUE,
+    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+    "phone": "|".join(
+        [
+            r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}",
+            r"\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}",
+            TRUNK_PHONE,
+        ]
+    ),
     "card": r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "date": date_styles.SHAPE,
@@ -43,7 +78,7 @@ SHAPES = {
     "ipv6": r"[23][0-9a-fA-F]{3}(?:::?[0-9a-fA-F]{1,4}){1,7}",
 }
 ANY_SHAPE = "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items())
-CANDIDATE = re.compile(rf"(?<![^\W_])(?<![0-9]\.)(?:{ANY_SHAPE})(?:(?![^\W_]|\.[0-9])|(?=T[0-9]{{2}}:))")
+CANDIDATE = re.compile(rf"(?<!{ATTACHED})(?<![0-9]\.)(?:{ANY_SHAPE})(?:(?!{ATTACHED}|\.[0-9])|(?=T[0-9]{{2}}:))")
 # Every shape holds one of these, so texts without any needn't be searched.
 TELLTALE = "[0-9@]|A[KS]IA"
 
@@ -73,9 +108,23 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02}"
 
 
+def _iban_in(value: str) -> str:
+    """The valid IBAN that a match starts with, or ''. Its country's length tells it from an amount that follows."""
+    length = IBAN_LENGTHS.get(value[:2], len(value))
+    end = length + (length - 1) // 4
+    readings = [value[:end], value] if value[end : end + 1] == " " else [value]
+    return next((iban for iban in readings if iban[2:4] == _iban_check(iban[:2], iban[4:])), "")
+
+
 def _iban(value: str, permute: Permutation) -> str | None:
-    country, account = value[:2], permute.text(value[4:], ALPHANUMERIC, f"iban {value[:2]}")
-    return country + _iban_check(country, account) + account if value[2:4] == _iban_check(country, value[4:]) else None
+    def completed(account: str) -> str:
+        return value[:2] + _iban_check(value[:2], account) + account
+
+    def read_length(account: str) -> int:
+        return len(_iban_in(completed(account)))
+
+    iban = _iban_in(value)
+    return completed(permute.text(iban[4:], ALPHANUMERIC, f"iban {value[:2]}", read_length)) if iban else None
 
 
 def _is_issued_ssn(value: str) -> bool:
@@ -89,7 +138,7 @@ def _ssn(value: str, permute: Permutation) -> str | None:
 
 def _phone(value: str, permute: Permutation) -> str:
     """The start of the country code stays, so a North American number is linked with and without its ``+1``."""
-    code = re.match(r"\+[17]|\+[0-9]{1,2}|", value)[0]
+    code = value[0] if re.fullmatch(TRUNK_PHONE, value) else re.match(r"\+[17]|\+[0-9]{1,2}|", value)[0]
     return code + permute.text(value[len(code) :], DIGITS, "phone", lambda number: _digits(number)[0] < "2")
 
 
@@ -128,7 +177,7 @@ def _ipv6(value: str, permute: Permutation) -> str | None:
 def _email(value: str, permute: Permutation) -> str:
     """The top-level domain and the places of capitals stay; capitals don't affect the other letters."""
     name, dot, top = value.rpartition(".")
-    small = "".join(character.lower() if character in ALPHANUMERIC else character for character in name)
+    small = "".join(character.lower() if has_other_case(character) else character for character in name)
     other = permute.text(small, ALPHANUMERIC, f"email {top.lower()}")
     return "".join(new if old == low else new.upper() for old, low, new in zip(name, small, other)) + dot + top
 
@@ -172,7 +221,8 @@ def _rewrite(text: str, permute: Permutation) -> tuple[str, list[tuple]]:
             continue
         pieces += [text[copied : found.start()], other]
         start = length + found.start() - copied
-        length, copied, position = start + len(other), found.end(), found.end()
+        length = start + len(other)
+        copied = position = found.start() + len(other) if found.lastgroup == "iban" else found.end()
         spans.append((found.lastgroup, start, length))
     return "".join([*pieces, text[copied:]]), spans
 
@@ -195,9 +245,9 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
 
     Replaced are card numbers that pass the Luhn check, IBANs with the right check digits, issuable US social security
     numbers, IPv4 and global IPv6 addresses, dates from 1900 to 2099 in digits or with an English month, phone numbers,
-    e-mail addresses, cloud access keys, and passwords or tokens after their label. Look-alikes that fail validation
-    stay as they are. As in any permutation, a value is its own pseudonym once in as many cases as its format has
-    values.
+    e-mail addresses in any script, cloud access keys, and labelled passwords or tokens of eight or more characters with
+    a digit. Look-alikes that fail validation stay as they are. As in any permutation, a value is its own pseudonym once
+    in as many cases as its format has values.
 
     Every row is treated by itself, with or without an id. A null text becomes empty.
     """
