@@ -52,9 +52,9 @@ def _as_group(winner: Column, size: Column) -> list[Column]:
 
 
 def _groups(fingerprints: DataFrame, counted: Column) -> DataFrame:
-    """Per digest, the winner and the number of rows for which ``counted`` holds."""
-    by_digest = fingerprints.where("doc_id IS NOT NULL").groupBy("digest")
-    reduced = by_digest.agg(F.min(_merit("doc_id", "n_chars")).alias("winner"), F.count_if(counted).alias("size"))
+    """Per digest, the winner and the number of the rows for which ``counted`` holds; without any, no winner."""
+    winner = F.min(F.when(counted, _merit("doc_id", "n_chars"))).alias("winner")
+    reduced = fingerprints.where("doc_id IS NOT NULL").groupBy("digest").agg(winner, F.count_if(counted).alias("size"))
     return reduced.select(_as_group(F.col("winner"), F.col("size")))
 
 
@@ -142,10 +142,10 @@ class DigestIndex:
 
 
 def _decide(fingerprints: DataFrame, index: DigestIndex) -> DataFrame:
-    """Members of the index compete with their slot's winner; the others form groups of their own."""
+    """Indexed rows take their winner from their slot. Arrivals compete with it, or form groups of their own."""
     found = index.look_up(_groups(fingerprints, ~F.col("indexed")), fingerprints.count())
-    own, stored = _merit("keep_id", "keep_chars"), _merit("slot.keep_id", "slot.keep_chars")
-    member = F.isnotnull("slot")
+    own = F.when(F.col("group_size") > 0, _merit("keep_id", "keep_chars"))
+    stored, member = _merit("slot.keep_id", "slot.keep_chars"), F.isnotnull("slot")
     size = F.col("group_size") + F.when(member, F.col("slot.group_size")).otherwise(0)
     winners = found.select(_as_group(F.when(member, F.least(own, stored)).otherwise(own), size))
     named = F.isnotnull("doc_id")

@@ -1,5 +1,7 @@
 """The perfect hash, the stored index, and the decisions made with them."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +69,19 @@ def test_arrivals_meet_the_stored_winners_also_in_lanes(spark, index, monkeypatc
 def test_nothing_is_dropped_for_a_winner_whose_bytes_have_changed(spark, index):
     with pytest.raises(ValueError, match="document 1 should have the text of document 10"):
         deduplicate_arrivals(documents(spark, [(10, "ab")]), documents(spark, [(1, "edited")]), index)
+
+
+def test_decisions_equal_a_comparison_of_all_pairs(spark):
+    rows = [(n, "".join(random.Random(n).choices("aé \n", k=n % 7))) for n in range(300)]
+    expected = []
+    for doc_id, text in rows:
+        equal = [(-len(other), number) for number, other in rows if "".join(other.split()) == "".join(text.split())]
+        expected.append((doc_id, min(equal)[1], len(equal), min(equal)[1] == doc_id))
+    assert values_of(find_exact_duplicates(documents(spark, rows)), *DECISION) == expected
+
+
+def test_the_history_gets_its_winners_from_the_index_alone(spark, monkeypatch):
+    build = DigestIndex.of_groups
+    monkeypatch.setattr(DigestIndex, "of_groups", lambda groups: build(groups.where("keep_id != 1")))
+    decisions = find_exact_duplicates(documents(spark, HISTORY), is_history=F.lit(True))
+    assert values_of(decisions, "doc_id", "keep_id") == [(1, None), (2, None), (3, 3), (4, 4)]
