@@ -51,16 +51,13 @@ ENTRIES_AT_ONCE = 100_000
 class Training:
     """How the classifier is fitted.
 
-    At most ``max_documents`` labelled documents are used, chosen by a hash of their ids, and the ``max_pairs``
-    commonest kinds of counterfactual pair. Only their places among ``max_features`` features reach the fitting step.
+    At most ``max_documents`` labelled documents are used, chosen by a hash of their ids, with all their sentences.
     A feature must be ``min_lift`` times as common in toxic texts as in others, with a likelihood-ratio statistic of
     ``min_evidence``. ``pairing`` is the cost of a pair's squared difference in log odds, against the log loss of one
     document; 0 gives a plain classifier.
     """
 
     max_documents: int = 100_000
-    max_pairs: int = 100_000
-    max_features: int = 4096
     min_lift: float = 2.0
     min_evidence: float = 12.0
     pairing: float = 1.0
@@ -69,10 +66,6 @@ class Training:
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
-    def __post_init__(self):
-        if self.max_features > np.iinfo(np.int16).max:
-            raise ValueError("Features are numbered in 15 bits.")
-
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and of its stems, its first few bytes, each with the number of the word."""
@@ -106,7 +99,7 @@ def _present(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
     text, hashes = _features(texts, vocabulary)
     places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     text, places = _distinct_pairs(text[places >= 0], places[places >= 0])
-    return pa.ListArray.from_arrays(arrays.bounds(np.bincount(text, minlength=len(texts))), places.astype(np.int16))
+    return pa.ListArray.from_arrays(arrays.bounds(np.bincount(text, minlength=len(texts))), places.astype(np.int32))
 
 
 class _Rows:
@@ -166,7 +159,7 @@ class ToxicityModel:
 
 
 def _select_features(examples: DataFrame, n_toxic: int, n_all: int, training: Training) -> np.ndarray:
-    """The features that lean most surely towards the toxic examples, by the G-test."""
+    """The features that surely lean towards the toxic examples, by the G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches, POOL_BYTES):
@@ -186,8 +179,7 @@ def _select_features(examples: DataFrame, n_toxic: int, n_all: int, training: Tr
     evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_all)))
     leans_toxic = toxic * (n_all - n_toxic) > training.min_lift * (texts - toxic) * n_toxic
     telling = totals.where(leans_toxic & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def counterfactual_pairs(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) -> list[tuple[str, str]]:
@@ -210,8 +202,11 @@ def counterfactual_pairs(texts: pa.Array, identity_terms: Sequence[Sequence[str]
     return [(sentence, swapped(sentence, neutral)) for sentence in sentences for neutral in (False, True)]
 
 
-def _feature_changes(examples: DataFrame, vocabulary: np.ndarray, training: Training) -> DataFrame:
-    """The commonest kinds of counterfactual pair: the features ``lost`` and ``gained`` by the swap, and a ``count``."""
+def _pairing_form(examples: DataFrame, vocabulary: np.ndarray, training: Training) -> DataFrame:
+    """The squared score changes of all counterfactual pairs, summed to a quadratic form in the weights.
+
+    A swap changes only features of the identity terms, so those bound the matrix however many pairs there are.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
@@ -219,24 +214,28 @@ def _feature_changes(examples: DataFrame, vocabulary: np.ndarray, training: Trai
                 sides = [_present(pa.array(side), vocabulary) for side in zip(*pairs)]
                 yield pa.record_batch(sides, ["before", "after"])
 
-    pairs = examples.select("text").mapInArrow(pair, "before array<short>, after array<short>").where("before <> after")
-    lost, gained = F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("gained")
-    return pairs.groupBy(lost, gained).count().orderBy(F.desc("count"), "lost", "gained").limit(training.max_pairs)
+    def only_in(side: str, other: str, sign: int) -> str:
+        return f"transform(array_except({side}, {other}), place -> named_struct('place', place, 'sign', {sign}))"
+
+    pairs = examples.select("text").mapInArrow(pair, "before array<int>, after array<int>")
+    kinds = pairs.groupBy(F.expr(f"concat({only_in('before', 'after', 1)}, {only_in('after', 'before', -1)}) AS swap"))
+    entries = kinds.count().withColumn("one", F.explode("swap")).withColumn("other", F.explode("swap"))
+    by_place = entries.groupBy(F.col("one.place").alias("row"), F.col("other.place").alias("column"))
+    return by_place.agg(F.expr("sum(count * one.sign * other.sign) AS value"))
 
 
-def _fit(examples: pa.Table, pairs: pa.Table, n_features: int, training: Training) -> tuple[np.ndarray, float]:
+def _fit(examples: pa.Table, form: pa.Table, n_features: int, training: Training) -> tuple[np.ndarray, float]:
     """Minimise log loss, pairing cost and an elastic net with Adam, keeping the weights at 0 or more."""
     texts = _Rows(examples["features"].chunks)
-    lost, gained = (_Rows(pairs[name].chunks) for name in ("lost", "gained"))
-    n_toxic, n_texts, n_pairs = examples["toxic"].to_numpy(), examples["texts"].to_numpy(), pairs["count"].to_numpy()
+    rows, columns, values = (form[name].to_numpy() for name in ("row", "column", "value"))
+    n_toxic, n_texts = examples["toxic"].to_numpy(), examples["texts"].to_numpy()
     parameters, mean, square = np.zeros((3, n_features + 1))
     weights = parameters[:-1]
     parameters[-1] = np.log((n_toxic.sum() + 1) / (n_texts.sum() - n_toxic.sum() + 2))
     for step in range(1, training.steps + 1):
         error = n_texts * _probability(parameters[-1] + texts.times(weights)) - n_toxic
-        shift = 2 * training.pairing * n_pairs * (lost.times(weights) - gained.times(weights))
         slope = texts.transposed_times(error, n_features) + training.sparsity + training.ridge * weights
-        slope += lost.transposed_times(shift, n_features) - gained.transposed_times(shift, n_features)
+        slope += 2 * training.pairing * np.bincount(rows, values * weights[columns], n_features)
         gradient = np.append(slope, error.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
@@ -255,13 +254,14 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").try_cast("long").alias("toxic"))
     known = known.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(ids_and_texts(documents), "doc_id", "left_semi")
     chosen = materialize_table(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_documents))
     chosen = broadcast_if_small(chosen, training.max_documents * ROW_OVERHEAD_BYTES)
     examples = ids_and_texts(documents).join(chosen, "doc_id")
     n_toxic, n_all = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     vocabulary = _select_features(examples, n_toxic, n_all, training)
 
-    @F.arrow_udf("array<short>")
+    @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_present(part, vocabulary) for part in arrays.text_slices(texts)])
 
@@ -269,8 +269,8 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     vectors = vectors.groupBy("features").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
     # A fixed order makes the sums, and so the model, the same however the input is partitioned.
     ordered = vectors.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
-    pairs = _feature_changes(examples, vocabulary, training).toArrow()
-    weights, bias = _fit(ordered, pairs, len(vocabulary), training)
+    form = _pairing_form(examples, vocabulary, training).toArrow().sort_by("column")
+    weights, bias = _fit(ordered, form, len(vocabulary), training)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
 
 

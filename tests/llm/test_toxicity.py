@@ -92,3 +92,10 @@ def test_held_out_labels_dont_affect_any_score(spark, medium_data, tmp_path):
     pq.write_table(pq.read_table(f"{medium_data}/documents.parquet"), tmp_path / "documents.parquet")
     before, after = (values_of(jobs.toxicity_scores(spark, str(folder)), "score") for folder in (medium_data, tmp_path))
     assert before == after
+
+
+def test_labels_without_a_document_use_none_of_the_sample(spark, biased):
+    texts, labels = biased
+    strays = spark.range(10_000, 200_000).selectExpr("id AS doc_id", "0 AS toxic")
+    fitted = train(texts, labels.union(strays), Training(max_documents=700))
+    assert predictions(spark, fitted, NEUTRAL + ABUSIVE) == [0] * len(NEUTRAL) + [1] * len(ABUSIVE)
