@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, by SimHash over item-sized windows.
 
-Items are sorted into classes by length, and a class has a window a little shorter than its shortest item. Every
-window of an item is fingerprinted and indexed. Documents are fingerprinted at a stride short enough that a copy of an
-item always covers one whole window, so a verbatim copy is always a candidate. An edited copy is one whenever a window
-stays within the Hamming radius. A candidate counts only if its exact weighted-shingle similarity is high enough.
+Items are sorted into classes by length, and a class has a window in proportion to its shortest item. Every window of
+an item is fingerprinted and indexed. Documents are fingerprinted at a stride short enough that half of a long item, or
+all of a short one, covers a whole window. So a verbatim copy is always a candidate, and a long one even if it is cut in
+two. Any other is one whenever a window stays within the Hamming radius. A candidate counts only if the exact
+weighted-shingle similarity of the passage around it is high enough.
 
 The corpus is read once and never shuffled. Items are broadcast in blocks of bounded size. If there are several, the
 documents that can't reach the threshold with any item are sifted out first, and the blocks search only the others.
@@ -42,35 +43,47 @@ MATCH_COLUMNS = "doc_id long, item_id long, first_word long, similarity double"
 class Overlap:
     """When a passage counts as an item: it holds ``threshold`` of the weight of the item's shingles.
 
-    The passage is as long as the item. A shingle weighs what its words weigh, and counts as often as both have it.
+    The passage is as long as the item, with ``margin`` more words on either side for what may have been inserted.
+    A shingle weighs what its words weigh, and counts as often as both have it. A shorter item is one shingle.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 8
+    margin: int = 16
 
     def window(self, item_words: int) -> tuple[int, int]:
         """The width and the stride of the windows for an item of this length."""
+        if item_words < self.shingle_words:
+            return item_words, 1
         shortest = self.shingle_words
         while math.ceil(shortest * CLASS_RATIO) <= item_words:
             shortest = math.ceil(shortest * CLASS_RATIO)
-        width = math.ceil(shortest * WINDOW_SHARE)
-        return width, shortest - width + 1
+        unbroken = max(math.ceil(shortest / 2), min(shortest, 2 * self.shingle_words))
+        width = math.ceil(unbroken * WINDOW_SHARE)
+        return width, unbroken - width + 1
 
-    def weighted_shingles(self, words: list[bytes]) -> Counter:
-        """The total weight of each distinct shingle."""
+    def weighted_shingles(self, words: list[bytes], item_words: int | None = None) -> Counter:
+        """The total weight of each distinct shingle of an item, or of a passage that is held against one."""
         weights, shingles = [min(len(word), MAX_WORD_WEIGHT) for word in words], Counter()
-        for start in range(len(words) - self.shingle_words + 1):
-            span = slice(start, start + self.shingle_words)
-            shingles[tuple(words[span])] += sum(weights[span])
+        width = min(self.shingle_words, item_words or len(words))
+        for start in range(len(words) - width + 1):
+            shingles[tuple(words[start : start + width])] += sum(weights[start : start + width])
         return shingles
 
+    def locate(self, item: bytes, passage: bytes) -> tuple[float, int]:
+        """The similarity, and the word of the passage at which the first shared shingle starts."""
+        spaced = b" %b " % passage
+        if (place := spaced.find(b" %b " % item)) >= 0:
+            return 1.0, spaced.count(b" ", 0, place)
+        wanted = self.weighted_shingles(item.split())
+        shared = self.weighted_shingles(passage.split(), item.count(b" ") + 1) & wanted
+        place = spaced.find(b" %b " % b" ".join(next(iter(shared)))) if shared else 0
+        return shared.total() / wanted.total(), spaced.count(b" ", 0, place)
+
     def similarity(self, item: bytes, passage: bytes) -> float:
         """The share of the item's weight that the passage holds; both are words joined by spaces."""
-        if item == passage:
-            return 1.0
-        wanted = self.weighted_shingles(item.split())
-        return (wanted & self.weighted_shingles(passage.split())).total() / wanted.total()
+        return self.locate(item, passage)[0]
 
     def telltales(self, item: bytes) -> list[bytes]:
         """The item's heaviest shingles, just so many that a passage with none of them stays below the threshold."""
@@ -89,12 +102,12 @@ def _fingerprints(words: Words, first_words: dict[int, np.ndarray]) -> dict[int,
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct item that has a shingle, with its plain ``words`` and the fingerprints of all its windows."""
+    """Each distinct item that has a word, with its plain ``words`` and the fingerprints of all its windows."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
             words = Words.plain(rows["text"])
-            item = np.flatnonzero(words.counts >= overlap.shingle_words)
+            item = np.flatnonzero(words.counts)
             shapes = [overlap.window(count) for count in words.counts[item].tolist()]
             for width, stride in set(shapes):
                 own = item[[shape == (width, stride) for shape in shapes]]
@@ -122,24 +135,30 @@ def _measured(items: DataFrame, radius: int) -> DataFrame:
 
 def _suspects(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """Store the texts that may have a telltale shingle of some item. No other text can hold an item."""
+    shingle_words = F.least(F.size("prints") + F.col("width") - 1, F.lit(overlap.shingle_words))
+    widths = [width for (width,) in items.select(shingle_words).distinct().collect()]
 
-    def hashed_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        text, first = words.windows(overlap.shingle_words)
-        return text, arrays.window_hashes(words.hashes(), overlap.shingle_words)[first]
+    def hashed_shingles(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        hashes = words.hashes()
+        for width in widths:
+            text, first = words.windows(width)
+            yield width, text, arrays.window_hashes(hashes, width)[first]
 
     def hash_telltales(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
             telltales = [shingle for item in rows["text"].to_pylist() for shingle in overlap.telltales(item)]
-            _, hashes = hashed_shingles(Words(pa.array(telltales, pa.large_binary())))
-            yield pa.record_batch({"key": hashes.view(np.int64)})
+            words = Words(pa.array(telltales, pa.large_binary()))
+            for width, text, hashes in hashed_shingles(words):
+                yield pa.record_batch({"key": hashes[words.counts[text] == width].view(np.int64)})
 
     keys = materialize_table(items.selectExpr("words AS text").mapInArrow(hash_telltales, "key long"))
     cells = texts.sparkSession.sparkContext.broadcast(bloom.build(keys))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
-            text, hashes = hashed_shingles(Words.plain(rows["text"]))
-            yield rows.take(np.unique(text[bloom.may_hold(cells.value, hashes)]))
+            shingles = hashed_shingles(Words.plain(rows["text"]))
+            found = [text[bloom.may_hold(cells.value, hashes)] for _, text, hashes in shingles]
+            yield rows.take(np.unique(np.concatenate(found)))
 
     suspects = materialize_table(texts.mapInArrow(sift, "doc_id long, text string"))
     cells.destroy()
@@ -181,14 +200,15 @@ def _search(texts: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
                 candidates.append(found[widths[item_of[stored]] == width])
 
             text, item, first = np.unique(np.concatenate(candidates), axis=0).T
-            length = np.minimum((n_windows + widths - 1)[item], words.counts[text])
-            position = np.clip(first - words.first[text], 0, words.counts[text] - length)
-            passages = words.phrases(words.first[text] + position, length).to_pylist()
+            aligned = first - words.first[text]
+            position = np.maximum(aligned - overlap.margin, 0)
+            end = np.minimum(aligned + (n_windows + widths - 1)[item] + overlap.margin, words.counts[text])
+            passages = words.phrases(words.first[text] + position, end - position).to_pylist()
             best = {}
             for row, number, start, passage in zip(text.tolist(), item.tolist(), position.tolist(), passages):
-                similarity = overlap.similarity(block["words"][number], passage)
+                similarity, shift = overlap.locate(block["words"][number], passage)
                 if similarity >= overlap.threshold and similarity > best.get((row, number), [0])[-1]:
-                    best[row, number] = rows["doc_id"][row].as_py(), block["item_id"][number], start, similarity
+                    best[row, number] = rows["doc_id"][row].as_py(), block["item_id"][number], start + shift, similarity
             if best:
                 yield pa.RecordBatch.from_struct_array(pa.array(best.values(), MATCH))
 
@@ -203,8 +223,9 @@ def find_benchmark_passages(
     """A row for each document and item that it holds: ``doc_id``, ``item_id``, ``first_word`` and ``similarity``.
 
     Words are runs of letters and digits in lower case, counted from 0. Of several passages the most similar is given,
-    and of those the first. Null, empty and other items shorter than a shingle match nothing. Repeated rows on either
-    side count once. Documents without an id aren't searched; an item without one is reported with a null id.
+    and of those the first, from the first shingle that it shares. Items without words match nothing, and one shorter
+    than a shingle only as a whole. Repeated rows on either side count once. Documents without an id aren't searched; an
+    item without one is reported with a null id.
     """
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
     items = _measured(_item_windows(benchmark, overlap), overlap.radius)
