@@ -1,7 +1,8 @@
 """Token counts through a cache keyed by the digests of the content and of the tokenizer's version.
 
 Texts are reduced to digests and joined with the stored counts. Only the distinct misses are encoded, and their counts
-are appended to the cache. A second run over the same corpus encodes nothing and shuffles no text.
+are appended to the cache. A Bloom filter stops the texts of hits where they are read, so a later run shuffles little
+more than its new texts.
 """
 
 import hashlib
@@ -18,15 +19,14 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm import arrays
+from lotwatch.llm import arrays, bloom
 from lotwatch.llm.corpus import ids_and_texts, single_spaced
-from lotwatch.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, join_by
+from lotwatch.operators.joins import join_by
 from lotwatch.sources.journal import committing_writer
 from lotwatch.sources.storage import find, materialize_table, unique_name
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 COUNTS = "content_digest binary, n_tokens long"
-DIGEST_BYTES = 32
 WORD_POOL_BYTES = 16 * 1024 * 1024
 CALL_BYTES = 16 * 1024
 
@@ -122,6 +122,22 @@ class CountCache:
         committing_writer(counts).parquet(f"{self.folder}/{tokenizer.version_digest()}/{unique_name()}")
 
 
+def _contents(texts: DataFrame, tokenizer: TokenizerModel) -> DataFrame:
+    normalised = texts.withColumn("text", tokenizer.normalised(F.col("text")))
+    return normalised.withColumn("content_digest", F.unhex(F.sha2("text", 256)))
+
+
+def _likely_misses(texts: DataFrame, misses: DataFrame) -> DataFrame:
+    """The texts that pass a Bloom filter of the misses' ``key``, a hash of one spelling of each. No text moves."""
+    cells = texts.sparkSession.sparkContext.broadcast(bloom.build(misses.select("key")))
+
+    @F.arrow_udf("boolean")
+    def may_be_missing(keys: pa.Array) -> pa.Array:
+        return pa.array(bloom.may_hold(cells.value, keys.to_numpy().view(np.uint64)))
+
+    return texts.where(may_be_missing("key"))
+
+
 def count_tokens(documents: DataFrame, tokenizer: TokenizerModel, cache_folder: str) -> DataFrame:
     """For every row: ``doc_id``, the text's ``n_bytes`` and ``n_tokens``, and whether the count was ``cached`` before.
 
@@ -129,21 +145,16 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerModel, cache_folder:
     is empty. Repeated rows and rows without an id are counted like any other.
     """
     cache = CountCache(documents.sparkSession, cache_folder)
-    contents = (
-        ids_and_texts(documents)
-        .withColumn("n_bytes", F.octet_length("text").cast("long"))
-        .withColumn("text", tokenizer.normalised(F.col("text")))
-        .withColumn("content_digest", F.unhex(F.sha2("text", 256)))
-    )
-    keys = materialize_table(contents.drop("text"))
-
-    wanted = keys.select("content_digest").distinct()
+    texts = ids_and_texts(documents).selectExpr("*", "bigint(octet_length(text)) AS n_bytes", "xxhash64(text) AS key")
+    keys = materialize_table(_contents(texts, tokenizer).drop("text"))
+
+    wanted = keys.groupBy("content_digest").agg(F.min("key").alias("key"))
     misses = materialize_table(wanted.join(cache.counts(tokenizer), "content_digest", "left_anti"))
-    if n_misses := misses.count():
-        listed = broadcast_if_small(misses, n_misses * (DIGEST_BYTES + ROW_OVERHEAD_BYTES))
-        distinct = contents.select("content_digest", "text").dropDuplicates(["content_digest"])
-        cache.append(tokenizer, _encode(distinct.join(listed, "content_digest", "left_semi"), tokenizer))
+    if not misses.isEmpty():
+        likely = _contents(_likely_misses(texts, misses), tokenizer).select("content_digest", "text")
+        distinct = likely.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
+        cache.append(tokenizer, _encode(distinct, tokenizer))
 
-    stored = cache.counts(tokenizer).join(misses.withColumn("missed", F.lit(True)), "content_digest", "left")
+    stored = cache.counts(tokenizer).join(misses.withColumnRenamed("key", "missed"), "content_digest", "left")
     counted = join_by(keys, stored, ["content_digest"], "left")
     return counted.select("doc_id", "n_bytes", "n_tokens", F.isnull("missed").alias("cached"))

@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from lotwatch.llm import jobs
+from lotwatch.llm import jobs, token_counts
 from lotwatch.llm.corpus import tokenizer_file
 from lotwatch.llm.token_counts import TokenizerModel, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
@@ -59,3 +59,16 @@ def test_the_job_marks_documents_over_the_limit(spark, small_data):
     counts = sorted((row["doc_id"], count(row["text"])) for row in table_rows(small_data, "documents"))
     found = values_of(jobs.document_token_counts(spark, small_data), "doc_id", "n_tokens", "over_limit")
     assert found == [(doc_id, n_tokens, n_tokens > 2048) for doc_id, n_tokens in counts]
+
+
+def test_the_texts_of_hits_are_stopped_before_any_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def corpus(size):
+        return spark.range(size).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+
+    count_tokens(corpus(2_000), model(BY_PIECE), str(tmp_path))
+    passed, sift = [], token_counts._likely_misses
+    monkeypatch.setattr(token_counts, "_likely_misses", lambda *tables: passed.append(sift(*tables)) or passed[0])
+    assert count_tokens(corpus(2_020), model(BY_PIECE), str(tmp_path)).where("NOT cached").count() == 20
+    assert values_of(passed[0], "doc_id") == list(range(2_000, 2_020))
+    passed[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
