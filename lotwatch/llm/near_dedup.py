@@ -233,7 +233,7 @@ def find_near_duplicates(
     """Group documents that are linked, directly or through others, by the Jaccard similarity of their shingles.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer words than a shingle
-    has its whole sequence as its one shingle.
+    has its whole sequence as its one shingle. Sets whose 64-bit shingle hashes all agree are taken to be equal.
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id in its group) and ``kept``
     (whether that is its own). Null, empty and blank texts are linked with nothing. A row without an id is kept, with

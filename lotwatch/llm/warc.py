@@ -171,3 +171,25 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_folder: str, **options)
     """Convert the ARC files under a path, with the options of ``to_warc``, and return the new files' records."""
     write_warc(to_warc(read_arc(spark, arc_path), **options), warc_folder)
     return read_warc(spark, warc_folder)
+
+
+def resolve_revisits(records: DataFrame, key: Column) -> DataFrame:
+    """Per response and revisit its ``key``, its ``record_type``, and the size and SHA-256 of its full payload.
+
+    A revisit takes those from the response that it ``refers_to``, which is given by its key; all three are null if that
+    response isn't among the records. Keys needn't be distinct. A record with a ``problem`` is an error.
+    """
+    sound = F.col("problem").isNull()
+    kind = F.when(sound, F.col("record_type")).otherwise(F.raise_error(F.concat_ws(": ", "file", "problem")))
+    summaries = records.select(
+        key.alias("key"),
+        kind.alias("record_type"),
+        F.coalesce("refers_to", "record_id").alias("response_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    captures = materialize_table(summaries).where("record_type IN ('response', 'revisit')")
+    responses = captures.where("record_type = 'response'").drop("record_type").withColumnRenamed("key", "original")
+    resolved = join_by(captures.select("key", "record_type", "response_id"), responses, ["response_id"], "left")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to")
+    return resolved.select("key", "payload_bytes", "payload_digest", "record_type", refers_to)

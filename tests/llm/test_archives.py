@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.llm.arc import read_arc
 from lotwatch.llm.archive_files import write_members
-from lotwatch.llm.warc import UNKNOWN_DATE, convert_arc, read_warc
+from lotwatch.llm.warc import UNKNOWN_DATE, convert_arc, read_warc, resolve_revisits
 from tests.support import rows_of, values_of
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -134,3 +134,16 @@ def test_an_altered_or_cut_warc_record_is_noticed(spark, converted, folder, tmp_
 def test_no_archives_give_no_records(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc").collect() == []
+
+
+def test_resolved_revisits_equal_a_comparison_of_all_payloads(spark, tmp_path):
+    payloads = [PAYLOAD[n % 3 :][: 97 + n % 7] for n in range(60)]
+    (tmp_path / "pages.arc").write_bytes(VERSION_1 + b"".join(capture(str(n), one) for n, one in enumerate(payloads)))
+    expected = []
+    for number, payload in enumerate(payloads):
+        first = payloads.index(payload) if len(payload) >= 100 else number
+        kind = ("response", None) if first == number else ("revisit", first)
+        expected.append((number, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    key = F.substring_index("url", "/", -1).try_cast("int")
+    resolved = resolve_revisits(convert_arc(spark, f"{tmp_path}/pages.arc", f"{tmp_path}/warc", precedence=key), key)
+    assert values_of(resolved, *resolved.columns) == expected

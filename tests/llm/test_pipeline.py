@@ -11,7 +11,7 @@ from tests.llm.support import documents, prose
 from tests.support import running_ahead, values_of
 
 TABLES = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string()},
+    "documents": dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()),
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
@@ -44,6 +44,7 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, tmp_path):
             remaining.remove(doc_id)
         assert sorted(values_of(docs, "doc_id"), key=str) == sorted(remaining, key=str)
     assert docs.where("n_tokens = 0 OR n_tokens <> size(ids)").isEmpty()
+    assert values_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == values_of(docs, "doc_id", "ids")
 
 
 @pytest.fixture(scope="module")
