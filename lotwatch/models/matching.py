@@ -4,10 +4,14 @@ Ads are put into lanes within which any two from different sites could be one ve
 walked in price order and its ads are paired like brackets, one site opening and the other closing, so any number of
 identical vehicles pair off at once. Two ads match if each is the other's best proposal over all lanes. That is
 repeated on the rest until no two unmatched ads could be one vehicle. No lane is ever joined with itself.
+
+Lanes never cross a block of region, seller, model and year. So ordinary blocks are settled inside a task, however many
+repetitions they need, and only blocks too large for one take a Spark job for each.
 """
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +29,8 @@ from lotwatch.functions.spelling import (
 from lotwatch.functions.text import name_key
 from lotwatch.models.features import is_used
 from lotwatch.operators.feed import SCRAPE_ORDER
-from lotwatch.operators.groups import has_hot_group, in_order, previous, running_sum
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.groups import find_hot_rows, has_hot_group, in_order, previous, running_sum
+from lotwatch.operators.joins import join_by, shuffle_partitions
 from lotwatch.sources.storage import materialize, materialize_table
 from lotwatch.vocabulary import SOURCE_A
 
@@ -50,6 +54,10 @@ MAX_PRICE_GAP = 0.12
 # Searches run at least weekly, so two ads of one vehicle are seen in the same week or in neighbouring ones.
 WEEK_HOURS = 7 * 24
 
+LANE_ORDER = ["log_price", "captured_at", "link"]
+MATCH_SCHEMA = "link string, matched_link string, rank int"
+LANE_ROWS_PER_BUNDLE = 200_000
+
 
 def describe_ads(sightings: DataFrame) -> DataFrame:
     """One row per ad: its first sighting among the fullest, the weeks in which it stood and the matching keys."""
@@ -110,20 +118,20 @@ def _lanes(ads: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array_compact(F.array(*kinds))))
         .withColumn("week", F.explode("weeks"))
         .withColumns({"lane": F.unhex(F.md5(F.to_json(lane))), "log_price": F.log(where_both_state("list_price"))})
-        .select("lane", "rank", "link", "side", "log_price", "captured_at")
+        .withColumns({"block": F.xxhash64(*BLOCK), "captured_at": F.unix_micros("captured_at")})
+        .select("block", "lane", "rank", "side", *LANE_ORDER, F.xxhash64("link").alias("lot"))
     )
 
 
 def _mutual_best(lanes: DataFrame, split: bool) -> DataFrame:
     """``link``, ``matched_link`` and the ``rank`` of the evidence, for both ads of each pair that prefer each other."""
-    order = ["log_price", "captured_at", "link"]
-    walked = in_order(lanes, ["lane"], order, split=split, balance=running_sum("side"))
+    walked = in_order(lanes, ["lane"], LANE_ORDER, split=split, balance=running_sum("side"))
     # The ads at one depth come from the two sites in turn.
     nested = walked.withColumn("depth", 2 * F.col("balance") - F.col("side"))
-    paired = in_order(nested, ["lane", "depth"], order, split=split, other=previous("link", "log_price"))
+    paired = in_order(nested, ["lane", "depth"], LANE_ORDER, split=split, other=previous("link", "log_price", "lot"))
     gap = F.coalesce(F.col("log_price") - F.col("other.log_price"), F.lit(MAX_PRICE_GAP))
     pair = F.sort_array(F.array("link", "other.link"))
-    proposal = F.struct("rank", gap.alias("gap"), F.xxhash64(pair).alias("lot"), pair.alias("pair"))
+    proposal = F.struct("rank", gap.alias("gap"), F.expr("lot ^ other.lot AS lot"), pair.alias("pair"))
     proposals = paired.where(F.isnotnull("other") & (gap <= MAX_PRICE_GAP))
     best = proposals.select(F.explode(pair).alias("link"), proposal.alias("proposal")).groupBy("link")
     agreed = best.agg(F.min("proposal").alias("best")).groupBy("best.pair", "best.rank").count().where("count = 2")
@@ -131,6 +139,40 @@ def _mutual_best(lanes: DataFrame, split: bool) -> DataFrame:
     return both_ads.selectExpr("link", "IF(link = pair[0], pair[1], pair[0]) AS matched_link", "rank")
 
 
+def _settled_in_spark(lanes: DataFrame) -> DataFrame:
+    """Repeat ``_mutual_best`` on the unmatched ads until it finds no pair."""
+    split = has_hot_group(lanes, ["lane"])
+    found = [materialize_table(_mutual_best(lanes, split))]
+    while not found[-1].isEmpty():
+        lanes = materialize_table(lanes.join(found[-1], "link", "left_anti"))
+        found.append(materialize_table(_mutual_best(lanes, split)))
+    return reduce(DataFrame.union, found)
+
+
+def _settled_in_tasks(lanes: DataFrame) -> DataFrame:
+    """The same pairs as ``_settled_in_spark`` finds, for blocks that fit a task. Many are worked on at once."""
+
+    def settle(bundle: pd.DataFrame) -> pd.DataFrame:
+        rest, found = bundle.assign(lane=bundle["lane"].factorize()[0]).sort_values(LANE_ORDER), []
+        while not found or len(found[-1]):
+            depth = 2 * rest.groupby("lane")["side"].cumsum() - rest["side"]
+            before = rest.assign(row=range(len(rest))).groupby(["lane", depth])["row"].shift().dropna()
+            one, other = rest.loc[before.index], rest.iloc[before.astype(int)].set_axis(before.index)
+            gap = (one["log_price"] - other["log_price"]).fillna(MAX_PRICE_GAP)
+            terms = {"rank": one["rank"], "block": one["block"], "gap": gap, "lot": one["lot"] ^ other["lot"]}
+            both_ways = [{"link": a["link"], "matched_link": b["link"]} for a, b in ((one, other), (other, one))]
+            proposals = pd.concat([pd.DataFrame(ads | terms)[gap <= MAX_PRICE_GAP] for ads in both_ways])
+            best = proposals.sort_values(["rank", "gap", "lot", "matched_link"]).drop_duplicates("link")
+            answer = best.set_index("link")["matched_link"].reindex(best["matched_link"])
+            found.append(best[answer.to_numpy() == best["link"].to_numpy()])
+            rest = rest[rest["block"].isin(found[-1]["block"]) & ~rest["link"].isin(found[-1]["link"])]
+        return pd.concat(found[:-1] or found)[["link", "matched_link", "rank"]]
+
+    n_bundles = max(lanes.count() // LANE_ROWS_PER_BUNDLE, shuffle_partitions(lanes))
+    bundled = lanes.withColumn("bundle", F.pmod("block", F.lit(n_bundles)))
+    return bundled.groupBy("bundle").applyInPandas(settle, MATCH_SCHEMA)
+
+
 def match_ads(sightings: DataFrame) -> DataFrame:
     """Every ad with its ``matched_link`` on the other site, the evidence it was ``matched_by``, and a ``vehicle_id``.
 
@@ -138,12 +180,11 @@ def match_ads(sightings: DataFrame) -> DataFrame:
     """
     ads = materialize(describe_ads(sightings))
     lanes = materialize_table(_lanes(ads))
-    split = has_hot_group(lanes, ["lane"])
-    found = [materialize_table(_mutual_best(lanes, split))]
-    while not found[-1].isEmpty():
-        lanes = materialize_table(lanes.join(found[-1], "link", "left_anti"))
-        found.append(materialize_table(_mutual_best(lanes, split)))
-    matched = ads.join(reduce(DataFrame.union, found), "link", "left")
+    if (hot := find_hot_rows(lanes, ["block"])) is None:
+        pairs = _settled_in_tasks(lanes)
+    else:
+        pairs = _settled_in_tasks(lanes.where(~hot)).union(_settled_in_spark(lanes.where(hot)))
+    matched = ads.join(materialize_table(pairs), "link", "left")
     evidence = F.get(F.lit(list(EVIDENCE)), "rank")
     return matched.withColumns({"matched_by": evidence, "vehicle_id": F.least("link", "matched_link")})
 
