@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.keyed import KeyedTable
+from lotwatch.sources.storage import materialize_table
 from lotwatch.sources.tables import Tables
 
 
@@ -71,7 +72,7 @@ class ScrapeStreamJob(StreamJob):
         self.released = self.journal("released", schema)
 
     def _take_in(self, batch: DataFrame, label: str) -> None:
-        unknown = batch.select("scrape_id").distinct().join(self.tables["scrapes"], "scrape_id", "left_anti")
+        unknown = materialize_table(_scrape_ids(batch).join(self.tables["scrapes"], "scrape_id", "left_anti"))
         # A replayed batch goes by what it parked the first time, whatever headers have come since.
         if self.waiting.labelled(label) or not unknown.isEmpty():
             parked = self.waiting.append(join_by(batch, unknown, ["scrape_id"], "left_semi"), label)
