@@ -43,7 +43,7 @@ NEARBY_WORDS = 32
 REPEATED = 1
 THRESHOLD = 0.5
 SENTENCE = re.compile(r"[^.!?\n]+")
-POOL_BYTES = 4 * 1024 * 1024
+POOL_BYTES = 1024 * 1024
 ENTRIES_AT_ONCE = 100_000
 
 
