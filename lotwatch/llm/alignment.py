@@ -21,7 +21,7 @@ from lotwatch.operators.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, jo
 from lotwatch.sources.storage import materialize_table
 
 # A task encodes each distinct word once per block of texts, and aligns the block in slices.
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 5 * 1024 * 1024
 SLICE_BYTES = 96 * 1024
 MAX_BROADCAST_PAIRS = MAX_BROADCAST_BYTES // ROW_OVERHEAD_BYTES
 
