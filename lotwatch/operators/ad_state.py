@@ -1,11 +1,13 @@
 """What is known about each ad over time: its latest state, its price periods and its spells of presence."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.dates import MICROS_PER_HOUR, micros_between, period_number
+from lotwatch.functions.dates import MICROS_PER_HOUR, micros_between, period_number, utc_date
 from lotwatch.operators.feed import SCRAPE_ORDER
-from lotwatch.operators.groups import following, in_order, number_runs
+from lotwatch.operators.groups import following, has_hot_group, in_order, number_runs
+from lotwatch.operators.joins import join_by
+from lotwatch.sources.storage import materialize
 
 STATE_SCHEMA = """
     link string, scrape_id bigint, mark_model string, dealer string, price bigint, in_stock string,
@@ -47,6 +49,38 @@ def validity_periods(sightings: DataFrame, *, split: bool) -> DataFrame:
     )
 
 
+def _running_into(periods: DataFrame, counted: DataFrame, day: Column) -> DataFrame:
+    """Per ad, the last period that began before a day, with the number of its sightings before that day."""
+    reaching = periods.where(F.col("valid_to").isNull() | (utc_date("valid_to") >= day))
+    earlier = F.when(utc_date("valid_from") < day, F.struct("version", "price", "in_stock", "valid_from"))
+    tallies = reaching.select("link", earlier.alias("period"), "sightings").unionByName(
+        counted.select("link", F.lit(-1).alias("sightings")), allowMissingColumns=True
+    )
+    per_ad = tallies.groupBy("link").agg(F.max("period").alias("period"), F.sum("sightings").alias("before"))
+    return per_ad.where("period IS NOT NULL")
+
+
+def repaired_periods(periods: DataFrame, counted: DataFrame, fresh: DataFrame, first_day: Column) -> DataFrame:
+    """The periods of ads from ``first_day`` on, once ``fresh`` sightings, none of them earlier, are added.
+
+    ``counted`` are the sightings since that day which the stored ``periods`` already count. Older ones aren't needed:
+    one stand-in sighting carries the period that runs into the day, and hands on its version and its count.
+    """
+    running = materialize(_running_into(periods, counted, first_day))
+    stand_ins = running.selectExpr(
+        "link", "0L AS scrape_id", "period.valid_from AS captured_at", "period.price", "period.in_stock"
+    )
+    sightings = materialize(stand_ins.unionByName(counted.unionByName(fresh).select(*stand_ins.columns)))
+    rebuilt = validity_periods(sightings, split=has_hot_group(sightings, ["link"]))
+    carried = F.when(F.col("version") == 1, F.col("before") - 1)
+    return join_by(rebuilt, running, ["link"], "left").withColumns(
+        {
+            "version": F.col("version") + F.coalesce(F.col("period.version") - 1, F.lit(0)),
+            "sightings": F.col("sightings") + F.coalesce(carried, F.lit(0)),
+        }
+    )[rebuilt.columns]
+
+
 def spell_pieces(observations: DataFrame) -> DataFrame:
     """Reduce observations to one piece per ad and gap-long period; within one, no gap can end a spell."""
     periods = observations.groupBy("link", period_number("captured_at", SPELL_GAP_HOURS).alias("period"))

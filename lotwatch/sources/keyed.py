@@ -1,4 +1,4 @@
-"""A stored table with one row per key, for jobs that insert and update."""
+"""A stored table with one row per key, for jobs that insert and update the rows of a few dates."""
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -13,27 +13,21 @@ from lotwatch.sources.journal import Batch, Journal
 from lotwatch.sources.storage import materialize
 
 MAX_LIVE_BATCHES = 32
-BUCKET = "key_bucket"
-# Part of the stored layout: a table can't be read with another number than it was written with.
-KEY_BUCKETS = 16
 
 
 class KeyedTable:
     """An upsert writes only the rows it changes; readers take each key's newest row.
 
-    The table is split by ``date_column``, which a key must determine, or else into buckets by a hash of the key. An
+    The table is split by ``date_column``, which a key must determine; other keys belong in a ``MergedTable``. An
     upsert reads only the partitions that it touches. Once one of them has been written ``MAX_LIVE_BATCHES`` times,
     they are written out whole, which bounds the work of reading.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], date_column: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], date_column: str):
         self.keys = keys
         self.columns = StructType.fromDDL(schema).names
-        self.partition = date_column or BUCKET
-        self.placement = F.col(date_column) if date_column else F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-        self.journal = Journal(spark, path, schema if date_column else f"{schema}, {BUCKET} bigint", [self.partition])
+        self.partition = date_column
+        self.journal = Journal(spark, path, schema, [date_column])
 
     def applied(self) -> list[str]:
         """The labels of the finished upserts, oldest first."""
@@ -49,7 +43,7 @@ class KeyedTable:
         return live
 
     def _touched(self, live: dict[str, list[Batch]], rows: DataFrame) -> dict[str, list[Batch]]:
-        names = {f"{self.partition}={value}" for (value,) in rows.select(self.placement).distinct().collect()}
+        names = {f"{self.partition}={value}" for (value,) in rows.select(self.partition).distinct().collect()}
         return {name: folders for name, folders in live.items() if name in names}
 
     def _newest(self, live: dict[str, list[Batch]], where: Column | None, keys_of: DataFrame | None) -> DataFrame:
@@ -83,7 +77,7 @@ class KeyedTable:
             rows = materialize(rows)
             unchanged = join_by(self._newest(live, None, None), rows.select(*self.keys), self.keys, "left_anti")
             rows = rows.unionByName(unchanged)
-        batch = self.journal.append(rows.withColumn(self.partition, self.placement), label, replace=_is_crowded(live))
+        batch = self.journal.append(rows, label, replace=_is_crowded(live))
         return self.journal.read([batch]).select(*self.columns)
 
 

@@ -38,6 +38,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file that this run has written its final name."""
     file_system, located = _locate(spark, path)

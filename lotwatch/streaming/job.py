@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lotwatch.operators.joins import join_by
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.keyed import KeyedTable
+from lotwatch.sources.merged import Merge, MergedTable
 from lotwatch.sources.storage import materialize_table
 from lotwatch.sources.tables import Tables
 
@@ -27,10 +28,14 @@ class StreamJob(ABC):
         """An append-only table in the job's folder."""
         return Journal(self.tables.spark, f"{self.output}/{name}", schema, partition_by)
 
-    def keyed_table(self, name: str, schema: str, *keys: str, date_column: str | None = None) -> KeyedTable:
-        """A table with one row per key in the job's folder."""
+    def keyed_table(self, name: str, schema: str, *keys: str, date_column: str) -> KeyedTable:
+        """A table in the job's folder with one row per key, where a key belongs to one date."""
         return KeyedTable(self.tables.spark, f"{self.output}/{name}", schema, keys, date_column)
 
+    def merged_table(self, name: str, schema: str, *keys: str, merge: Merge | None = None) -> MergedTable:
+        """A table in the job's folder with one row per key, to which a batch adds without reading it."""
+        return MergedTable(self.tables.spark, f"{self.output}/{name}", schema, keys, merge)
+
     @abstractmethod
     def arrivals(self) -> DataFrame:
         """The stream to take in."""

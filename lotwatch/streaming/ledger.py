@@ -7,6 +7,7 @@ from lotwatch.operators.groups import first_per_group
 from lotwatch.operators.joins import join_by, narrowed
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.schemas import SCHEMAS, column_names
+from lotwatch.sources.storage import materialize_table
 from lotwatch.sources.tables import Tables
 from lotwatch.streaming.job import StreamJob
 from lotwatch.streaming.offers import OFFER_KEY
@@ -40,10 +41,10 @@ class ScrapeLedger(StreamJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.tallies = self.keyed_table("tallies", TALLY_SCHEMA, "scrape_id")
+        self.tallies = self.merged_table("tallies", TALLY_SCHEMA, "scrape_id", merge=_merge_tallies)
         self.held = self.journal("held", SCHEMAS["offers_raw"])
         self.released = self.journal("released", SCHEMAS["offers_raw"])
-        self.ledger = self.keyed_table("ledger", LEDGER_SCHEMA, "scrape_id")
+        self.ledger = self.merged_table("ledger", LEDGER_SCHEMA, "scrape_id")
 
     def arrivals(self) -> DataFrame:
         headers = self.tables.stream("scrapes").select("scrape_id", *HEADER, F.lit(0).alias("delivered"))
@@ -51,7 +52,8 @@ class ScrapeLedger(StreamJob):
         return offers.unionByName(headers, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        touched = self.tallies.upsert(_merge_tallies(batch), label, _merge_tallies)
+        delivered = self.tallies.add(_merge_tallies(batch), label)
+        touched = materialize_table(self.tallies.read(keys_of=delivered))
         has_header = F.col("captured_at").isNotNull()
         arrived = batch.where("delivered = 1").select(*column_names(SCHEMAS["offers_raw"]))
         _add_once(self.held, _of_scrapes(arrived, touched.where(~has_header)), label)
@@ -68,7 +70,7 @@ class ScrapeLedger(StreamJob):
         entries = accounts.fillna(0, ["held", "released"]).withColumns(
             {"offers": offers, "resent": F.col("delivered") - offers, "status": status}
         )
-        self.ledger.upsert(entries.where((F.col("offers") > 0) | (F.col("job") == SCHEDULED_JOB)), label)
+        self.ledger.add(entries.where((F.col("offers") > 0) | (F.col("job") == SCHEDULED_JOB)), label)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -9,6 +9,7 @@ from lotwatch.sources.tables import Tables
 from lotwatch.streaming.job import StreamJob
 
 RESULT_TYPE = "struct<fetched_at timestamp, fetch_id bigint, contact string>"
+CONTACT_SCHEMA = f"link string, collected string, newest {RESULT_TYPE}"
 
 
 def _merge(contacts: DataFrame) -> DataFrame:
@@ -20,12 +21,12 @@ class LookupUpsert(StreamJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.contacts = self.keyed_table("contacts", f"link string, collected string, newest {RESULT_TYPE}", "link")
+        self.contacts = self.merged_table("contacts", CONTACT_SCHEMA, "link", merge=_merge)
         self.unusable = self.journal("unusable", f"{SCHEMAS['lookup_fetches']}, failure string")
 
     def catch_up(self) -> DataFrame:
         start = last_contacts(self.tables["collected"]).withColumnRenamed("contact", "collected")
-        self.contacts.upsert(start.withColumn("newest", F.lit(None).cast(RESULT_TYPE)), "start")
+        self.contacts.add(start.withColumn("newest", F.lit(None).cast(RESULT_TYPE)), "start")
         return super().catch_up()
 
     def arrivals(self) -> DataFrame:
@@ -35,9 +36,9 @@ class LookupUpsert(StreamJob):
         results = usable_lookups(batch).selectExpr(
             "link", "CAST(NULL AS string) AS collected", "struct(fetched_at, fetch_id, contact) AS newest"
         )
-        self.contacts.upsert(_merge(results), label, _merge)
+        self.contacts.add(_merge(results), label)
         failed = batch.withColumn("failure", lookup_failure()).where("failure IS NOT NULL")
-        self.unusable.append_new(failed.distinct(), ["fetch_id"], label)
+        self.unusable.append_new(failed.distinct(), ["fetch_id"], label, prune_by="fetch_id")
 
     def result(self) -> DataFrame:
         action = (

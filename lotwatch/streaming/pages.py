@@ -38,7 +38,7 @@ class CategoryTotals(ScrapeStreamJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.totals = self.keyed_table("totals", TOTALS_SCHEMA, "url")
+        self.totals = self.merged_table("totals", TOTALS_SCHEMA, "url", merge=_merge_totals)
 
     def arrivals(self) -> DataFrame:
         return self.tables.stream("list_pages")
@@ -55,7 +55,7 @@ class CategoryTotals(ScrapeStreamJob):
             is_readable.cast("long").alias("readings"),
             (~is_readable).cast("long").alias("failures"),
         )
-        self.totals.upsert(_merge_totals(fetches), label, _merge_totals)
+        self.totals.add(_merge_totals(fetches), label)
 
     def result(self) -> DataFrame:
         counts = ["peak_count", "readings", "failures"]
@@ -113,7 +113,7 @@ class LinkFetchMatch(ScrapeStreamJob):
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
         self.events = self.journal("events", EVENT_SCHEMA, ("day",))
-        self.matches = self.keyed_table("matches", MATCH_SCHEMA, "list_page_id", "link")
+        self.matches = self.merged_table("matches", MATCH_SCHEMA, "list_page_id", "link")
 
     def arrivals(self) -> DataFrame:
         listing = self.tables.stream("list_pages").withColumn("is_ad_page", F.lit(False))
@@ -134,7 +134,7 @@ class LinkFetchMatch(ScrapeStreamJob):
         days = DateSpan.of(arrived, "day")
         nearby = self.events.read().where(days.covers(days_before=1, days_after=1))
         touched = materialize(join_by(nearby, arrived.select(*AD).distinct(), AD, "left_semi"))
-        self.matches.upsert(match_within_hour(touched).where(days.covers(days_before=1)), label)
+        self.matches.add(match_within_hour(touched).where(days.covers(days_before=1)), label)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -21,8 +21,8 @@ STANDING_SCHEMA = """
     task_id bigint, scrape_id bigint, mark_model string, complectation string, modification string, year int,
     client_price bigint, rival string, rival_price bigint, gap bigint"""
 DROP_SCHEMA = """
-    link string, scrape_id bigint, captured_at timestamp, price bigint, previous_price bigint, reduction bigint"""
-READINGS_SCHEMA = "link string, readings array<struct<captured_at timestamp, scrape_id bigint, price bigint>>"
+    link string, scrape_id bigint, captured_at timestamp, price bigint, previous_price bigint, reduction bigint,
+    previous struct<captured_at timestamp, scrape_id bigint, price bigint>"""
 
 
 class UndercutAlerts(ScrapeStreamJob):
@@ -34,7 +34,7 @@ class UndercutAlerts(ScrapeStreamJob):
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
         self.levels = self.journal("levels", LEVEL_SCHEMA, ("day",))
-        self.standings = self.keyed_table("alerts", STANDING_SCHEMA, "task_id", *SCRAPE_VARIANT)
+        self.standings = self.merged_table("alerts", STANDING_SCHEMA, "task_id", *SCRAPE_VARIANT)
 
     def arrivals(self) -> DataFrame:
         offers = as_observed(self.tables.stream("offers_raw").where(has_named_dealer()))
@@ -54,45 +54,45 @@ class UndercutAlerts(ScrapeStreamJob):
         leaders = first_per_group(touched, SCRAPE_VARIANT, ["price", "dealer"])
         rivals = leaders.selectExpr(*SCRAPE_VARIANT, "dealer AS rival", "price AS rival_price")
         standings = join_by(clients, rivals, SCRAPE_VARIANT).withColumn("gap", F.expr("rival_price - client_price"))
-        self.standings.upsert(standings, label)
+        self.standings.add(standings, label)
 
     def result(self) -> DataFrame:
         return self.standings.read().where(F.col("gap") < 0)
 
 
-def _last_two_readings(prices: DataFrame) -> DataFrame:
-    """Per link, its lowest price in each of its two newest scrapes, newest first."""
+def _last_moves(prices: DataFrame) -> DataFrame:
+    """Per link, its lowest price in its newest scrape, set against that in the scrape before if there is one."""
     readings = prices.groupBy("link", *SCRAPE_ORDER).agg(F.min("price").alias("price"))
-    newest = top_per_group(readings, ["link"], [F.desc(column) for column in SCRAPE_ORDER], 2, "recency")
+    last_two = top_per_group(readings, ["link"], [F.desc(column) for column in SCRAPE_ORDER], 2, "recency")
     both = F.sort_array(F.collect_list(F.struct(*SCRAPE_ORDER, "price")), asc=False)
-    return newest.groupBy("link").agg(both.alias("readings"))
+    moves = last_two.groupBy("link").agg(F.get(both, 0).alias("newest"), F.get(both, 1).alias("previous"))
+    return moves.selectExpr(
+        "link", "newest.*", "previous.price AS previous_price", "previous.price - newest.price AS reduction", "previous"
+    )
 
 
-def _merge_readings(links: DataFrame) -> DataFrame:
-    return _last_two_readings(links.select("link", F.inline("readings")))
+def _merge_moves(moves: DataFrame) -> DataFrame:
+    readings = F.array_compact(F.array(F.struct(*SCRAPE_ORDER, "price"), "previous"))
+    return _last_moves(moves.select("link", F.inline(readings)))
 
 
 class PriceDrops(ScrapeStreamJob):
     """The ads whose newest price is below the one before. The state of a link is its last two readings.
 
-    Each batch stores the last price move of the links that it touches. A move that is no drop withdraws an entry.
+    Each batch adds to the stored list the last price move that it shows of each link. Moves merge by capture time,
+    and one that is no drop withdraws an entry.
     """
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self.readings = self.keyed_table("readings", READINGS_SCHEMA, "link")
-        self.drops = self.keyed_table("drops", DROP_SCHEMA, "link")
+        self.drops = self.merged_table("drops", DROP_SCHEMA, "link", merge=_merge_moves)
 
     def arrivals(self) -> DataFrame:
         offers = self.tables.stream("offers_raw").where(F.col("link").isNotNull())
         return offers.select("scrape_id", "link", plausible_price("price_with_discount").alias("price"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = _last_two_readings(join_by(batch.where(is_priced()), self.tables["scrapes"], ["scrape_id"]))
-        touched = self.readings.upsert(arrived, label, _merge_readings).where("size(readings) = 2")
-        moves = touched.selectExpr("link", "readings[0] AS newest", "readings[1].price AS previous_price")
-        entries = moves.selectExpr("link", "newest.*", "previous_price", "previous_price - newest.price AS reduction")
-        self.drops.upsert(entries, label)
+        self.drops.add(_last_moves(join_by(batch.where(is_priced()), self.tables["scrapes"], ["scrape_id"])), label)
 
     def result(self) -> DataFrame:
-        return self.drops.read().where("reduction > 0")
+        return self.drops.read().where("reduction > 0").drop("previous")

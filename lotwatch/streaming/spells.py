@@ -23,13 +23,17 @@ def _one_per_row(links: DataFrame) -> DataFrame:
     return links.select("link", F.inline("spells"))
 
 
+def _merge_links(links: DataFrame) -> DataFrame:
+    return _spells_per_link(_one_per_row(links))
+
+
 class AdSpells(ScrapeStreamJob):
     """Merge the observations that are new, by link and scrape, into their links' stored spells."""
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
         self.observations = self.journal("observations", OBSERVATION_SCHEMA, ("day",))
-        self.spells = self.keyed_table("spells", SPELLS_SCHEMA, "link")
+        self.spells = self.merged_table("spells", SPELLS_SCHEMA, "link", merge=_merge_links)
 
     def arrivals(self) -> DataFrame:
         return self.tables.stream("offers_raw").where(F.col("link").isNotNull()).select("link", "scrape_id")
@@ -39,7 +43,7 @@ class AdSpells(ScrapeStreamJob):
         seen = join_by(batch.distinct(), headers, ["scrape_id"])
         fresh = self.observations.append_new(seen, ["link", "scrape_id"], label, prune_by="day")
         arrived = _spells_per_link(spell_pieces(self.observations.read([fresh])))
-        self.spells.upsert(arrived, label, lambda links: _spells_per_link(_one_per_row(links)))
+        self.spells.add(arrived, label)
 
     def result(self) -> DataFrame:
         return _one_per_row(self.spells.read())

@@ -66,23 +66,27 @@ def test_a_new_edition_replaces_the_old_without_deleting_it(spark, tmp_path):
         read_published(spark, str(tmp_path / "nothing"))
 
 
+def dated_pairs(spark, *rows):
+    return pairs(spark, *rows).withColumn("day", F.expr("date_add(DATE '2024-01-01', pmod(hash(key), 16))"))
+
+
 def test_a_keyed_table_merges_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LIVE_BATCHES", 2)
-    table = keyed.KeyedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
+    table = keyed.KeyedTable(spark, str(tmp_path), "key string, value bigint, day date", ["key"], "day")
     for label, key in [("1", "a"), ("2", "b"), ("2", "b"), ("3", "c"), ("4", "a")]:
-        rows = pairs(spark, (key, 1), (None, 10))
-        table.upsert(rows, label, lambda both: both.groupBy("key").agg(F.sum("value").alias("value")))
+        rows = dated_pairs(spark, (key, 1), (None, 10))
+        table.upsert(rows, label, lambda both: both.groupBy("key", "day").agg(F.sum("value").alias("value")))
     assert values_of(table.read(), "key", "value") == [("a", 2), ("b", 1), ("c", 1), (None, 40)]
     assert table.applied() == ["1", "2", "3", "4"]
     assert max(map(len, table.live_folders().values())) == 2
 
 
-def test_a_small_upsert_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch):
+def test_a_small_upsert_reads_and_compacts_only_its_own_date(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LIVE_BATCHES", 1)
-    table = keyed.KeyedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
-    table.upsert(pairs(spark, *((str(n), n) for n in range(400))), "all")
-    one = pairs(spark, ("7", -7))
-    assert len(table.read().inputFiles()) == keyed.KEY_BUCKETS
+    table = keyed.KeyedTable(spark, str(tmp_path), "key string, value bigint, day date", ["key"], "day")
+    table.upsert(dated_pairs(spark, *((str(n), n) for n in range(400))), "all")
+    one = dated_pairs(spark, ("7", -7))
+    assert len(table.read().inputFiles()) == 16
     assert len(table.read(keys_of=one).inputFiles()) == 1
     assert 1 < table.upsert(one, "one").count() < 100
     assert values_of(table.read(), "value") == [-7, *(n for n in range(400) if n != 7)]
