@@ -1,7 +1,8 @@
-"""Files made of one gzip member per record, as web archives are, read and written through Spark's own sources.
+"""Files made of one gzip member per record, as web archives are.
 
-So they can lie in any store that Spark reaches, and a lost task leaves no half-written file behind. A task holds
-one whole file while it reads; archives are by custom cut at 100 MB to 1 GB, and Spark's limit is 2 GB.
+Spark's text sink writes them, so a lost task leaves no half-written file behind. Spark also lists them and deals them
+to tasks by size. A task then streams each file and holds a few records at a time, however large the file is. Only from
+a store outside ``STREAMED_SCHEMES`` does Spark hand over whole files, of up to 2 GB.
 """
 
 import gzip
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwatch.llm import arrays
-from lotwatch.sources.storage import find, rename
+from lotwatch.sources.locations import Location
+from lotwatch.sources.storage import find, qualified, rename
 
 GZIP_MAGIC = b"\x1f\x8b"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -25,6 +27,9 @@ BLANK_LINE = re.compile(rb"\n\r?\n")
 BATCH_BYTES = 4 * 1024 * 1024
 RECORD_OVERHEAD_BYTES = 512
 READ_BYTES = 16 * 1024 * 1024
+# The stores that a task can open itself with the session's settings.
+STREAMED_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:")
+FROM_FIRST_WILDCARD = re.compile(r"/[^/]*[*?\[{\\].*")
 
 
 def _member(record: bytes, level: int) -> bytes:
@@ -67,6 +72,10 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[: blank_line.end()], block[blank_line.end() :]) if blank_line else (block, b"")
 
 
+def _names(path: str) -> list[str]:
+    return [name for name in path.split("/") if name]
+
+
 def read_records(
     spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], fields: pa.Schema
 ) -> DataFrame:
@@ -75,10 +84,23 @@ def read_records(
     Where a file breaks off or is damaged, one more row says at what ``offset`` and with what ``problem``.
     """
     schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), *fields, ("problem", pa.string())])
-
-    def records(content: bytes) -> Iterator[dict]:
-        stream, offset = io.BytesIO(content), 0
-        stream = gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
+    root = FROM_FIRST_WILDCARD.sub("/", qualified(spark, path))
+    location = Location.of(spark, root)
+    streamed = location.path.startswith(STREAMED_SCHEMES)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+        if streamed:
+            store, folder = location.open()
+            for (file,) in arrays.tuples(batches, "path"):
+                with store.open_input_file("/".join([folder, *_names(file)[len(_names(root)) :]])) as source:
+                    yield file, source
+        else:
+            for file, content in arrays.tuples(batches, "path", "content", at_once=1):
+                yield file, io.BytesIO(content)
+
+    def records(source: BinaryIO) -> Iterator[dict]:
+        buffered, offset = io.BufferedReader(source, BATCH_BYTES), 0
+        stream = gzip.GzipFile(fileobj=buffered, mode="rb") if buffered.peek().startswith(GZIP_MAGIC) else buffered
         try:
             for record in parse(stream):
                 yield record
@@ -88,8 +110,8 @@ def read_records(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for file, content in arrays.tuples(batches, "path", "content", at_once=1):
-            for record in records(content):
+        for file, source in opened(batches):
+            for record in records(source):
                 rows.append({"file": file, **record})
                 size += len(record.get("payload", b"")) + RECORD_OVERHEAD_BYTES
                 if size > BATCH_BYTES:
@@ -98,4 +120,4 @@ def read_records(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(read, from_arrow_schema(schema))
+    return files.select(["path"] if streamed else ["path", "content"]).mapInArrow(read, from_arrow_schema(schema))

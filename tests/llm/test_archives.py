@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from lotwatch.llm import archive_files
 from lotwatch.llm.arc import read_arc
 from lotwatch.llm.archive_files import write_members
 from lotwatch.llm.warc import UNKNOWN_DATE, convert_arc, read_warc, resolve_revisits
@@ -68,6 +69,23 @@ def test_header_lines_are_read_by_their_files_version(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("pattern", ["", "/a b%20/one.arc.gz", "/a*/*.gz"])
+def test_an_archive_too_large_for_one_row_is_streamed(spark, tmp_path, pattern):
+    (tmp_path / "a b%20").mkdir()
+    captures = [gzip.compress(capture(str(number), bytes([number]) * 1_000_000), 0) for number in range(10)]
+    (tmp_path / "a b%20" / "one.arc.gz").write_bytes(b"".join(captures))
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    digests = read_arc(session, f"file://{tmp_path}{pattern}").select(F.md5("payload").alias("md5"))
+    assert values_of(digests, "md5") == sorted(hashlib.md5(bytes([n]) * 1_000_000).hexdigest() for n in range(10))
+
+
+def test_a_store_that_only_spark_reaches_gives_the_same_records(spark, folder, monkeypatch):
+    streamed = read_arc(spark, f"{folder}/arc")
+    monkeypatch.setattr(archive_files, "STREAMED_SCHEMES", ())
+    assert values_of(read_arc(spark, f"{folder}/arc"), *streamed.columns) == values_of(streamed, *streamed.columns)
+
+
 def test_types_dates_and_revisits_are_synthesised(converted):
     by_name = {(row["url"] or "").removeprefix("http://a.example/"): row for row in converted}
     assert {name: row["record_type"] for name, row in by_name.items() if row["record_type"] != "response"} == {
