@@ -6,26 +6,27 @@ all of a short one, covers a whole window. So a verbatim copy is always a candid
 two. Any other is one whenever a window stays within the Hamming radius. A candidate counts only if the exact
 weighted-shingle similarity of the passage around it is high enough.
 
-The corpus is read once and never shuffled. Items are broadcast in blocks of bounded size. If there are several, the
-documents that can't reach the threshold with any item are sifted out first, and the blocks search only the others.
+The corpus is read once and never shuffled. A benchmark whose index is measured to be small is broadcast. A larger one
+is dealt into blocks: the documents that can't reach the threshold with any item are sifted out, and each of the others
+meets just the blocks whose items it may hold, all in one cogroup.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotwatch.llm import arrays, bloom
 from lotwatch.llm.corpus import ids_and_texts, whole_text, without_ids
 from lotwatch.llm.simhash import HammingIndex, simhashes
 from lotwatch.llm.words import Words
-from lotwatch.operators.joins import join_by
+from lotwatch.operators.joins import join_by, shuffle_partitions
 from lotwatch.sources.storage import materialize_table
 
 # A word weighs its length in bytes up to this limit, so that the short words common to all texts count for little.
@@ -33,6 +34,8 @@ MAX_WORD_WEIGHT = 8
 WINDOW_SHARE = 0.75
 CLASS_RATIO = 1.5
 BLOCK_BYTES = 48 * 1024 * 1024
+# The suspects of a block are searched in lanes with about this much text.
+LANE_BYTES = 32 * 1024 * 1024
 MATCH = pa.struct(
     [("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]
 )
@@ -134,7 +137,7 @@ def _measured(items: DataFrame, radius: int) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Store the texts that may have a telltale shingle of some item. No other text can hold an item."""
+    """Each distinct text once for every ``block`` of which it has a telltale shingle. It can hold no other item."""
     shingle_words = F.least(F.size("prints") + F.col("width") - 1, F.lit(overlap.shingle_words))
     widths = [width for (width,) in items.select(shingle_words).distinct().collect()]
 
@@ -146,77 +149,107 @@ def _suspects(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame
 
     def hash_telltales(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
-            telltales = [shingle for item in rows["text"].to_pylist() for shingle in overlap.telltales(item)]
-            words = Words(pa.array(telltales, pa.large_binary()))
+            telltales = pa.array(map(overlap.telltales, rows["text"].to_pylist()), pa.list_(pa.large_binary()))
+            words, block = Words(telltales.flatten()), rows["block"].take(telltales.value_parent_indices())
             for width, text, hashes in hashed_shingles(words):
-                yield pa.record_batch({"key": hashes[words.counts[text] == width].view(np.int64)})
+                whole = words.counts[text] == width
+                yield pa.record_batch({"key": hashes[whole].view(np.int64), "block": block.take(text[whole])})
 
-    keys = materialize_table(items.selectExpr("words AS text").mapInArrow(hash_telltales, "key long"))
+    hashed = items.selectExpr("words AS text", "block").mapInArrow(hash_telltales, "key long, block long")
+    keys = materialize_table(hashed.distinct())
     cells = texts.sparkSession.sparkContext.broadcast(bloom.build(keys))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.row_slices(batches):
-            shingles = hashed_shingles(Words.plain(rows["text"]))
-            found = [text[bloom.may_hold(cells.value, hashes)] for _, text, hashes in shingles]
-            yield rows.take(np.unique(np.concatenate(found)))
-
-    suspects = materialize_table(texts.mapInArrow(sift, "doc_id long, text string"))
+            _, *shingles = zip(*hashed_shingles(Words.plain(rows["text"])))
+            text, hashes = map(np.concatenate, shingles)
+            passed = bloom.may_hold(cells.value, hashes)
+            text, key = np.unique(np.stack([text[passed], hashes[passed].view(np.int64)], axis=1), axis=0).T
+            suspect, n_keys = np.unique(text, return_counts=True)
+            yield rows.take(suspect).append_column("keys", pa.ListArray.from_arrays(arrays.bounds(n_keys), key))
+
+    suspects = materialize_table(texts.mapInArrow(sift, "doc_id long, text string, keys array<long>"))
     cells.destroy()
-    return suspects
+    blocks = join_by(suspects.select("doc_id", F.explode("keys").alias("key")), keys, ["key"]).drop("key").distinct()
+    return suspects.drop("keys").distinct().join(blocks, "doc_id")
+
 
+class _Block(NamedTuple):
+    """Some items, ready to be searched for."""
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in blocks whose index is measured to fit ``block_bytes``, or that hold a single item's text."""
-    waiting = [items]
-    while waiting:
-        block = waiting.pop()
-        total, least, greatest = block.agg(F.sum("size"), F.min("lot"), F.max("lot")).first()
-        if total and total > block_bytes and least < greatest:
-            lower = F.col("lot") <= (least + greatest) // 2
-            waiting += [block.where(lower), block.where(~lower)]
-        elif total:
-            yield block.toArrow()
+    index: HammingIndex
+    columns: dict[str, list]
+    n_windows: np.ndarray
 
 
-def _search(texts: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
-    """The best passage of each document for each item of one block that it holds."""
+def _indexed(items: pa.Table, overlap: Overlap) -> _Block:
     prints = items["prints"].combine_chunks()
     index = HammingIndex.over(prints.flatten().to_numpy().view(np.uint64), overlap.radius)
-    columns = {name: items[name].to_pylist() for name in ("item_id", "words", "width")}
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(index), columns, prints.value_lengths().to_numpy()))
-    strides = dict(sorted(zip(columns["width"], items["stride"].to_pylist()), reverse=True))
+    columns = items.select(["item_id", "words", "width", "stride"]).to_pydict()
+    return _Block(index, columns, prints.value_lengths().to_numpy())
+
+
+def _matches(batches: Iterable[pa.RecordBatch], block: _Block, overlap: Overlap) -> Iterator[pa.RecordBatch]:
+    """The best passage of each document for each item of the block that it holds."""
+    index, items, n_windows = block
+    strides = dict(sorted(zip(items["width"], items["stride"]), reverse=True))
+    item_of, place_of, widths = arrays.owners(n_windows), arrays.ranges(0, n_windows), np.array(items["width"])
+    for rows in arrays.row_slices(batches):
+        words = Words.plain(rows["text"])
+        windows = {width: words.windows(width, stride) for width, stride in strides.items()}
+        candidates = []
+        for width, probes in _fingerprints(words, {width: first for width, (_, first) in windows.items()}).items():
+            probe, stored = index.within_radius(probes)
+            text, first = (values[probe] for values in windows[width])
+            found = np.stack([text, item_of[stored], first - place_of[stored]], axis=1)
+            candidates.append(found[widths[item_of[stored]] == width])
+
+        text, item, first = np.unique(np.concatenate(candidates), axis=0).T
+        aligned = first - words.first[text]
+        position = np.maximum(aligned - overlap.margin, 0)
+        end = np.minimum(aligned + (n_windows + widths - 1)[item] + overlap.margin, words.counts[text])
+        passages = words.phrases(words.first[text] + position, end - position).to_pylist()
+        best = {}
+        for row, number, start, passage in zip(text.tolist(), item.tolist(), position.tolist(), passages):
+            similarity, shift = overlap.locate(items["words"][number], passage)
+            if similarity >= overlap.threshold and similarity > best.get((row, number), [0])[-1]:
+                best[row, number] = rows["doc_id"][row].as_py(), items["item_id"][number], start + shift, similarity
+        if best:
+            yield pa.RecordBatch.from_struct_array(pa.array(best.values(), MATCH))
+
+
+def _search_by_broadcast(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    index, *described = _indexed(items.toArrow(), overlap)
+    # Plain values only, since a broadcast doesn't carry classes to executors that lack this package.
+    shared = texts.sparkSession.sparkContext.broadcast((tuple(index), *described))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index_fields, block, n_windows = shared.value
-        item_of, place_of, widths = arrays.owners(n_windows), arrays.ranges(0, n_windows), np.array(block["width"])
-        for rows in arrays.row_slices(batches):
-            words = Words.plain(rows["text"])
-            windows = {width: words.windows(width, stride) for width, stride in strides.items()}
-            candidates = []
-            for width, probes in _fingerprints(words, {width: first for width, (_, first) in windows.items()}).items():
-                probe, stored = HammingIndex(*index_fields).within_radius(probes)
-                text, first = (values[probe] for values in windows[width])
-                found = np.stack([text, item_of[stored], first - place_of[stored]], axis=1)
-                candidates.append(found[widths[item_of[stored]] == width])
-
-            text, item, first = np.unique(np.concatenate(candidates), axis=0).T
-            aligned = first - words.first[text]
-            position = np.maximum(aligned - overlap.margin, 0)
-            end = np.minimum(aligned + (n_windows + widths - 1)[item] + overlap.margin, words.counts[text])
-            passages = words.phrases(words.first[text] + position, end - position).to_pylist()
-            best = {}
-            for row, number, start, passage in zip(text.tolist(), item.tolist(), position.tolist(), passages):
-                similarity, shift = overlap.locate(block["words"][number], passage)
-                if similarity >= overlap.threshold and similarity > best.get((row, number), [0])[-1]:
-                    best[row, number] = rows["doc_id"][row].as_py(), block["item_id"][number], start + shift, similarity
-            if best:
-                yield pa.RecordBatch.from_struct_array(pa.array(best.values(), MATCH))
+        return _matches(batches, _Block(HammingIndex(*shared.value[0]), *shared.value[1:]), overlap)
 
     matches = materialize_table(texts.mapInArrow(search, MATCH_COLUMNS))
     shared.destroy()
     return matches
 
 
+def _search_by_block(texts: DataFrame, items: DataFrame, overlap: Overlap, n_blocks: int) -> DataFrame:
+    """A block with many suspects is salted into lanes, and each lane gets a copy of its items."""
+    items = items.withColumn("block", F.pmod("lot", F.lit(n_blocks)))
+    suspects = materialize_table(_suspects(texts, items, overlap))
+    n_lanes = F.ceil(F.sum(F.octet_length("text")) / LANE_BYTES)
+    lanes = materialize_table(suspects.groupBy("block").agg(n_lanes.alias("lanes")))
+
+    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
+        placed = join_by(rows, lanes, ["block"]).withColumn("lane", F.expr(lane)).drop("lanes")
+        return placed.repartition(shuffle_partitions(rows), "block", "lane").groupBy("block", "lane")
+
+    def search(lane: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_matches(lane.to_batches(), _indexed(block, overlap), overlap), pa.schema(MATCH))
+
+    copies = in_lanes(items, "explode(sequence(0, lanes - 1))")
+    together = in_lanes(suspects, "pmod(xxhash64(doc_id), lanes)").cogroup(copies)
+    return materialize_table(together.applyInArrow(search, MATCH_COLUMNS))
+
+
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), *, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -229,10 +262,12 @@ def find_benchmark_passages(
     """
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
     items = _measured(_item_windows(benchmark, overlap), overlap.radius)
-    if (items.agg(F.sum("size")).first()[0] or 0) > block_bytes:
-        texts = _suspects(texts, items, overlap)
-    found = [_search(texts, block, overlap) for block in _item_blocks(items, block_bytes)]
-    return reduce(DataFrame.union, found).distinct() if found else texts.sparkSession.createDataFrame([], MATCH_COLUMNS)
+    if not (size := items.agg(F.sum("size")).first()[0]):
+        return texts.sparkSession.createDataFrame([], MATCH_COLUMNS)
+    if size <= block_bytes:
+        return _search_by_broadcast(texts, items, overlap).distinct()
+    # Blocks are drawn by lot, so they are filled to half on average.
+    return _search_by_block(texts, items, overlap, math.ceil(2 * size / block_bytes)).distinct()
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
