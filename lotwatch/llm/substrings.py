@@ -8,12 +8,16 @@ Efficient Minimum Substring Partitioning", and Deorowicz et al., "KMC 2".
 
 Two things keep a bucket small. Equal super-k-mers are merged before the shuffle and again as they arrive. And the
 windows of a minimiser that would crowd its bucket are spread by their own hashes.
+
+Super-k-mers travel in parcels, and an outbox is never cut into more than ``MAX_FAN_OUT`` of them. Where there are more
+buckets, a parcel serves a range of them and is repacked on its way; the last time without a shuffle, in the task that
+owns the range. So parcels stay large, and 100 TB need two shuffles.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -34,12 +38,15 @@ WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 BUCKET_BYTES = 4 * 1024 * 1024
 OUTBOX_BYTES = 24 * 1024 * 1024
+MAX_FAN_OUT = 1024
+MAX_BUCKETS_PER_TASK = 256
 # Crowded minimisers are looked for in this many bytes per bucket. They decide where windows meet, never the result.
 CENSUS_BYTES = 32 * 1024
 MAX_CROWDED_MINIMISERS = 500_000
 
 # A super-k-mer's ``weight`` is the number of occurrences that it stands for. At 0 it is known to be a repeat.
-NUMBERS = {"doc_id": np.int64, "position": np.int32, "n_words": np.int32, "weight": np.int64}
+NUMBERS = {"doc_id": np.int64, "position": np.int32, "n_words": np.int32, "bucket": np.int32, "weight": np.int64}
+PARCEL_COLUMNS = "bucket int, parcel binary"
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 SHORTENED = pa.struct(
     [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(SPAN))]
@@ -106,10 +113,16 @@ def _merge_equal(kmers: pa.RecordBatch) -> pa.RecordBatch:
     return unchanged.append_column("weight", pa.array(weight)).append_column("words", words)
 
 
-def _parcels(kmers: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
-    """One parcel per bucket. Settled super-k-mers needn't meet any other, so they are spread evenly."""
+def _addressed(kmers: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    """Add each super-k-mer's ``bucket``. Settled ones needn't meet any other, so they are spread evenly."""
     settled = kmers["weight"].to_numpy() == 0
     bucket = np.where(settled, kmers["doc_id"].to_numpy(), kmers["route"].to_numpy()) % n_buckets
+    return kmers.append_column("bucket", pa.array(bucket, pa.int32()))
+
+
+def _parcels(kmers: pa.RecordBatch, span: int) -> pa.RecordBatch:
+    """One parcel for every range of ``span`` buckets, addressed to the first of them."""
+    bucket = kmers["bucket"].to_numpy() // span * span
     order = np.argsort(bucket, kind="stable")
     buckets, parcels = [], []
     for start, end in arrays.runs(bucket[order]):
@@ -120,12 +133,51 @@ def _parcels(kmers: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 
 
+def _opened(parcel: bytes) -> pa.RecordBatch:
+    *numbers, lengths, data = unpack(parcel, [*NUMBERS.values(), np.int32, np.uint8])
+    return pa.record_batch([*numbers, arrays.from_buffers(data, lengths)], [*NUMBERS, "words"])
+
+
+def _by_address(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[bytes]]:
+    """A task's sorted parcels, address by address."""
+    return (map(itemgetter(1), rows) for _, rows in groupby(arrays.tuples(batches, "bucket", "parcel"), itemgetter(0)))
+
+
+def _spans(tasks: int, buckets_per_task: int) -> list[int]:
+    """How many buckets share a parcel on each leg of its way."""
+    spans = [1]
+    while tasks * buckets_per_task > spans[0] * MAX_FAN_OUT:
+        spans.insert(0, buckets_per_task if spans[0] < buckets_per_task else spans[0] * MAX_FAN_OUT)
+    return spans
+
+
+def _repacked(parcels: DataFrame, span: int) -> DataFrame:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrived in _by_address(batches):
+            yield from (_parcels(outbox, span) for outbox in arrays.gathered(map(_opened, arrived), OUTBOX_BYTES))
+
+    return parcels.mapInArrow(repack, PARCEL_COLUMNS)
+
+
+def _delivered(parcels: DataFrame, spans: list[int], tasks: int, buckets_per_task: int) -> DataFrame:
+    """Take parcels for the first of the spans to the tasks that own their buckets, as sorted parcels of one bucket."""
+    for before, span in pairwise([None, *spans]):
+        if before:
+            parcels = _repacked(parcels, span)
+        if before != buckets_per_task:
+            # All tasks of a range share in repacking it. The sender chooses one, and the same again if it is rerun.
+            lane = f"spark_partition_id() % {math.ceil(span / buckets_per_task)}"
+            task = F.expr(f"int((bucket div {buckets_per_task} + {lane}) % {tasks})")
+            parcels = parcels.withColumn("task", task).repartitionById(tasks, "task")
+        parcels = parcels.sortWithinPartitions("bucket")
+    return parcels
+
+
 def _open_bucket(parcels: Iterable[bytes], bucket_bytes: int) -> Iterator[pa.RecordBatch]:
     """A bucket's super-k-mers. If it overflows, those that merging settles are handed out ahead of the others."""
     held, size, limit = [], 0, 2 * bucket_bytes
     for parcel in parcels:
-        *numbers, lengths, data = unpack(parcel, [*NUMBERS.values(), np.int32, np.uint8])
-        held.append(pa.record_batch([*numbers, arrays.from_buffers(data, lengths)], [*NUMBERS, "words"]))
+        held.append(_opened(parcel))
         size += held[-1].nbytes
         if size > limit:
             merged = _merge_equal(pa.concat_batches(held))
@@ -178,20 +230,22 @@ def _in_buckets(documents: DataFrame, window: int, bucket_bytes: int, finish: Ca
     texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
     windows_per_kmer = (max(window - MINIMISER_WORDS, 0) + 2) / 2
     traffic = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * (1 + (window - 1) / windows_per_kmer)
-    tasks = shuffle_partitions(texts)
-    n_buckets = tasks * max(math.ceil(traffic / bucket_bytes / tasks), 1)
+    tasks = max(shuffle_partitions(texts), math.ceil(traffic / bucket_bytes / MAX_BUCKETS_PER_TASK))
+    buckets_per_task = max(math.ceil(traffic / bucket_bytes / tasks), 1)
+    n_buckets, spans = tasks * buckets_per_task, _spans(tasks, buckets_per_task)
     crowded = _crowded_minimisers(texts, window, traffic / n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kmers = (_super_kmers(rows, window, crowded) for rows in arrays.row_slices(batches))
-        return (_parcels(_merge_equal(outbox), n_buckets) for outbox in arrays.gathered(kmers, OUTBOX_BYTES))
+        for outbox in arrays.gathered(kmers, OUTBOX_BYTES):
+            yield _parcels(_addressed(_merge_equal(outbox), n_buckets), spans[0])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(arrays.tuples(batches, "bucket", "parcel"), itemgetter(0)):
-            yield from map(finish, _open_bucket(map(itemgetter(1), rows), bucket_bytes))
+        for parcels in _by_address(batches):
+            yield from map(finish, _open_bucket(parcels, bucket_bytes))
 
-    parcels = texts.mapInArrow(send, "bucket int, parcel binary")
-    return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(receive, schema)
+    sent = texts.mapInArrow(send, PARCEL_COLUMNS)
+    return _delivered(sent, spans, tasks, buckets_per_task).mapInArrow(receive, schema)
 
 
 def repeated_windows(

@@ -1,6 +1,7 @@
 """Passage removal against brute force."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -55,6 +56,23 @@ def test_windows_are_counted_exactly(spark):
     assert values_of(found, *found.columns) == sorted((key, n, first[key]) for key, n in counts.items() if n > 1)
 
 
+@pytest.mark.parametrize(("tasks", "per_task"), [(8, 1), (51, 8), (200, 108), (5_000, 1), (2_794, 256), (280_000, 256)])
+def test_no_outbox_is_cut_into_many_parcels_at_any_corpus_size(tasks, per_task):
+    spans = substrings._spans(tasks, per_task)
+    assert all(wide <= narrow * substrings.MAX_FAN_OUT for wide, narrow in pairwise([tasks * per_task, *spans]))
+    assert spans[-1] == 1 and len(spans) <= 3
+
+
+@pytest.mark.parametrize(("most_per_task", "bucket_bytes"), [(3, 100_000), (1, 300_000)])
+def test_repacked_parcels_give_the_same_counts(spark, monkeypatch, most_per_task, bucket_bytes):
+    monkeypatch.setattr(substrings, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(substrings, "MAX_BUCKETS_PER_TASK", most_per_task)
+    counts, first = Counter(window for _, text in ROWS for window in windows(text)), first_holders()
+    found = substrings.repeated_windows(documents(spark, ROWS, partitions=7), bucket_bytes=bucket_bytes)
+    assert "repack" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert values_of(found, *found.columns) == sorted((key, n, first[key]) for key, n in counts.items() if n > 1)
+
+
 def test_a_passage_that_most_documents_share_is_spread_over_buckets(spark):
     assert len(substrings._crowded_minimisers(documents(spark, ROWS[8:308]), 13, 0)) > 0
     assert len(substrings._crowded_minimisers(documents(spark, [(1, prose(1, 20_000))]), 13, 0)) == 0
