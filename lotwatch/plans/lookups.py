@@ -27,9 +27,9 @@ def _offers_and_contacts(
     tables: Tables, store: ContactStore, wanted: OfferFilter, archive: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The offers to enrich, and what the store has on their links once it has taken in the collected table."""
-    feed = offer_feed(tables.spark, tables.folder, archive)
+    feed, files = offer_feed(tables.spark, tables.folder, archive), tables.files("collected")
     offers, _ = side_by_side(
-        tables.spark, lambda: _offers_to_look_up(feed, wanted), lambda: store.take_in(tables["collected"])
+        tables.spark, lambda: _offers_to_look_up(feed, wanted), lambda: store.take_in(tables["collected"], files)
     )
     return offers, materialize_table(store.look_up(offers))
 
@@ -46,7 +46,7 @@ def incremental_enrichment(
     """Attach a contact to offers, skipping links that are already collected and the excluded dealer ('' for none).
 
     ``origin`` goes by the collected table as it is given on each run. The job keeps a copy of that table in buckets, so
-    later runs shuffle only its new rows, and appends each newly fetched link to it once. Links whose lookups all failed
+    later runs read only its new files, and appends each newly fetched link to it once. Links whose lookups all failed
     are not recorded and stay open. With an ``archive`` folder only the wanted dates' offers are read.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)

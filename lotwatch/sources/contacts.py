@@ -1,9 +1,12 @@
 """The lookup job's memory: a copy of the collected contacts with those that the job has fetched, indexed by link."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import or_default
+from lotwatch.sources.arrivals import FileListing, Stamp
 from lotwatch.sources.bucketed import BucketedTable
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.schemas import SCHEMAS
@@ -12,6 +15,34 @@ from lotwatch.sources.storage import unique_name
 INDEX_SCHEMA = "link string, known string, given_seq bigint"
 
 
+class _Copied(NamedTuple):
+    """What the copy has of the given table: its ``last`` seq, a checksum of its rows, and the stamp of its files."""
+
+    last: int | None = None
+    checksum: int = 0
+    stamp: Stamp = Stamp()
+
+    @classmethod
+    def from_label(cls, label: str) -> "_Copied":
+        last, checksum, *stamp = map(int, label.split(".")[:-1])
+        return cls(last, checksum, Stamp(*stamp))
+
+    def new_label(self) -> str:
+        return ".".join(map(str, [self.last or 0, self.checksum, *self.stamp, unique_name()]))
+
+
+def _measure(rows: DataFrame, mark: int | None) -> Row:
+    """The range and the checksum of the rows, and what of them lies up to the mark and beyond it."""
+    is_new, hashed = or_default(F.col("seq") > F.lit(mark), True), F.xxhash64("seq", "link", "contact")
+    return rows.agg(
+        F.min("seq").alias("first"),
+        F.min(F.when(is_new, F.col("seq"))).alias("first_new"),
+        F.max("seq").alias("last"),
+        or_default(F.bit_xor(F.when(~is_new, hashed)), 0).alias("old_checksum"),
+        or_default(F.bit_xor(hashed), 0).alias("checksum"),
+    ).first()
+
+
 def _last_given(rows: DataFrame) -> DataFrame:
     last = [F.max_by("known", "given_seq").alias("known"), F.max("given_seq").alias("given_seq")]
     return rows.groupBy("link").agg(*last)
@@ -20,8 +51,8 @@ def _last_given(rows: DataFrame) -> DataFrame:
 class ContactStore:
     """``collected`` is the copy in order of arrival, and ``by_link`` its bucketed index.
 
-    Rows of the given table keep their place there as ``given_seq``; fetched rows have none. A run shuffles only what is
-    new: one scan, with a checksum of the rows that it has seen before, confirms that the given table has only grown.
+    Rows of the given table keep their place there as ``given_seq``; fetched rows have none. A run opens only the files
+    that are new. If others were touched, one scan with a checksum tells whether the rows seen before are still the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,31 +63,44 @@ class ContactStore:
         highest = (self.copy.read([batch]).agg(F.max("seq")).first()[0] for batch in reversed(self.copy.batches()))
         return next((seq for seq in highest if seq is not None), 0) + 1
 
-    def _copy_new_rows(self, collected: DataFrame) -> None:
-        """Append the given rows that the copy lacks. If earlier ones have changed, copy all given rows anew."""
-        labels = [batch.label.split(".") for batch in self.copy.batches() if batch.label]
-        mark, checksum = (int(labels[-1][0]), int(labels[-1][1])) if labels else (None, 0)
-        is_new, hashed = or_default(F.col("seq") > F.lit(mark), True), F.xxhash64("seq", "link", "contact")
-        found = collected.agg(
-            F.min("seq").alias("first"),
-            F.min(F.when(is_new, F.col("seq"))).alias("first_new"),
-            or_default(F.max("seq"), 0).alias("last"),
-            or_default(F.bit_xor(F.when(~is_new, hashed)), 0).alias("old_checksum"),
-            or_default(F.bit_xor(hashed), 0).alias("checksum"),
-        ).first()
-        changed = found.old_checksum != checksum
-        if not changed and found.first_new is None:
-            return
-        first, seq = (found.first or 0) if changed else found.first_new, F.col("seq")
-        numbers = {"given_seq": seq, "seq": seq + max(self._next_seq() - first, 0)}
-        rows = collected.where(seq >= first).withColumns(numbers)
-        if changed:
+    def _append(self, rows: DataFrame, first: int | None, copied: _Copied, *, replace: bool = False) -> None:
+        """Copy the given rows from seq ``first`` on; none if that is None."""
+        seq, shift = F.col("seq"), max(self._next_seq() - (first or 0), 0)
+        rows = rows.where(seq >= F.lit(first)).withColumns({"given_seq": seq, "seq": seq + shift})
+        if replace:
             rows = rows.unionByName(self.copy.read().where("given_seq IS NULL"))
-        self.copy.append(rows, f"{found.last}.{found.checksum}.{unique_name()}", replace=changed)
+        self.copy.append(rows, copied.new_label(), replace=replace)
+
+    def _copy_new_files(self, collected: DataFrame, before: _Copied, stamp: Stamp) -> bool:
+        """Append the rows of the new files, unless some of them belong among those already copied."""
+        added = before.stamp.later_rows(collected)
+        found = _measure(added, before.last)
+        if found.first != found.first_new:
+            return False
+        last = before.last if found.last is None else found.last
+        self._append(added, found.first, _Copied(last, before.checksum ^ found.checksum, stamp))
+        return True
+
+    def _copy_new_rows(self, collected: DataFrame, files: FileListing | None) -> None:
+        """Append the given rows that the copy lacks. If earlier ones have changed, copy all given rows anew."""
+        labels = [batch.label for batch in self.copy.batches() if batch.label]
+        before = _Copied.from_label(labels[-1]) if labels else _Copied()
+        stamp, only_added = files.since(before.stamp) if files else (Stamp(), False)
+        if only_added and before.stamp != Stamp():
+            if stamp == before.stamp or self._copy_new_files(collected, before, stamp):
+                return
+        found = _measure(collected, before.last)
+        changed = found.old_checksum != before.checksum
+        if changed or found.first_new is not None or stamp != before.stamp:
+            first = found.first if changed else found.first_new
+            self._append(collected, first, _Copied(found.last, found.checksum, stamp), replace=changed)
+
+    def take_in(self, collected: DataFrame, files: FileListing | None = None) -> None:
+        """Bring the copy up to date with the given table, and the index with the copy.
 
-    def take_in(self, collected: DataFrame) -> None:
-        """Bring the copy up to date with the given table, and the index with the copy."""
-        self._copy_new_rows(collected)
+        Without the listing of the ``files`` that it is a plain scan of, the whole table is read.
+        """
+        self._copy_new_rows(collected, files)
         indexed = self.index.progress()
         if fresh := [batch for batch in self.copy.live_batches() if batch.number > indexed]:
             known = F.when(F.col("given_seq").isNotNull(), F.col("contact")).alias("known")

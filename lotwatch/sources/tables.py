@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.sources.arrivals import FileListing
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.sheets import read_task_sheet
 from lotwatch.sources.task_workbook import JOB_SHEETS, is_workbook, read_job_tasks
@@ -27,6 +28,10 @@ class Tables:
             return read_task_sheet(self.spark, self.task_sheet, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def files(self, name: str) -> FileListing:
+        """The files that a table has now."""
+        return FileListing(self.spark, f"{self.folder}/{name}.parquet")
+
     def tasks(self, job: str) -> DataFrame:
         """All tasks of one job, active or not. Of a workbook, only that job's sheet is read."""
         if self.task_sheet and is_workbook(self.spark, self.task_sheet):

@@ -1,8 +1,10 @@
 """The bucketed store of contacts, and the legacy file read in byte ranges. The contacts are made up for the tests."""
 
+import os
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from lotwatch.sources import bucketed
 from lotwatch.sources.contacts import ContactStore
 from lotwatch.sources.lookup_file import read_lookup_file
 from lotwatch.sources.sheets import SheetError
-from tests.support import values_of
+from lotwatch.sources.tables import Tables
+from tests.support import arrow_table, moment, values_of
 from tests.test_sheets import write_csv
 
 
@@ -62,6 +65,71 @@ def test_the_store_follows_a_table_that_was_edited_and_survives_a_stop(spark, tm
     assert values_of(store.look_up(links(spark, 1, 2, 77)), "link", "known") == [("ad-1", "corrected"), ("ad-77", None)]
 
 
+class Collector:
+    """Delivers files of collected contacts, each with the day of its writing, to a store."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder / "collected.parquet"
+        self.tables, self.store = Tables(spark, str(folder)), ContactStore(spark, f"{folder}/out")
+        self.folder.mkdir()
+
+    def deliver(self, name, day, *rows):
+        records = [dict(seq=seq, link=f"ad-{ad}", contact=contact) for seq, ad, contact in rows]
+        pq.write_table(arrow_table("collected", records), self.folder / name)
+        os.utime(self.folder / name, (moment(day).timestamp(),) * 2)
+
+    def ruin_files(self):
+        """Make the files unreadable on purpose, keeping their sizes and times."""
+        for path in self.folder.iterdir():
+            status = path.stat()
+            path.write_bytes(b"x" * status.st_size)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    def known(self):
+        files = self.tables.files("collected")
+        self.store.take_in(self.tables["collected"], files)
+        return "".join(known for _, known in values_of(self.store.index.read(), "link", "known"))
+
+
+def test_a_later_run_opens_only_the_new_files_of_the_collected_table(spark, tmp_path):
+    collector = Collector(spark, tmp_path)
+    collector.deliver("first", 1, (1, 1, "a"), (2, 2, "b"))
+    assert collector.known() == "ab"
+    collector.ruin_files()
+    assert collector.known() == "ab"
+    collector.deliver("empty", 2)
+    assert collector.known() == "ab"
+    collector.deliver("second", 3, (3, 2, "c"), (4, 3, "d"))
+    assert collector.known() == "acd"
+    assert values_of(collector.store.copy.read(), "given_seq") == [1, 2, 3, 4]
+
+
+def test_files_that_are_late_edited_or_removed_are_noticed(spark, tmp_path):
+    collector = Collector(spark, tmp_path)
+    collector.deliver("first", 5, (10, 1, "a"))
+    collector.store.take_in(collector.tables["collected"])
+    collector.deliver("second", 6, (20, 2, "b"))
+    assert collector.known() == "ab"
+    collector.deliver("written earlier", 2, (30, 3, "c"))
+    assert collector.known() == "abc"
+    collector.deliver("numbered earlier", 7, (15, 2, "x"), (16, 4, "d"))
+    assert collector.known() == "abcd"
+    collector.deliver("first", 8, (10, 1, "e"))
+    assert collector.known() == "ebcd"
+    (collector.folder / "second").unlink()
+    assert collector.known() == "excd"
+
+
+def test_files_rewritten_with_the_same_rows_are_scanned_once_and_not_copied_again(spark, tmp_path):
+    collector = Collector(spark, tmp_path)
+    for name, day, row in [("first", 1, (1, 1, "a")), ("second", 2, (2, 2, "b")), ("first", 3, (1, 1, "a"))]:
+        collector.deliver(name, day, row)
+        collector.known()
+    collector.ruin_files()
+    assert collector.known() == "ab"
+    assert not any(batch.replaces for batch in collector.store.copy.batches())
+
+
 def test_layers_stay_few_and_get_more_buckets_as_the_table_grows(spark, tmp_path, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
