@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ UPKEEP_SCHEMA = f"scrape_id bigint, is_removed boolean, {PARTITION_SCHEMA}"
 MAX_FOLDER_CHARACTERS = 60
 # The order inside a file, which lets a search for a mark or model skip the others.
 FILE_ORDER = ("mark_model", "scrape_id", "position_total")
+MAX_PUSHED_NAMES = 64
 
 # The Cyrillic alphabet, and a similar Latin letter for each of its letters.
 CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
@@ -69,6 +72,17 @@ class OfferFilter:
         return (name == start) | name.startswith(f"{start} ")
 
 
+def _by_exact_names(offers: DataFrame) -> DataFrame:
+    """The same offers, with a filter that the files' statistics can answer, as a test of a name's middle can't.
+
+    Finding the names reads just that sorted column. If they are too many for a filter, the offers stay as they are.
+    """
+    names = offers.select("mark_model").distinct().take(MAX_PUSHED_NAMES + 1)
+    if len(names) > MAX_PUSHED_NAMES:
+        return offers
+    return offers.where(reduce(or_, [F.col("mark_model") == name for (name,) in names], F.lit(False)))
+
+
 def _rewrites(batches: list[Batch]) -> dict[str, int]:
     return {batch.label: batch.number for batch in batches if batch.label}
 
@@ -154,11 +168,12 @@ class SnapshotStore:
         return self.journal.commit(kept, seen, is_untouched, label) is not None
 
     def read(self, wanted: OfferFilter = OfferFilter()) -> DataFrame:
-        """The stored offers that pass the filter. Only its dates, its region and its mark's pages are read."""
+        """The stored offers that pass the filter. Only its dates, its region and its vehicles' pages are read."""
         stored = self._stored()
         if wanted.region is not None:
             stored = stored.where(F.col("region_folder") == region_folder(F.lit(wanted.region)))
-        return stored.where(wanted.on_scrape() & wanted.on_offer()).drop("region_folder")
+        offers = stored.where(wanted.on_scrape() & wanted.on_offer()).drop("region_folder")
+        return _by_exact_names(offers) if wanted.mark is None and wanted.model is not None else offers
 
     def contents(self) -> DataFrame:
         """What the store holds, per date and region."""

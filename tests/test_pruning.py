@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators import joins
 from lotwatch.plans.inputs import offer_feed
+from lotwatch.sources import snapshots
 from lotwatch.sources.snapshots import OfferFilter, SnapshotStore
 from tests.support import offer, scanned_rows, scrape, values_of, write_tables
 
@@ -35,16 +36,32 @@ def test_a_filter_for_ranges_loses_no_value_and_skips_the_widest_gaps(spark, mon
     assert values_of(passed, "id") == sorted([*range(3, 10), 12, 90, 91, *extra])
 
 
-def test_a_search_for_one_model_decodes_a_small_part_of_its_date_and_region(spark, tmp_path):
-    store = SnapshotStore(spark, str(tmp_path))
+def filled_store(spark, folder, mark_model: str) -> SnapshotStore:
+    """600,000 offers of one date and region, whose names are an expression of their ``id``."""
+    store = SnapshotStore(spark, str(folder))
     columns = {field.name: F.lit(None).cast(field.dataType) for field in store.journal.schema} | {
         "scrape_id": F.expr("id div 1000"),
         "position_total": F.expr("id % 1000"),
-        "mark_model": F.expr("concat('Mark', id % 20, ' Model', id % 3, IF(id % 7 = 0, ' II', ''))"),
+        "mark_model": F.expr(mark_model),
         "snapshot_date": F.lit(date(2024, 1, 10)),
         "region_folder": F.lit("_"),
     }
     store.append_missing(spark.range(600_000).withColumns(columns))
+    return store
+
+
+def test_a_search_for_one_model_decodes_a_small_part_of_its_date_and_region(spark, tmp_path):
+    store = filled_store(spark, tmp_path, "concat('Mark', id % 20, ' Model', id % 3, IF(id % 7 = 0, ' II', ''))")
     found = store.read(OfferFilter(mark="Mark1", model="Model2")).select("scrape_id")
     assert found.count() == 10_000
     assert scanned_rows(found) <= 60_000
+
+
+def test_a_search_for_a_model_of_any_mark_skips_the_other_models(spark, tmp_path, monkeypatch):
+    store = filled_store(spark, tmp_path, "concat('Mark', id % 2, ' Model', id % 25, IF(id % 7 = 0, ' II', ''))")
+    found = store.read(OfferFilter(model="Model2")).select("scrape_id")
+    assert found.count() == 24_000
+    assert scanned_rows(found) <= 120_000
+    assert store.read(OfferFilter(model="Model")).count() == 0
+    monkeypatch.setattr(snapshots, "MAX_PUSHED_NAMES", 3)
+    assert store.read(OfferFilter(model="Model2")).count() == 24_000
