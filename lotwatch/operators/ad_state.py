@@ -51,9 +51,10 @@ def validity_periods(sightings: DataFrame, *, split: bool) -> DataFrame:
 
 def _running_into(periods: DataFrame, counted: DataFrame, day: Column) -> DataFrame:
     """Per ad, the last period that began before a day, with the number of its sightings before that day."""
-    reaching = periods.where(F.col("valid_to").isNull() | (utc_date("valid_to") >= day))
-    earlier = F.when(utc_date("valid_from") < day, F.struct("version", "price", "in_stock", "valid_from"))
-    tallies = reaching.select("link", earlier.alias("period"), "sightings").unionByName(
+    last = F.max(F.struct("version", "price", "in_stock", "valid_from")).alias("period")
+    running = periods.where(utc_date("valid_from") < day).groupBy("link").agg(last)
+    onwards = join_by(periods.select("link", "version", "sightings"), running, ["link"])
+    tallies = onwards.where("version >= period.version").unionByName(
         counted.select("link", F.lit(-1).alias("sightings")), allowMissingColumns=True
     )
     per_ad = tallies.groupBy("link").agg(F.max("period").alias("period"), F.sum("sightings").alias("before"))
@@ -65,6 +66,7 @@ def repaired_periods(periods: DataFrame, counted: DataFrame, fresh: DataFrame, f
 
     ``counted`` are the sightings since that day which the stored ``periods`` already count. Older ones aren't needed:
     one stand-in sighting carries the period that runs into the day, and hands on its version and its count.
+    Periods of lower versions than that one are ignored, so they may be missing or out of date.
     """
     running = materialize(_running_into(periods, counted, first_day))
     stand_ins = running.selectExpr(

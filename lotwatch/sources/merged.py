@@ -7,7 +7,7 @@ written again, grow only with the logarithm of the table's size, and a large old
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.groups import first_per_group
@@ -33,15 +33,25 @@ def runs_to_keep(sizes: Sequence[int]) -> int:
 class MergedTable:
     """``merge`` reduces rows to one per key, and must give the same however they were grouped before.
 
-    Without it, a key's row is that of its newest delivery. Null is a key like any other.
+    Without it, a key's row is that of its newest delivery. Null is a key like any other. Files are sorted by the
+    columns of ``cluster_by``, and then by key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge: Merge | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Merge | None = None,
+        *,
+        cluster_by: Sequence[str] = (),
+    ):
         if find(spark, path, "batch=*/*=*"):
             raise ValueError(f"{path} holds whole states in partitions, which can't be added up. Use a new folder.")
         self.keys = keys
         self.merge = merge or (lambda rows: first_per_group(rows, keys, [F.desc("batch")]))
-        self.journal = Journal(spark, path, schema, sort_by=keys)
+        self.journal = Journal(spark, path, schema, sort_by=[*cluster_by, *keys])
 
     def applied(self) -> list[str]:
         """The labels of the finished deliveries, oldest first."""
@@ -56,24 +66,27 @@ class MergedTable:
             live.append(batch)
         return live
 
-    def _reduced(self, runs: Sequence[Batch], keys_of: DataFrame | None = None) -> DataFrame:
+    def _reduced(self, runs: Sequence[Batch], keys_of: DataFrame | None, among: Column | None) -> DataFrame:
         rows = self.journal.scan(runs)
+        if among is not None:
+            rows = rows.where(among)
         if runs and keys_of is not None:
             keys = [key for key in self.keys if key in keys_of.columns]
             rows = join_by(narrowed(rows, keys_of, keys), keys_of.select(*keys), keys, "left_semi")
         return (self.merge(rows) if len(runs) > 1 else rows).select(*self.journal.schema.names)
 
-    def read(self, *, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(self, *, keys_of: DataFrame | None = None, among: Column | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``keys_of`` in the key columns that it has.
 
         Runs are sorted by key, so the range of a leading id decides which parts of their files are read.
+        ``among`` is tested in the scan, before the runs are reduced, so it may uncover rows that are out of date.
         """
-        return self._reduced(self.runs(), keys_of)
+        return self._reduced(self.runs(), keys_of, among)
 
     def _compact(self) -> None:
         runs = self.runs()
         if due := runs[runs_to_keep([stored_bytes(self.journal.spark, run.path) for run in runs]) :]:
-            self.journal.append(self._reduced(due), f"{MERGED_FROM}{due[0].number}")
+            self.journal.append(self._reduced(due, None, None), f"{MERGED_FROM}{due[0].number}")
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Store a delivery of rows with distinct keys, once per label, and return it as it was stored."""

@@ -12,7 +12,7 @@ from lotwatch.plans.stores import PriceHistory
 from lotwatch.sources import merged
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.merged import MergedTable, runs_to_keep
-from tests.support import assert_same_rows, moment, offer, scrape, stated, values_of, write_tables
+from tests.support import assert_same_rows, moment, offer, scanned_rows, scrape, stated, values_of, write_tables
 
 SCHEMA = "key bigint, value bigint"
 SIGHTING = "link string, scrape_id bigint, captured_at timestamp, price bigint, in_stock string"
@@ -134,4 +134,32 @@ def test_periods_are_repaired_without_the_sightings_of_earlier_days(spark, tmp_p
         history.merge(spark.createDataFrame(sightings, SIGHTING))
         seen += sightings
         ruin(tmp_path.glob("observations/*/day=2024-01-0[1-8]/*.parquet"))
-    assert_same_rows(history.periods.read(), periods_by_loop(seen))
+    assert_same_rows(history.periods(), periods_by_loop(seen))
+
+
+def test_outdated_rows_of_periods_that_were_closed_long_ago_do_no_harm(spark, tmp_path):
+    chance, history, seen = random.Random(5), PriceHistory(spark, str(tmp_path)), []
+    for delivery, days in enumerate([[1, 2, 18, 22], range(3, 14), range(16, 21), range(26, 29)]):
+        sightings = [
+            (f"ad-{ad}", 100 * day - delivery, moment(day, 23), chance.choice([5, 5, 6, None]), None)
+            for ad in range(80)
+            for day in days
+            if chance.random() < ad / 80
+        ]
+        history.merge(spark.createDataFrame(sightings, SIGHTING))
+        seen += sightings
+    assert not history.reaching(F.lit(moment(26).date())).exceptAll(history.periods()).isEmpty()
+    assert_same_rows(history.periods(), periods_by_loop(seen))
+
+
+def test_a_merge_decodes_hardly_any_of_the_periods_closed_before_its_sightings(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path))
+    columns = {field.name: F.lit(None).cast(field.dataType) for field in history.table.journal.schema} | {
+        "link": F.expr("concat('ad-', id div 100)"),
+        "version": F.expr("id % 100"),
+        "last_day": F.expr("date_add(DATE '2023-10-01', int(nullif(id % 100, 99)))"),
+    }
+    history.table.add(spark.range(0, 600_000, numPartitions=1).withColumns(columns), "1")
+    reaching = history.reaching(F.lit(moment(7).date()))
+    assert reaching.count() == 12_000
+    assert scanned_rows(reaching) <= 60_000
