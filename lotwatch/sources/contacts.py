@@ -52,7 +52,7 @@ class ContactStore:
     """``collected`` is the copy in order of arrival, and ``by_link`` its bucketed index.
 
     Rows of the given table keep their place there as ``given_seq``; fetched rows have none. A run opens only the files
-    that are new. If others were touched, one scan with a checksum tells whether the rows seen before are still the same.
+    that are new. If others were touched, one scan with a checksum tells whether the rows seen before are unchanged.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
