@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.groups import number_rows
-from lotwatch.operators.joins import join_by, shuffle_partitions
+from lotwatch.operators.joins import join_by, narrowed, shuffle_partitions
 from lotwatch.sources.storage import materialize, materialize_table
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -162,3 +162,23 @@ def verify(manifest: DataFrame, documents: DataFrame, columns: Sequence[str] = L
     leaf_now = F.when(F.col("_least") == F.col("leaf"), F.col("_greatest")).otherwise(F.col("_least"))
     folded = met.withColumn("folded_root", fold_proof(leaf_now, F.col("proof"))).drop(*presented.columns)
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Why two stored manifests have different roots: per ``doc_id`` its ``change``, 'added', 'removed' or 'changed'.
+
+    Equal subroots vouch for a whole source, so nearly all leaves of such sources are dropped before the shuffle.
+    A further copy of a row counts as added, and a lost one as removed. Rows without an id are told apart by their
+    leaves, so an edited one is both removed and added. Equal manifests, empty ones too, give no rows.
+    """
+    columns = ("source", "subroot", "doc_id", "leaf")
+    both = before.selectExpr(*columns, "-1 AS side").union(after.selectExpr(*columns, "1 AS side"))
+
+    def unbalanced(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("side").alias("balance")).where("balance != 0")
+
+    suspects = narrowed(both, unbalanced(both, "source", "subroot"), ["source"])
+    leaves = unbalanced(suspects, "source", "doc_id", "leaf")
+    gained, lost = F.max("balance") > 0, F.min("balance") < 0
+    change = F.when(gained & lost, "changed").when(gained, "added").otherwise("removed").alias("change")
+    return leaves.groupBy("doc_id", F.when(F.isnull("doc_id"), F.col("leaf"))).agg(change).select("doc_id", "change")

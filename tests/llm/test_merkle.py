@@ -96,3 +96,17 @@ def test_a_block_is_rolled_up_in_one_shuffle_and_proofs_need_no_join(spark, caps
     assert capsys.readouterr().out.count("Exchange") == 1
     merkle.build_manifest(table(spark, ROWS[:20])).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_two_manifests_tell_which_documents_were_added_removed_or_changed(spark):
+    def manifest(*rows):
+        return merkle.build_manifest(table(spark, [(doc_id, source, "en", 1, text) for doc_id, source, text in rows]))
+
+    same = [(1, "still", "a"), (2, "still", None), (3, None, ""), (4, "s", "copied")]
+    before = manifest(*same, (5, None, None), (6, "s", "moved"), (7, "gone", "x"), (None, "s", "old"))
+    after = manifest(*same, same[-1], (5, None, ""), (6, "t", "moved"), (8, "s", "x"), (None, "s", "new"))
+    by_id = [(4, "added"), (5, "changed"), (6, "changed"), (7, "removed"), (8, "added")]
+    without_id = [(None, "added"), (None, "removed")]
+    assert values_of(merkle.differences(before, after), "doc_id", "change") == by_id + without_id
+    assert merkle.differences(before, before).isEmpty()
+    assert values_of(merkle.differences(before, before.limit(0)), "change") == ["removed"] * 8
