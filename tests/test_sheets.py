@@ -160,3 +160,12 @@ def test_the_legacy_lookup_file_keeps_the_last_contact_in_file_order(spark, tmp_
         ("b", ' Ё, "№2"\nотдел ', 1, False),
         ("c", "К-3", 2, False),
     ]
+
+
+def test_sheets_are_found_through_the_index_and_never_listed_on_the_driver(spark, tmp_path):
+    rows = [(task_id, "name", rank, "\ufeffm", "d" * 200_000) for task_id in range(3) for rank in (1, 2)]
+    reports = Reports(spark, str(tmp_path), rows_per_part=1)
+    reports.write({SHEET: spark.createDataFrame(rows, ROWS)})
+    records = reports.read(SHEET)
+    assert {Path(file).suffix for file in records.inputFiles()} == {".parquet"}
+    assert values_of(records, *column_names(ROWS)) == rows
