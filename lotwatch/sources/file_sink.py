@@ -8,25 +8,29 @@ fails, is retried or runs twice at once leaves neither half a file nor a second
 import sys
 import uuid
 from abc import abstractmethod
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from posixpath import dirname
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from lotwatch.session import limit_arrow_batches
 from lotwatch.sources.locations import Location, registered
 from lotwatch.sources.storage import unique_name
 
 RENAMING_THREADS = 32
+SECTIONS_PER_BATCH = 1_000
 LISTINGS = "_listings"
 LISTED = pa.schema({"name": pa.string(), "rows": pa.int64(), "bytes": pa.int64(), "draft": pa.int64()})
 
@@ -72,7 +76,7 @@ class NamedFileWriter(DataSourceArrowWriter):
     def _drafts(self, root: str) -> str:
         return f"{root}/_drafts-{self.job}"
 
-    def _runs(self, batches: Iterable[pa.RecordBatch], sections: list[dict]) -> Iterator[Run]:
+    def _runs(self, batches: Iterable[pa.RecordBatch], sections: deque[dict]) -> Iterator[Run]:
         """Cut batches where a section opens, and note the sections on the way."""
         for batch in batches:
             starts = pc.indices_nonzero(batch["opens"].is_valid()).to_pylist()
@@ -83,21 +87,29 @@ class NamedFileWriter(DataSourceArrowWriter):
                 sections[-1]["rows"] += len(chunks) - chunks.null_count
                 yield sections[-1], chunks
 
+    def _drafted(self, batches: Iterable[pa.RecordBatch], file_system: FileSystem, drafts: str) -> Iterator[dict]:
+        """Write one draft after another, and let go of each one's sections as soon as it is whole."""
+        sections = deque()
+        for draft, (name, runs) in enumerate(groupby(self._runs(batches, sections), lambda run: run[0]["name"])):
+            with file_system.open_output_stream(f"{drafts}/{draft}") as stream:
+                self.encode(runs, stream)
+                written = {"bytes": stream.tell(), "draft": draft}
+            while sections and sections[0]["name"] == name:
+                yield sections.popleft() | written
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Attempt:
         batches = filter(len, iterator)
         if (first := next(batches, None)) is None:
             return Attempt(None)
         file_system, root = self.location.open()
-        attempt, sections, files = uuid.uuid4().hex, [], {}
+        attempt = uuid.uuid4().hex
         drafts = f"{self._drafts(root)}/{attempt}"
         file_system.create_dir(drafts)
-        for name, runs in groupby(self._runs(chain([first], batches), sections), lambda run: run[0]["name"]):
-            with file_system.open_output_stream(f"{drafts}/{len(files)}") as stream:
-                self.encode(runs, stream)
-                files[name] = {"bytes": stream.tell(), "draft": len(files)}
+        sections = self._drafted(chain([first], batches), file_system, drafts)
         schema = pa.schema([*first["opens"].type, *LISTED])
-        listing = pa.Table.from_pylist([section | files[section["name"]] for section in sections], schema)
-        pq.write_table(listing, f"{drafts}/listing", filesystem=file_system)
+        with pq.ParquetWriter(f"{drafts}/listing", schema, filesystem=file_system) as listing:
+            while some := list(islice(sections, SECTIONS_PER_BATCH)):
+                listing.write_table(pa.Table.from_pylist(some, schema))
         return Attempt(attempt)
 
     def commit(self, messages: list[Attempt]) -> None:
@@ -106,10 +118,10 @@ class NamedFileWriter(DataSourceArrowWriter):
         def publish(attempt: str) -> None:
             drafts = f"{self._drafts(root)}/{attempt}"
             with pq.ParquetFile(f"{drafts}/listing", filesystem=file_system) as listing:
-                names = {row["draft"]: row["name"] for row in listing.read(["draft", "name"]).to_pylist()}
-            for draft, name in names.items():
-                file_system.create_dir(dirname(f"{root}/{name}"))
-                file_system.move(f"{drafts}/{draft}", f"{root}/{name}")
+                batches = listing.iter_batches(SECTIONS_PER_BATCH, columns=["draft", "name"])
+                for file, _ in groupby(section for batch in batches for section in batch.to_pylist()):
+                    file_system.create_dir(dirname(f"{root}/{file['name']}"))
+                    file_system.move(f"{drafts}/{file['draft']}", f"{root}/{file['name']}")
             file_system.move(f"{drafts}/listing", f"{root}/{LISTINGS}/{self.job}/{attempt}.parquet")
 
         file_system.create_dir(f"{root}/{LISTINGS}/{self.job}")
@@ -130,6 +142,7 @@ def write_named_files(rows: DataFrame, sink: type[DataSource], folder: str, **op
     Each has the fields of ``opens``, its number of ``rows``, and the ``name`` and the ``bytes`` of its file.
     """
     spark, job = rows.sparkSession, unique_name()
+    limit_arrow_batches(spark)
     options |= Location.of(spark, folder).as_options()
     with registered(spark, sink) as name:
         rows.select("opens", "chunk").write.format(name).options(job=job, **options).mode("append").save()

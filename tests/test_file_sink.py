@@ -1,5 +1,7 @@
 """The sink for named files when tasks fail, and the settings that it is given. The credentials are made up."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -78,3 +80,14 @@ def test_tasks_get_the_settings_of_their_own_store_and_no_others(spark):
     assert all("secret" in name for name, value in bucket.as_options().items() if "made-up" in value)
     cluster = Location.of(session, "hdfs://cluster/today").options
     assert (cluster["dfs.nameservices"], "made-up" in cluster.values()) == ("cluster", False)
+
+
+def test_a_task_lists_its_files_as_it_goes(tmp_path):
+    sections = [dict(sheet="sheet", task_id=n, report_name="", part=1) for n in range(2_500)]
+    lines = pa.record_batch({"opens": sections, "chunk": [str(n).encode() for n in range(2_500)]})
+    writer = SheetWriter({"job": "1", **Location(f"file:{tmp_path}").as_options()})
+    writer.commit([writer.write(iter([lines]))])
+    listing = pq.ParquetFile(next(tmp_path.rglob("*.parquet")))
+    assert listing.num_row_groups == 3
+    assert listing.read()["bytes"].to_pylist() == [len(str(n)) for n in range(2_500)]
+    assert contents(tmp_path) == sorted(map(str, range(2_500)))
