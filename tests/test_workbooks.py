@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from lotwatch.plans.categories import category_count_report
 from lotwatch.plans.comparison_job import COMPARISON_SHEET, LISTING_SHEET
 from lotwatch.plans.delivery import report_workbooks
 from lotwatch.plans.oils import oil_price_listing
 from lotwatch.plans.tasks import jobs_from_sheets
+from lotwatch.sources import workbook_source
 from lotwatch.sources.journal import read_published
 from lotwatch.sources.reports import WorkbookReports
 from lotwatch.sources.sheets import Layout, SheetError
@@ -128,3 +130,21 @@ def test_a_faulty_workbook_is_refused_before_anything_is_written(spark, tmp_path
     with pytest.raises(SheetError, match=fault):
         oil_price_listing(spark, write_tables(tmp_path), output=f"{tmp_path}/out", task_sheet=str(path))
     assert not (tmp_path / "out").exists()
+
+
+def test_plain_rows_are_read_without_the_parser_and_without_a_join(spark, tmp_path, monkeypatch, capsys):
+    texts = [*CELLS, "a&lt;b & <c>", "_x0041_", "\x01", "</row>", *map(str, range(200))]
+    rows = [(1, "name", rank, text, rank - 5) for rank, text in enumerate(texts, 1)]
+    reports = WorkbookReports(spark, str(tmp_path))
+    reports.write({SHEET: spark.createDataFrame(rows, ROWS)})
+    reports.records([SHEET]).explain()
+    assert "Join" not in capsys.readouterr().out
+
+    parsed, value = [], workbook_source._Workbook._value
+    monkeypatch.setattr(workbook_source._Workbook, "_value", lambda *cell: parsed.append(cell) or value(*cell))
+    monkeypatch.setattr(workbook_source, "CHUNK_BYTES", 4_001)
+    reader = workbook_source.WantedSheets({SHEET.name: SHEET.headers})
+    records = reader.records(LocalFileSystem(), str(next(tmp_path.rglob("*.xlsx"))))
+    expected = [(rank, text or None, str(stock)) for *_, rank, text, stock in rows]
+    assert [(record["row"], *record["cells"]) for record in records] == expected
+    assert len(parsed) < 50
