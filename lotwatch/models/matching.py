@@ -9,9 +9,14 @@ Lanes never cross a block of region, seller, model and year. So ordinary blocks
 repetitions they need, and only blocks too large for one take a Spark job for each.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +34,16 @@ from lotwatch.functions.spelling import (
 from lotwatch.functions.text import name_key
 from lotwatch.models.features import is_used
 from lotwatch.operators.feed import SCRAPE_ORDER
-from lotwatch.operators.groups import find_hot_rows, has_hot_group, in_order, previous, running_sum
-from lotwatch.operators.joins import join_by, shuffle_partitions
-from lotwatch.sources.storage import materialize, materialize_table
+from lotwatch.operators.groups import (
+    MAX_GROUP_ROWS_SETTING,
+    has_hot_group,
+    in_order,
+    previous,
+    running_sum,
+    with_aggregates,
+)
+from lotwatch.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, deal_by
+from lotwatch.sources.storage import materialize_table
 from lotwatch.vocabulary import SOURCE_A
 
 DESCRIBING = ("region", "mark_model", "modification", "year", "dealer", "condition", "photos", "price", "full_price")
@@ -56,7 +68,13 @@ WEEK_HOURS = 7 * 24
 
 LANE_ORDER = ["log_price", "captured_at", "link"]
 MATCH_SCHEMA = "link string, matched_link string, rank int"
-LANE_ROWS_PER_BUNDLE = 200_000
+# A task settles whole blocks as soon as it has gathered this many rows of their lanes.
+LANE_ROWS_AT_ONCE = 50_000
+# A block with more rows than this is never gathered.
+MAX_BLOCK_ROWS = 500_000
+
+# Executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def describe_ads(sightings: DataFrame) -> DataFrame:
@@ -93,16 +111,31 @@ def _all_known(columns: tuple[str, ...]) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def _lanes(ads: DataFrame) -> DataFrame:
+def _in_blocks(ads: DataFrame) -> DataFrame:
+    """The ads that can be matched, with their ``block``. Private sellers have no name, so they need a mileage."""
+    identifiable = _all_known(("seller", "family")) & ((F.col("seller") != "") | F.isnotnull("mileage"))
+    return ads.where(identifiable).withColumn("block", F.xxhash64(*BLOCK))
+
+
+def _crowded_blocks(ads: DataFrame) -> DataFrame:
+    """The blocks too large for a task, reckoning a row for each ad, week and kind of evidence."""
+    limit = min(int(ads.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_BLOCK_ROWS))), MAX_BLOCK_ROWS)
+    loads = ads.groupBy("block").agg((F.sum(F.size("weeks")) * len(EVIDENCE)).alias("load"))
+    return loads.where(F.col("load") > limit).select("block")
+
+
+def _lanes(ads: DataFrame, *, split: bool = True) -> DataFrame:
     """Each ad once per kind of evidence, week, and set of facts that some ad of the other site states.
 
-    A lane fixes the facts that both its sides state. Private sellers have no name to go by, so they need a mileage.
+    A lane fixes the facts that both its sides state. Without ``split`` a block's rows follow one another in one
+    partition. The ads are shuffled and sorted for that, and not their many more rows.
     """
     stated = F.array(*[F.isnotnull(name) for name in (*FACTS, "list_price")])
-    identifiable = _all_known(("seller", "family")) & ((F.col("seller") != "") | F.isnotnull("mileage"))
     side = F.when(F.col("source") == SOURCE_A, 1).otherwise(-1)
-    own = ads.where(identifiable).withColumns({"side": side, "stated": stated})
-    opposite = own.select(*BLOCK, (-F.col("side")).alias("side"), F.col("stated").alias("theirs")).distinct()
+    own, block = _in_blocks(ads).withColumns({"side": side, "stated": stated}), ["block", *BLOCK]
+    if not split:
+        own = deal_by(own, "block", ads.count()).sortWithinPartitions(*block)
+    opposite = F.filter("statements", lambda statement: statement["side"] != F.col("side"))["stated"]
 
     def where_both_state(name: str) -> Column:
         return F.when(F.col("theirs")[(*FACTS, "list_price").index(name)], F.col(name))
@@ -114,11 +147,12 @@ def _lanes(ads: DataFrame) -> DataFrame:
     sides = F.when(F.col("side") == 1, F.array("stated", "theirs")).otherwise(F.array("theirs", "stated"))
     lane = F.struct(*BLOCK, "rank", "evidence", "week", sides, *map(where_both_state, FACTS))
     return (
-        join_by(own, opposite, [*BLOCK, "side"])
+        with_aggregates(own, block, split=split, statements=F.collect_set(F.struct("side", "stated")))
+        .withColumn("theirs", F.explode(opposite))
         .select("*", F.inline(F.array_compact(F.array(*kinds))))
         .withColumn("week", F.explode("weeks"))
         .withColumns({"lane": F.unhex(F.md5(F.to_json(lane))), "log_price": F.log(where_both_state("list_price"))})
-        .withColumns({"block": F.xxhash64(*BLOCK), "captured_at": F.unix_micros("captured_at")})
+        .withColumn("captured_at", F.unix_micros("captured_at"))
         .select("block", "lane", "rank", "side", *LANE_ORDER, F.xxhash64("link").alias("lot"))
     )
 
@@ -149,28 +183,47 @@ def _settled_in_spark(lanes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _settled_in_tasks(lanes: DataFrame) -> DataFrame:
-    """The same pairs as ``_settled_in_spark`` finds, for blocks that fit a task. Many are worked on at once."""
-
-    def settle(bundle: pd.DataFrame) -> pd.DataFrame:
-        rest, found = bundle.assign(lane=bundle["lane"].factorize()[0]).sort_values(LANE_ORDER), []
-        while not found or len(found[-1]):
-            depth = 2 * rest.groupby("lane")["side"].cumsum() - rest["side"]
-            before = rest.assign(row=range(len(rest))).groupby(["lane", depth])["row"].shift().dropna()
-            one, other = rest.loc[before.index], rest.iloc[before.astype(int)].set_axis(before.index)
-            gap = (one["log_price"] - other["log_price"]).fillna(MAX_PRICE_GAP)
-            terms = {"rank": one["rank"], "block": one["block"], "gap": gap, "lot": one["lot"] ^ other["lot"]}
-            both_ways = [{"link": a["link"], "matched_link": b["link"]} for a, b in ((one, other), (other, one))]
-            proposals = pd.concat([pd.DataFrame(ads | terms)[gap <= MAX_PRICE_GAP] for ads in both_ways])
-            best = proposals.sort_values(["rank", "gap", "lot", "matched_link"]).drop_duplicates("link")
-            answer = best.set_index("link")["matched_link"].reindex(best["matched_link"])
-            found.append(best[answer.to_numpy() == best["link"].to_numpy()])
-            rest = rest[rest["block"].isin(found[-1]["block"]) & ~rest["link"].isin(found[-1]["link"])]
-        return pd.concat(found[:-1] or found)[["link", "matched_link", "rank"]]
-
-    n_bundles = max(lanes.count() // LANE_ROWS_PER_BUNDLE, shuffle_partitions(lanes))
-    bundled = lanes.withColumn("bundle", F.pmod("block", F.lit(n_bundles)))
-    return bundled.groupBy("bundle").applyInPandas(settle, MATCH_SCHEMA)
+def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather rows that are sorted by block into tables of whole blocks."""
+    waiting, n_waiting, open_block = [], 0, None
+    for batch in filter(len, batches):
+        last_block = batch["block"][-1].as_py()
+        if n_waiting >= LANE_ROWS_AT_ONCE and last_block != open_block:
+            cut = pc.index(batch["block"], last_block).as_py()
+            yield pa.Table.from_batches([*waiting, batch[:cut]])
+            waiting, n_waiting, batch = [], 0, batch[cut:]
+        waiting.append(batch)
+        n_waiting, open_block = n_waiting + len(batch), last_block
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _settle(bundle: pa.Table) -> pa.RecordBatch:
+    """The pairs of some whole blocks. Lanes and links are worked on as numbers, those of the links in their order."""
+    links = pc.unique(bundle["link"]).sort()
+    values = {"link": links, "lane": pc.unique(bundle["lane"])}
+    numbers = {name: pc.index_in(bundle[name], distinct).to_numpy() for name, distinct in values.items()}
+    rest, found = bundle.drop_columns(list(numbers)).to_pandas().assign(**numbers).sort_values(LANE_ORDER), []
+    while not found or len(found[-1]):
+        depth = 2 * rest.groupby("lane")["side"].cumsum() - rest["side"]
+        before = rest.assign(row=range(len(rest))).groupby(["lane", depth])["row"].shift().dropna()
+        one, other = rest.loc[before.index], rest.iloc[before.astype(int)].set_axis(before.index)
+        gap = (one["log_price"] - other["log_price"]).fillna(MAX_PRICE_GAP)
+        terms = {"rank": one["rank"], "block": one["block"], "gap": gap, "lot": one["lot"] ^ other["lot"]}
+        both_ways = [{"link": a["link"], "matched_link": b["link"]} for a, b in ((one, other), (other, one))]
+        proposals = pd.concat([pd.DataFrame(ads | terms)[gap <= MAX_PRICE_GAP] for ads in both_ways])
+        best = proposals.sort_values(["rank", "gap", "lot", "matched_link"]).drop_duplicates("link")
+        answer = best.set_index("link")["matched_link"].reindex(best["matched_link"])
+        found.append(best[answer.to_numpy() == best["link"].to_numpy()])
+        rest = rest[rest["block"].isin(found[-1]["block"]) & ~rest["link"].isin(found[-1]["link"])]
+    pairs = pd.concat(found[:-1] or found)
+    named = {name: links.take(pairs[name].to_numpy()) for name in ("link", "matched_link")}
+    return pa.record_batch(named | {"rank": pa.array(pairs["rank"], pa.int32())})
+
+
+def _settled_in_tasks(ads: DataFrame) -> DataFrame:
+    """The same pairs as ``_settled_in_spark`` finds, for blocks that fit a task. Their lanes never leave that task."""
+    return _lanes(ads, split=False).mapInArrow(lambda batches: map(_settle, _bundles(batches)), MATCH_SCHEMA)
 
 
 def match_ads(sightings: DataFrame) -> DataFrame:
@@ -178,12 +231,15 @@ def match_ads(sightings: DataFrame) -> DataFrame:
 
     The id is the lesser link of a matched pair, and an unmatched ad's own link.
     """
-    ads = materialize(describe_ads(sightings))
-    lanes = materialize_table(_lanes(ads))
-    if (hot := find_hot_rows(lanes, ["block"])) is None:
-        pairs = _settled_in_tasks(lanes)
+    ads = materialize_table(describe_ads(sightings))
+    blocked = _in_blocks(ads)
+    crowded = materialize_table(_crowded_blocks(blocked))
+    if n_crowded := crowded.count():
+        crowded = broadcast_if_small(crowded, n_crowded * ROW_OVERHEAD_BYTES)
+        in_spark = _settled_in_spark(materialize_table(_lanes(blocked.join(crowded, "block", "left_semi"))))
+        pairs = _settled_in_tasks(blocked.join(crowded, "block", "left_anti")).union(in_spark)
     else:
-        pairs = _settled_in_tasks(lanes.where(~hot)).union(_settled_in_spark(lanes.where(hot)))
+        pairs = _settled_in_tasks(ads)
     matched = ads.join(materialize_table(pairs), "link", "left")
     evidence = F.get(F.lit(list(EVIDENCE)), "rank")
     return matched.withColumns({"matched_by": evidence, "vehicle_id": F.least("link", "matched_link")})
