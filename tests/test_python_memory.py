@@ -1,11 +1,16 @@
 """What Python workers hold at once. The long pages are made up for the tests."""
 
 import pyarrow as pa
+import pytest
 
+from lotwatch.cli import jobs
 from lotwatch.extraction.markup import extract, text
 from tests.support import values_of
 
 FEW_MEGABYTES = 5_000_000
+PAGE_JOBS = [
+    "scrape_coverage",
+]
 
 
 def largest_batch(session):
@@ -20,3 +25,10 @@ def test_pages_are_extracted_a_few_at_a_time_and_none_is_lost(spark):
     pages = session.range(1_234, numPartitions=1).selectExpr("id", "concat('<p>', id) AS html")
     assert values_of(extract(pages, words=text()), "id", "words") == [(n, str(n)) for n in range(1_234)]
     assert largest_batch(session) < FEW_MEGABYTES
+
+
+@pytest.mark.parametrize("name", PAGE_JOBS)
+def test_a_job_on_pages_works_in_small_batches(spark, odd_data, name):
+    session = spark.newSession()
+    jobs()[name](session, odd_data)
+    assert largest_batch(session) < FEW_MEGABYTES
