@@ -10,6 +10,7 @@ from tests.support import values_of
 FEW_MEGABYTES = 5_000_000
 PAGE_JOBS = [
     "scrape_coverage",
+    "discount_terms",
 ]
 
 
