@@ -11,6 +11,7 @@ FEW_MEGABYTES = 5_000_000
 PAGE_JOBS = [
     "scrape_coverage",
     "discount_terms",
+    "detail_export",
 ]
 
 
