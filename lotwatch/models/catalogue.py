@@ -18,6 +18,7 @@ from lotwatch.vocabulary import SOURCE_A, SOURCE_B
 # For each field of a spelling: the key that evens out its trivial differences, and its column in the catalogue.
 KEYS = {"mark_model": words_key, "complectation": words_key, "modification": modification_key}
 ENTRIES = {"mark_model": "catalogue_model", "complectation": "catalogue_trim", "modification": "catalogue_modification"}
+SPELLING = ("source", *KEYS)
 TERM = ("family", "field", "term")
 
 # A term of source b is translated once this many matches, and this share of its matches, agree.
@@ -25,6 +26,11 @@ MIN_VOTES = 2
 MIN_AGREEMENT = 0.75
 
 
+def spellings_used() -> Column:
+    """An aggregate of one ad's sightings: its different spellings, which are all that the catalogue needs of them."""
+    return F.collect_set(F.struct(*SPELLING))
+
+
 def _terms() -> Column:
     """Three rows per spelling: the ``field``, its ``wording`` and the ``term`` that this stands for."""
     terms = [
@@ -55,10 +61,9 @@ def learn_catalogue(sightings: DataFrame, matched: DataFrame) -> DataFrame:
     A spelling without a trim is a variant of its own; ``modification_id`` joins it with those that have one.
     ``is_learned`` marks spellings that were placed by matched vehicles and not by their text alone.
     """
-    spelling = ["source", *KEYS]
     spellings = (
         sightings.where("mark_model IS NOT NULL AND modification IS NOT NULL")
-        .groupBy(*spelling)
+        .groupBy(*SPELLING)
         .agg(F.countDistinct("link").alias("ads"))
     )
     terms = materialize(spellings.select("*", model_family("mark_model").alias("family"), _terms()))
@@ -68,7 +73,7 @@ def learn_catalogue(sightings: DataFrame, matched: DataFrame) -> DataFrame:
     catalogue = (
         join_by(translated, entries, TERM, "left")
         .withColumn("entry", F.coalesce("entry", "term"))
-        .groupBy(*spelling, "ads")
+        .groupBy(*SPELLING, "ads")
         .agg(
             *[F.max(F.when(F.col("field") == field, F.col("entry"))).alias(name) for field, name in ENTRIES.items()],
             F.bool_or(F.col("meaning").isNotNull()).alias("is_learned"),

@@ -77,7 +77,7 @@ MAX_BLOCK_ROWS = 500_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def describe_ads(sightings: DataFrame) -> DataFrame:
+def describe_ads(sightings: DataFrame, **totals: Column) -> DataFrame:
     """One row per ad: its first sighting among the fullest, the weeks in which it stood and the matching keys."""
     gaps = sum(F.isnull(name).cast("int") for name in DESCRIBING)
     week = period_number("captured_at", WEEK_HOURS)
@@ -87,8 +87,9 @@ def describe_ads(sightings: DataFrame) -> DataFrame:
             F.min(F.struct(gaps.alias("gaps"), *SCRAPE_ORDER, "source", *DESCRIBING)).alias("fullest"),
             F.nullif(F.max("complectation"), F.lit("")).alias("complectation"),
             F.sequence(F.min(week), F.max(week) + 1).alias("weeks"),
+            *[total.alias(name) for name, total in totals.items()],
         )
-        .select("link", "fullest.*", "complectation", "weeks")
+        .select("link", "fullest.*", "complectation", "weeks", *totals)
     )
     return ads.withColumns(
         {
@@ -226,12 +227,13 @@ def _settled_in_tasks(ads: DataFrame) -> DataFrame:
     return _lanes(ads, split=False).mapInArrow(lambda batches: map(_settle, _bundles(batches)), MATCH_SCHEMA)
 
 
-def match_ads(sightings: DataFrame) -> DataFrame:
+def match_ads(sightings: DataFrame, **totals: Column) -> DataFrame:
     """Every ad with its ``matched_link`` on the other site, the evidence it was ``matched_by``, and a ``vehicle_id``.
 
-    The id is the lesser link of a matched pair, and an unmatched ad's own link.
+    The id is the lesser link of a matched pair, and an unmatched ad's own link. ``totals`` are further aggregates of
+    each ad's sightings, which spare the caller a second pass over them.
     """
-    ads = materialize_table(describe_ads(sightings))
+    ads = materialize_table(describe_ads(sightings, **totals))
     blocked = _in_blocks(ads)
     crowded = materialize_table(_crowded_blocks(blocked))
     if n_crowded := crowded.count():

@@ -96,6 +96,6 @@ def dealer_vehicle_stock(spark: SparkSession, data_dir: str, *, day: date | None
 
 def variant_catalogue_learning(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn and write one catalogue of variants from the sites' spellings of model, trim and modification."""
-    sightings = offer_feed(spark, data_dir).sightings()
-    learned = catalogue.learn_catalogue(sightings, matching.match_ads(sightings))
+    matched = matching.match_ads(offer_feed(spark, data_dir).sightings(), spellings=catalogue.spellings_used())
+    learned = catalogue.learn_catalogue(matched.select("link", F.inline("spellings")), matched)
     return publish(learned, f"{output_folder(spark, output)}/catalogue")
