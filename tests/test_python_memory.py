@@ -12,6 +12,7 @@ PAGE_JOBS = [
     "scrape_coverage",
     "discount_terms",
     "detail_export",
+    "card_offers",
 ]
 
 
