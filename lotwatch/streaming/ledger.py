@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.groups import first_per_group
-from lotwatch.operators.joins import join_by, narrowed
+from lotwatch.operators.joins import ROWS_PER_TASK, deal_by, deal_wanted, join_by, narrowed
 from lotwatch.sources.journal import Journal
 from lotwatch.sources.schemas import SCHEMAS, column_names
 from lotwatch.sources.storage import materialize_table
@@ -25,12 +25,22 @@ def _merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("scrape_id").agg(*header, F.sum("delivered").alias("delivered"))
 
 
-def _of_scrapes(rows: DataFrame, scrapes: DataFrame) -> DataFrame:
-    return join_by(rows, scrapes.select("scrape_id"), ["scrape_id"], "left_semi")
+def _distinct_offers(offers: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The offers of the tallied scrapes without copies. The tallies tell how many tasks must share their sorting."""
+    n_offers, largest = (count or 0 for count in tallies.agg(F.sum("delivered"), F.max("delivered")).first())
+    if largest > ROWS_PER_TASK:
+        wanted = join_by(offers, tallies.select("scrape_id").hint("shuffle_hash"), ["scrape_id"], "left_semi")
+        dealt = deal_by(wanted.withColumn("_key", F.struct(*OFFER_KEY)), "_key", n_offers)
+    else:
+        # Inside a struct, null matches null.
+        keyed = [rows.withColumn("_key", F.struct("scrape_id")) for rows in (offers, tallies)]
+        dealt = deal_wanted(*keyed, "_key", n_offers)
+    return first_per_group(dealt, [*OFFER_KEY, "_key"], ["arrival_seq"]).drop("_key")
 
 
-def _add_once(table: Journal, offers: DataFrame, label: str) -> None:
-    table.append_new(first_per_group(offers, OFFER_KEY, ["arrival_seq"]), OFFER_KEY, label, prune_by="scrape_id")
+def _add_once(table: Journal, offers: DataFrame, tallies: DataFrame, label: str) -> None:
+    distinct = _distinct_offers(narrowed(offers, tallies, ["scrape_id"]), tallies)
+    table.append_new(distinct, OFFER_KEY, label, prune_by="scrape_id")
 
 
 class ScrapeLedger(StreamJob):
@@ -56,9 +66,9 @@ class ScrapeLedger(StreamJob):
         touched = materialize_table(self.tallies.read(keys_of=delivered))
         has_header = F.col("captured_at").isNotNull()
         arrived = batch.where("delivered = 1").select(*column_names(SCHEMAS["offers_raw"]))
-        _add_once(self.held, _of_scrapes(arrived, touched.where(~has_header)), label)
+        _add_once(self.held, arrived, touched.where(~has_header), label)
         held = narrowed(self.held.read(), touched, ["scrape_id"])
-        _add_once(self.released, _of_scrapes(arrived.union(held), touched.where(has_header)), label)
+        _add_once(self.released, arrived.union(held), touched.where(has_header), label)
 
         def counted(offers: DataFrame, name: str) -> DataFrame:
             return offers.groupBy("scrape_id").agg(F.count("*").alias(name))

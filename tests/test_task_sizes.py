@@ -7,6 +7,7 @@ import pytest
 from lotwatch.operators import joins
 from lotwatch.operators.ranking import best_offers
 from lotwatch.plans.inputs import offer_feed
+from lotwatch.streaming import ledger
 from tests.support import assert_same_rows, values_of
 from tests.test_results import JOBS, expected_rows
 
@@ -53,3 +54,13 @@ def test_wanted_offers_are_still_shuffled_once(large_spark, odd_data, capsys):
 
 def test_the_change_digest_compares_in_many_tasks(large_spark, odd_data):
     assert TASKS in stage_sizes(large_spark, odd_data, "comparison_change_digest")
+
+
+@pytest.mark.parametrize("delivered", [1_000, 1_000_000], ids=["ordinary", "hot"])
+def test_the_ledger_drops_copies_in_many_tasks(large_spark, delivered):
+    rows = [(scrape_id, seq) for scrape_id in (1, None, 2) for seq in (1, 2, None)]
+    offers = large_spark.createDataFrame(rows * 2, "scrape_id bigint, arrival_seq int")
+    tallies = large_spark.createDataFrame([(1, delivered), (None, 6)], "scrape_id bigint, delivered bigint")
+    distinct = ledger._distinct_offers(offers, tallies)
+    assert values_of(distinct, *offers.columns) == rows[:6]
+    assert distinct.rdd.getNumPartitions() == TASKS
