@@ -80,7 +80,7 @@ def ad_lifetimes(feed: OfferFeed) -> DataFrame:
     first_seen, last_seen, gone_at = F.min("captured_at"), F.max("captured_at"), F.max_by("next_at", "scrape_no")
     listed_for = micros_between(first_seen, F.coalesce(gone_at, last_seen))
     return (
-        feed.sightings(feed.timeline)
+        feed.by_link(feed.sightings(feed.timeline))
         .groupBy(*AD_IN_SEARCH)
         .agg(
             first_seen.alias("first_seen"),

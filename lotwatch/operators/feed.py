@@ -20,7 +20,7 @@ from lotwatch.operators.groups import (
     previous,
     row_number,
 )
-from lotwatch.operators.joins import deal_by, deal_wanted, in_ranges, join_by, narrowed
+from lotwatch.operators.joins import deal_by, deal_wanted, in_ranges, join_by, narrowed, tasks_for
 from lotwatch.sources.snapshots import with_partition_columns
 from lotwatch.sources.storage import materialize
 from lotwatch.vocabulary import VARIANT
@@ -137,6 +137,11 @@ class OfferFeed:
     def _by_scrape(self) -> DataFrame:
         return self.offers if self.hot_scrape else deal_by(self.offers, "scrape_id", self.n_offers)
 
+    def by_link(self, sightings: DataFrame) -> DataFrame:
+        """Deal a large feed's sightings into enough tasks to aggregate each ad. Hot links are left to combine first."""
+        n_tasks = tasks_for(sightings, self.n_offers)
+        return sightings.repartition(n_tasks, "link") if n_tasks and not self.hot_link else sightings
+
     def headers(self) -> DataFrame:
         """The scrape headers, with the start address named ``search_url``."""
         return self.scrapes.withColumnRenamed("url", "search_url")

@@ -1,6 +1,7 @@
 """Offers are dealt into a number of tasks that follows their count."""
 
 import os
+import re
 
 import pytest
 
@@ -64,3 +65,14 @@ def test_the_ledger_drops_copies_in_many_tasks(large_spark, delivered):
     distinct = ledger._distinct_offers(offers, tallies)
     assert values_of(distinct, *offers.columns) == rows[:6]
     assert distinct.rdd.getNumPartitions() == TASKS
+
+
+def assert_ads_are_aggregated_in_many_tasks(session, folder, name, capsys):
+    result = JOBS[name](session, folder)
+    result.explain()
+    assert re.search(rf"hashpartitioning\(link#\d+, {TASKS}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_same_rows(result, expected_rows(folder, name))
+
+
+def test_lifetimes_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
+    assert_ads_are_aggregated_in_many_tasks(large_spark, odd_data, "ad_lifetimes", capsys)
