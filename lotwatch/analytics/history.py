@@ -121,8 +121,10 @@ def standing_ads(feed: OfferFeed, day: date | None = None) -> DataFrame:
     ends = [F.date_add(captured, CARRY_DAYS), F.date_sub(utc_date("next_at"), 1), F.lit(last_capture_day(feed))]
     days = {"first_day": F.greatest(captured, chosen), "last_day": F.least(*ends, chosen)}
     standing = feed.timeline.withColumns(days).where("first_day <= last_day")
+    # Few of the scrapes stand on any one day, and the offers of the others needn't be shuffled.
+    relevant = feed.only(standing) if day else feed
     return (
-        feed.sightings(standing)
+        relevant.sightings(standing)
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .groupBy("day", "link")
         .agg(F.max(F.struct(*SCRAPE_ORDER, "source", "dealer", "in_stock", "price")).alias("sighting"))

@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from datetime import date
 from itertools import pairwise
 
 import pytest
 
+from lotwatch.analytics.history import standing_ads
 from lotwatch.cli import jobs
 from lotwatch.extraction.pages import read_ad_pages, read_list_pages
 from lotwatch.extraction.rubrics import COUNTER
@@ -12,7 +14,7 @@ from lotwatch.operators import joins
 from lotwatch.plans.inputs import offer_feed
 from lotwatch.plans.stores import snapshot_search
 from lotwatch.sources.tables import Tables
-from tests.support import values_of
+from tests.support import offer, scrape, values_of, write_tables
 
 JOBS = jobs()
 
@@ -93,3 +95,13 @@ def test_narrowing_loses_no_row_however_small_its_filter(spark, monkeypatch, wor
     passed = values_of(joins.narrowed(rows, wanted, ["key"]), "key")
     assert set(values_of(wanted, "key")) <= set(passed)
     assert len(passed) <= most
+
+
+def test_the_ads_of_one_day_are_read_from_its_scrapes_alone(large_spark, tmp_path, capsys):
+    days = {1: 1, 2: 10, 3: 20}
+    data = write_tables(tmp_path, scrapes=[*map(scrape, days, days.values())], offers_raw=[offer(n, n) for n in days])
+    standing = standing_ads(offer_feed(large_spark, data), date(2024, 1, 12))
+    standing.explain()
+    (scan,) = (line for line in capsys.readouterr().out.splitlines() if "FileScan" in line)
+    assert "GreaterThanOrEqual(scrape_id,2)" in scan and "LessThanOrEqual(scrape_id,2)" in scan
+    assert values_of(standing, "link") == ["ad-2"]
