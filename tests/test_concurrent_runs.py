@@ -14,7 +14,9 @@ from lotwatch.plans.inputs import assigned_tasks, offer_feed
 from lotwatch.plans.stores import load_snapshots, thin_store
 from lotwatch.sources import storage
 from lotwatch.sources.journal import Journal, read_published
+from lotwatch.sources.locations import registered
 from lotwatch.sources.shared_journal import SharedJournal
+from lotwatch.sources.sheet_files import SheetFiles
 from lotwatch.sources.snapshots import SnapshotStore
 from tests.support import assert_same_rows, offer, scrape, stated, values_of, write_tables
 from tests.test_results import expected_rows
@@ -127,3 +129,21 @@ def test_overlapping_jobs_leave_what_they_would_in_turn(spark, odd_data, tmp_pat
             described = dict(scrape_id=number, job=job, snapshot_date=header["day"], region=header["region"])
             expected.append(described | counts)
     assert_same_rows(result, expected)
+
+
+def test_runs_that_start_together_all_get_their_sink(spark):
+    session, together = spark.newSession(), Barrier(6)
+
+    def start(_):
+        together.wait(60)
+        with registered(session, SheetFiles) as name:
+            return name
+
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(start, range(6))) == [SheetFiles.name()] * 6
+
+
+def test_the_history_is_stored_tightly(feed, store, tmp_path):
+    load_snapshots(store, feed, feed.scrapes)
+    files = map(pq.read_metadata, tmp_path.glob("my store/**/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
