@@ -151,7 +151,7 @@ def days_supply(feed: OfferFeed, first_day: date, last_day: date) -> DataFrame:
     """Per source, region and model, how long the listed ads would last at the period's rate of removal."""
     market = ("source", "region", "mark_model")
     # An ad is listed if the newest scrape of some search has it; otherwise it went when the last of them moved on.
-    ads = feed.sightings(feed.timeline).groupBy("link").agg(
+    ads = feed.by_link(feed.sightings(feed.timeline)).groupBy("link").agg(
         F.max(F.struct(*SCRAPE_ORDER, *market, "in_stock")).alias("last"),
         F.bool_or(F.isnull("next_at")).alias("is_listed"),
         utc_date(F.max("next_at")).between(first_day, last_day).alias("went_in_period"),

@@ -76,3 +76,7 @@ def assert_ads_are_aggregated_in_many_tasks(session, folder, name, capsys):
 
 def test_lifetimes_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
     assert_ads_are_aggregated_in_many_tasks(large_spark, odd_data, "ad_lifetimes", capsys)
+
+
+def test_days_of_supply_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
+    assert_ads_are_aggregated_in_many_tasks(large_spark, odd_data, "market_days_supply", capsys)
