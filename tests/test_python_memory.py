@@ -13,6 +13,7 @@ PAGE_JOBS = [
     "discount_terms",
     "detail_export",
     "card_offers",
+    "page_offers",
 ]
 
 
