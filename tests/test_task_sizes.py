@@ -80,3 +80,7 @@ def test_lifetimes_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
 
 def test_days_of_supply_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
     assert_ads_are_aggregated_in_many_tasks(large_spark, odd_data, "market_days_supply", capsys)
+
+
+def test_survival_curves_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
+    assert_ads_are_aggregated_in_many_tasks(large_spark, odd_data, "ad_survival_curves", capsys)
