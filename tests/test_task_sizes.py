@@ -84,3 +84,7 @@ def test_days_of_supply_are_aggregated_in_many_tasks(large_spark, odd_data, caps
 
 def test_survival_curves_are_aggregated_in_many_tasks(large_spark, odd_data, capsys):
     assert_ads_are_aggregated_in_many_tasks(large_spark, odd_data, "ad_survival_curves", capsys)
+
+
+def test_the_backfill_compares_in_many_tasks(large_spark, odd_data):
+    assert TASKS in stage_sizes(large_spark, odd_data, "comparison_backfill")
