@@ -1,10 +1,13 @@
 """What Python workers hold at once. The long pages are made up for the tests."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 
 from lotwatch.cli import jobs
-from lotwatch.extraction.markup import extract, text
+from lotwatch.extraction import cards
+from lotwatch.extraction.markup import Element, attribute, extract, page_reader, text
 from tests.support import values_of
 
 FEW_MEGABYTES = 5_000_000
@@ -36,3 +39,26 @@ def test_a_job_on_pages_works_in_small_batches(spark, odd_data, name):
     session = spark.newSession()
     jobs()[name](session, odd_data)
     assert largest_batch(session) < FEW_MEGABYTES
+
+
+def assert_long_pages_are_let_go(layout, page, pick):
+    """Read pages with 10 MB of ``filler`` in all. ``pick`` finds each page's number ``n`` in what was read."""
+    read = page_reader(layout)
+    tracemalloc.start()
+    try:
+        for n in range(200):
+            assert pick(read(page.format(filler=f"{n:050000}", n=n))) == str(n)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < FEW_MEGABYTES
+
+
+@pytest.mark.parametrize("token", ["<script>{filler}</script>", "<style>{filler}</style>", "<!--{filler}-->"])
+def test_totals_are_read_without_keeping_the_scripts_of_earlier_pages(token):
+    assert_long_pages_are_let_go(text(cards.TOTAL), token + '<b class="ButtonWithLoader__content">{n}</b>', str)
+
+
+def test_a_long_tag_is_still_found_and_read_whole():
+    read = page_reader(attribute("data-bem", Element(token="sale")))
+    assert read(f'<div class="sale" data-bem="{"&quot;x" * 50_000}"></div>') == '"x' * 50_000
