@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lotwatch.cli import jobs
-from lotwatch.extraction import cards
+from lotwatch.extraction import cards, details
 from lotwatch.extraction.markup import Element, attribute, extract, page_reader, text
 from tests.support import values_of
 
@@ -62,3 +62,10 @@ def test_totals_are_read_without_keeping_the_scripts_of_earlier_pages(token):
 def test_a_long_tag_is_still_found_and_read_whole():
     read = page_reader(attribute("data-bem", Element(token="sale")))
     assert read(f'<div class="sale" data-bem="{"&quot;x" * 50_000}"></div>') == '"x' * 50_000
+
+
+def test_discounts_are_read_without_keeping_the_embedded_records_of_earlier_ads():
+    sale = '<div id="sale-data-attributes" data-bem="{filler}"></div>'
+    discount = '<div class="CardDiscountList__itemName">В кредит</div><div>{n}</div>'
+    credit = details.AD.type.get_field_index("credit")
+    assert_long_pages_are_let_go(details.AD, sale + discount, lambda ad: ad[credit])
