@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lotwatch.cli import jobs
-from lotwatch.extraction import cards, details
+from lotwatch.extraction import cards, details, links
 from lotwatch.extraction.markup import Element, attribute, extract, page_reader, text
 from tests.support import values_of
 
@@ -69,3 +69,8 @@ def test_discounts_are_read_without_keeping_the_embedded_records_of_earlier_ads(
     discount = '<div class="CardDiscountList__itemName">В кредит</div><div>{n}</div>'
     credit = details.AD.type.get_field_index("credit")
     assert_long_pages_are_let_go(details.AD, sale + discount, lambda ad: ad[credit])
+
+
+def test_ad_links_are_read_without_keeping_the_row_data_of_earlier_lists():
+    row = '<div class="Listing__item" data-bem="{filler}"><a class="OfferSnippetRoyalSpec__title" href="{n}"></a></div>'
+    assert_long_pages_are_let_go(links.HREFS["cabinet_hrefs"], row, lambda hrefs: hrefs[0])
