@@ -74,3 +74,10 @@ def test_discounts_are_read_without_keeping_the_embedded_records_of_earlier_ads(
 def test_ad_links_are_read_without_keeping_the_row_data_of_earlier_lists():
     row = '<div class="Listing__item" data-bem="{filler}"><a class="OfferSnippetRoyalSpec__title" href="{n}"></a></div>'
     assert_long_pages_are_let_go(links.HREFS["cabinet_hrefs"], row, lambda hrefs: hrefs[0])
+
+
+def test_cards_are_read_without_keeping_the_inline_photos_of_earlier_pages():
+    card = '<div class="ListingItem"><img src="data:,{filler}"><a class="ListingItemTitle__link">{n}</a></div>'
+    page = f'<div class="ListingCars_outputType_list">{card}</div>'
+    title = cards.CARDS.type.value_type.get_field_index("title")
+    assert_long_pages_are_let_go(cards.CARDS, page, lambda found: found[0][title])
