@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lotwatch.cli import jobs
-from lotwatch.extraction import cards, details, links
+from lotwatch.extraction import cards, details, items, links
 from lotwatch.extraction.markup import Element, attribute, extract, page_reader, text
 from tests.support import values_of
 
@@ -81,3 +81,10 @@ def test_cards_are_read_without_keeping_the_inline_photos_of_earlier_pages():
     page = f'<div class="ListingCars_outputType_list">{card}</div>'
     title = cards.CARDS.type.value_type.get_field_index("title")
     assert_long_pages_are_let_go(cards.CARDS, page, lambda found: found[0][title])
+
+
+def test_items_are_read_without_keeping_the_descriptions_of_earlier_pages():
+    item = '<div data-marker="item"><meta itemprop="description" content="{filler}"><h3 itemprop="name">{n}</h3></div>'
+    page = f'<div class="items-items">{item}</div>'
+    title = items.VEHICLE_ITEMS.type.value_type.get_field_index("title")
+    assert_long_pages_are_let_go(items.VEHICLE_ITEMS, page, lambda found: found[0][title])
