@@ -6,8 +6,11 @@ import re
 import pytest
 
 from lotwatch.operators import joins
+from lotwatch.operators.feed import OfferFeed
 from lotwatch.operators.ranking import best_offers
 from lotwatch.plans.inputs import offer_feed
+from lotwatch.session import INPUT_SPLIT_SETTING
+from lotwatch.sources.tables import Tables
 from lotwatch.streaming import ledger
 from tests.support import assert_same_rows, values_of
 from tests.test_results import JOBS, expected_rows
@@ -88,3 +91,27 @@ def test_survival_curves_are_aggregated_in_many_tasks(large_spark, odd_data, cap
 
 def test_the_backfill_compares_in_many_tasks(large_spark, odd_data):
     assert TASKS in stage_sizes(large_spark, odd_data, "comparison_backfill")
+
+
+def long_history(session, folder, n_offers):
+    """A feed that is planned as if it had so many offers."""
+    tables = Tables(session, folder)
+    return OfferFeed(tables["offers_raw"], tables["scrapes"], hot_scrape=False, n_offers=n_offers)
+
+
+@pytest.mark.parametrize("n_offers", [25_000_000, 150_000_000, 5_000_000_000])
+def test_a_longer_history_is_ranked_in_more_tasks_not_in_larger_ones(spark, odd_data, capsys, n_offers):
+    best_offers(long_history(spark.newSession(), odd_data, n_offers)).explain()
+    (n_tasks,) = re.findall(r"hashpartitioning\(scrape_id#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert n_offers / int(n_tasks) <= 200_000
+
+
+@pytest.mark.parametrize(
+    ("n_offers", "chosen", "used"), [(25_000_000, None, None), (150_000_000, None, "16m"), (150_000_000, "1g", "1g")]
+)
+def test_a_shuffle_that_buffers_its_rows_reads_small_splits_by_default(spark, odd_data, n_offers, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(INPUT_SPLIT_SETTING, chosen)
+    best_offers(long_history(session, odd_data, n_offers))
+    assert session.conf.get(INPUT_SPLIT_SETTING, None) == used
