@@ -31,16 +31,18 @@ READING_ORDER = (*VARIANT, "price_with_discount", "position_price", "position_to
 MISSING_TRIM = "empty"
 
 
-def compare_to_client(best: DataFrame, assigned: DataFrame, *, split: bool) -> DataFrame:
+def compare_to_client(best: DataFrame, assigned: DataFrame, *, split: bool, within: Sequence[str] = ()) -> DataFrame:
     """Give each task the best offers of its scrape, with their price gaps to the client on the same variant.
 
     ``assigned`` holds tasks with ``scrape_id``, ``dealer_name`` and ``region``. Where the client has several rows
     on a variant the cheapest counts, so comparing never multiplies rows.
+    Offers and tasks must also agree in the columns ``within``, which keeps a partitioning by one of those.
     """
-    rows = fan_out(best.drop("region"), assigned, ["scrape_id"])
+    rows = fan_out(best.drop("region"), assigned, [*within, "scrape_id"])
     unpriced = F.col("price_with_discount").isNull()
     cheapest_first = F.struct(unpriced, "price_with_discount", "position_total", "price_no_discount")
-    rows = with_aggregates(rows, [*COMPARISON, *VARIANT], split=split, own=F.min(F.when(is_client(), cheapest_first)))
+    own = F.min(F.when(is_client(), cheapest_first))
+    rows = with_aggregates(rows, [*within, *COMPARISON, *VARIANT], split=split, own=own)
     gaps = {f"{price}_difference": F.col(price) - F.col(f"own.{price}") for price in PRICES}
     return rows.withColumns(gaps).drop("own")
 

@@ -8,7 +8,8 @@ from lotwatch.analytics import changes, clients, names, networks, repricing
 from lotwatch.functions.dates import utc_date
 from lotwatch.functions.offers import is_client
 from lotwatch.operators import quality
-from lotwatch.operators.comparison import COMPARISON_SCHEMA, compare_to_client
+from lotwatch.operators.backfill import compare_by_date, in_lanes
+from lotwatch.operators.comparison import COMPARISON_SCHEMA
 from lotwatch.operators.ranking import best_offers
 from lotwatch.operators.tasks import active_tasks, with_every_scrape
 from lotwatch.plans.inputs import RUN_DATE, assigned_tasks, offer_feed, scheduled_work
@@ -90,9 +91,8 @@ def comparison_backfill(
         with_every_scrape(tasks, scrapes).select("task_id", "scrape_id", "captured_at", "dealer_name", "region")
     )
     chosen = feed.only(assigned)
-    compared = compare_to_client(best_offers(chosen), assigned, split=chosen.hot_scrape)
-    dated = compared.withColumns({"is_client": is_client(), "capture_date": utc_date("captured_at")})
+    dated = compare_by_date(chosen, in_lanes(assigned, feed.offers)).withColumn("is_client", is_client())
 
     history = DatedTable(spark, f"{output_folder(spark, output)}/comparisons", HISTORY_SCHEMA, "capture_date")
-    history.replace(dated, first_day, last_day)
+    history.replace(dated, first_day, last_day, laid_out=True)
     return clients.standing_over_time(history.read(), hot_scrape=feed.hot_scrape, hot_search=feed.hot_search)

@@ -16,10 +16,14 @@ class DatedTable:
         self.journal = Journal(spark, path, schema, [date_column])
         self.day = F.col(date_column)
 
-    def replace(self, rows: DataFrame, first: date, last: date) -> None:
-        """Make the rows the whole content of these dates, both included. A date without rows becomes empty."""
+    def replace(self, rows: DataFrame, first: date, last: date, *, laid_out: bool = False) -> None:
+        """Make the rows the whole content of these dates, both included. A date without rows becomes empty.
+
+        Rows that are already ``laid_out``, with few dates in each partition, are written without a shuffle.
+        """
         covered = rows.where(self.day.between(first.isoformat(), last.isoformat()))
-        self.journal.append(covered, f"{first}.{last}.{unique_name()}")
+        append = self.journal.append_laid_out if laid_out else self.journal.append
+        append(covered, f"{first}.{last}.{unique_name()}")
 
     def read(self) -> DataFrame:
         """The current rows. Folders of replaced dates are pruned, not read."""

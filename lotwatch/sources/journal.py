@@ -147,6 +147,10 @@ class Journal:
         self._write(rows, batch)
         return batch
 
+    def append_laid_out(self, rows: DataFrame, label: str) -> None:
+        """Add, under a new label and without a shuffle, rows of which each task holds few of the table's partitions."""
+        self._write(rows, next_batch(self.spark, self.path, label), laid_out=True)
+
     def _write(self, rows: DataFrame, batch: Batch, mode: str = "error", *, laid_out: bool = False) -> None:
         rows, options = rows.select(*self.schema.names), {}
         if self.partition_by:
