ad_sightings: count an ad's sightings from their keys alone

Symptom: The job shuffled 752 MB for 0.06 GB of input.
Evidence: After 314 MB by scrape, every offer and its header's texts were shuffled again by link, 433 MB, only to compute sighting_no.
Fix: Number just the keys, and send the numbers along in the one shuffle of whole offers by scrape. Header texts are joined last. No broadcast is added, and hot scrapes and links keep their split paths.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1180 -> 1034 s, shuffle 8.72 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.09 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 176 -> 201 MB; at 6 GB of input CPU 5417 -> 5396 s, shuffle 52.64 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 6.55 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 470 -> 285 MB; with hot keys, at 1 GB of input CPU 1154 -> 1196 s, shuffle 8.72 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.09 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 210 -> 201 MB.

@@ -27,6 +27,8 @@ from lotwatch.vocabulary import VARIANT
 
 # Ids alone don't follow capture time; they only break its ties.
 SCRAPE_ORDER = ("captured_at", "scrape_id")
+# Offers that are equal in these columns are copies.
+LISTING = ("scrape_id", "arrival_seq")
 
 
 def clean_variant(offers: DataFrame) -> DataFrame:
@@ -180,9 +182,41 @@ class OfferFeed:
     def _placed_sightings(self) -> DataFrame:
         return self._sightings(self.numbered(), self.headers())
 
+    def _with_offers(self, offers: DataFrame) -> "OfferFeed":
+        """A feed of other rows about the same offers, divided and dealt like this one without being measured."""
+        feed = OfferFeed(offers, self.scrapes, hot_scrape=self._hot_scrape, n_offers=self._n_offers)
+        feed._sizes = self._sizes
+        return feed
+
+    @per_scrape
+    def _merge_numbers(self, headers: DataFrame) -> DataFrame:
+        """Of offers mixed with rows of their numbers, one copy of each numbered offer, with its ``_numbers``."""
+        listing = Window.partitionBy(*LISTING).orderBy(F.asc_nulls_first("sighting_no"))
+        whole = listing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        merged = self._by_scrape().withColumns(
+            {
+                "_copy": F.row_number().over(listing),
+                "_numbers": F.collect_list("sighting_no").over(whole),
+                "position_total": F.max("position_total").over(whole),
+            }
+        )
+        return self._join(merged.where("_copy = 1 AND position_total IS NOT NULL").drop("_copy"), headers)
+
     def numbered_sightings(self) -> DataFrame:
-        """Sightings with their list position and with ``sighting_no``, which counts an ad's sightings."""
-        return number_rows(self._placed_sightings(), ["link"], SCRAPE_ORDER, "sighting_no", split=self.hot_link)
+        """Sightings with their list position and with ``sighting_no``, which counts an ad's sightings.
+
+        Only keys are shuffled by link. Their numbers travel with the whole offers in the shuffle by scrape,
+        where a join would shuffle those once more.
+        """
+        bare = self._with_offers(self.offers.select(*LISTING, "link").to(self.offers.schema))
+        keys = bare._placed_sightings().select(*LISTING, "position_total", "link", "captured_at")
+        numbers = number_rows(keys, ["link"], SCRAPE_ORDER, "sighting_no", split=self.hot_link)
+        observed = as_observed(self.offers.where(F.col("link").isNotNull()))
+        mixed = self._with_offers(observed.unionByName(numbers.drop("link", "captured_at"), allowMissingColumns=True))
+        # A scrape with several headers has a sighting, and so a number, for each of them.
+        headers = deal_by(self.headers(), "scrape_id", self.n_offers)
+        sightings = mixed._merge_numbers(number_rows(headers, ["scrape_id"], ["captured_at"], "_header", split=False))
+        return sightings.withColumn("sighting_no", F.expr("_numbers[_header - 1]")).drop("_numbers", "_header")
 
     @per_scrape
     def dealer_levels(self) -> DataFrame:
