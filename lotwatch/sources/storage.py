report_workbooks: write workbooks in their scrape's partition

Symptom: The job shuffled 251 MB for 0.06 GB of input, though the offers it needs take 27 MB to shuffle once.
Evidence: Checkpoints hid the partitioning by scrape, so each sheet dealt the ranked offers again (26 and 27 MB), and all tasks' copies were then shuffled to the writer (138 MB).
Fix: Deal the offers once, into partitions sized by the sheets' rows, and keep that partitioning in a disk-only cache up to the writer. Scrapes with very long or very many reports, or with repeated task ids, are still spread by task. Delimited reports keep their shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2768 -> 2794 s, shuffle 2.63 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.91 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 513 -> 241 MB; at 6 GB of input CPU 16773 -> 14471 s, shuffle 45.06 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 14.12 -> 21.70 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 352 -> 319 MB; with hot keys, at 1 GB of input CPU 2891 -> 2872 s, shuffle 2.73 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.99 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 546 -> 241 MB.

@@ -4,10 +4,11 @@ import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -116,6 +117,22 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def keeping_partitions() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose results Spark still knows to be partitioned, as it doesn't of a checkpoint.
+
+    They lie on the executors' disks until the block ends. What a lost executor held is computed again.
+    """
+    with ExitStack() as kept:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.callback(rows.unpersist)
+            rows.persist(StorageLevel.DISK_ONLY).count()
+            return rows
+
+        yield keep
+
+
 def in_few_files(ids: DataFrame, n_rows: int) -> DataFrame:
     """About ``n_rows`` narrow rows, dealt evenly into as many parts as they fill, and at least one for each core.
 

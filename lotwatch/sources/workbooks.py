@@ -89,9 +89,10 @@ def _with_legal_characters(markup: Column, texts: Column) -> Column:
     return F.when(texts.contains("_x") | texts.rlike(NOT_IN_XML), mended).otherwise(markup)
 
 
-def _placed(rows: DataFrame, layout: Layout, sheet_no: int, rows_per_sheet: int) -> DataFrame:
+def _placed(rows: DataFrame, layout: Layout, sheet_no: int, rows_per_sheet: int, keys: Sequence[str]) -> DataFrame:
     record = F.struct(F.struct(*layout.columns).alias("cells"), _styles(rows, layout).alias("styles"))
     return rows.select(
+        *keys,
         "task_id",
         "report_name",
         F.greatest(F.ceil(F.col("sort_rank") / rows_per_sheet), F.lit(1)).alias("part"),
@@ -108,35 +109,45 @@ def _width(name: str, kind: DataType) -> int:
     return WIDE_TEXT_WIDTH if name in WIDE_COLUMNS else TEXT_WIDTH
 
 
-def write_workbooks(sheets: Mapping[Layout, DataFrame], folder: str, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
+def write_workbooks(
+    sheets: Mapping[Layout, DataFrame],
+    folder: str,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+    partitioning: tuple[int, str] | None = None,
+) -> DataFrame:
     """Write ``<folder>/<task_id>/<report name>.xlsx`` for every task, with one sheet per layout in the order given.
 
     Rows have ``task_id``, ``report_name``, the layout's columns and ``sort_rank``, which numbers them from 1; a row
     with rank 0 only asks for the workbook. They may have ``top_border``, and ``<column>_fill`` with one of ``FILLS``.
     Integers of up to 15 digits become numbers, null and '' blank cells, and all else text.
     Writing a report again replaces its file. Returns a row for each sheet of each workbook that was given rows.
+
+    ``partitioning`` is a number of partitions and a column that has one value for each task. Sheets that are all
+    partitioned so are written without a shuffle.
     """
+    keys = partitioning[1:] if partitioning else ()
     described, placed, markup = [], [], []
     for number, (layout, rows) in enumerate(sheets.items()):
         widths = [_width(name, rows.schema[name].dataType) for name in layout.columns]
         described.append((layout.title or layout.name, layout.headers, widths))
-        placed.append(_placed(rows, layout, number, rows_per_sheet))
+        placed.append(_placed(rows, layout, number, rows_per_sheet, keys))
         markup.append(_row(F.col(f"record_{number}"), [rows.schema[name] for name in layout.columns], F.col("_number")))
 
-    in_sheet = Window.partitionBy("task_id", "part", "sheet_no").orderBy("place")
+    sheet = [*keys, "task_id", "part", "sheet_no"]
+    in_sheet = Window.partitionBy(*sheet).orderBy("place")
     whole_sheet = in_sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     file_name = workbook_name(F.col("report_name"), F.col("part")).alias("file_name")
     section = F.struct("task_id", "report_name", "part", "sheet", "sheet_no", "size", file_name)
     # Markup is several times larger than its cells, so it is rendered only once they are shuffled and sorted.
     chunks = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
-        .repartition("task_id", "part")
-        .sortWithinPartitions("task_id", "part", "sheet_no", "place")
+        .repartition(*(partitioning or ("task_id", "part")))
+        .sortWithinPartitions(*sheet, "place")
         .withColumn("_number", (F.col("place") + 2).cast("string"))
         .withColumn("chunk", F.coalesce(*markup).cast("binary"))
         .withColumn("size", F.sum(F.length("chunk")).over(whole_sheet))
         .withColumn("opens", F.when(F.col("place") <= 0, section))
-        .sortWithinPartitions("task_id", "part", "sheet_no", "place")
+        .sortWithinPartitions(*sheet, "place")
     )
     return write_named_files(chunks, WorkbookSink, folder, sheets=json.dumps(described), palette=json.dumps(FILLS))
 
